@@ -1,0 +1,46 @@
+"""Reports on how good the models are and what they rely on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tunelake.ml.registry import ModelRegistry
+from tunelake.ml.scoring import TRAINERS
+from tunelake.ml.training import INPUTS, train_genre_classifier, train_popularity
+from tunelake.operators.ranking import top, top_per_group
+from tunelake.plans.features import ensure_features
+from tunelake.session import run_concurrently
+from tunelake.sources.lake import Lake
+from tunelake.sources.tables import small_frame
+
+
+def model_run_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Train the popularity and genre models, and report each one's latest run from the log, by metric."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    ensure_features(lake)
+    run_concurrently(spark, lambda train: train(lake), TRAINERS.values())
+    runs = ModelRegistry(lake).runs().where(F.col("model").isin(list(TRAINERS)))
+    return top_per_group(runs, ["model"], 1, [F.desc("version")]).select(
+        "model",
+        F.explode("metrics").alias("metric", "metric_value"),
+        (F.col("train_rows") + F.col("test_rows")).alias("usable_rows"),
+        "train_rows",
+        "test_rows",
+    )
+
+
+def popularity_feature_importance(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Train the popularity model and give each input's share of the error reduction of its splits."""
+    trained = train_popularity(Lake(spark, source_dir, warehouse_dir))
+    weights = [] if trained is None else zip(INPUTS, trained.model.stages[-1].featureImportances.toArray())
+    return top(small_frame(spark, weights, "feature string, weight double"), len(INPUTS), [F.desc("weight"), "feature"])
+
+
+def genre_confusion_matrix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Train the genre model and show which genres it confuses on the tracks it was not trained on."""
+    tested = train_genre_classifier(spark, source_dir, warehouse_dir).where("is_test")
+    cells = tested.groupBy("genre", "predicted_genre").agg(F.count("*").alias("track_count"))
+    return cells.withColumn("genre_share", F.col("track_count") / F.sum("track_count").over(Window.partitionBy("genre")))

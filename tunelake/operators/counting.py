@@ -1,0 +1,15 @@
+"""Counting several tables in one query."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of ``name`` and ``row_count`` per table; the counts run side by side."""
+    counts = [rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -1,0 +1,130 @@
+"""Graph algorithms on memberships: nodes are linked when they share a group.
+
+Inputs are (node, group) rows. A group is never expanded into the clique of its members, and each
+iteration's state is written to the shared folder, so lost executors cost at most one iteration.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tunelake.operators.skew import hot_key_test, lookup_join, salted_join
+from tunelake.sources.files import materialize
+
+_ITERATIONS_PER_WRITE = 5
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """One row per ``node`` with its ``component`` (the least node it is linked to) and ``size``.
+
+    A row with a null ``group`` only says that its node exists. Each group becomes a star, and the
+    graph is then contracted at random until no edge is left, which takes a logarithmic number of
+    ever smaller steps even for long chains (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
+    """
+    memberships = materialize(memberships.select("node", "group").distinct())
+    linked = memberships.dropna(subset="group")
+    hubs = linked.groupBy("group").agg(F.min("node").alias("hub"))
+    edges = _edges(lookup_join(linked, hubs, ["group"], "inner"), "node", "hub")
+
+    steps = []
+    for step in count():
+        if edges.isEmpty():
+            break
+        leaders = _leaders(edges, seed=step)
+        steps.append(leaders)
+        edges = _edges(_follow(_follow(edges, "low", leaders), "high", leaders), "low", "high")
+
+    roots = memberships.select("node", F.col("node").alias("leader")).distinct()
+    if steps:
+        # Composed from the last and smallest step backwards, so that every step is joined only once.
+        final = steps.pop()
+        while steps:
+            final = _follow(steps.pop(), "leader", final)
+        roots = _follow(roots, "leader", final)
+    roots = materialize(roots)
+    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(roots, components, ["leader"]).select("node", "component", "size")
+
+
+def _edges(rows: DataFrame, one: str, other: str) -> DataFrame:
+    ends = rows.where(F.col(one) != F.col(other))
+    return materialize(ends.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct())
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Let each node pick, among itself and its neighbours, the first in a pseudo-random order."""
+
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
+
+    offers = edges.select(
+        F.explode(F.array("low", "high")).alias("node"), F.least(drawn("low"), drawn("high")).alias("offer")
+    )
+    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    return lookup_join(rows, lookup, [column]).withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
+def distinct_groups(member_lists: DataFrame) -> DataFrame:
+    """Turn rows with an array ``members`` into stored rows of ``node``, ``group``, ``size`` and ``weight``.
+
+    Equal member sets become one group, whose weight is the number of times it occurs. Sets of fewer
+    than two members link nothing and are left out.
+    """
+    sets = member_lists.select(F.array_sort(F.array_distinct("members")).alias("members"))
+    groups = sets.where(F.size("members") > 1).groupBy("members").agg(F.count("*").alias("weight"))
+    named = groups.select(
+        F.unhex(F.sha1(F.to_json("members"))).alias("group"), F.size("members").alias("size"), "weight", "members"
+    )
+    return materialize(named.select(F.explode("members").alias("node"), "group", "size", "weight"))
+
+
+def neighbour_counts(groups: DataFrame) -> DataFrame:
+    """The exact number of distinct ``neighbours`` of each ``node`` of ``distinct_groups``.
+
+    A node's largest group counts by its size alone, so the work does not grow with the square of a
+    huge group. Only members of its smaller groups are listed, to see which of them are new.
+    """
+    largest = groups.groupBy("node").agg(F.max(F.struct("size", "group")).alias("largest"))
+    homes = largest.select("node", F.col("largest.group").alias("home"), F.col("largest.size").alias("home_size"))
+    members = groups.select("group", F.col("node").alias("other"))
+
+    visits = lookup_join(groups.select("node", "group"), homes.drop("home_size"), ["node"], "inner")
+    met = visits.where(F.col("group") != F.col("home")).join(members, "group").select("node", "home", "other")
+    new = met.distinct().join(members.withColumnRenamed("group", "home"), ["home", "other"], "left_anti")
+    counted = homes.select("node", (F.col("home_size") - 1).alias("found")).unionByName(
+        new.select("node", F.lit(1).alias("found"))
+    )
+    return counted.groupBy("node").agg(F.sum("found").alias("neighbours"))
+
+
+def page_rank(groups: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node`` of ``distinct_groups``; scores add up to 1.
+
+    Two nodes are linked by the total weight of the groups they share. Members pay into their group
+    and each takes out what the others paid, so an iteration is linear in the memberships. A group
+    came from one array value and therefore fits a task; hot nodes are salted.
+    """
+    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
+    nodes = groups.groupBy("node").agg(strength)
+    even_share = 1 / max(nodes.count(), 1)
+    is_hot = hot_key_test(groups, ["node"])
+
+    from_others = F.col("weight") * (F.sum("paid").over(Window.partitionBy("group")) - F.col("paid"))
+    payment = (F.col("score") / F.col("strength")).alias("paid")
+    score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+    scores = nodes.withColumn("score", F.lit(even_share))
+    for done in range(1, iterations + 1):
+        paid = salted_join(groups, scores.select("node", payment), ["node"], "inner", is_hot)
+        scores = paid.withColumn("received", from_others).groupBy("node").agg(strength, score)
+        if done % _ITERATIONS_PER_WRITE == 0:
+            scores = materialize(scores)
+    return scores.select("node", "score")

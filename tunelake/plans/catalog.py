@@ -1,0 +1,124 @@
+"""Reports on the catalogue and the star schema, and the networks of its artists and recordings."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tunelake.functions.numbers import is_finite
+from tunelake.functions.text import distinct_items, has_text, match_key
+from tunelake.operators.graph import connected_components, distinct_groups, neighbour_counts, page_rank
+from tunelake.plans.marts import DIM_DATE, DIM_PLATFORM, daily_track_counts, track_attributes
+from tunelake.plans.staging import catalog_columns, track_song_key
+from tunelake.schemas import AUDIO_FEATURES
+from tunelake.sources.lake import Lake
+
+PLATFORM_REACH = ("service_streams", "video_views", "clip_views", "webradio_streams", "upload_streams")
+
+# Where each track source keeps a track's id, title and artists.
+_RECORDING_COLUMNS = {
+    "catalog_tracks": ("id", "name", "artists"),
+    "historical_tracks": ("id", "name", "artists"),
+    "global_tracks": ("track_id", "track_name", "artist_name"),
+}
+
+
+def platform_reach_share(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show how each charting artist's streams and views divide among platforms."""
+    songs = DIM_PLATFORM.read(Lake(spark, source_dir, warehouse_dir)).withColumn("artist_key", match_key("artist_name"))
+    platforms = (
+        songs.where(has_text("artist_key"))
+        .unpivot("artist_key", list(PLATFORM_REACH), "platform", "figure")
+        .dropna(subset="figure")
+        .groupBy("artist_key", "platform")
+        .agg(F.count("*").alias("songs"), F.sum(F.col("figure").cast("decimal(20, 0)")).alias("reach"))
+    )
+    everywhere = F.sum("reach").over(Window.partitionBy("artist_key"))
+    share = F.try_divide(F.col("reach").cast("double"), everywhere.cast("double"))
+    return platforms.withColumns({"reach": F.col("reach").try_cast("bigint"), "reach_share": share})
+
+
+def calendar_play_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Query the star schema for plays by month, weekend and release decade."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    days = DIM_DATE.read(lake).select(
+        "date_id", F.col("year").alias("play_year"), F.col("month").alias("play_month"), "is_weekend"
+    )
+    decades = track_attributes(lake).select("track_id", F.col("decade").alias("release_decade"))
+    played = daily_track_counts(lake).where(F.col("play_count") > 0)
+    # The calendar has a fixed size: one row per day of about a century.
+    return (
+        played.join(F.broadcast(days), "date_id")
+        .join(decades, "track_id")
+        .groupBy("play_year", "play_month", "is_weekend", "release_decade")
+        .agg(
+            F.sum("play_count").alias("plays"),
+            F.sum("skip_count").alias("skips"),
+            F.sum("like_count").alias("likes"),
+            F.count_distinct("track_id").alias("tracks_played"),
+        )
+    )
+
+
+def audio_popularity_correlation(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Measure, decade by decade, how strongly each audio feature goes with popularity (Pearson)."""
+    tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
+
+    def figures(feature: str) -> Column:
+        value = F.when(is_finite(feature), F.col(feature))
+        popularity = F.when(is_finite(feature), F.col("popularity"))
+        both_vary = (F.min(value) < F.max(value)) & (F.min(popularity) < F.max(popularity))
+        pearson = F.try_divide(F.covar_pop(value, popularity), F.stddev_pop(value) * F.stddev_pop(popularity))
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.count(value).alias("track_count"),
+            F.avg(value).alias("mean_value"),
+            F.when(both_vary, pearson).alias("correlation"),
+        )
+
+    decades = tracks.where(F.col("popularity") > 0).dropna(subset="decade").groupBy("decade")
+    return decades.agg(F.array(*map(figures, AUDIO_FEATURES)).alias("features")).select("decade", F.inline("features"))
+
+
+def artist_collaboration_groups(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find the groups of artists connected by any chain of shared tracks, each named after its least artist."""
+    line_ups = _line_ups(Lake(spark, source_dir, warehouse_dir))
+    # Line-ups with the same least artist are connected through that artist, so they can share a group.
+    credits = line_ups.withColumn("group", F.array_min("members")).select(F.explode("members").alias("node"), "group")
+    return connected_components(credits).toDF("artist_key", "group_key", "group_size")
+
+
+def artist_influence_rank(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    iterations: int = 20,
+    damping: float = 0.85,
+) -> DataFrame:
+    """Score artists by PageRank in the network of collaborations, weighted by shared tracks."""
+    line_ups = distinct_groups(_line_ups(Lake(spark, source_dir, warehouse_dir)))
+    ranked = neighbour_counts(line_ups).join(page_rank(line_ups, iterations, damping), "node")
+    return ranked.toDF("artist_key", "collaborators", "influence")
+
+
+def recording_identity_groups(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Resolve the track ids of all sources into songs, through chains of equal title and lead artist."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    listings = reduce(
+        DataFrame.union, [lake.raw(table).select(*columns) for table, columns in _RECORDING_COLUMNS.items()]
+    ).toDF("node", "track_name", "artists")
+    keyed = listings.dropna(subset="node").withColumns(track_song_key())
+    label = F.when(has_text("title_key") & has_text("artist_key"), F.struct("title_key", "artist_key"))
+    return connected_components(keyed.withColumn("group", label)).toDF("track_id", "song_id", "group_size")
+
+
+def _line_ups(lake: Lake) -> DataFrame:
+    tracks = catalog_columns(lake, "artists").dropna(subset="track_id")
+    return tracks.select(distinct_items(F.lower("artists")).alias("members"))

@@ -1,0 +1,94 @@
+"""The result sets behind the platform's dashboard."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tunelake.functions.events import total
+from tunelake.functions.numbers import floor_to, is_finite
+from tunelake.functions.text import has_text
+from tunelake.operators.counting import row_counts
+from tunelake.operators.ranking import repeatable_sample, top
+from tunelake.plans.marts import track_attributes
+from tunelake.plans.staging import ENRICHED_TRACKS, PLAY_WINDOWS
+from tunelake.sources.lake import Lake
+
+
+def platform_kpis(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give the headline counts in one row: catalogue tracks, logged window updates and enriched records."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    tables = {
+        "track_catalog": track_attributes(lake),
+        "live_stream_volume": lake.raw("play_windows"),
+        "enriched_records": ENRICHED_TRACKS.read(lake),
+    }
+    return row_counts(tables).groupBy().pivot("name", list(tables)).max("row_count")
+
+
+def top_genres(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10
+) -> DataFrame:
+    """List the genre texts with the most catalogue tracks."""
+    tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
+    volumes = tracks.where(has_text("genre")).groupBy("genre").agg(F.count("*").alias("volume"))
+    return top(volumes, count, [F.desc("volume"), "genre"])
+
+
+def decade_trend(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show catalogue size and mean popularity by release decade; unknown popularity counts as 0."""
+    tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
+    decades = tracks.groupBy("decade").agg(
+        F.avg("popularity").alias("avg_popularity"), F.count("*").alias("track_count")
+    )
+    return decades.withColumn("place", F.row_number().over(Window.orderBy(F.asc_nulls_last("decade"))))
+
+
+def audio_sample(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    count: int = 3000,
+    subsample: int = 500,
+    seed: int = 42,
+) -> DataFrame:
+    """Draw a repeatable sample of tracks with some popularity, and a smaller one inside it, for plots."""
+    tracks = track_attributes(Lake(spark, source_dir, warehouse_dir)).where(F.col("popularity") > 0)
+    plotted = tracks.select("track_id", "danceability", "energy", "loudness", "valence", "tempo", "popularity")
+    drawn = repeatable_sample(plotted, "track_id", count, seed)
+    return drawn.withColumn("in_subsample", F.col("place") <= subsample).drop("place")
+
+
+def tempo_histogram(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, bin_width: int = 10
+) -> DataFrame:
+    """Show the tempo distribution of all tracks that have some popularity."""
+    tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
+    bins = (
+        tracks.where((F.col("popularity") > 0) & is_finite("tempo"))
+        .groupBy(floor_to(F.col("tempo"), bin_width).alias("bin_start"))
+        .agg(F.count("*").alias("track_count"))
+    )
+    return bins.withColumn("track_share", F.col("track_count") / bins.agg(F.sum("track_count")).scalar())
+
+
+def live_feed_volume(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 50
+) -> DataFrame:
+    """Show total plays in each of the latest five-minute windows."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    starts = lake.raw("play_windows").select("window_start").dropna().distinct()
+    (earliest,) = starts.orderBy(F.desc("window_start")).limit(count).agg(F.min("window_start").cast("string")).first()
+    # As a literal, the bound reaches the scan, and only the latest windows are shuffled.
+    latest = PLAY_WINDOWS.read(lake).where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz"))
+    return latest.groupBy("window_start").agg(total("play_count").alias("volume"))
+
+
+def trending_tracks(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 8
+) -> DataFrame:
+    """List the most played tracks over all logged windows."""
+    windows = PLAY_WINDOWS.read(Lake(spark, source_dir, warehouse_dir))
+    scores = windows.dropna(subset="track_id").groupBy("track_id").agg(total("play_count").alias("score"))
+    return top(scores, count, [F.desc("score"), "track_id"])

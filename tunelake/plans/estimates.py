@@ -1,0 +1,82 @@
+"""Figures estimated with mergeable sketches, which shuffle a fixed amount per group instead of its rows."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelake.functions.events import is_type
+from tunelake.functions.numbers import is_finite
+from tunelake.operators.calendar import trailing_days
+from tunelake.plans.features import RECENT_DAYS
+from tunelake.plans.staging import ENRICHED_TRACKS
+from tunelake.schemas import AUDIO_FEATURES
+from tunelake.sources.lake import Lake
+
+# 2^14 registers give a standard error of 0.8%, so a miss of 5% lies six deviations out.
+_LISTENER_SKETCH_BITS = 14
+# The rank of an estimated quantile is off by at most one in this many values.
+_QUANTILE_ACCURACY = 1000
+_SKETCH_MERGERS = 256
+
+
+def approx_daily_listeners(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Estimate daily and trailing 30-day unique listeners per country, to within 5%."""
+    events = Lake(spark, source_dir, warehouse_dir).events().dropna(subset=["user_id", "ts"])
+    # Ids are hashed because the sketch would skip an empty one.
+    daily = events.groupBy(F.to_date("ts").alias("play_date"), "country").agg(
+        F.count("*").alias("event_count"), F.hll_sketch_agg(F.xxhash64("user_id"), _LISTENER_SKETCH_BITS).alias("users")
+    )
+    recent_users = F.hll_union_agg("users").over(trailing_days(["country"], "play_date", RECENT_DAYS))
+    return daily.select(
+        "play_date",
+        "country",
+        "event_count",
+        F.hll_sketch_estimate("users").alias("listeners"),
+        F.hll_sketch_estimate(recent_users).alias("listeners_30d"),
+    )
+
+
+def approx_audio_quantiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Estimate the quartiles of every audio feature by decade; counts and extremes are exact."""
+    tracks = ENRICHED_TRACKS.read(Lake(spark, source_dir, warehouse_dir))
+
+    def box(feature: str) -> Column:
+        value = F.when(is_finite(feature), F.col(feature))
+        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            *[quartiles[place].alias(name) for place, name in enumerate(("q25", "q50", "q75"))],
+            F.max(value).alias("max_value"),
+        )
+
+    decades = tracks.groupBy("decade").agg(F.array(*map(box, AUDIO_FEATURES)).alias("boxes"))
+    return decades.select("decade", F.inline("boxes")).where(F.col("value_count") > 0)
+
+
+def approx_heavy_tracks(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, min_share: float = 0.001
+) -> DataFrame:
+    """Find every track with at least ``min_share`` of all plays, in one pass and without a shuffle by track.
+
+    A frequent-items sketch of m counters overcounts by at most 3.5 / m of all plays and never
+    undercounts. It is sized to keep that below half of ``min_share``.
+    """
+    plays = Lake(spark, source_dir, warehouse_dir).events().where(is_type("play")).dropna(subset="track_id")
+    counters, most_reported = math.ceil(10 / min_share), math.ceil(2 / min_share)
+    # Sketches are merged in two steps, so that no task receives those of all input partitions.
+    partial = (
+        plays.select("track_id", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"), F.count("*").alias("plays"))
+    )
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})").alias("top"),
+        F.sum("plays").alias("total_plays"),
+    )
+    tracks = merged.select(F.inline("top").alias("track_id", "estimated_plays"), "total_plays")
+    return tracks.where(F.col("estimated_plays") / F.col("total_plays") >= min_share)

@@ -1,0 +1,130 @@
+"""Checks on whether, and how promptly, data is arriving."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelake.functions.events import ALLOWED_LATENESS, clock_window
+from tunelake.functions.times import seconds_between, time_literal
+from tunelake.operators.ordered import max_before, sum_before
+from tunelake.operators.sessions import END, START, activity_spans
+from tunelake.operators.skew import lookup_join
+from tunelake.sources.files import checkpoint
+from tunelake.sources.lake import Lake
+from tunelake.sources.messages import valid_events
+from tunelake.sources.tables import small_frame
+
+log = logging.getLogger(__name__)
+
+MAX_SILENCE = timedelta(minutes=10)
+WARN_AGE, ERROR_AGE = timedelta(hours=2), timedelta(hours=6)
+
+# Check times for a look back at the April 2024 archive: the ends of its events and of its messages.
+# The command line passes the present instead.
+EVENTS_ARCHIVED_UNTIL, MESSAGES_ARCHIVED_UNTIL = datetime(2024, 4, 22), datetime(2024, 4, 24)
+
+# The column that tells how new a record of each timed source is.
+TIME_COLUMNS = {
+    "play_events": "ts",
+    "play_windows": "window_end",
+    "play_messages": "arrived_at",
+    "landing_files": "delivered_at",
+}
+
+
+def stream_health_monitor(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: datetime = EVENTS_ARCHIVED_UNTIL,
+    alert: Callable[[str], None] = log.error,
+) -> DataFrame:
+    """Check that the topic has shards and that events landed in the ten minutes before ``as_of``.
+
+    A stale stream is reported to ``alert``; the status row is returned either way.
+    """
+    lake = Lake(spark, source_dir, warehouse_dir)
+    recent = F.count_if(F.col("ts") >= time_literal(as_of - MAX_SILENCE))
+    health = lake.events().agg(F.count("*").alias("total_events"), recent.alias("recent_events"))
+    shards = lake.raw("play_messages").agg(F.count_distinct("msg_shard")).scalar()
+    health = health.select(shards.alias("shards"), "*", (F.col("recent_events") == 0).alias("is_stale"))
+    status = health.first()
+    if status.shards == 0:
+        log.warning("The topic holds no messages.")
+    if status.is_stale:
+        alert(f"No events have landed since {as_of - MAX_SILENCE}.")
+    return small_frame(spark, [status], health.schema).select(time_literal(as_of).alias("as_of"), "*")
+
+
+def source_freshness(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: datetime = MESSAGES_ARCHIVED_UNTIL
+) -> DataFrame:
+    """Rate each timed source by the age of its newest record: 'warn' after two hours, 'error' after six."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+
+    def newest(table: str) -> DataFrame:
+        rows = lake.events() if table == "play_events" else lake.raw(table)
+        return rows.agg(F.lit(table).alias("source_table"), F.max(TIME_COLUMNS[table]).alias("newest_at"))
+
+    age = seconds_between(F.col("newest_at"), time_literal(as_of))
+    status = (
+        F.when(age <= int(WARN_AGE.total_seconds()), "pass")
+        .when(age <= int(ERROR_AGE.total_seconds()), "warn")
+        .otherwise("error")
+    )
+    sources = reduce(DataFrame.unionByName, map(newest, TIME_COLUMNS))
+    return sources.withColumns({"age_seconds": F.floor(age).cast("bigint"), "status": status})
+
+
+def ingestion_latency(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Measure, hour by hour, how long events take to reach the bus: exact median, 95th percentile and maximum.
+
+    The percentiles are read off a running count over each hour's distinct latencies, so no task has
+    to hold the messages of an hour.
+    """
+    events = valid_events(Lake(spark, source_dir, warehouse_dir).raw("play_messages"))
+    latency = F.floor(seconds_between(F.col("event_ts"), F.col("arrived_at")) * 1000).cast("bigint")
+    hour = clock_window("arrived_at", timedelta(hours=1))["start"]
+    latencies = checkpoint(events.groupBy(hour.alias("arrival_hour"), latency.alias("ms")).count())
+    hours = latencies.groupBy("arrival_hour").agg(F.sum("count").alias("messages"))
+    counted = sum_before(latencies, ["arrival_hour"], ["ms"], F.col("count"), "faster")
+
+    def percentile(percent: int) -> Column:
+        return F.max(F.when(F.col("faster") * 100 < F.col("messages") * percent, F.col("ms")))
+
+    return (
+        lookup_join(counted, hours, ["arrival_hour"], keys_like=latencies)
+        .groupBy("arrival_hour", "messages")
+        .agg(percentile(50).alias("p50_ms"), percentile(95).alias("p95_ms"), F.max("ms").alias("max_ms"))
+    )
+
+
+def event_outages(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find every past stretch of more than ten minutes without any event."""
+    spans = activity_spans(Lake(spark, source_dir, warehouse_dir).events(), [], "ts", MAX_SILENCE)
+    gaps = max_before(spans.drop("window"), [], [START], F.col(END), "last_seen_at")
+    last_seen, resumed = F.col("last_seen_at"), F.col(START)
+    return gaps.where(resumed - last_seen > MAX_SILENCE).select(
+        last_seen,
+        resumed.alias("resumed_at"),
+        F.floor(seconds_between(last_seen, resumed)).cast("bigint").alias("silent_seconds"),
+    )
+
+
+def late_event_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the messages that the live counts may lose: over ten minutes behind the newest event on arrival."""
+    events = valid_events(Lake(spark, source_dir, warehouse_dir).raw("play_messages"))
+    arrivals = checkpoint(events.select("arrived_at", "msg_shard", "msg_offset", "track_id", "event_ts"))
+    # Among messages that arrive together the newest event goes first, so that all the others see it.
+    order = ["arrived_at", F.desc("event_ts"), "msg_shard", "msg_offset"]
+    compared = max_before(arrivals, [], order, F.col("event_ts"), "newest_event_ts").drop("arrived_at")
+    own, newest = F.col("event_ts"), F.col("newest_event_ts")
+    late = compared.where(newest - own > ALLOWED_LATENESS)
+    return late.withColumn("behind_seconds", F.floor(seconds_between(own, newest)).cast("bigint"))
