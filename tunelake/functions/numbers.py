@@ -46,6 +46,14 @@ def parse_rounded(text: Column, integer_type: DataType | str) -> Column:
     return plain.otherwise(F.bround(parse_exact(text)).try_cast("bigint")).try_cast(integer_type)
 
 
+def parse_whole(text: Column, integer_type: DataType | str) -> Column:
+    """Read a whole number such as ``7``, ``7.0`` or ``7e2``; null if it has a fraction or does not fit."""
+    plain = F.when(text.rlike(r"\A[+-]?[0-9]++(?:\.0*+)?\z"), F.substring_index(text, ".", 1).try_cast(integer_type))
+    exact = parse_exact(text)
+    vanished = (exact == 0) & text.rlike(r"\A[^eE]*[1-9]")
+    return plain.when((exact % 1 == 0) & ~vanished, exact.try_cast(integer_type))
+
+
 def without_separators(text: Column | str) -> Column:
     """Drop thousands separators and outer spaces."""
     return F.trim(F.replace(text, F.lit(",")))

@@ -44,11 +44,15 @@ class ModelRegistry:
         """Save ``model`` as a new version, log its run and return the version number."""
         taken = self._models.partition(model=name).partition_values("version")
         version = max(map(int, taken), default=0) + 1
-        model.save(self._models.partition(model=name, version=version).path)
+        model.save(self.path(name, version))
         logged = small_frame(self._runs.spark, [run], _RUN_SCHEMA).withColumn("trained_at", utc_now())
         self._runs.partition(model=name, version=version).replace(logged)
         return version
 
+    def path(self, name: str, version: int) -> str:
+        """Where a version is saved, in MLlib's own format."""
+        return self._models.partition(model=name, version=version).path
+
     def versions(self, name: str) -> list[int]:
         """The usable versions of a model, oldest first."""
         return sorted(map(int, self._runs.partition(model=name).partition_values("version", holding="_SUCCESS")))
@@ -56,7 +60,7 @@ class ModelRegistry:
     def load(self, name: str, version: int | None = None) -> PipelineModel | None:
         """A version of a model, by default the latest; None if it was never trained."""
         version = version or max(self.versions(name), default=None)
-        return None if version is None else PipelineModel.load(self._models.partition(model=name, version=version).path)
+        return None if version is None else PipelineModel.load(self.path(name, version))
 
     def runs(self) -> DataFrame:
         """All logged runs."""

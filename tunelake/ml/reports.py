@@ -30,12 +30,26 @@ def model_run_log(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     )
 
 
-def popularity_feature_importance(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def error_reductions(spark: SparkSession, model_path: str) -> dict[str, float]:
+    """By how much the splits on each input lowered the squared training error of a saved boosted model.
+
+    MLlib's own importances count every tree in full. But all trees after the first are fitted to the
+    doubled residual and applied with a step s, so they realise only s * (1 - s) of their gain.
+    """
+    step = BOOSTING["stepSize"]
+    nodes = spark.read.parquet(f"{model_path}/stages/*_GBTRegressor_*/data").select("treeID", "nodeData.*")
+    realised = F.when(F.col("treeID") == 0, 1.0).otherwise(step * (1 - step))
+    splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+    found = dict(splits.agg(F.sum(realised * F.col("gain") * F.col("rawCount"))).collect())
+    return {name: found.get(index, 0.0) for index, name in enumerate(INPUTS)}
+
+
+def popularity_feature_importance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train the popularity model and give each input's share of the error reduction of its splits."""
     trained = train_popularity(Lake(spark, source_dir, warehouse_dir))
-    weights = [] if trained is None else zip(INPUTS, trained.model.stages[-1].featureImportances.toArray())
+    reductions = {} if trained is None else error_reductions(spark, trained.path)
+    overall = sum(reductions.values()) or 1.0
+    weights = [(name, reduction / overall) for name, reduction in reductions.items()]
     return top(small_frame(spark, weights, "feature string, weight double"), len(INPUTS), [F.desc("weight"), "feature"])
 
 

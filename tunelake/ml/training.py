@@ -32,7 +32,7 @@ POPULARITY_MODEL, GENRE_MODEL, SCORE_MODEL = "popularity_predictor", "genre_clas
 INPUTS = (*AUDIO_FEATURES, "rolling_30d_plays")
 SEED = 42
 TEST_SHARE = 0.2
-BOOSTING = {"maxIter": 50, "maxDepth": 5, "seed": SEED}
+BOOSTING = {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": SEED}
 FOREST = {"numTrees": 100, "maxDepth": 10, "seed": SEED}
 MIN_LABELLED_ROWS = 50
 
@@ -46,9 +46,9 @@ _ROWS_PER_PARTITION = 100_000
 
 @dataclass(frozen=True)
 class Trained:
-    """A registered model, and its predictions for all the rows it was given, marked by ``is_test``."""
+    """Where a new model is saved, and its predictions for all the rows it was given, marked by ``is_test``."""
 
-    model: PipelineModel
+    path: str
     predictions: DataFrame
 
 
@@ -128,9 +128,10 @@ def _train(lake: Lake, name: str, rows: DataFrame, recipe: _Recipe) -> Trained |
 
     parameters = {"algorithm": recipe.algorithm, "label": recipe.label, "test_share": TEST_SHARE, **recipe.parameters}
     run = TrainingRun({key: str(value) for key, value in parameters.items()}, INPUTS, train_rows, test_rows, metrics)
-    version = ModelRegistry(lake).register(name, model, run)
+    registry = ModelRegistry(lake)
+    version = registry.register(name, model, run)
     log.info("Registered %s version %d: %s", name, version, run)
-    return Trained(model, predictions)
+    return Trained(registry.path(name, version), predictions)
 
 
 def _train_regression(

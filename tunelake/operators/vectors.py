@@ -25,5 +25,6 @@ def with_cluster(rows: DataFrame, columns: Sequence[str], clusters: int, name: s
     if clusters < 2 or rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = VectorAssembler(inputCols=list(columns), outputCol="_point").transform(rows)
-    model = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed).fit(points)
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed, solver="row").fit(points)
     return model.transform(points).drop("_point")

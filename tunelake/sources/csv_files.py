@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tunelake.functions.numbers import parse_double, parse_exact
+from tunelake.functions.numbers import parse_double, parse_whole
 from tunelake.functions.text import column_name
 from tunelake.operators.projection import computed_once
 from tunelake.schemas import DOUBLE, FLAG, TEXT
@@ -69,15 +69,10 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
 
     readable = F.when(F.isnull("reason"), F.col("records")).otherwise(F.array(F.get("records", 0)))
     records = judged.select("*", F.posexplode(readable).alias("record_no", "record")).drop("records")
-    cut = records.withColumn("fields", F.when(F.col("record_no") > 0, _fields(F.col("record"))))
-    wrong_width = F.when(F.array_size("fields") != F.col("width"), "wrong_field_count")
-    aligned = cut.select(
-        *details,
-        "record_no",
-        "record",
-        F.coalesce("reason", wrong_width).alias("reason"),
-        F.transform("places", lambda place: _empty_as_null(F.get("fields", place))).alias("texts"),
-    )
+    cut = records.select("*", computed_once(fields=F.when(~is_file_row(), _fields(F.col("record")))))
+    reason = F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), "wrong_field_count"))
+    texts = F.transform("places", lambda place: _empty_as_null(F.get("fields", place)))
+    aligned = cut.select(*details, "record_no", "record", computed_once(reason=reason, texts=texts))
     return typed_records(aligned, schema)
 
 
@@ -128,8 +123,4 @@ def _value(text: Column, data_type: DataType) -> Column:
     if data_type == DOUBLE:
         non_finite = F.when(number.rlike(r"(?i)\A[+-]?(?:nan|inf|infinity)\z"), number.try_cast(DOUBLE))
         return F.coalesce(parse_double(number), non_finite)
-    exact = parse_exact(number)
-    return (
-        F.when(number.rlike(r"\A[0-9]{1,18}\z"), number.try_cast(data_type))
-        .when(exact % 1 == 0, exact.try_cast(data_type))
-    )
+    return parse_whole(number, data_type)
