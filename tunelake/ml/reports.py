@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.ml.registry import ModelRegistry
 from tunelake.ml.scoring import TRAINERS
-from tunelake.ml.training import INPUTS, train_genre_classifier, train_popularity
+from tunelake.ml.training import BOOSTING, INPUTS, train_genre_classifier, train_popularity
 from tunelake.operators.ranking import top, top_per_group
 from tunelake.plans.features import ensure_features
 from tunelake.session import run_concurrently
