@@ -59,7 +59,8 @@ def _record(draw: random.Random, table: str) -> dict:
             scale = {"tempo": 260, "loudness": -62}.get(name, 1.05)
             odd = [None, 0.0, 1.0, 120.0, -0.1, math.nan, math.inf, -math.inf]
             return draw.choice(odd) if draw.random() < 0.08 else round(draw.random() * scale, 3)
-        if kind == "string" and (name in CHART_FIGURES or name.endswith(("number", "popularity", "followers", "tracks"))):
+        is_figure = name in CHART_FIGURES or name.endswith(("number", "popularity", "followers", "tracks"))
+        if kind == "string" and is_figure:
             return draw.choice(NUMBERS)
         pools = {
             "id": TRACKS,

@@ -9,24 +9,18 @@ import pytest
 
 from tests import awkward_tables
 from tests.support import session_conf, write_tables
-from tunelake.session import build_session
+from tunelake.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tunelake-tests",
-        "local[*]",
-        {
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Half an hour off UTC and with daylight saving time, to expose any use of the session's zone.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    conf = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Half an hour off UTC and with daylight saving time, to expose any use of the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = local_session("tunelake-tests", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -55,6 +55,6 @@ def test_gates_set_the_exit_status(typical, line, status):
 
 def test_a_stream_can_follow_a_folder(spark, empty, tmp_path, warehouse):
     write_table(tmp_path / "topic" / "1.parquet", "play_messages", [message(1, "10:00", "10:00")])
-    line = ["follow", "trending_tracks", "--folder", str(tmp_path / "topic"), "--checkpoint", str(tmp_path / "progress")]
+    line = ["follow", "trending_tracks", "--folder", f"{tmp_path}/topic", "--checkpoint", f"{tmp_path}/progress"]
     assert cli.main([*line, "--once", "--source", empty, "--warehouse", warehouse]) == 0
     assert spark.read.parquet(f"{warehouse}/live/trending_tracks").count() == 4

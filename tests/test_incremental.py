@@ -100,7 +100,8 @@ def test_backfill_replaces_only_the_days_asked_for(spark, tmp_path, warehouse):
     def events(kind, days):
         return [{"event_id": f"e{day}", "event_type": kind, "ts": at(f"2024-04-0{day}T23:59:59")} for day in days]
 
-    incremental.window_counts_backfill(spark, write_tables(tmp_path / "a", play_events=events("play", [1, 2, 3])), warehouse)
+    original = write_tables(tmp_path / "a", play_events=events("play", [1, 2, 3]))
+    incremental.window_counts_backfill(spark, original, warehouse)
     kept = {name for name in data_files(warehouse) if "2024-04-02" in name}
     corrected = write_tables(tmp_path / "b", play_events=events("skip", [1, 2]))
     counts = incremental.window_counts_backfill(spark, corrected, warehouse, days=[date(2024, 4, 1), date(2024, 4, 3)])

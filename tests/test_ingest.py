@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.plain_csv import clean_name, parse_delivery
-from tests.support import assert_same_rows, data_files, delivery, rows_of, write_tables
+from tests.support import assert_same_rows, data_files, delivery, rows_of, session_conf, write_tables
 from tunelake.plans import ingest
 from tunelake.schemas import RAW_SCHEMAS
 from tunelake.sources.lake import Lake
@@ -79,7 +79,8 @@ def test_a_row_cap_applies_to_the_named_dataset_only(spark, tmp_path, warehouse)
 
 
 def test_quarantine_gives_a_reason_for_each_file_and_record(spark, tmp_path, warehouse):
-    contents = [b"", b"id\n\xff", 'id\n"open', "id,mood\n1,2", "id,ID\n1,2", "id,tempo,explicit\na\nb,fast,\nc,,1\nd,7,TRUE"]
+    contents = [b"", b"id\n\xff", 'id\n"open', "id,mood\n1,2", "id,ID\n1,2"]
+    contents += ["id,tempo,explicit\na\nb,fast,\nc,,1\nd,7,TRUE"]
     files = [delivery(number, "catalog_tracks", content) for number, content in enumerate(contents)]
     source = write_tables(tmp_path / "source", landing_files=files)
     assert_same_rows(ingest.load_catalog_files(spark, source, warehouse).select("id", "tempo"), [("d", 7.0)])
@@ -117,14 +118,66 @@ def test_reloads_replace_but_an_unusable_delivery_leaves_the_table(spark, tmp_pa
 
 
 def test_a_crashing_dataset_does_not_stop_the_others(spark, tmp_path, warehouse, monkeypatch):
-    load_dataset = ingest.load_dataset
+    load_delivered = ingest.load_delivered
 
     def crash_on_chart(lake, dataset, *arguments):
         if dataset == "chart_songs":
             raise OSError("made-up storage failure")
-        return load_dataset(lake, dataset, *arguments)
+        return load_delivered(lake, dataset, *arguments)
 
-    monkeypatch.setattr(ingest, "load_dataset", crash_on_chart)
+    monkeypatch.setattr(ingest, "load_delivered", crash_on_chart)
     source = write_tables(tmp_path / "source", landing_files=[delivery(1, "artist_profiles", "id\na")])
     status = dict(rows_of(ingest.load_raw_files(spark, source, warehouse).select("dataset", "status")))
     assert (status["chart_songs"], status["artist_profiles"]) == ("error", "ok")
+
+
+def test_exports_are_loaded_by_header_name_in_their_own_encoding(spark, tmp_path, warehouse):
+    exports = {
+        "tracks 2024.csv": '\ufeffTempo (%),ID,Name\n7.5,a," Ночь, ""x""\ny"\n\n,b,\nfast,c,z\n1,d\n1,e,z,z'.encode(),
+        "artist_profiles.csv": b"Followers,Name\r\n7.0,Caf\xe9\r\n",
+        "chart_songs.csv": b"Track,Mood\nx,y\n",
+        "global_tracks.csv": b"",
+    }
+    for name, content in exports.items():
+        (tmp_path / name).write_bytes(content)
+    summary = ingest.load_csv_exports(spark, str(tmp_path), warehouse, file_names={"catalog_tracks": "tracks 2024.csv"})
+    assert_same_rows(
+        summary.drop("files", "files_failed"),
+        [
+            ("catalog_tracks", 2, 3, "ok"),
+            ("artist_profiles", 1, 0, "ok"),
+            ("chart_songs", 0, 0, "error"),
+            ("global_tracks", 0, 0, "error"),
+            ("historical_tracks", 0, 0, "missing"),
+        ],
+    )
+    lake = Lake(spark, str(tmp_path), warehouse)
+    tracks = lake.raw("catalog_tracks").select("id", "name", "tempo", "album")
+    assert_same_rows(tracks, [("a", ' Ночь, "x"\ny', 7.5, None), ("b", None, None, None)])
+    assert_same_rows(lake.raw("artist_profiles").select("name", "followers"), [("Café", 7)])
+    assert not lake.holds("raw", "chart_songs")
+    refused = rows_of(lake.table("quarantine", "catalog_tracks_export").read())
+    assert {record.strip(): reason for record, reason in refused} == {
+        "fast,c,z": "bad_value:tempo",
+        "1,d": "wrong_field_count",
+        "1,e,z,z": "wrong_field_count",
+    }
+
+
+def test_a_single_line_export_is_split_over_tasks(spark, tmp_path, warehouse):
+    lines = [f"a{number},{number}" for number in range(5000)]
+    (tmp_path / "artist_profiles.csv").write_text("\n".join(["id,followers", *lines]))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        ingest.load_csv_exports(spark, str(tmp_path), warehouse, multi_line=False)
+    loaded = Lake(spark, str(tmp_path), warehouse).raw("artist_profiles").select("id", "followers")
+    assert_same_rows(loaded, [(f"a{number}", number) for number in range(5000)])
+    assert len(data_files(f"{warehouse}/raw")) > 1
+
+
+def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, warehouse):
+    (tmp_path / "artist_profiles.csv").mkdir()
+    for part, content in enumerate(["id,name\n1,a", "name,id\nb,2"]):
+        (tmp_path / "artist_profiles.csv" / f"{part}.csv").write_text(content)
+    summary = ingest.load_csv_exports(spark, str(tmp_path), warehouse)
+    assert_same_rows(summary.where("status <> 'missing'").select("dataset", "status"), [("artist_profiles", "error")])
+    assert not Lake(spark, str(tmp_path), warehouse).holds("raw", "artist_profiles")

@@ -10,23 +10,22 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, write_tables
-from tunelake.ml import reports, scoring, training
+from tunelake.ml import evaluation, recipes, scoring, training
 from tunelake.ml.metrics import classification_metrics, regression_metrics
 from tunelake.ml.registry import ModelRegistry, TrainingRun
-from tunelake.ml.training import GENRE_MODEL, POPULARITY_MODEL
 from tunelake.schemas import AUDIO_FEATURES
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
 
 USABLE = 600
+POPULARITY_MODEL, GENRE_MODEL = recipes.POPULARITY.name, recipes.GENRE.name
 
 
 def learnable_tables(size: int) -> dict:
     """Made-up tracks whose popularity follows their energy, and their genre their tempo; some are unusable."""
     draw = random.Random(0)
-    tracks = [
-        {"id": f"t{number}", **{name: draw.random() for name in AUDIO_FEATURES}, "liveness": 0.5} for number in range(size)
-    ]
+    sounds = [{name: draw.random() for name in AUDIO_FEATURES} for _ in range(size)]
+    tracks = [{"id": f"t{number}", **sound, "liveness": 0.5} for number, sound in enumerate(sounds)]
     history = [{"id": track["id"], "popularity": int(track["energy"] * 101)} for track in tracks[20:]]
     genres = [None, "", "one of a kind", *(["slow", "mid, tempo", "Fast"][int(t["tempo"] * 3)] for t in tracks[3:])]
     listings = [{"track_id": track["id"], "artist_genres": genre} for track, genre in zip(tracks, genres)]
@@ -79,7 +78,7 @@ def test_saved_models_predict_what_they_did_before_saving(spark, source, models_
 
 
 def test_the_run_log_grows_and_reports_the_latest_runs(spark, source, models_dir, popularity, genres):
-    log = {(row.model, row.metric): row for row in reports.model_run_log(spark, source, models_dir).collect()}
+    log = {(row.model, row.metric): row for row in evaluation.model_run_log(spark, source, models_dir).collect()}
     assert sorted(metric for _, metric in log) == ["accuracy", "f1_macro", "f1_weighted", "mae", "r2", "rmse"]
     test = popularity[popularity.is_test]
     mae = log[POPULARITY_MODEL, "mae"]
@@ -92,7 +91,7 @@ def test_the_run_log_grows_and_reports_the_latest_runs(spark, source, models_dir
     assert registry.versions(POPULARITY_MODEL) == registry.versions(GENRE_MODEL) == [1, 2]
     assert registry.load(POPULARITY_MODEL, 1).stages[-1].getNumTrees == 50
     first = registry.runs().where(f"model = '{GENRE_MODEL}' AND version = 1").first()
-    assert (first.parameters["numTrees"], tuple(first.inputs)) == ("100", training.INPUTS)
+    assert (first.parameters["numTrees"], tuple(first.inputs)) == ("100", recipes.INPUTS)
 
 
 def test_a_half_saved_model_never_becomes_the_latest(spark, source, models_dir, popularity, tmp_path):
@@ -104,7 +103,7 @@ def test_a_half_saved_model_never_becomes_the_latest(spark, source, models_dir,
 
 
 def test_importance_finds_the_input_that_matters(spark, source):
-    rows = reports.popularity_feature_importance(spark, source).orderBy("place").collect()
+    rows = evaluation.popularity_feature_importance(spark, source).orderBy("place").collect()
     weights = {row.feature: row.weight for row in rows}
     assert [row.place for row in rows] == list(range(1, 11))
     assert rows[0].feature == "energy" and weights["energy"] > 0.8
@@ -117,14 +116,19 @@ def test_error_reductions_add_up_to_what_training_achieved(spark, source, models
     labels = train.popularity_label
     achieved = ((labels - labels.mean()) ** 2).sum() - ((labels - train.prediction) ** 2).sum()
     path = ModelRegistry(Lake(spark, source, models_dir)).path(POPULARITY_MODEL, 1)
-    assert sum(reports.error_reductions(spark, path).values()) == pytest.approx(achieved)
+    assert sum(evaluation.error_reductions(spark, path).values()) == pytest.approx(achieved)
 
 
-def test_confusion_matrix_counts_the_held_out_rows(spark, source, genres):
+def test_confusion_matrix_counts_the_held_out_rows(spark, source, models_dir, genres):
     test = genres[genres.is_test]
     cells, sizes = Counter(zip(test.genre, test.predicted_genre)), Counter(test.genre)
     expected = [(genre, predicted, count, count / sizes[genre]) for (genre, predicted), count in cells.items()]
-    assert_same_rows(reports.genre_confusion_matrix(spark, source), expected)
+    assert_same_rows(evaluation.genre_confusion_matrix(spark, source), expected)
+
+    registry = ModelRegistry(Lake(spark, source, models_dir))
+    versions = registry.versions(GENRE_MODEL)
+    assert_same_rows(evaluation.genre_confusion_matrix(spark, source, models_dir), expected)
+    assert registry.versions(GENRE_MODEL) == versions
 
 
 def test_score_model_estimates_unknown_popularity(spark, source):
@@ -136,7 +140,7 @@ def test_score_model_estimates_unknown_popularity(spark, source):
 
 
 def test_pooled_rare_genres_are_trained_on_but_never_predicted(spark, source, monkeypatch):
-    monkeypatch.setattr(training, "MAX_GENRES", 2)
+    monkeypatch.setattr(recipes, "MAX_GENRES", 2)
     rows = training.train_genre_classifier(spark, source).toPandas()
     assert len(rows) == USABLE - 2
     assert set(rows.predicted_genre) == set(rows[~rows.is_test].genre.value_counts().index[:2])
@@ -155,9 +159,9 @@ def test_too_few_labels_give_no_genre_model_but_still_scores(spark, tmp_path, ca
         training.train_popularity_model,
         training.train_popularity_score,
         scoring.score_tracks,
-        reports.model_run_log,
-        reports.popularity_feature_importance,
-        reports.genre_confusion_matrix,
+        evaluation.model_run_log,
+        evaluation.popularity_feature_importance,
+        evaluation.genre_confusion_matrix,
     ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty, job):

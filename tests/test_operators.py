@@ -12,10 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
-from tunelake.operators import graph
+from tests.support import assert_same_rows, rows_of, session_conf
+from tunelake.operators import centrality, components
 from tunelake.operators.calendar import calendar_days
-from tunelake.operators.dedup import best_row_per_key, highest, lowest
+from tunelake.operators.dedup import best_row_per_key, highest, lowest, row_fingerprint
 from tunelake.operators.neighbours import nearest_neighbours
 from tunelake.operators.ordered import sum_before, with_previous
 from tunelake.operators.projection import select_present
@@ -108,13 +108,24 @@ class TestOrderedScans:
 
 
 class TestGraphs:
+    @pytest.fixture(params=["one merge", "many merges"])
+    def merges(self, spark, request, monkeypatch):
+        if request.param == "one merge":
+            yield
+            return
+        request.getfixturevalue("large_scale_plans")
+        monkeypatch.setattr(components, "_BATCHES_PER_MERGE", 2)
+        with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+            yield
+
+    @pytest.mark.usefixtures("merges")
     def test_a_long_chain_a_huge_group_and_a_hub(self, spark):
         nodes = random.Random(1).sample(range(5000), 1500)
         chain, crowd, spokes = nodes[:500], nodes[500:1000], nodes[1000:]
         rows = [(node, place + side) for place, node in enumerate(chain) for side in (0, 1)]
         rows += [(node, -1) for node in crowd] * 2 + [(-7, None), (-8, None), (chain[0], None)]
         rows += [(node, 1000 + spoke) for spoke in spokes for node in (spoke, spokes[0])]
-        found = graph.connected_components(small_frame(spark, rows, "node int, group int"))
+        found = components.connected_components(small_frame(spark, rows, "node int, group int"))
         parts = [chain, crowd, spokes, [-7], [-8]]
         assert_same_rows(found, [(node, min(part), len(part)) for part in parts for node in part])
 
@@ -133,9 +144,9 @@ class TestGraphs:
                 node: 0.2 / len(links) + 0.8 * sum(scores[o] * w / links[o].total() for o, w in links[node].items())
                 for node in links
             }
-        groups = graph.distinct_groups(small_frame(spark, [(members,) for members in lists], "members array<int>"))
-        assert_same_rows(graph.page_rank(groups, 7, 0.8), scores.items())
-        assert_same_rows(graph.neighbour_counts(groups), [(node, len(others)) for node, others in links.items()])
+        groups = centrality.distinct_groups(small_frame(spark, zip(lists), "members array<int>"))
+        assert_same_rows(centrality.page_rank(groups, 7, 0.8), scores.items())
+        assert_same_rows(centrality.neighbour_counts(groups), [(node, len(others)) for node, others in links.items()])
 
 
 class TestNearestNeighbours:
@@ -183,3 +194,9 @@ def test_calendar_can_pad_month_names(spark):
 
 def test_absent_columns_are_left_out(spark):
     assert select_present(small_frame(spark, [], "a int, b int, c int"), ["c", "x", "a"]).columns == ["c", "a"]
+
+
+def test_fingerprints_tell_where_the_nulls_are(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("", "a", 0.0), ("a", None, math.nan)] * 2
+    frame = small_frame(spark, rows, "one string, other string, number double")
+    assert_same_rows(frame.groupBy(*row_fingerprint(frame.columns)).count().select("count"), [(2,)] * 5)

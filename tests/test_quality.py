@@ -40,7 +40,8 @@ def test_a_missing_column_fails_its_rules_and_no_others(spark, tmp_path):
 def test_a_crashing_suite_does_not_stop_the_gate(spark, tmp_path, warehouse):
     small_frame(spark, [("a",)], "id string").write.parquet(str(tmp_path / "catalog_tracks.parquet"))
     gate = checks.quality_gate(spark, str(tmp_path), warehouse)
-    assert_same_rows(gate.select("suite", "rules", "rules_passed"), [("raw", 12, 2), ("staging", 8, 0), ("marts", 4, 0)])
+    expected = [("raw", 12, 2), ("staging", 8, 0), ("marts", 4, 0)]
+    assert_same_rows(gate.select("suite", "rules", "rules_passed"), expected)
     assert Lake(spark, str(tmp_path), warehouse).table("ops", "quality_verdicts").read().count() == 24
 
 

@@ -16,10 +16,13 @@ from tests.support import (
     read_table,
     rows_of,
     run_sql,
+    session_conf,
     write_table,
     write_tables,
 )
-from tunelake.plans.monitoring import stream_health_monitor
+from tunelake.functions.events import COUNTED_TYPES
+from tunelake.reports import dashboard
+from tunelake.reports.monitoring import stream_consumer_lag, stream_health_monitor
 from tunelake.schemas import RAW_SCHEMAS
 from tunelake.sources.lake import Lake
 from tunelake.sources.messages import decode_messages, from_kafka_records, parquet_stream
@@ -36,6 +39,7 @@ EXACT_JOBS = {
     "stream_listening_sessions": listeners.ListeningSessions,
     "stream_like_attribution": listeners.LikeAttribution,
 }
+JOURNALLED_JOBS = [windows.WindowCounts, *(job for job in EXACT_JOBS.values() if job is not landing.DeadLetters)]
 
 
 class Topic:
@@ -76,7 +80,7 @@ def test_results_do_not_depend_on_batches_or_restarts(topic, awkward, name):
     assert_same_rows(stream.send(), run_sql(awkward, specification(name)))
 
 
-@pytest.mark.parametrize("job_class", [windows.WindowCounts, *(job for job in EXACT_JOBS.values() if job is not landing.DeadLetters)])
+@pytest.mark.parametrize("job_class", JOURNALLED_JOBS)
 def test_a_batch_that_dies_after_writing_is_not_counted_twice(spark, tmp_path, empty, monkeypatch, job_class):
     first = [message(1, "10:00", "10:00")]
     second = [message(2, "10:01", "10:01"), message(3, "10:02", "10:02", event_type="like")]
@@ -106,7 +110,7 @@ def test_a_batch_delivered_twice_leaves_the_exact_counts_unchanged(spark, awkwar
 @pytest.mark.parametrize(
     ("job", "key", "counted", "closed_only"),
     [
-        (windows.stream_window_counts, "track_id", [f"event_type = '{kind}'" for kind in ("play", "skip", "like")], False),
+        (windows.stream_window_counts, "track_id", [f"event_type = '{kind}'" for kind in COUNTED_TYPES], False),
         (windows.stream_closed_windows, "device_type", ["true"], True),
     ],
 )
@@ -208,6 +212,47 @@ def test_the_monitor_alerts_until_events_are_landed(spark, tmp_path, warehouse):
     assert len(alerts) == 1
 
 
+def test_the_lag_shrinks_as_events_are_landed(spark, tmp_path, warehouse):
+    messages = [message(1, "10:00", "10:00"), message(2, "10:01", "10:01"), message(3, "10:03", "10:03", event_id=None)]
+    source = write_tables(tmp_path / "source", play_messages=messages, play_events=[{"event_id": "e1"}])
+    assert_same_rows(stream_consumer_lag(spark, source, warehouse), [(0, 3, 1, at("10:01"), 120)])
+    landing.stream_land_events(spark, source, warehouse)
+    assert_same_rows(stream_consumer_lag(spark, source, warehouse), [(0, 3, 0, None, 0)])
+
+
+def test_live_counts_reach_the_dashboard(spark, tmp_path, warehouse):
+    logged = [{"window_start": at("09:00"), "track_id": "t", "play_count": 5}]
+    messages = [message(1, "10:00", "10:00"), message(2, "10:04", "10:01")]
+    source = write_tables(tmp_path / "source", play_windows=logged, play_messages=messages)
+    windows.stream_window_counts(spark, source, warehouse)
+    assert_same_rows(dashboard.live_feed_volume(spark, source, warehouse), [(at("09:00"), 5), (at("10:00"), 2)])
+    assert_same_rows(dashboard.trending_tracks(spark, source, warehouse), [("t", 7, 1)])
+
+
+def test_a_replay_that_dies_goes_on_where_it_stopped(spark, awkward, warehouse, monkeypatch):
+    drain, calls = windows.ExactWindowCounts.drain, []
+
+    def die_before_the_second_leg(job, messages):
+        calls.append(job)
+        if len(calls) == 2:
+            raise OSError("made-up loss of the application")
+        drain(job, messages)
+
+    monkeypatch.setattr(windows.ExactWindowCounts, "drain", die_before_the_second_leg)
+    with pytest.raises(OSError):
+        windows.stream_window_upsert(spark, awkward, warehouse, legs=3)
+    resumed = windows.stream_window_upsert(spark, awkward, warehouse, legs=1)
+    assert_same_rows(resumed, run_sql(awkward, specification("stream_window_upsert")))
+
+
+def test_a_resend_horizon_limits_how_far_back_copies_are_looked_for(spark, topic):
+    stream = topic(landing.EventLanding)
+    stream.send(message(1, "10:00", "2024-04-21T00:00"), message(2, "10:00", "2024-04-20T23:59"))
+    with session_conf(spark, {"spark.tunelake.stream.resend_days": "1"}):
+        landed = stream.send(message(3, "11:00", "11:00", event_id="e1"), message(4, "11:00", "11:00", event_id="e2"))
+    assert_same_rows(landed.select("event_id"), [("e1",), ("e2",), ("e2",)])
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = small_frame(spark, [(b"t", b"{}", "plays", 2, 7, at("10:00").replace(tzinfo=timezone.utc))], schema)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, read_table, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, data_files, read_table, rows_of, run_sql, session_conf, write_tables
 from tunelake.jobs import JOBS
 from tunelake.plans import features, marts, staging
 from tunelake.quality.audits import quarantine_catalog_rows
@@ -24,14 +25,23 @@ def built(spark, awkward, tmp_path_factory):
 
 
 def test_a_rebuild_publishes_every_model_with_the_same_contents(spark, awkward, built):
-    assert_same_rows(marts.build_star_schema(spark, awkward, built), run_sql(awkward, specification("build_star_schema")))
+    sizes = marts.build_star_schema(spark, awkward, built)
+    assert_same_rows(sizes, run_sql(awkward, specification("build_star_schema")))
     for model in marts.STAR_SCHEMA:
         assert_same_rows(spark.table(f"{model.layer}_{model.name}"), run_sql(awkward, specification(model.name)))
 
 
 @pytest.mark.parametrize(
     "name",
-    ["feature_store", "calendar_play_totals", "merge_tracks_full", "top_genres", "model_key_tests", "referential_integrity"],
+    [
+        "feature_store",
+        "calendar_play_totals",
+        "calendar_activity",
+        "merge_tracks_full",
+        "top_genres",
+        "model_key_tests",
+        "referential_integrity",
+    ],
 )
 def test_reports_read_the_stored_models(spark, awkward, built, tmp_path, name):
     kept = ("historical_tracks", "chart_songs", "global_tracks", "play_windows", "play_events")
@@ -47,6 +57,12 @@ def test_a_single_layer_can_be_built(spark, awkward, warehouse):
         marts.build_star_schema(spark, awkward, layers=["gold"])
 
 
+def test_the_calendar_can_be_extended(spark, empty):
+    with session_conf(spark, {"spark.tunelake.calendar.end": "2031-01-01"}):
+        days = marts.DIM_DATE.read(Lake(spark, empty))
+    assert_same_rows(days.agg(F.max("date_id")), [(date(2030, 12, 31),)])
+
+
 def test_enriched_tracks_are_replaced_stamped_and_counted(spark, awkward, tmp_path, warehouse, caplog):
     staging.enrich_tracks(spark, awkward, warehouse)
     source = write_tables(tmp_path / "source", catalog_tracks=[{"id": "a"}] * 3, historical_tracks=[{"id": None}] * 2)

@@ -7,15 +7,15 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tunelake.jobs import FAILS_WHEN, JOBS, STREAM_JOBS
+from tunelake.jobs import FAILS_WHEN, JOBS, STREAM_JOBS, Job
 from tunelake.plans.batch import ChecksFailed
-from tunelake.session import build_session
+from tunelake.session import build_session, local_session
 from tunelake.sources.files import checkpoint
 from tunelake.sources.lake import Lake
 from tunelake.sources.messages import kafka_stream, parquet_stream
@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunelake").setLevel(logging.INFO)
-    spark = build_session(f"tunelake {arguments.command}")
+    start_session = local_session if arguments.local else build_session
+    spark = start_session(f"tunelake {arguments.command}")
     return _follow(spark, arguments) if arguments.command == "follow" else _run(spark, arguments)
 
 
@@ -36,37 +37,45 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, whose keyword parameters become its options, and the command ``follow``."""
     parser = argparse.ArgumentParser(prog="tunelake", description="Jobs of a music-streaming data platform.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    follow = commands.add_parser("follow", help="Keep a streaming job running on live messages.")
-    follow.add_argument("stream", choices=STREAM_JOBS)
-    _add_locations(follow, needs_warehouse=True)
-    origin = follow.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the message bus")
-    origin.add_argument("--folder", help="folder in which Parquet files of messages appear")
-    follow.add_argument("--topic", default="play_events")
-    follow.add_argument("--checkpoint", help="where progress is kept (default: in the warehouse)")
-    follow.add_argument("--every", default="1 minute", help="interval between micro-batches")
-    follow.add_argument("--once", action="store_true", help="process what is there, then stop")
-
+    _add_follow_options(commands.add_parser("follow", help="Keep a streaming job running on live messages."))
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        _add_locations(command, needs_warehouse=False)
-        command.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
-        for option, (annotation, default) in _options(job).items():
-            # A check that runs on a schedule is about the present.
-            default = datetime.now(timezone.utc) if option == "as_of" else default
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=default, help="default: %(default)s", **_parsing(annotation))
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_job_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def _add_locations(command: argparse.ArgumentParser, needs_warehouse: bool) -> None:
+def _add_shared_options(command: argparse.ArgumentParser, needs_warehouse: bool) -> None:
     command.add_argument("--source", required=True, help="folder of the source tables")
     command.add_argument("--warehouse", required=needs_warehouse, help="folder in which tables are kept")
+    command.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
+
+
+def _add_follow_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("stream", choices=STREAM_JOBS)
+    _add_shared_options(command, needs_warehouse=True)
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the message bus")
+    origin.add_argument("--folder", help="folder in which Parquet files of messages appear")
+    command.add_argument("--topic", default="play_events")
+    command.add_argument("--checkpoint", help="where progress is kept (default: in the warehouse)")
+    command.add_argument("--every", help="interval between micro-batches, such as '1 minute'")
+    command.add_argument("--once", action="store_true", help="process what is there, then stop")
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    _add_shared_options(command, needs_warehouse=False)
+    command.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
+    for option, (annotation, default) in _options(job).items():
+        if option == "as_of":
+            # A check that runs on a schedule is about the present.
+            default = datetime.now(timezone.utc)
+        flag = "--" + option.replace("_", "-")
+        command.add_argument(flag, default=default, help="default: %(default)s", **_parsing(annotation))
 
 
-def _options(job: Callable[..., DataFrame]) -> dict[str, tuple[object, object]]:
+def _options(job: Job) -> dict[str, tuple[object, object]]:
+    """The type and default of each keyword parameter of a job that can be given as text."""
     annotations = typing.get_type_hints(job)
     return {
         name: (annotations[name], parameter.default)
@@ -76,6 +85,7 @@ def _options(job: Callable[..., DataFrame]) -> dict[str, tuple[object, object]]:
 
 
 def _parsing(annotation: object) -> dict[str, object]:
+    """The arguments with which ``argparse`` reads a value of this type."""
     origin, inner = typing.get_origin(annotation), typing.get_args(annotation)
     if origin is UnionType:
         return _parsing(next(choice for choice in inner if choice is not NoneType))

@@ -25,21 +25,6 @@ def type_counts(event_types: tuple[str, ...] = COUNTED_TYPES, name: str = "{}_co
     return [F.count_if(is_type(event_type)).alias(name.format(event_type)) for event_type in event_types]
 
 
-def total(counts: Column | str) -> Column:
-    """A sum aggregate that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(counts), F.lit(0))
-
-
 def skip_rate() -> Column:
     """The share of started tracks that were skipped, from the columns ``plays`` and ``skips``."""
     return F.try_divide("skips", F.col("plays") + F.col("skips"))
-
-
-def duration_text(length: timedelta) -> str:
-    """A duration in the text form that windows and watermarks take."""
-    return f"{length // timedelta(microseconds=1)} microseconds"
-
-
-def clock_window(moment: Column | str, length: timedelta, every: timedelta | None = None) -> Column:
-    """The window, aligned to the UTC clock, that holds ``moment``; sliding if ``every`` is given."""
-    return F.window(moment, duration_text(length), duration_text(every or length))

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
+def quoted(column: str) -> str:
+    """A column name in the form that Spark takes literally, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def has_text(text: Column | str) -> Column:
     """True for text that is neither null nor empty."""
     return F.octet_length(text) > 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18, 6)")
 
 
+def whole_seconds_between(earlier: Column, later: Column) -> Column:
+    """``seconds_between``, rounded down to a bigint."""
+    return F.floor(seconds_between(earlier, later)).cast("bigint")
+
+
 def to_instant(utc_time: Column) -> Column:
     """Turn a UTC ``timestamp_ntz`` into a ``timestamp``, the only type that watermarks accept."""
     return F.timestamp_seconds(seconds_between(_epoch(), utc_time))
@@ -72,3 +77,18 @@ def week_start(moment: Column | str) -> Column:
     """The Monday on or before ``moment``."""
     day = F.to_date(moment)
     return F.date_sub(day, F.weekday(day))
+
+
+def duration_text(length: timedelta) -> str:
+    """A duration in the text form that windows and watermarks take."""
+    return f"{length // timedelta(microseconds=1)} microseconds"
+
+
+def clock_window(moment: Column | str, length: timedelta, every: timedelta | None = None) -> Column:
+    """The window, aligned to the UTC clock, that holds ``moment``; sliding if ``every`` is given."""
+    return F.window(moment, duration_text(length), duration_text(every or length))
+
+
+def hour_start(moment: Column | str) -> Column:
+    """The start of the clock hour of ``moment``. As with any window, rows without a time are left out."""
+    return clock_window(moment, timedelta(hours=1))["start"]

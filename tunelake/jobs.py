@@ -2,69 +2,162 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tunelake.ml import recommend, reports, scoring, sound, training
-from tunelake.plans import (
-    batch,
-    catalog,
-    dashboard,
-    estimates,
-    export,
-    features,
-    incremental,
-    ingest,
-    listening,
-    marts,
-    monitoring,
-    staging,
-)
-from tunelake.quality import audits, checks
+from tunelake.ml import evaluation, recommend, scoring, sound, training
+from tunelake.plans import batch, export, features, incremental, ingest, marts, staging
+from tunelake.quality import audits, checks, profiles
+from tunelake.reports import catalog, dashboard, estimates, listening, monitoring, networks
 from tunelake.streaming import landing, listeners, windows
 from tunelake.streaming.job import StreamJob
 
-_MODULES = (
-    *(batch, ingest, staging, marts, features, incremental, export),
-    *(dashboard, monitoring, listening, catalog, estimates),
-    *(checks, audits),
-    *(windows, landing, listeners),
-    *(training, scoring, reports, sound, recommend),
-)
-
-
-def _defined(is_wanted: Callable[[object], bool]) -> list:
-    return [
-        member
-        for module in _MODULES
-        for member in vars(module).values()
-        if is_wanted(member) and member.__module__ == module.__name__
-    ]
-
-
-def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
-
-
-def _is_stream_job(member: object) -> bool:
-    return inspect.isclass(member) and issubclass(member, StreamJob)
+Job = Callable[..., DataFrame]
 
+JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
+    "Loading": (
+        ingest.load_raw_files,
+        ingest.load_csv_exports,
+        ingest.load_catalog_files,
+        ingest.load_chart_files,
+        ingest.capped_load_summary,
+        ingest.csv_header_audit,
+    ),
+    "Staging": (
+        staging.enrich_tracks,
+        staging.stage_chart_songs,
+        staging.stage_global_tracks,
+        staging.stage_play_windows,
+        staging.tracks_with_chart,
+        staging.clean_historical_tracks,
+        staging.merge_tracks_full,
+        staging.track_artist_credits,
+        staging.parse_play_messages,
+    ),
+    "Warehouse": (
+        batch.hourly_batch_run,
+        marts.build_star_schema,
+        marts.dim_track,
+        marts.dim_artist,
+        marts.dim_platform,
+        marts.fact_tracks_only,
+        marts.fact_streams,
+        features.feature_store,
+        features.rolling_30d_plays,
+        incremental.window_counts_backfill,
+        incremental.upsert_catalog_delivery,
+        incremental.refresh_dim_artist,
+        incremental.daily_plays_increment,
+        export.database_table_reload,
+    ),
+    "Streams": (
+        windows.stream_window_counts,
+        windows.stream_closed_windows,
+        windows.stream_window_upsert,
+        windows.stream_trending_hourly,
+        windows.stream_genre_counts,
+        landing.stream_land_events,
+        landing.stream_dead_letters,
+        listeners.stream_listening_sessions,
+        listeners.stream_like_attribution,
+    ),
+    "Quality": (
+        checks.quality_gate,
+        checks.quality_raw_suite,
+        checks.quality_staging_suite,
+        checks.quality_fact_suite,
+        checks.model_key_tests,
+        checks.quality_rule_runner,
+        audits.referential_integrity,
+        audits.quarantine_catalog_rows,
+        audits.duplicate_track_report,
+        audits.chart_match_audit,
+        profiles.column_profile,
+        profiles.delivery_feature_drift,
+    ),
+    "Monitoring": (
+        monitoring.stream_health_monitor,
+        monitoring.stream_consumer_lag,
+        monitoring.source_freshness,
+        monitoring.ingestion_latency,
+        monitoring.event_outages,
+        monitoring.late_event_audit,
+    ),
+    "Dashboard": (
+        dashboard.platform_kpis,
+        dashboard.top_genres,
+        dashboard.decade_trend,
+        dashboard.audio_sample,
+        dashboard.tempo_histogram,
+        dashboard.live_feed_volume,
+        dashboard.trending_tracks,
+    ),
+    "Listening reports": (
+        listening.artist_leaderboard,
+        listening.genre_daily_engagement,
+        listening.track_engagement,
+        listening.country_weekly_chart,
+        listening.country_device_rollup,
+        listening.listening_sessions,
+        listening.listener_retention,
+        listening.next_track_transitions,
+        estimates.approx_daily_listeners,
+        estimates.approx_heavy_tracks,
+    ),
+    "Catalogue reports": (
+        catalog.platform_reach_share,
+        catalog.calendar_play_totals,
+        catalog.calendar_activity,
+        catalog.audio_popularity_correlation,
+        estimates.approx_audio_quantiles,
+        networks.artist_collaboration_groups,
+        networks.artist_influence_rank,
+        networks.recording_identity_groups,
+    ),
+    "Models": (
+        training.train_popularity_model,
+        training.train_genre_classifier,
+        training.train_popularity_score,
+        scoring.score_tracks,
+        evaluation.model_run_log,
+        evaluation.popularity_feature_importance,
+        evaluation.genre_confusion_matrix,
+        sound.similar_tracks,
+        sound.audio_mood_clusters,
+        recommend.recommend_tracks,
+        recommend.recommendation_backtest,
+    ),
+}
+JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}
 
-# Every function of the form job(spark, source_dir, ...) is a job, under its own name.
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _defined(_is_job)}
-STREAM_JOBS: dict[str, type[StreamJob]] = {job.name: job for job in _defined(_is_stream_job)}
+# The jobs that can follow a live source, by the name of the table they keep.
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    job.name: job
+    for job in (
+        windows.WindowCounts,
+        windows.ClosedWindows,
+        windows.ExactWindowCounts,
+        windows.TrendingTracks,
+        windows.GenreCounts,
+        landing.EventLanding,
+        landing.DeadLetters,
+        listeners.ListeningSessions,
+        listeners.LikeAttribution,
+    )
+}
 
 # For jobs that act as a gate, the condition under which a row of their result fails the run.
 FAILS_WHEN = {
     "load_raw_files": "files IS NULL",
+    "load_csv_exports": "status = 'error'",
     "quality_raw_suite": "NOT passed",
     "quality_staging_suite": "NOT passed",
     "quality_fact_suite": "NOT passed",
     "quality_gate": "NOT passed",
     "model_key_tests": "NOT passed",
     "quality_rule_runner": "status <> 'pass'",
+    "delivery_feature_drift": "drift = 'major'",
     "stream_health_monitor": "is_stale",
     "source_freshness": "status = 'error'",
 }

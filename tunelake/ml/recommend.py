@@ -9,18 +9,23 @@ compared with each other or scored against the whole catalogue.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import is_type
+from tunelake.functions.numbers import total
+from tunelake.functions.times import time_literal
+from tunelake.ml.recipes import SEED
 from tunelake.ml.sound import track_sounds
-from tunelake.ml.training import SEED
 from tunelake.operators.ordered import sum_before
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.skew import lookup_join
+from tunelake.operators.unions import union_all
 from tunelake.operators.vectors import with_cluster
 from tunelake.schemas import AUDIO_FEATURES
+from tunelake.session import run_concurrently
 from tunelake.sources.files import checkpoint, materialize
 from tunelake.sources.lake import Lake
 
@@ -31,72 +36,104 @@ EVENT_WEIGHTS = {"play": 1.0, "like": 3.0, "share": 3.0, "skip": -0.5}
 PRIOR_LISTENERS = 20
 MAX_TASTE_GROUPS = 256
 
+# The taste of listeners who have shown no liking yet, and the ranking that fills up all short lists.
 _EVERYONE = -1
 _RANKS_PER_ROW = 10_000
 
 
-def track_affinities(events: DataFrame) -> DataFrame:
-    """One row per listener and track they met, with an ``affinity`` from 0 that saturates at 1.
+def track_affinities(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per listener and catalogue track they met, with an ``affinity`` from 0 that saturates at 1.
 
     The saturation keeps a listener who repeats a track endlessly from outvoting the others.
     """
     liking = sum(F.count_if(is_type(event_type)) * weight for event_type, weight in EVENT_WEIGHTS.items())
     pairs = events.dropna(subset=["user_id", "track_id"]).groupBy("user_id", "track_id")
-    return pairs.agg((1 - 1 / (1 + F.greatest(liking, F.lit(0.0)))).alias("affinity"))
+    affinities = pairs.agg((1 - 1 / (1 + F.greatest(liking, F.lit(0.0)))).alias("affinity"))
+    return lookup_join(affinities, catalog, ["track_id"], "left_semi", keys_like=events)
 
 
-def recommend(events: DataFrame, catalog: DataFrame, sounds: DataFrame, count: int) -> DataFrame:
-    """The best ``count`` tracks of ``catalog`` that each listener has no event for, by ``score``.
+def taste_groups(events: DataFrame, met: DataFrame, sounds: DataFrame) -> DataFrame:
+    """Every listener of ``events``, with the number of tracks ``met`` and a ``taste`` group."""
+    has_sound = F.isnotnull(AUDIO_FEATURES[0])
+    weight = F.when(has_sound, F.col("affinity"))
+    taste = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in AUDIO_FEATURES]
+    profiles = lookup_join(met, sounds, ["track_id"]).groupBy("user_id").agg(F.count("*").alias("tracks_met"), *taste)
+    everyone = events.select("user_id").dropna().distinct()
+    profiles = checkpoint(everyone.join(profiles, "user_id", "left").fillna(0, "tracks_met"))
 
-    ``score`` estimates the listener's affinity. ``sounds`` holds standardised audio features by track.
-    """
-    met = materialize(lookup_join(track_affinities(events), catalog, ["track_id"], "left_semi", keys_like=events))
-    listeners = _listeners(events, met, sounds)
-    ranking = _rankings(met, listeners, catalog)
-
-    # However many of a ranking's best tracks a listener has met, `count` more are always enough.
-    depth = F.col("tracks_met") + count
-    stretches = listeners.select(
-        "user_id",
-        depth.alias("depth"),
-        F.explode(F.array_distinct(F.array("taste", F.lit(_EVERYONE)))).alias("taste"),
-    ).withColumn("start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))))
-    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW, "depth") - 1)
-    wanted = stretches.repartition("user_id", "start").select("user_id", "taste", F.explode(ranks).alias("rank"))
+    groups = min(MAX_TASTE_GROUPS, math.isqrt(profiles.where(has_sound).count() // 8))
+    grouped = with_cluster(profiles.where(has_sound), AUDIO_FEATURES, groups, "taste", SEED)
+    listeners = grouped.unionByName(profiles.where(~has_sound).withColumn("taste", F.lit(_EVERYONE)))
+    return materialize(listeners.select("user_id", "tracks_met", "taste"))
 
-    offered = lookup_join(wanted, ranking, ["taste", "rank"], "inner")
-    unmet = offered.groupBy("user_id", "track_id").agg(F.max("score").alias("score"))
-    unmet = unmet.join(met, ["user_id", "track_id"], "left_anti")
-    return top_per_group(unmet, ["user_id"], count, [F.desc("score"), "track_id"]).select(
-        "user_id", "place", "track_id", "score"
+
+def best_unmet_tracks(listeners: DataFrame, met: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
+    """The ``count`` catalogue tracks with the best ``score`` in a listener's taste group that they have not met."""
+    rankings = _rankings(listeners, met, catalog)
+    offered = lookup_join(_wanted_ranks(listeners, count), rankings, ["taste", "rank"], "inner")
+    candidates = offered.groupBy("user_id", "track_id").agg(F.max("score").alias("score"))
+    unmet = candidates.join(met, ["user_id", "track_id"], "left_anti")
+    best = top_per_group(unmet, ["user_id"], count, [F.desc("score"), "track_id"])
+    return best.select("user_id", "place", "track_id", "score")
+
+
+def hit_rates(offered: DataFrame, discoveries: DataFrame) -> DataFrame:
+    """In one row, how many of the listeners' later ``discoveries`` had been ``offered`` to them."""
+    compared = discoveries.join(offered, ["user_id", "track_id"], "left")
+    listeners = compared.groupBy("user_id").agg(F.count("*").alias("found"), F.count("place").alias("foreseen"))
+    return listeners.agg(
+        F.count("*").alias("listeners"),
+        total("found").alias("discoveries"),
+        total("foreseen").alias("hits"),
+        (F.sum("foreseen") / F.sum("found")).alias("recall"),
+        F.avg((F.col("foreseen") > 0).cast("int")).alias("listener_hit_rate"),
     )
 
 
 def recommend_tracks(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10
 ) -> DataFrame:
-    """Learn listeners' tastes from plays, likes and skips, and recommend unheard catalogue tracks to each."""
+    """Offer each listener catalogue tracks that are new to them and that listeners of their taste enjoy."""
     lake = Lake(spark, source_dir, warehouse_dir)
-    catalog = lake.raw("catalog_tracks").select(F.col("id").alias("track_id")).dropna().distinct()
-    return recommend(lake.events(), catalog, track_sounds(lake), count)
+    events, catalog = lake.events(), _catalog_ids(lake)
+    met = materialize(track_affinities(events, catalog))
+    return best_unmet_tracks(taste_groups(events, met, track_sounds(lake)), met, catalog, count)
 
 
-def _listeners(events: DataFrame, met: DataFrame, sounds: DataFrame) -> DataFrame:
-    """Every listener, with the number of tracks met and a ``taste`` group; without a liking, that of everyone."""
-    weight = F.when(F.isnotnull(AUDIO_FEATURES[0]), F.col("affinity"))
-    taste = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in AUDIO_FEATURES]
-    profiles = lookup_join(met, sounds, ["track_id"]).groupBy("user_id").agg(F.count("*").alias("tracks_met"), *taste)
-    everyone = events.select("user_id").dropna().distinct()
-    profiles = checkpoint(everyone.join(profiles, "user_id", "left").fillna(0, "tracks_met"))
+def recommendation_backtest(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10, days: int = 7
+) -> DataFrame:
+    """Check the recommender against what listeners went on to enjoy, next to one overall chart for everyone.
+
+    Both learn from all but the last ``days``. A discovery is a track that a known listener enjoyed in
+    those days and had not met before.
+    """
+    lake = Lake(spark, source_dir, warehouse_dir)
+    events, catalog = lake.events(), _catalog_ids(lake)
+    (newest,) = events.agg(F.max("ts")).first()
+    is_held_out = F.lit(False) if newest is None else F.col("ts") > time_literal(newest - timedelta(days=days))
+    past = events.where(~is_held_out)
+
+    met = materialize(track_affinities(past, catalog))
+    listeners = taste_groups(past, met, track_sounds(lake))
+    enjoyed = track_affinities(events.where(is_held_out), catalog).where(F.col("affinity") > 0)
+    by_known = lookup_join(enjoyed, listeners, ["user_id"], "left_semi", keys_like=events)
+    discoveries = materialize(by_known.join(met, ["user_id", "track_id"], "left_anti"))
+
+    methods = {"taste_groups": listeners, "overall_chart": listeners.withColumn("taste", F.lit(_EVERYONE))}
+
+    def measure(method: str) -> DataFrame:
+        offered = best_unmet_tracks(methods[method], met, catalog, count)
+        return hit_rates(offered, discoveries).select(F.lit(method).alias("method"), "*")
+
+    return union_all(run_concurrently(spark, measure, methods))
 
-    has_taste = F.isnotnull(AUDIO_FEATURES[0])
-    groups = min(MAX_TASTE_GROUPS, math.isqrt(profiles.where(has_taste).count() // 8))
-    grouped = with_cluster(profiles.where(has_taste), AUDIO_FEATURES, groups, "taste", SEED)
-    listeners = grouped.unionByName(profiles.where(~has_taste).withColumn("taste", F.lit(_EVERYONE)))
-    return materialize(listeners.select("user_id", "tracks_met", "taste"))
 
+def _catalog_ids(lake: Lake) -> DataFrame:
+    return lake.raw("catalog_tracks").select(F.col("id").alias("track_id")).dropna().distinct()
 
-def _rankings(met: DataFrame, listeners: DataFrame, catalog: DataFrame) -> DataFrame:
+
+def _rankings(listeners: DataFrame, met: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tracks by ``rank`` from 0: for each taste group those it enjoys, and for everyone all of them."""
     enjoyed = lookup_join(met.where(F.col("affinity") > 0), listeners.select("user_id", "taste"), ["user_id"])
     in_group = enjoyed.groupBy("taste", "track_id").agg(F.sum("affinity").alias("votes"))
@@ -107,3 +144,16 @@ def _rankings(met: DataFrame, listeners: DataFrame, catalog: DataFrame) -> DataF
     entries = in_group.where(F.col("taste") != _EVERYONE).unionByName(for_everyone).join(overall, "track_id", "left")
     scored = materialize(entries.select("taste", "track_id", F.round(F.col("votes") + prior, 9).alias("score")))
     return sum_before(scored, ["taste"], [F.desc("score"), "track_id"], F.lit(1), "rank")
+
+
+def _wanted_ranks(listeners: DataFrame, count: int) -> DataFrame:
+    """The places to look up for each listener, in their own ranking and in that of everyone.
+
+    However many of the best tracks a listener has met, ``count`` more are always enough. The places of
+    a listener who has met millions are cut into stretches, so that several tasks list them.
+    """
+    tastes = F.explode(F.array_distinct(F.array("taste", F.lit(_EVERYONE))))
+    lists = listeners.select("user_id", (F.col("tracks_met") + count).alias("depth"), tastes.alias("taste"))
+    stretches = lists.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW, "depth") - 1)
+    return stretches.repartition("user_id", "start").select("user_id", "taste", F.explode(ranks).alias("rank"))

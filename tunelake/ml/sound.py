@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import all_finite
-from tunelake.ml.training import SEED
+from tunelake.ml.recipes import SEED
 from tunelake.operators.neighbours import nearest_neighbours
 from tunelake.operators.vectors import standardise, with_cluster
 from tunelake.plans.staging import catalog_columns
@@ -21,6 +21,16 @@ def track_sounds(lake: Lake) -> DataFrame:
     return standardise(checkpoint(tracks), AUDIO_FEATURES)
 
 
+def sound_clusters(sounds: DataFrame, clusters: int) -> DataFrame:
+    """Each track's k-means cluster, and its squared distance to the mean of that cluster."""
+    tracks = with_cluster(sounds, AUDIO_FEATURES, clusters, "cluster_id", SEED)
+    # The model's centres are one step behind the final assignment, so the means, one row per cluster, are taken afresh.
+    means = tracks.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in AUDIO_FEATURES])
+    squared = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in AUDIO_FEATURES)
+    placed = tracks.join(F.broadcast(means), "cluster_id")
+    return placed.select("track_id", "cluster_id", squared.alias("squared_distance"))
+
+
 def similar_tracks(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 5
 ) -> DataFrame:
@@ -33,9 +43,5 @@ def similar_tracks(
 def audio_mood_clusters(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, clusters: int = 8
 ) -> DataFrame:
-    """Segment the catalogue into groups of similar sound, giving each track's distance to its group's mean."""
-    tracks = with_cluster(track_sounds(Lake(spark, source_dir, warehouse_dir)), AUDIO_FEATURES, clusters, "cluster_id", SEED)
-    # The model's centres are one step behind the final assignment, so the means are taken afresh.
-    means = tracks.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in AUDIO_FEATURES])
-    squared = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in AUDIO_FEATURES)
-    return tracks.join(F.broadcast(means), "cluster_id").select("track_id", "cluster_id", squared.alias("squared_distance"))
+    """Divide the catalogue into moods by sound, giving each track's distance to the typical sound of its mood."""
+    return sound_clusters(track_sounds(Lake(spark, source_dir, warehouse_dir)), clusters)

@@ -1,163 +1,92 @@
-"""Training the popularity and genre models on the feature table."""
+"""Training, evaluating and registering a model by its recipe."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import all_finite
-from tunelake.functions.text import has_text
-from tunelake.ml.metrics import classification_metrics, regression_metrics
+from tunelake.ml.recipes import GENRE, INPUTS, POPULARITY, POPULARITY_SCORE, SEED, Recipe
 from tunelake.ml.registry import ModelRegistry, TrainingRun
-from tunelake.plans.features import FEATURE_STORE
-from tunelake.plans.staging import ENRICHED_TRACKS
-from tunelake.schemas import AUDIO_FEATURES
+from tunelake.plans.features import FEATURE_STORE, publish_features
+from tunelake.session import run_concurrently
 from tunelake.sources.files import checkpoint
 from tunelake.sources.lake import Lake
-from tunelake.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-POPULARITY_MODEL, GENRE_MODEL, SCORE_MODEL = "popularity_predictor", "genre_classifier", "popularity_score"
-
-INPUTS = (*AUDIO_FEATURES, "rolling_30d_plays")
-SEED = 42
 TEST_SHARE = 0.2
-BOOSTING = {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": SEED}
-FOREST = {"numTrees": 100, "maxDepth": 10, "seed": SEED}
-MIN_LABELLED_ROWS = 50
-
-# Every tree node keeps a count per class, and a tree cannot tell more classes apart than it has leaves.
-# Any rarer genres are trained on as one pooled class, which is never predicted.
-MAX_GENRES = 2 ** FOREST["maxDepth"]
 
-# Each partition contributes a full set of split statistics to every pass, so few large ones train fastest.
+# Each partition adds a full set of split statistics to every pass, so large ones train fastest.
+# The search for the best splits is divided among as many tasks, which calls for a few at least.
 _ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 4
 
 
-@dataclass(frozen=True)
-class Trained:
-    """Where a new model is saved, and its predictions for all the rows it was given, marked by ``is_test``."""
-
-    path: str
-    predictions: DataFrame
-
+def split_rows(lake: Lake, recipe: Recipe) -> DataFrame:
+    """The recipe's rows, with ``is_test`` for those that are held out from training.
 
-def usable_features(lake: Lake) -> DataFrame:
-    """The rows of the feature table whose inputs are all finite."""
-    return FEATURE_STORE.read(lake).where(all_finite(INPUTS))
-
-
-def train_popularity(lake: Lake) -> Trained | None:
-    """Train and register the model of whether a track is popular; None without training rows."""
-    return _train_regression(lake, POPULARITY_MODEL, usable_features(lake), "popularity_label")
+    Drawn from the id, the split is the same however rows are partitioned and whenever it is made. A
+    track that is held out today was therefore held out from every earlier version of the model too.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("track_id", F.lit(SEED)), 11) / 2.0**53
+    return recipe.rows(lake).select("track_id", *INPUTS, recipe.label, (lot < TEST_SHARE).alias("is_test"))
+
+
+def train(lake: Lake, recipe: Recipe) -> DataFrame:
+    """Train a model, measure it on the test rows and register it as a new version.
+
+    Returns label, ``is_test`` and prediction of every row whose inputs are all finite. With too few
+    labelled rows nothing is trained and there are no rows.
+    """
+    rows = checkpoint(split_rows(lake, recipe))
+    is_labelled, is_usable = F.isnotnull(recipe.label), all_finite(INPUTS)
+    is_training, is_tested = is_labelled & ~F.col("is_test"), is_labelled & F.col("is_test")
+    labelled_rows, train_rows, test_rows = rows.agg(
+        F.count_if(is_labelled), F.count_if(is_usable & is_training), F.count_if(is_usable & is_tested)
+    ).first()
+    shown = ["track_id", recipe.label, "is_test"]
+    if labelled_rows < recipe.min_labelled or train_rows == 0:
+        log.warning("%s is not trained: %d labelled rows, %d for training.", recipe.name, labelled_rows, train_rows)
+        return rows.limit(0).select(*shown, F.lit(None).cast(recipe.prediction_type).alias(recipe.prediction))
+
+    usable = rows.where(is_usable)
+    # MLlib draws its samples by partition and position; with both fixed, a rerun gives the same model.
+    partitions = max(_MIN_PARTITIONS, math.ceil(train_rows / _ROWS_PER_PARTITION))
+    model = recipe.fit(usable.where(is_training).repartition(partitions, "track_id").sortWithinPartitions("track_id"))
+    predictions = checkpoint(model.transform(usable).select(*shown, recipe.prediction))
+    metrics = recipe.measure(predictions.where(is_tested), recipe.label, recipe.prediction)
+
+    parameters = {**recipe.parameters, "label": recipe.label, "test_share": TEST_SHARE}
+    run = TrainingRun({key: str(value) for key, value in parameters.items()}, INPUTS, train_rows, test_rows, metrics)
+    version = ModelRegistry(lake).register(recipe.name, model, run)
+    log.info("Registered %s version %d: %s", recipe.name, version, run)
+    return predictions
 
 
-def train_genre(lake: Lake) -> Trained | None:
-    """Train and register the genre model; None with too few labelled rows."""
-    labelled = FEATURE_STORE.read(lake).where(has_text("genre"))
-    if labelled.count() < MIN_LABELLED_ROWS:
-        log.warning("Fewer than %d tracks have a genre; %s is not trained.", MIN_LABELLED_ROWS, GENRE_MODEL)
-        return None
-    recipe = _Recipe("genre", "predicted_genre", _fit_forest, classification_metrics, "random_forest", FOREST)
-    return _train(lake, GENRE_MODEL, labelled.where(all_finite(INPUTS)), recipe)
+def train_together(lake: Lake, recipes: Sequence[Recipe]) -> None:
+    """Train models side by side, first storing the feature table that they share if the warehouse lacks it."""
+    if recipes and not FEATURE_STORE.is_stored_in(lake):
+        publish_features(lake)
+    run_concurrently(lake.spark, lambda recipe: train(lake, recipe), recipes)
 
 
 def train_popularity_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and register the model that tells from sound and recent plays whether a track is popular."""
-    trained = train_popularity(Lake(spark, source_dir, warehouse_dir))
-    return predictions_of(spark, trained, "track_id string, popularity_label int, is_test boolean, prediction double")
+    """Train a new version of the model that tells from sound and recent plays whether a track is popular."""
+    return train(Lake(spark, source_dir, warehouse_dir), POPULARITY)
 
 
 def train_genre_classifier(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and register the model that tells a track's genre from its sound and recent plays."""
-    trained = train_genre(Lake(spark, source_dir, warehouse_dir))
-    return predictions_of(spark, trained, "track_id string, genre string, is_test boolean, predicted_genre string")
+    """Train a new version of the model that tells a track's genre from its sound and recent plays."""
+    return train(Lake(spark, source_dir, warehouse_dir), GENRE)
 
 
 def train_popularity_score(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train and register a model of the 0 to 100 popularity score, and estimate it for tracks without one."""
-    lake = Lake(spark, source_dir, warehouse_dir)
-    rows = usable_features(lake).join(ENRICHED_TRACKS.read(lake).select("track_id", "popularity"), "track_id")
-    trained = _train_regression(lake, SCORE_MODEL, rows, "popularity", limits=(0.0, 100.0))
+    """Train a new version of the model of the 0 to 100 popularity score, which also rates unrated tracks."""
+    predictions = train(Lake(spark, source_dir, warehouse_dir), POPULARITY_SCORE)
     split = F.when(F.isnull("popularity"), "unlabelled").when(F.col("is_test"), "test").otherwise("train")
-    predictions = predictions_of(spark, trained, "track_id string, popularity int, is_test boolean, prediction double")
     return predictions.select("track_id", "popularity", split.alias("split_name"), "prediction")
-
-
-def predictions_of(spark: SparkSession, trained: Trained | None, schema: str) -> DataFrame:
-    """The columns of ``schema`` from a training's predictions; no rows if nothing was trained."""
-    nothing = small_frame(spark, [], schema)
-    return nothing if trained is None else trained.predictions.select(*nothing.columns)
-
-
-@dataclass(frozen=True)
-class _Recipe:
-    label: str
-    prediction: str
-    fit: Callable[[DataFrame], PipelineModel]
-    measure: Callable[[DataFrame, str, str], dict]
-    algorithm: str
-    parameters: dict
-
-
-def _train(lake: Lake, name: str, rows: DataFrame, recipe: _Recipe) -> Trained | None:
-    # Drawn from the id, the split is the same however the rows are partitioned or how often a task reruns.
-    lot = F.shiftrightunsigned(F.xxhash64("track_id", F.lit(SEED)), 11) / 2.0**53
-    rows = checkpoint(rows.select("track_id", *INPUTS, recipe.label, (lot < TEST_SHARE).alias("is_test")))
-    labelled = rows.dropna(subset=recipe.label)
-    train_rows, test_rows = labelled.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
-    if train_rows == 0:
-        log.warning("There are no training rows; %s is not trained.", name)
-        return None
-
-    partitions = math.ceil(train_rows / _ROWS_PER_PARTITION)
-    model = recipe.fit(labelled.where(~F.col("is_test")).repartition(partitions, "track_id").sortWithinPartitions("track_id"))
-    predictions = checkpoint(model.transform(rows).select("track_id", recipe.label, "is_test", recipe.prediction))
-    tested = predictions.where("is_test").dropna(subset=recipe.label)
-    metrics = recipe.measure(tested, recipe.label, recipe.prediction)
-
-    parameters = {"algorithm": recipe.algorithm, "label": recipe.label, "test_share": TEST_SHARE, **recipe.parameters}
-    run = TrainingRun({key: str(value) for key, value in parameters.items()}, INPUTS, train_rows, test_rows, metrics)
-    registry = ModelRegistry(lake)
-    version = registry.register(name, model, run)
-    log.info("Registered %s version %d: %s", name, version, run)
-    return Trained(registry.path(name, version), predictions)
-
-
-def _train_regression(
-    lake: Lake, name: str, rows: DataFrame, label: str, limits: tuple[float, float] | None = None
-) -> Trained | None:
-    stages = [_assembler(), GBTRegressor(labelCol=label, **BOOSTING)]
-    if limits:
-        limited = "greatest({}D, least({}D, prediction))".format(*limits)
-        stages.append(SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {limited} AS prediction FROM __THIS__"))
-    recipe = _Recipe(label, "prediction", Pipeline(stages=stages).fit, regression_metrics, "boosted_trees", BOOSTING)
-    return _train(lake, name, rows, recipe)
-
-
-def _fit_forest(rows: DataFrame) -> PipelineModel:
-    commonest = rows.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MAX_GENRES)
-    genres = [row.genre for row in commonest.collect()]
-    indexer = StringIndexerModel.from_labels(genres, inputCol="genre", outputCol="class", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="class", predictionCol="predicted_class", **FOREST)
-    # The indexer puts all other genres into one last class; an infinite threshold keeps that from winning.
-    forest.setThresholds([1.0] * len(genres) + [math.inf])
-    assembler = _assembler()
-    fitted = forest.fit(assembler.transform(indexer.transform(rows)))
-    names = IndexToString(inputCol="predicted_class", outputCol="predicted_genre", labels=genres)
-    # The indexer is left out, so that the saved model also scores tracks without a genre.
-    return PipelineModel([assembler, fitted, names])
-
-
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(INPUTS), outputCol="features")

@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.text import quoted
 
-def lowest(column: str) -> list[Column]:
-    """Preference for the least value, nulls last."""
-    value = F.col(column)
-    return [value.isNull(), value]
+# Values of a row that are compared from left to right; the row with the least wins.
+Preference = list[Column]
 
 
-def highest(number: Column | str, nulls_first: bool = False) -> list[Column]:
-    """Preference for the greatest whole number."""
+def lowest(column: str) -> Preference:
+    """Prefer the least value, nulls last."""
+    return [F.isnull(column), F.col(column)]
+
+
+def highest(number: Column | str, nulls_first: bool = False) -> Preference:
+    """Prefer the greatest whole number."""
     # The complement reverses the order and, unlike negation, cannot overflow.
     reverse = F.bitwise_not(number)
-    return [reverse] if nulls_first else [reverse.isNull(), reverse]
+    return [reverse] if nulls_first else [F.isnull(number), reverse]
 
 
 def best_row_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    prefer: Sequence[list[Column]] = (),
-    keep: Sequence[str] | None = None,
+    rows: DataFrame, keys: Sequence[str], prefer: Sequence[Preference] = (), keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Keep one whole row per key, null being a key like any other.
 
@@ -43,9 +45,17 @@ def best_row_per_key(
     else:
         wanted = [*keys, *keep]
         compared = compared[: max(map(compared.index, keep)) + 1]
-    fields = [part.alias(f"_prefer_{n}") for n, part in enumerate(sum(prefer, []))]
-    for name in compared:
-        missing, value = lowest(name)
-        fields += [missing.alias(f"_no_{name}"), value]
-    best = rows.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(*[name if name in keys else f"_best.{name}" for name in wanted])
+
+    candidate = F.struct(*chain(*prefer), _nulls_last(compared).alias("row"))
+    best = rows.groupBy(*keys).agg(F.min(candidate).alias("_best"))
+    return best.selectExpr(*[quoted(name) if name in keys else f"_best.row.{quoted(name)}" for name in wanted])
+
+
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for the values of ``columns``, for grouping wide rows without shuffling them."""
+    return [F.xxhash64(F.lit(half), _nulls_last(columns)).alias(f"_fingerprint_{half}") for half in (0, 1)]
+
+
+def _nulls_last(columns: Sequence[str]) -> Column:
+    """A struct of ``columns``, each after a flag for null. Spark's own structs sort nulls first and hash past them."""
+    return F.expr("struct({})".format(", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))))

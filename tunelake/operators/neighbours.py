@@ -1,10 +1,10 @@
 """Approximate nearest neighbours of every point, for vectors of a few dimensions.
 
 Points that are close on a Z-order curve are close in space. The points are sorted along several such
-curves, each through a differently rotated and shifted space, and every point is compared only within
-its block of consecutive points (after Zhang, Li and Jestes, "Efficient parallel kNN joins for large
-data in MapReduce", 2012). A sort adapts to any density, so blocks keep their size even where most
-points are equal, and the work is linear in the number of points.
+curves, each through a differently rotated and shifted space, and every point is compared only with the
+block of points around it (after Zhang, Li and Jestes, "Efficient parallel kNN joins for large data in
+MapReduce", 2012). A sort adapts to any density, so blocks keep their size even where most points are
+equal, and the work is linear in the number of points.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import math
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The functions below travel with the tasks, so executors need not have this package installed.
+# The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_TASK = 2_000_000
+# So many consecutive points share one block, which keeps their distances in the processor's cache.
+_POINTS_PER_BLOCK = 64
 
 
 def nearest_neighbours(
@@ -34,15 +37,14 @@ def nearest_neighbours(
     ``points`` has a unique ``id`` and a ``vector`` of roughly standardised doubles, and is read more
     than once. More ``curves`` or a greater ``block_size`` find more of the true neighbours.
     """
-    spark = points.sparkSession
     id_type = points.schema["id"].dataType.simpleString()
     size = points.count()
-    busy = min(spark.sparkContext.defaultParallelism, size // block_size)
-    tasks = max(1, busy, math.ceil(size * curves / _ROWS_PER_TASK))
+    busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, size // block_size)
+    tasks = max(1, busy_cores, math.ceil(size * curves / _ROWS_PER_TASK))
 
     placed = points.select("id", "vector").mapInArrow(
         partial(_place_on_curves, curves=curves, seed=seed),
-        f"id {id_type}, vector array<double>, curve int, position binary",
+        f"id {id_type}, vector binary, curve int, position binary",
     )
     along_curves = ["curve", "position", "id"]
     candidates = (
@@ -50,65 +52,75 @@ def nearest_neighbours(
         .sortWithinPartitions(*along_curves)
         .drop("position")
         .mapInArrow(
-            partial(_search_blocks, count=count, block_size=block_size),
+            partial(_search_curves, count=count, block_size=block_size),
             f"id {id_type}, found array<struct<distance: double, neighbour: {id_type}>>",
         )
     )
-    # A point has one short list per curve, so the collected array has a fixed size.
+    # A point has one short list per curve, so the collected array has a fixed size. The lists come from
+    # different tasks, so nothing would be gained by combining them before the shuffle.
     nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, count)
-    ranked = candidates.groupBy("id").agg(nearest.alias("nearest")).select("id", F.posexplode("nearest"))
-    return ranked.select("id", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance")
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    ranked = candidates.repartition(tasks, "id").groupBy("id").agg(nearest.alias("nearest"))
+    return ranked.select("id", F.posexplode("nearest")).select(
+        "id", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance"
+    )
 
 
 def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        vectors = _matrix(batch["vector"])
-        size, dimensions = vectors.shape
+        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+        packed = _rows_as_bytes(vectors)
         for curve in range(curves):
-            random = np.random.default_rng([seed, curve])
-            rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-            # Squeezed into half the unit interval, outliers included, then shifted within the other half.
-            unit = np.arctan(vectors @ rotation / 4) / (2 * np.pi) + 0.25 + random.uniform(0, 0.49, dimensions)
-            bits = np.unpackbits((unit * 2.0**32).astype(">u4").view(np.uint8)).reshape(size, dimensions, 32)
-            interleaved = np.packbits(bits.transpose(0, 2, 1).ravel())
-            position = pa.Array.from_buffers(pa.binary(4 * dimensions), size, [None, pa.py_buffer(interleaved)])
-            labelled = batch.append_column("curve", pa.array(np.full(size, curve, np.int32)))
-            yield labelled.append_column("position", position.cast(pa.binary()))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of one curve, and those into even blocks of at most ``block_size``."""
-    for batch in filter(len, batches):
+            positions = _rows_as_bytes(_z_order(vectors, np.random.default_rng([seed, curve])))
+            columns = [batch["id"], packed, pa.array(np.full(len(batch), curve, np.int32)), positions]
+            yield pa.record_batch(columns, ["id", "vector", "curve", "position"])
+
+
+def _z_order(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Each vector's position, as a row of bytes, on a curve through a randomly rotated and shifted space."""
+    size, dimensions = vectors.shape
+    rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
+    # Squeezed into half the unit interval, outliers included, then shifted within the other half.
+    unit = np.arctan(vectors @ rotation / 4) / (2 * np.pi) + 0.25 + random.uniform(0, 0.49, dimensions)
+    bits = np.unpackbits((unit * 2.0**32).astype(">u4").view(np.uint8)).reshape(size, dimensions, 32)
+    return np.packbits(bits.transpose(0, 2, 1).ravel()).reshape(size, -1)
+
+
+def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    return rows.cast(pa.binary())
+
+
+def _search_curves(batches: Iterator[pa.RecordBatch], count: int, block_size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         changes = np.flatnonzero(np.diff(batch["curve"].to_numpy())) + 1
-        for start, end in zip([0, *changes], [*changes, len(batch)]):
-            cuts = np.linspace(start, end, math.ceil((end - start) / block_size) + 1).astype(int)
-            yield from (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]))
-
-
-def _search_blocks(batches: Iterator[pa.RecordBatch], count: int, block_size: int) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_size):
-        found = min(count, len(block) - 1)
-        if found == 0:
-            continue
-        vectors = _matrix(block["vector"])
-        rows = np.arange(len(block))
-        # Ranks by squared distance, less the term that is the same all along a row.
-        centred = vectors - np.median(vectors, axis=0)
-        remoteness = centred @ (-2 * centred.T)
-        remoteness += (centred**2).sum(axis=1)
-        picks = [rows]
-        for _ in range(found):
-            remoteness[rows, picks[-1]] = np.inf
-            picks.append(remoteness.argmin(axis=1))
-        nearest = np.column_stack(picks[1:])
-
-        distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-        pairs = pa.StructArray.from_arrays(
-            [pa.array(distances.ravel()), block["id"].take(nearest.ravel())], ["distance", "neighbour"]
-        )
-        offsets = pa.array(np.arange(len(block) + 1, dtype=np.int32) * found)
-        yield pa.RecordBatch.from_arrays([block["id"], pa.ListArray.from_arrays(offsets, pairs)], ["id", "found"])
+        for start, end in pairwise([0, *changes, len(batch)]):
+            if end - start > 1:
+                yield _search_run(batch.slice(start, end - start), min(count, end - start - 1), block_size)
+
+
+def _search_run(run: pa.RecordBatch, count: int, block_size: int) -> pa.RecordBatch:
+    """List the ``count`` nearest others of each point in a run of consecutive points of one curve."""
+    vectors = np.frombuffer(b"".join(run["vector"].to_numpy(zero_copy_only=False))).reshape(len(run), -1)
+    block_size = min(len(run), max(block_size, _POINTS_PER_BLOCK + count))
+    nearest = np.empty((len(run), count), np.int64)
+    for first in range(0, len(run), _POINTS_PER_BLOCK):
+        asking = np.arange(first, min(first + _POINTS_PER_BLOCK, len(run)))
+        start = np.clip(first - (block_size - len(asking)) // 2, 0, len(run) - block_size)
+        nearest[asking] = start + _nearest_in_block(vectors[start : start + block_size], asking - start, count)
+
+    distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
+    found = pa.StructArray.from_arrays([distances.ravel(), run["id"].take(nearest.ravel())], ["distance", "neighbour"])
+    offsets = pa.array(np.arange(len(run) + 1) * count, pa.int32())
+    return pa.record_batch([run["id"], pa.ListArray.from_arrays(offsets, found)], ["id", "found"])
+
+
+def _nearest_in_block(block: np.ndarray, asking: np.ndarray, count: int) -> np.ndarray:
+    """For each of the rows ``asking``, the ``count`` other rows of the block that are nearest to it."""
+    centred = block - block[asking[len(asking) // 2]]
+    # The squared distance, less the term that is the same all along a row.
+    remoteness = -2 * centred[asking] @ centred.T + np.einsum("ij,ij->i", centred, centred)
+    picks = [asking]
+    for _ in range(count):
+        remoteness[np.arange(len(asking)), picks[-1]] = np.inf
+        picks.append(remoteness.argmin(axis=1))
+    return np.column_stack(picks[1:])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunelake.operators.skew import hot_key_test
+from tunelake.session import shuffle_partitions
 from tunelake.sources.files import checkpoint
 
 Aggregate = Callable[[str], Column]
@@ -83,6 +84,8 @@ def _scan_in_ranges(
     within_range = _before([*keys, "_range"], [F.asc_nulls_last("_carried"), *order])
     return (
         ranged.unionByName(carried, allowMissingColumns=True)
+        # One task for each range; by hash, some tasks would get several ranges and others none.
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .withColumn(name, aggregate(name).over(within_range))
         .where(F.isnull("_carried"))
         .drop("_range", "_carried")

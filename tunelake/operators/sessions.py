@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import clock_window
+from tunelake.functions.times import clock_window
 from tunelake.operators.skew import hot_key_test, lookup_join
 
 START, END, NUMBER = "session_start", "session_end", "session_no"

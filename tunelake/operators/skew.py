@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.operators.sizing import is_small
 from tunelake.session import shuffle_partitions
 from tunelake.settings import setting
 
@@ -16,12 +17,6 @@ _HOT_KEYS_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or None if there are none.
 
@@ -32,19 +27,19 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     min_rows = int(setting(rows.sparkSession, "skew.min_rows", str(MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    most = _HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    most_hot_keys = _HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
+
     key_hash = F.xxhash64(*keys)
+    # The rollup adds the size of the whole sample, under a null hash.
     counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).rollup("key").count()
     frequent = counts.where(F.col("count") >= min_rows * fraction)
-    heaviest = dict(frequent.orderBy(F.desc("count"), "key").limit(most + 1).collect())
+    heaviest = dict(frequent.orderBy(F.desc("count"), "key").limit(most_hot_keys + 1).collect())
     sampled = heaviest.pop(None, 0)
-    hot = [key for key, count in heaviest.items() if count * most >= sampled]
+    hot = [key for key, count in heaviest.items() if count * most_hot_keys >= sampled]
     return key_hash.isin(hot) if hot else None
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
     """Join on ``keys``, spreading the ``rows`` that pass ``is_hot`` over all tasks.
 
     Only the lookup rows of hot keys are copied. The salt is the row's input partition, which spreads
@@ -61,11 +56,7 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    keys_like: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key, whatever the skew of ``rows``.
 

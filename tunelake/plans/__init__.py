@@ -1,5 +1,6 @@
-"""The platform's batch jobs and reports.
+"""The batch jobs that load the raw layer and build the warehouse from it.
 
-Every job is a function ``(spark, source_dir, warehouse_dir=None, **options) -> DataFrame``; see
+Modules hold transformations from DataFrames to DataFrames, and jobs that wire them to tables. Every job
+is a function ``(spark, source_dir, warehouse_dir=None, **options) -> DataFrame``; see
 ``tunelake.sources.lake.Lake`` for the two locations.
 """

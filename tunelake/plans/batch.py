@@ -12,11 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import total
+from tunelake.functions.numbers import total
 from tunelake.functions.times import utc_now
 from tunelake.ml.scoring import publish_predictions
 from tunelake.plans.features import publish_features
-from tunelake.plans.ingest import load_delivery
+from tunelake.plans.ingest import load_datasets, load_delivered
 from tunelake.plans.marts import publish_layers
 from tunelake.plans.staging import ENRICHED_TRACKS, publish_enriched_tracks
 from tunelake.quality.checks import run_key_tests, run_suite
@@ -35,7 +35,10 @@ class ChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the chain. Its size is the sum of the column ``sizes``, or else its number of rows."""
+    """A step of the chain. Its size is the sum of the column ``sizes``, or else its number of rows.
+
+    A stage whose rows have a column ``passed`` is a check, and its latest verdicts are kept in ``ops/<name>``.
+    """
 
     name: str
     run: Callable[[Lake], DataFrame]
@@ -43,14 +46,19 @@ class Stage:
 
     def execute(self, lake: Lake) -> tuple[int, int]:
         """Run the stage and return its size and the number of its checks that failed."""
-        rows = self.run(lake)
+        rows, failed = self.run(lake), F.lit(0)
+        if "passed" in rows.columns:
+            rows, failed = lake.table("ops", self.name).replace(rows), F.count_if(~F.col("passed"))
         size = total(self.sizes) if self.sizes else F.count("*")
-        failed = F.count_if(~F.col("passed")) if "passed" in rows.columns else F.lit(0)
         return tuple(rows.agg(size, failed).first())
 
 
+def _load_delivery(lake: Lake) -> DataFrame:
+    return load_datasets(lake, lambda dataset: load_delivered(lake, dataset), raise_on_crash=True)
+
+
 STAGES = (
-    Stage("load_raw_files", lambda lake: load_delivery(lake, {}, raise_on_crash=True), sizes="rows_loaded"),
+    Stage("load_raw_files", _load_delivery, sizes="rows_loaded"),
     Stage("quality_raw_suite", lambda lake: run_suite(lake, "raw")),
     Stage("enrich_tracks", publish_enriched_tracks),
     Stage("quality_staging_suite", lambda lake: run_suite(lake, "staging")),
@@ -81,7 +89,7 @@ def run_stages(lake: Lake, stages: Sequence[Stage], run_id: str, strict: bool, r
         record.replace(small_frame(lake.spark, [outcome], _RECORD_SCHEMA).withColumn("finished_at", utc_now()))
         log.info("Run %s finished %s: %d rows, %d failed checks.", run_id, stage.name, size, failed)
         if failed and strict:
-            raise ChecksFailed(f"{failed} checks of {stage.name} failed; see {summary.path}.")
+            raise ChecksFailed(f"{failed} checks of {stage.name} failed; see {lake.table('ops', stage.name).path}.")
     rows = summary.read(f"{_RECORD_SCHEMA}, stage_no int")
     return rows.select("stage_no", *rows.drop("stage_no").columns)
 

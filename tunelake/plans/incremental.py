@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import COUNT_COLUMNS, type_counts
 from tunelake.functions.text import match_key
-from tunelake.functions.times import time_literal, to_instant
-from tunelake.operators.dedup import best_row_per_key, highest
+from tunelake.functions.times import to_instant
+from tunelake.operators.dedup import Preference, best_row_per_key, highest
 from tunelake.plans.ingest import accepted_records
 from tunelake.plans.marts import DIM_ARTIST
 from tunelake.plans.windows import track_window_counts
 from tunelake.schemas import RAW_SCHEMAS
+from tunelake.session import cached
 from tunelake.sources.files import materialize
 from tunelake.sources.lake import Lake
+from tunelake.sources.tables import Table, partitions_in
 from tunelake.streaming.landing import EventLanding
 
 _DAILY_COUNTS_SCHEMA = (
@@ -26,6 +28,65 @@ _DAILY_COUNTS_SCHEMA = (
 )
 
 
+def catalog_changes(catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """The newest delivered record of each id that ``catalog`` lacks or holds otherwise, with its ``change_type``."""
+    details = [name for name in RAW_SCHEMAS["catalog_tracks"].names if name != "id"]
+    candidates = records.dropna(subset="id").drop("record_no")
+    delivered = best_row_per_key(candidates, ["id"], prefer=_newest_delivery(), keep=details)
+    compared = delivered.join(catalog.withColumn("before", F.struct(*details)).drop(*details), "id", "left")
+    changed = compared.where(~F.col("before").eqNullSafe(F.struct(*details)))
+    return changed.withColumn("change_type", F.when(F.isnull("before"), "inserted").otherwise("updated")).drop("before")
+
+
+def with_new_profiles(artists: DataFrame, records: DataFrame) -> DataFrame:
+    """The artist dimension with followers and genres from each name's newest delivered profile, and ``is_changed``."""
+    candidates = records.select(match_key("name").alias("artist_key"), "genres", "followers", "delivered_at", "file_id")
+    newest = best_row_per_key(
+        candidates, ["artist_key"], prefer=[*_newest_delivery(), highest("followers")], keep=["genres", "followers"]
+    )
+    profile = F.struct("follower_count", "artist_genres")
+    profiles = (
+        newest.withColumnsRenamed({"followers": "follower_count", "genres": "artist_genres"})
+        .fillna(0, "follower_count")
+        .select("artist_key", profile.alias("delivered"))
+    )
+    matched = artists.withColumn("artist_key", match_key("artist_name")).join(profiles, "artist_key", "left")
+    current = F.coalesce("delivered", profile)
+    updates = {name: current[name] for name in ("follower_count", "artist_genres")}
+    return matched.withColumns({**updates, "is_changed": current != profile}).select(*artists.columns, "is_changed")
+
+
+def daily_event_counts(events: DataFrame) -> DataFrame:
+    """Counts per day and track, with the last ``batch_id`` they include; events of the history have none."""
+    days = events.dropna(subset=["ts", "track_id"]).groupBy(F.to_date("ts").alias("play_date"), "track_id")
+    return days.agg(
+        *type_counts(), F.bool_or(F.isnull("batch_id")).alias("in_history"), F.max("batch_id").alias("last_batch")
+    )
+
+
+def add_landed_events(table: Table, landed: DataFrame) -> None:
+    """Add to stored daily counts the ``landed`` batches that they do not include yet.
+
+    Rows remember the last batch they include and a day is replaced whole, so a repeated or interrupted
+    merge adds nothing twice.
+    """
+    stored = table.read(_DAILY_COUNTS_SCHEMA)
+    progress = stored.dropna(subset="last_batch").groupBy(F.col("play_date").alias("day"))
+    # One row per calendar day, which bounds the broadcast.
+    marked = landed.join(F.broadcast(progress.agg(F.max("last_batch").alias("merged"))), "day", "left")
+    with cached(daily_event_counts(marked.where(F.isnull("merged") | (F.col("batch_id") > F.col("merged"))))) as new:
+        days = partitions_in(new, "play_date")
+        if not days:
+            return
+        both = stored.where(F.col("play_date").isin(days)).unionByName(new)
+        merged = both.groupBy("play_date", "track_id").agg(
+            *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
+            F.bool_or("in_history").alias("in_history"),
+            F.max("last_batch").alias("last_batch"),
+        )
+        table.replace_partitions(merged, ["play_date"])
+
+
 def window_counts_backfill(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, days: Sequence[date] = ()
 ) -> DataFrame:
@@ -34,14 +95,17 @@ def window_counts_backfill(
     The table is stored by day, and days that are not rebuilt keep their files.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
-    events = lake.events()
+    events, silent_days = lake.events(), set()
     if days:
-        first, last = (datetime.combine(day, time()) for day in (min(days), max(days) + timedelta(days=1)))
-        in_range = (F.col("ts") >= time_literal(first)) & (F.col("ts") < time_literal(last))
-        events = events.where(in_range & F.to_date("ts").isin(list(days)))
+        # Unlike the list, the range reaches the scan.
+        day = F.col("ts").cast("date")
+        events = events.where(day.between(min(days), max(days)) & day.isin(list(days)))
+        silent_days = set(days) - set(partitions_in(events.withColumn("day", day), "day"))
     counts = track_window_counts(events, "ts")
     table = lake.table("marts", "window_counts")
-    table.replace_partitions(counts, ["day"], clear=days)
+    table.replace_partitions(counts, ["day"])
+    for silent_day in silent_days:
+        table.partition(day=silent_day).replace(counts.drop("day").limit(0))
     return table.read_or_empty(counts.schema).drop("day")
 
 
@@ -55,60 +119,34 @@ def upsert_catalog_delivery(
     those with a real change are rewritten.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
-    catalog = lake.source("catalog_tracks").read(RAW_SCHEMAS["catalog_tracks"])
-    details = [name for name in catalog.columns if name != "id"]
-    new_bucket = F.pmod(F.xxhash64("id"), buckets).cast("int")
-
     table = lake.table("staging", "current_catalog")
+    # The hash that Spark shuffles by, so rows that were grouped or joined by id need no further shuffle.
+    new_bucket = F.pmod(F.hash("id"), buckets)
+    catalog = lake.source("catalog_tracks").read(RAW_SCHEMAS["catalog_tracks"])
     starting = best_row_per_key(catalog.dropna(subset="id"), ["id"]).withColumn("bucket", new_bucket)
     if not table.is_complete():
-        table.replace(starting, ["bucket"])
-    stored = table.read(starting.schema)
-
-    records = accepted_records(lake, "catalog_tracks").dropna(subset="id").drop("record_no")
-    delivered = best_row_per_key(records, ["id"], prefer=_newest_delivery(), keep=details)
-    compared = delivered.join(stored.select("id", "bucket", F.struct(*details).alias("before")), "id", "left")
-    changes = materialize(
-        compared.where(~F.col("before").eqNullSafe(F.struct(*details))).select(
-            *catalog.columns,
-            F.coalesce("bucket", new_bucket).alias("bucket"),
-            F.when(F.isnull("before"), "inserted").otherwise("updated").alias("change_type"),
-        )
-    )
+        table.replace(starting, ["bucket"], rebalance=False)
 
-    touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-    if touched:
+    stored = table.read(starting.schema)
+    changes = catalog_changes(stored, accepted_records(lake, "catalog_tracks"))
+    changes = materialize(changes.withColumn("bucket", F.coalesce("bucket", new_bucket)))
+    if touched := partitions_in(changes, "bucket"):
         kept = stored.where(F.col("bucket").isin(touched)).join(changes, "id", "left_anti")
-        table.replace_partitions(kept.unionByName(changes.drop("change_type")), ["bucket"])
+        table.replace_partitions(kept.unionByName(changes.drop("change_type")), ["bucket"], rebalance=False)
+
     merged = table.read(starting.schema).drop("bucket").join(changes.select("id", "change_type"), "id", "left")
     return merged.fillna("unchanged", "change_type")
 
 
 def refresh_dim_artist(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Overwrite follower counts and genres in the artist dimension from delivered profile files.
+    """Update follower counts and genres in the stored artist dimension from delivered profile files.
 
-    No history is kept, and profiles of artists that the dimension lacks are ignored.
+    Old values are not kept, and profiles of artists that the dimension lacks are ignored.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
     artists = DIM_ARTIST.read(lake) if DIM_ARTIST.is_stored_in(lake) else DIM_ARTIST.publish(lake)
-    records = accepted_records(lake, "artist_profiles").select(
-        match_key("name").alias("artist_key"), "genres", "followers", "delivered_at", "file_id"
-    )
-    profiles = best_row_per_key(
-        records, ["artist_key"], prefer=[*_newest_delivery(), highest("followers")], keep=["genres", "followers"]
-    )
-    delivered = F.struct(F.coalesce("followers", F.lit(0)).alias("follower_count"), F.col("genres").alias("artist_genres"))
-    before = F.struct("follower_count", "artist_genres")
-    after = F.coalesce("delivered", before)
-
-    matched = artists.withColumn("artist_key", match_key("artist_name")).join(
-        profiles.select("artist_key", delivered.alias("delivered")), "artist_key", "left"
-    )
-    updates = {"follower_count": after["follower_count"], "artist_genres": after["artist_genres"]}
     # Stored apart first, because the table is about to be replaced by rows that were read from it.
-    refreshed = materialize(
-        matched.withColumns({**updates, "is_changed": after != before}).select(*artists.columns, "is_changed")
-    )
+    refreshed = materialize(with_new_profiles(artists, accepted_records(lake, "artist_profiles")))
     if not refreshed.where("is_changed").isEmpty():
         DIM_ARTIST.publish(lake, refreshed.drop("is_changed"))
     return refreshed
@@ -117,44 +155,21 @@ def refresh_dim_artist(spark: SparkSession, source_dir: str, warehouse_dir: str
 def daily_plays_increment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land newly arrived messages and add their events to the stored daily track counts, each once.
 
-    The counts start from the event history. Rows remember the last landed batch they include, and a
-    day is replaced whole, so a repeated or interrupted merge adds nothing twice. ``change_type``
-    compares each row with the history.
+    The counts start from the event history, and ``change_type`` compares each row with that history.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
     table = lake.table("marts", "daily_track_counts")
     if not table.is_complete():
         history = lake.raw("play_events").withColumn("batch_id", F.lit(None).cast("bigint"))
-        table.replace(_daily_counts(history), ["play_date"])
+        table.replace(daily_event_counts(history), ["play_date"])
 
     landing = EventLanding(lake)
     landing.replay(legs=1)
-    landed = landing.journal.read().dropna(subset="track_id")
-    stored = table.read(_DAILY_COUNTS_SCHEMA)
-    merged_until = stored.dropna(subset="last_batch").groupBy(F.col("play_date").alias("day"))
-    # One row per calendar day, which bounds the broadcast as well as the list of days.
-    marks = F.broadcast(merged_until.agg(F.max("last_batch").alias("merged")))
-    increment = _daily_counts(landed.join(marks, "day", "left").where(F.col("batch_id") > F.coalesce("merged", F.lit(-1))))
-    days = [row.play_date for row in increment.select("play_date").distinct().collect()]
-    if days:
-        both = stored.where(F.col("play_date").isin(days)).unionByName(increment)
-        merged = both.groupBy("play_date", "track_id").agg(
-            *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
-            F.bool_or("in_history").alias("in_history"),
-            F.max("last_batch").alias("last_batch"),
-        )
-        table.replace_partitions(merged, ["play_date"])
+    add_landed_events(table, landing.journal.read())
 
     change = F.when(F.isnull("last_batch"), "unchanged").when(F.col("in_history"), "updated").otherwise("inserted")
     return table.read(_DAILY_COUNTS_SCHEMA).select("play_date", "track_id", *COUNT_COLUMNS, change.alias("change_type"))
 
 
-def _newest_delivery() -> list[list[Column]]:
+def _newest_delivery() -> list[Preference]:
     return [highest(F.unix_micros(to_instant(F.col("delivered_at")))), highest("file_id")]
-
-
-def _daily_counts(events: DataFrame) -> DataFrame:
-    days = events.dropna(subset=["ts", "track_id"]).groupBy(F.to_date("ts").alias("play_date"), "track_id")
-    return days.agg(
-        *type_counts(), F.bool_or(F.isnull("batch_id")).alias("in_history"), F.max("batch_id").alias("last_batch")
-    )

@@ -1,27 +1,29 @@
-"""Loading delivered CSV files into the raw layer."""
+"""Loading CSV deliveries and exports into the raw layer."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tunelake.functions.text import column_name
 from tunelake.operators.ordered import sum_before
+from tunelake.operators.unions import union_all
 from tunelake.schemas import LONG, RAW_SCHEMAS
 from tunelake.session import cached, run_concurrently
-from tunelake.functions.text import column_name
-from tunelake.sources.csv_files import LATIN_1, UTF_8, is_accepted, is_file_row, parse_files, split_files
+from tunelake.sources import csv_files
+from tunelake.sources.csv_files import LATIN_1, UTF_8, is_accepted, is_file_row
+from tunelake.sources.files import exists
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-# The datasets that are delivered as CSV, and the encoding each supplier uses.
+# The datasets that come as CSV, and the encoding each supplier uses.
 ENCODINGS = {
     "catalog_tracks": UTF_8,
     "historical_tracks": UTF_8,
@@ -33,27 +35,26 @@ ENCODINGS = {
 # Sizes of the reduced loads: one for development environments and one for a quick trial.
 REDUCED_LOADS = {"catalog_tracks": (300_000, 50), "historical_tracks": (100_000, 50)}
 
+_REPORT_SCHEMA = (
+    "dataset string, files bigint, files_failed bigint, rows_loaded bigint, rows_rejected bigint, status string"
+)
+
 
 class LoadReport(NamedTuple):
-    """What became of one dataset's files."""
+    """What became of one dataset's files. The counts are None if its load crashed."""
 
     dataset: str
-    files: int | None
-    files_failed: int | None
-    rows_loaded: int | None
-    rows_rejected: int | None
-    status: str
-
-
-_REPORT_SCHEMA = (
-    "dataset string, files bigint, files_failed bigint, rows_loaded bigint, rows_rejected bigint, status string"
-)
+    files: int | None = 0
+    files_failed: int | None = 0
+    rows_loaded: int | None = 0
+    rows_rejected: int | None = 0
+    status: str = "missing"
 
 
 def delivered_records(lake: Lake, dataset: str) -> DataFrame:
     """The files and records delivered for ``dataset``, each with its verdict; see ``parse_files``."""
     files = lake.raw("landing_files").where(F.col("dataset") == dataset).drop("dataset")
-    return parse_files(files, RAW_SCHEMAS[dataset], ENCODINGS[dataset])
+    return csv_files.parse_files(files, RAW_SCHEMAS[dataset], ENCODINGS[dataset])
 
 
 def accepted_records(lake: Lake, dataset: str) -> DataFrame:
@@ -65,7 +66,7 @@ def first_records(records: DataFrame, row_cap: int) -> DataFrame:
     """The first ``row_cap`` records by file and place in the file, numbered in column ``load_no``.
 
     Only the files' record counts are put in order; a sorted limit would pass all records it keeps
-    through a single task.
+    through a single task. A file came as one value, so its own records do fit a task.
     """
     offsets = sum_before(records.groupBy("file_id").count(), [], ["file_id"], F.col("count"), "load_no")
     needed = offsets.where(F.col("load_no") < row_cap).drop("count")
@@ -74,23 +75,23 @@ def first_records(records: DataFrame, row_cap: int) -> DataFrame:
     return numbered.where(F.col("load_no") <= row_cap)
 
 
-def load_dataset(lake: Lake, dataset: str, records: DataFrame, row_cap: int | None = None) -> LoadReport:
-    """Replace a raw table with the accepted ``records``, and its quarantine table with all others.
+def load_delivered(lake: Lake, dataset: str, row_cap: int | None = None) -> LoadReport:
+    """Replace a raw table with its accepted delivered records, and its quarantine table with all others.
 
     A raw table for which no usable file came stays as it is.
     """
-    failed = F.isnotnull("reason")
-    with cached(records):
+    refused = F.isnotnull("reason")
+    with cached(delivered_records(lake, dataset)) as records:
         files, files_failed, accepted, rejected = records.agg(
             F.count_if(is_file_row()),
-            F.count_if(is_file_row() & failed),
+            F.count_if(is_file_row() & refused),
             F.count_if(is_accepted()),
-            F.count_if(~is_file_row() & failed),
+            F.count_if(~is_file_row() & refused),
         ).first()
         if files == 0:
-            return LoadReport(dataset, 0, 0, 0, 0, "missing")
-        refused = records.where(failed).select("file_id", "file_name", "record_no", "record", "reason")
-        lake.table("quarantine", f"{dataset}_delivery").replace(refused)
+            return LoadReport(dataset)
+        evidence = records.where(refused).select("file_id", "file_name", "record_no", "record", "reason")
+        lake.table("quarantine", f"{dataset}_delivery").replace(evidence)
         if files_failed < files:
             rows = records.where(is_accepted())
             if row_cap is not None and row_cap < accepted:
@@ -99,17 +100,38 @@ def load_dataset(lake: Lake, dataset: str, records: DataFrame, row_cap: int | No
     return LoadReport(dataset, files, files_failed, accepted, rejected, "error" if files_failed else "ok")
 
 
-def load_delivery(lake: Lake, row_caps: Mapping[str, int], raise_on_crash: bool = False) -> DataFrame:
-    """Load all datasets side by side and write the load summary.
+def load_export(lake: Lake, dataset: str, path: str, multi_line: bool = True) -> LoadReport:
+    """Replace a raw table with the accepted records of the export at ``path``, and quarantine the others.
+
+    The raw table stays as it is if the export is absent or its header is unusable.
+    """
+    if not exists(lake.spark, path):
+        return LoadReport(dataset)
+    files = len(lake.spark.read.text(path).inputFiles())
+    try:
+        records = csv_files.read_export(lake.spark, path, RAW_SCHEMAS[dataset], ENCODINGS[dataset], multi_line)
+    except csv_files.UnusableHeader as problem:
+        log.error("%s", problem)
+        return LoadReport(dataset, files, files_failed=files, status="error")
+    with cached(records):
+        accepted, rejected = records.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
+        evidence = records.dropna(subset="reason").select("record", "reason")
+        lake.table("quarantine", f"{dataset}_export").replace(evidence)
+        lake.table("raw", dataset).replace(records.where(F.isnull("reason")).drop("record", "reason"))
+    return LoadReport(dataset, files, 0, accepted, rejected, "ok")
+
+
+def load_datasets(lake: Lake, load: Callable[[str], LoadReport], raise_on_crash: bool = False) -> DataFrame:
+    """``load`` all datasets side by side and write the load summary.
 
     A dataset whose load crashes is reported as an error without counts. With ``raise_on_crash`` its
     exception is raised as well, once the others are done.
     """
     crashes = []
 
-    def load(dataset: str) -> LoadReport:
+    def isolated(dataset: str) -> LoadReport:
         try:
-            report = load_dataset(lake, dataset, delivered_records(lake, dataset), row_caps.get(dataset))
+            report = load(dataset)
         except Exception as crash:
             log.exception("Loading %s crashed.", dataset)
             crashes.append(crash)
@@ -117,26 +139,63 @@ def load_delivery(lake: Lake, row_caps: Mapping[str, int], raise_on_crash: bool
         log.info("%s", report)
         return report
 
-    reports = run_concurrently(lake.spark, load, ENCODINGS)
-    summary = lake.table("ops", "load_summary").replace(small_frame(lake.spark, reports, _REPORT_SCHEMA))
+    reports = small_frame(lake.spark, run_concurrently(lake.spark, isolated, ENCODINGS), _REPORT_SCHEMA)
+    summary = lake.table("ops", "load_summary").replace(reports.hint("rebalance"))
     if crashes and raise_on_crash:
         raise crashes[0]
     return summary
 
 
+def audit_headers(files: DataFrame) -> DataFrame:
+    """One row per header field of the readable delivered ``files``, rated 'ok', 'unknown' or 'repeated'."""
+
+    def header_fields(encoding: str) -> DataFrame:
+        datasets = [dataset for dataset in ENCODINGS if ENCODINGS[dataset] == encoding]
+        split = csv_files.split_files(files.where(F.col("dataset").isin(datasets)), encoding)
+        readable = split.where(F.isnull("reason"))
+        return readable.select("file_id", "dataset", F.posexplode("header").alias("place", "raw_name"))
+
+    fields = union_all(map(header_fields, (UTF_8, LATIN_1)))
+    known = [f"{dataset}.{column}" for dataset in ENCODINGS for column in RAW_SCHEMAS[dataset].names]
+    status = (
+        F.when(F.count("*").over(Window.partitionBy("file_id", "clean_name")) > 1, "repeated")
+        .when(F.concat_ws(".", "dataset", "clean_name").isin(known), "ok")
+        .otherwise("unknown")
+    )
+    return fields.withColumn("clean_name", column_name("raw_name")).select(
+        "file_id", (F.col("place") + 1).alias("field_no"), "raw_name", "clean_name", status.alias("status")
+    )
+
+
 def load_raw_files(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, row_caps: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Load all delivered CSV files into typed raw tables and report on each dataset.
+
+    Unusable files and records go to quarantine tables with their reason, and stop nothing else.
+    ``row_caps`` limits the named datasets to their first records.
+    """
+    lake, row_caps = Lake(spark, source_dir, warehouse_dir), row_caps or {}
+    return load_datasets(lake, lambda dataset: load_delivered(lake, dataset, row_caps.get(dataset)))
+
+
+def load_csv_exports(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    row_caps: Mapping[str, int] | None = None,
+    file_names: Mapping[str, str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Load all delivered CSV files into typed raw tables and report on each dataset.
+    """Load full CSV exports that lie in the source folder into typed raw tables and report on each dataset.
 
-    Unusable files and records go to quarantine tables with their reason, and stop nothing else.
-    ``row_caps`` limits the named datasets to their first records.
+    An export is the file or folder ``<dataset>.csv``, unless ``file_names`` calls it otherwise. Turn
+    ``multi_line`` off for exports without line breaks in their fields, so that large files are split.
     """
-    return load_delivery(Lake(spark, source_dir, warehouse_dir), row_caps or {})
+    lake = Lake(spark, source_dir, warehouse_dir)
+    names = {dataset: f"{dataset}.csv" for dataset in ENCODINGS} | dict(file_names or {})
+    paths = {dataset: f"{lake.source_dir}/{name}" for dataset, name in names.items()}
+    return load_datasets(lake, lambda dataset: load_export(lake, dataset, paths[dataset], multi_line))
 
 
 def load_catalog_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -158,47 +217,12 @@ def capped_load_summary(
 ) -> DataFrame:
     """Write reduced copies of the two large track datasets and report where each one stops."""
     lake = Lake(spark, source_dir, warehouse_dir)
-
-    def load(dataset: str) -> list[DataFrame]:
-        summaries = []
-        with cached(accepted_records(lake, dataset)) as records:
-            available = records.count()
-            first = first_records(records, max(row_caps[dataset])).select("load_no", *_loaded_schema(dataset).names)
-            for row_cap in row_caps[dataset]:
-                table = lake.table("raw", f"{dataset}_first_{row_cap}")
-                summary = table.replace(first.where(F.col("load_no") <= row_cap)).agg(
-                    F.lit(dataset).alias("dataset"),
-                    F.lit(row_cap).cast(LONG).alias("row_cap"),
-                    F.lit(available).cast(LONG).alias("rows_available"),
-                    F.count("*").alias("rows_loaded"),
-                    F.max("file_id").alias("last_file_id"),
-                    F.max_by("id", "load_no").alias("last_track_id"),
-                )
-                summaries.append(summary)
-        return summaries
-
-    return reduce(DataFrame.unionByName, sum(run_concurrently(spark, load, row_caps), []))
+    return union_all(run_concurrently(spark, lambda dataset: _load_reduced(lake, dataset, row_caps[dataset]), row_caps))
 
 
 def csv_header_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List every header field of the delivery, with its column name and whether the table takes it."""
-    files = Lake(spark, source_dir, warehouse_dir).raw("landing_files")
-
-    def headers(encoding: str) -> DataFrame:
-        datasets = [dataset for dataset in ENCODINGS if ENCODINGS[dataset] == encoding]
-        readable = split_files(files.where(F.col("dataset").isin(datasets)), encoding).where(F.isnull("reason"))
-        return readable.select("file_id", "dataset", F.posexplode("header").alias("place", "raw_name"))
-
-    fields = reduce(DataFrame.unionByName, map(headers, sorted(set(ENCODINGS.values()))))
-    known = [f"{dataset}.{column}" for dataset in ENCODINGS for column in RAW_SCHEMAS[dataset].names]
-    status = (
-        F.when(F.count("*").over(Window.partitionBy("file_id", "clean_name")) > 1, "repeated")
-        .when(F.concat_ws(".", "dataset", "clean_name").isin(known), "ok")
-        .otherwise("unknown")
-    )
-    return fields.withColumn("clean_name", column_name("raw_name")).select(
-        "file_id", (F.col("place") + 1).alias("field_no"), "raw_name", "clean_name", status.alias("status")
-    )
+    return audit_headers(Lake(spark, source_dir, warehouse_dir).raw("landing_files"))
 
 
 def _loaded_schema(dataset: str) -> StructType:
@@ -206,5 +230,26 @@ def _loaded_schema(dataset: str) -> StructType:
 
 
 def _load_and_read(lake: Lake, dataset: str) -> DataFrame:
-    log.info("%s", load_dataset(lake, dataset, delivered_records(lake, dataset)))
+    log.info("%s", load_delivered(lake, dataset))
     return lake.table("raw", dataset).read_or_empty(_loaded_schema(dataset))
+
+
+def _load_reduced(lake: Lake, dataset: str, row_caps: Sequence[int]) -> DataFrame:
+    with cached(accepted_records(lake, dataset)) as records:
+        available = records.count()
+        first = first_records(records, max(row_caps)).select("load_no", *_loaded_schema(dataset).names)
+        loads = {
+            row_cap: lake.table("raw", f"{dataset}_first_{row_cap}").replace(first.where(F.col("load_no") <= row_cap))
+            for row_cap in row_caps
+        }
+    return union_all(
+        loaded.agg(
+            F.lit(dataset).alias("dataset"),
+            F.lit(row_cap).cast(LONG).alias("row_cap"),
+            F.lit(available).cast(LONG).alias("rows_available"),
+            F.count("*").alias("rows_loaded"),
+            F.max("file_id").alias("last_file_id"),
+            F.max_by("id", "load_no").alias("last_track_id"),
+        )
+        for row_cap, loaded in loads.items()
+    )

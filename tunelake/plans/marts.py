@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import COUNT_COLUMNS, total
+from tunelake.functions.events import COUNT_COLUMNS
+from tunelake.functions.numbers import total
 from tunelake.functions.text import distinct_items, match_key, surrogate_key
 from tunelake.functions.times import parse_partial_date
 from tunelake.operators.calendar import calendar_days
 from tunelake.operators.dedup import best_row_per_key, highest
+from tunelake.operators.unions import union_all
 from tunelake.plans.model import Model
 from tunelake.plans.staging import (
     CHART_SONGS,
@@ -25,6 +26,7 @@ from tunelake.plans.staging import (
 )
 from tunelake.schemas import AUDIO_FEATURES
 from tunelake.session import run_concurrently
+from tunelake.settings import setting
 from tunelake.sources.lake import Lake
 
 LAYERS = ("staging", "intermediate", "marts")
@@ -49,40 +51,26 @@ _PLATFORM_FIGURES = {
 }
 
 
-def track_attributes(lake: Lake) -> DataFrame:
-    """The track dimension for readers that do not need ``is_charting``, and so not the chart join."""
-    return DIM_TRACK.read(lake) if DIM_TRACK.is_stored_in(lake) else _tracks_with_genre(lake)
-
-
-def daily_window_totals(windows: DataFrame, day: str) -> DataFrame:
-    """Add up staged windows per non-null track and ``day``."""
-    dated = windows.dropna(subset=["track_id", "window_start"])
-    return dated.groupBy("track_id", F.to_date("window_start").alias(day)).agg(
-        *[total(name).alias(name) for name in COUNT_COLUMNS]
-    )
+def with_genre(tracks: DataFrame, listings: DataFrame) -> DataFrame:
+    """Give enriched ``tracks`` the genre of their most popular listing, and 0 for unknown popularity.
 
-
-def daily_track_counts(lake: Lake) -> DataFrame:
-    """The fact's counts per track and day, for readers that join them to the track dimension.
-
-    Without a stored fact only its counts are derived. These include unknown tracks, which that join drops.
+    A listing of unknown popularity ranks above all others; ties go to the least genre text.
     """
-    if FACT_STREAMS.is_stored_in(lake):
-        return FACT_STREAMS.read(lake).select("track_id", "date_id", *COUNT_COLUMNS)
-    return daily_window_totals(PLAY_WINDOWS.read(lake), "date_id")
-
-
-def _tracks_with_genre(lake: Lake) -> DataFrame:
-    listings = GLOBAL_TRACKS.read(lake).select("track_id", F.col("artist_genres").alias("genre"), "track_popularity")
     genres = best_row_per_key(
-        listings, ["track_id"], prefer=[highest("track_popularity", nulls_first=True)], keep=["genre"]
+        listings.select("track_id", F.col("artist_genres").alias("genre"), "track_popularity"),
+        ["track_id"],
+        prefer=[highest("track_popularity", nulls_first=True)],
+        keep=["genre"],
     )
-    return ENRICHED_TRACKS.read(lake).join(genres, "track_id", "left").fillna(0, "popularity")
+    return tracks.join(genres, "track_id", "left").fillna(0, "popularity")
 
 
-def _track_dimension(lake: Lake) -> DataFrame:
+def track_dimension(
+    tracks: DataFrame, listings: DataFrame, chart: DataFrame, raw_catalog: DataFrame | None = None
+) -> DataFrame:
+    """One row per enriched track, with its sound, genre, chart flag and popularity."""
     # Genres are joined before the chart, while the tracks are still partitioned by their id.
-    return with_chart(lake, _tracks_with_genre(lake)).select(
+    return with_chart(with_genre(tracks, listings), chart, raw_catalog).select(
         "track_id",
         "track_name",
         "explicit",
@@ -97,48 +85,50 @@ def _track_dimension(lake: Lake) -> DataFrame:
     )
 
 
-def _artist_dimension(lake: Lake) -> DataFrame:
-    tracks = ENRICHED_TRACKS.read(lake)
-    # A track is listed once under each spelling, to give it a row, and once under each artist, to count.
-    spellings = F.transform(distinct_items("artists"), lambda name: _mention(F.lower(name), name))
-    artists = F.transform(distinct_items(F.lower("artists")), lambda key: _mention(key, F.lit(None)))
+def credited_spellings(tracks: DataFrame) -> DataFrame:
+    """Each spelling of a credited name with struct ``credits``: the tracks and mean popularity of all its spellings."""
+
+    def mention(key: Column, spelling: Column) -> Column:
+        return F.struct(key.alias("artist_key"), spelling.cast("string").alias("artist_name"))
+
+    # In one pass, a track is listed under each spelling to give it a row, and under each artist to be counted once.
+    spellings = F.transform(distinct_items("artists"), lambda name: mention(F.lower(name), name))
+    artists = F.transform(distinct_items(F.lower("artists")), lambda key: mention(key, F.lit(None)))
     mentions = (
         tracks.select("track_id", "popularity", F.inline(F.concat(spellings, artists)))
         .groupBy("artist_key", "artist_name")
-        .agg(F.struct(F.count("track_id").alias("tracks"), F.avg("popularity").alias("mean")).alias("credits"))
+        .agg(F.struct(F.count("track_id").alias("tracks"), F.avg("popularity").alias("popularity")).alias("credits"))
     )
     of_artist = F.max(F.when(F.isnull("artist_name"), F.col("credits"))).over(Window.partitionBy("artist_key"))
-    credited = mentions.withColumn("credits", of_artist).dropna(subset="artist_name")
+    return mentions.withColumn("credits", of_artist).dropna(subset="artist_name")
+
 
-    profiles = best_row_per_key(
-        lake.raw("artist_profiles").withColumn("artist_key", match_key("name")),
-        ["artist_key"],
-        prefer=[highest("followers")],
+def artist_dimension(tracks: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per spelling of a credited name, with the artist's most followed profile and track statistics."""
+    best_profiles = best_row_per_key(
+        profiles.withColumn("artist_key", match_key("name")), ["artist_key"], prefer=[highest("followers")]
     )
-    return credited.join(profiles, "artist_key", "left").select(
+    artists = credited_spellings(tracks).join(best_profiles, "artist_key", "left")
+    return artists.select(
         surrogate_key("artist_name").alias("artist_id"),
         "artist_name",
         F.coalesce("followers", F.lit(0)).alias("follower_count"),
         F.col("genres").alias("artist_genres"),
-        F.coalesce("credits.mean", "popularity", F.lit(0)).alias("avg_popularity"),
+        F.coalesce("credits.popularity", "popularity", F.lit(0)).alias("avg_popularity"),
         F.col("credits.tracks").alias("track_count"),
     )
 
 
-def _mention(key: Column, spelling: Column) -> Column:
-    return F.struct(key.alias("artist_key"), spelling.cast("string").alias("artist_name"))
-
-
-def _platform_dimension(lake: Lake) -> DataFrame:
+def platform_dimension(chart: DataFrame) -> DataFrame:
+    """One row per title and artist of the staged chart, with the reach figures of its most streamed row."""
     song = ["track_name", "artist_name"]
-    songs = best_row_per_key(
-        CHART_SONGS.read(lake), song, prefer=[highest("service_streams")], keep=list(_PLATFORM_FIGURES)
-    )
+    songs = best_row_per_key(chart, song, prefer=[highest("service_streams")], keep=list(_PLATFORM_FIGURES))
     return songs.select(surrogate_key(*song).alias("platform_id"), "*").withColumnsRenamed(_PLATFORM_FIGURES)
 
 
-def _release_fact(lake: Lake) -> DataFrame:
-    tracks = TRACKS_WITH_CHART.read(lake).dropna(subset="track_id")
+def release_fact(charted_tracks: DataFrame) -> DataFrame:
+    """One fact row per track at its release date, which is null where the date text cannot be read."""
+    tracks = charted_tracks.dropna(subset="track_id")
     return tracks.withColumn("date_id", parse_partial_date(F.col("release_date"))).select(
         surrogate_key("track_id", "date_id").alias("stream_id"),
         "track_id",
@@ -152,13 +142,20 @@ def _release_fact(lake: Lake) -> DataFrame:
     )
 
 
-def _stream_fact(lake: Lake) -> DataFrame:
-    chart_standing = ("total_streams", "popularity", "chart_position", "is_charting")
-    releases = _release_fact(lake).select("track_id", "date_id", F.struct("artist_name", *chart_standing).alias("track"))
-    play_days = daily_window_totals(PLAY_WINDOWS.read(lake), "date_id")
+def daily_window_totals(windows: DataFrame, day: str) -> DataFrame:
+    """Add up staged windows per non-null track and ``day``."""
+    days = windows.dropna(subset=["track_id", "window_start"]).groupBy("track_id", F.to_date("window_start").alias(day))
+    return days.agg(*[total(name).alias(name) for name in COUNT_COLUMNS])
+
+
+def stream_fact(charted_tracks: DataFrame, windows: DataFrame) -> DataFrame:
+    """One fact row per track on its release date and on each day it has windows; unknown tracks are left out."""
+    standing = ("total_streams", "popularity", "chart_position", "is_charting")
+    details = F.struct("artist_name", *standing).alias("track")
+    releases = release_fact(charted_tracks).select("track_id", "date_id", details)
+    days = releases.unionByName(daily_window_totals(windows, "date_id"), allowMissingColumns=True)
 
     # One shuffle by track serves the window and the grouping; a track has at most one row per calendar day.
-    days = releases.unionByName(play_days, allowMissingColumns=True)
     known = days.withColumn("track", F.max("track").over(Window.partitionBy("track_id"))).dropna(subset="track")
     facts = known.groupBy("track_id", "date_id", "track").agg(*[total(name).alias(name) for name in COUNT_COLUMNS])
     return facts.select(
@@ -167,16 +164,56 @@ def _stream_fact(lake: Lake) -> DataFrame:
         "date_id",
         "track.artist_name",
         *COUNT_COLUMNS,
-        *[f"track.{name}" for name in chart_standing],
+        *[f"track.{name}" for name in standing],
     )
 
 
-DIM_TRACK = Model("marts", "dim_track", _track_dimension, stored=True)
-DIM_ARTIST = Model("marts", "dim_artist", _artist_dimension, stored=True)
-DIM_DATE = Model("marts", "dim_date", lambda lake: calendar_days(lake.spark, CALENDAR_START, CALENDAR_END), stored=True)
-DIM_PLATFORM = Model("marts", "dim_platform", _platform_dimension, stored=True)
-FACT_STREAMS = Model("marts", "fact_streams", _stream_fact, stored=True)
-FACT_TRACKS_ONLY = Model("marts", "fact_tracks_only", _release_fact, stored=True)
+DIM_TRACK = Model(
+    layer="marts",
+    name="dim_track",
+    build=lambda lake: track_dimension(
+        ENRICHED_TRACKS.read(lake), GLOBAL_TRACKS.read(lake), CHART_SONGS.read(lake), lake.raw("catalog_tracks")
+    ),
+    stored=True,
+    key="track_id",
+)
+DIM_ARTIST = Model(
+    layer="marts",
+    name="dim_artist",
+    build=lambda lake: artist_dimension(ENRICHED_TRACKS.read(lake), lake.raw("artist_profiles")),
+    stored=True,
+    key="artist_id",
+    required=("artist_name",),
+)
+DIM_DATE = Model(
+    layer="marts",
+    name="dim_date",
+    build=lambda lake: calendar_days(lake.spark, CALENDAR_START, _calendar_end(lake.spark)),
+    stored=True,
+    key="date_id",
+)
+DIM_PLATFORM = Model(
+    layer="marts",
+    name="dim_platform",
+    build=lambda lake: platform_dimension(CHART_SONGS.read(lake)),
+    stored=True,
+    key="platform_id",
+)
+FACT_STREAMS = Model(
+    layer="marts",
+    name="fact_streams",
+    build=lambda lake: stream_fact(TRACKS_WITH_CHART.read(lake), PLAY_WINDOWS.read(lake)),
+    stored=True,
+    key="stream_id",
+    required=("track_id",),
+)
+FACT_TRACKS_ONLY = Model(
+    layer="marts",
+    name="fact_tracks_only",
+    build=lambda lake: release_fact(TRACKS_WITH_CHART.read(lake)),
+    stored=True,
+    key="stream_id",
+)
 
 STAR_SCHEMA = (
     ENRICHED_TRACKS,
@@ -192,18 +229,37 @@ STAR_SCHEMA = (
 )
 
 
+def _calendar_end(spark: SparkSession) -> date:
+    return date.fromisoformat(setting(spark, "calendar.end", CALENDAR_END.isoformat()))
+
+
+def track_attributes(lake: Lake) -> DataFrame:
+    """The track dimension for readers that do not need ``is_charting``, and so not the chart join."""
+    if DIM_TRACK.is_stored_in(lake):
+        return DIM_TRACK.read(lake)
+    return with_genre(ENRICHED_TRACKS.read(lake), GLOBAL_TRACKS.read(lake))
+
+
+def daily_track_counts(lake: Lake) -> DataFrame:
+    """The fact's counts per track and day, for readers that join them to the track dimension.
+
+    Without a stored fact only its counts are derived. These include unknown tracks, which that join drops.
+    """
+    if FACT_STREAMS.is_stored_in(lake):
+        return FACT_STREAMS.read(lake).select("track_id", "date_id", *COUNT_COLUMNS)
+    return daily_window_totals(PLAY_WINDOWS.read(lake), "date_id")
+
+
 def publish_layers(lake: Lake, layers: Sequence[str] = LAYERS, up_to_date: Sequence[Model] = ()) -> DataFrame:
     """Publish the models of ``layers`` and report their sizes. Those ``up_to_date`` are not rebuilt.
 
     A model reads only earlier layers, so layers go one after another and their models side by side.
     """
+    if not layers or not set(layers) <= set(LAYERS):
+        raise ValueError(f"Choose layers from {LAYERS}, not {layers}.")
 
     def publish(model: Model) -> DataFrame:
-        if model in up_to_date:
-            rows = model.read(lake)
-            rows.createOrReplaceTempView(model.view_name)
-        else:
-            rows = model.publish(lake)
+        rows = model.register(lake) if model in up_to_date else model.publish(lake)
         return rows.agg(
             F.lit(model.name).alias("model"),
             F.lit(model.layer).alias("layer"),
@@ -211,12 +267,10 @@ def publish_layers(lake: Lake, layers: Sequence[str] = LAYERS, up_to_date: Seque
             F.count("*").alias("row_count"),
         )
 
-    if not layers or not set(layers) <= set(LAYERS):
-        raise ValueError(f"Choose layers from {LAYERS}, not {layers}.")
     sizes = []
     for layer in sorted(set(layers), key=LAYERS.index):
         sizes += run_concurrently(lake.spark, publish, [model for model in STAR_SCHEMA if model.layer == layer])
-    return reduce(DataFrame.unionByName, sizes)
+    return union_all(sizes)
 
 
 def build_star_schema(
@@ -231,10 +285,7 @@ def build_star_schema(
 
 
 def dim_track(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the track dimension: audio features, genre, chart flag and popularity of each track.
-
-    The genre is that of the track's most popular listing, where unknown popularity ranks first.
-    """
+    """Replace the track dimension: audio features, genre, chart flag and popularity of each track."""
     return DIM_TRACK.publish(Lake(spark, source_dir, warehouse_dir))
 
 

@@ -13,13 +13,19 @@ from tunelake.sources.lake import Lake
 
 @dataclass(frozen=True)
 class Model:
-    """``stored`` models are written as tables, with the time of writing in column ``stamp`` if named."""
+    """A dataset that is published as a view and, if ``stored``, written as a table.
+
+    ``stamp`` names a column for the time of writing. ``key`` should be unique and never null, and the
+    ``required`` columns should never be null either; the key tests check both.
+    """
 
     layer: str
     name: str
     build: Callable[[Lake], DataFrame]
     stored: bool = False
     stamp: str | None = None
+    key: str | None = None
+    required: tuple[str, ...] = ()
 
     @property
     def view_name(self) -> str:
@@ -37,6 +43,12 @@ class Model:
         rows = lake.table(self.layer, self.name).read()
         return rows.drop(self.stamp) if self.stamp else rows
 
+    def register(self, lake: Lake) -> DataFrame:
+        """Register the view of what ``read`` gives, without writing anything."""
+        rows = self.read(lake)
+        rows.createOrReplaceTempView(self.view_name)
+        return rows
+
     def publish(self, lake: Lake, rows: DataFrame | None = None) -> DataFrame:
         """Build the model anew, or take ``rows`` for it; replace any stored copy and register the view."""
         rows = self.build(lake) if rows is None else rows

@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import COUNT_COLUMNS
-from tunelake.functions.numbers import (
-    parse_double,
-    parse_rounded,
-    positive_ratio,
-    single_precision,
-    without_separators,
-)
+from tunelake.functions.numbers import parse_double, parse_rounded, positive_ratio, single_precision, without_separators
 from tunelake.functions.text import lead_artist_key, match_key
 from tunelake.functions.times import decade_of, leading_year
-from tunelake.operators.counting import row_counts
 from tunelake.operators.dedup import best_row_per_key, highest
 from tunelake.operators.skew import lookup_join
+from tunelake.operators.unions import row_counts
 from tunelake.plans.model import Model
 from tunelake.schemas import AUDIO_FEATURES, CHART_FIGURES, DOUBLE, INT, LONG
 from tunelake.sources.lake import Lake
@@ -27,8 +22,11 @@ from tunelake.sources.messages import valid_events
 
 log = logging.getLogger(__name__)
 
+SONG_KEY = ("title_key", "artist_key")
+
 _TRACK_NAMES = {"id": "track_id", "name": "track_name", "id_artists": "artist_ids"}
 
+# The columns of the genre-carrying source that arrive as text, and the types they take.
 _GLOBAL_NUMBERS = {
     "track_number": INT,
     "track_popularity": INT,
@@ -37,7 +35,7 @@ _GLOBAL_NUMBERS = {
     "album_total_tracks": INT,
 }
 
-SONG_KEY = ("title_key", "artist_key")
+# The chart figures that a matching track receives.
 _TRACK_CHART_FIGURES = (
     "service_streams",
     "service_popularity",
@@ -77,14 +75,32 @@ def enrich(catalog: DataFrame, historical: DataFrame) -> DataFrame:
     )
 
 
+def merge_sources(catalog: DataFrame, historical: DataFrame) -> DataFrame:
+    """One row per track of either cleaned source. Details come whole from the catalogue where it has the track."""
+    details = F.struct("track_name", "artists", "duration_ms", "release_year")
+    current = catalog.dropna(subset="track_id").select("track_id", details.alias("catalog"))
+    history = historical.dropna(subset="track_id").select("track_id", details.alias("history"), "popularity")
+    merged = current.join(history, "track_id", "full").withColumn("details", F.coalesce("catalog", "history"))
+    return merged.select(
+        "track_id",
+        "details.*",
+        "popularity",
+        F.isnotnull("catalog").alias("in_catalog"),
+        F.isnotnull("history").alias("in_historical"),
+    )
+
+
 def typed_chart(chart: DataFrame) -> DataFrame:
     """The chart with its figures as numbers; what cannot be read becomes null."""
-    figures = {}
-    for name, data_type in CHART_FIGURES.items():
-        text = F.col(name)
-        figures[name] = parse_double(text) if data_type == DOUBLE else parse_rounded(text, data_type)
     bare = chart.withColumns({name: without_separators(name) for name in CHART_FIGURES})
-    return bare.withColumns(figures).withColumnsRenamed({"track": "track_name", "artist": "artist_name"})
+    typed = bare.withColumns({name: _chart_figure(name) for name in CHART_FIGURES})
+    return typed.withColumnsRenamed({"track": "track_name", "artist": "artist_name"})
+
+
+@cache
+def _chart_figure(name: str) -> Column:
+    text, data_type = F.col(name), CHART_FIGURES[name]
+    return parse_double(text) if data_type == DOUBLE else parse_rounded(text, data_type)
 
 
 def typed_global_tracks(tracks: DataFrame) -> DataFrame:
@@ -109,17 +125,18 @@ def chart_song_key() -> dict[str, Column]:
     return {"title_key": match_key("track_name"), "artist_key": match_key("artist_name")}
 
 
-def with_chart(lake: Lake, tracks: DataFrame) -> DataFrame:
-    """Add the figures of each track's most streamed chart row, and whether it has one."""
+def with_chart(tracks: DataFrame, chart: DataFrame, raw_catalog: DataFrame | None = None) -> DataFrame:
+    """Add the figures of each track's most streamed row of the staged ``chart``, and whether it has one.
+
+    Very common titles are looked for in ``raw_catalog`` if it is given, so that ``tracks`` is computed once.
+    """
     songs = best_row_per_key(
-        CHART_SONGS.read(lake).withColumns(chart_song_key()),
-        SONG_KEY,
-        prefer=[highest("service_streams")],
-        keep=_TRACK_CHART_FIGURES,
+        chart.withColumns(chart_song_key()), SONG_KEY, prefer=[highest("service_streams")], keep=_TRACK_CHART_FIGURES
     )
     songs = songs.withColumnRenamed("service_popularity", "chart_popularity").withColumn("is_charting", F.lit(True))
-    raw_keys = lake.raw("catalog_tracks").withColumnsRenamed(_TRACK_NAMES).withColumns(track_song_key())
-    matched = lookup_join(tracks.withColumns(track_song_key()), songs, SONG_KEY, keys_like=raw_keys)
+    key = track_song_key()
+    titles = None if raw_catalog is None else raw_catalog.withColumnsRenamed(_TRACK_NAMES).withColumns(key)
+    matched = lookup_join(tracks.withColumns(key), songs, SONG_KEY, keys_like=titles)
     return matched.withColumn("is_charting", F.isnotnull("is_charting")).drop(*SONG_KEY)
 
 
@@ -133,19 +150,40 @@ def artist_credits(tracks: DataFrame) -> DataFrame:
 
 
 ENRICHED_TRACKS = Model(
-    "staging",
-    "enrich_tracks",
-    lambda lake: enrich(lake.raw("catalog_tracks"), lake.raw("historical_tracks")),
+    layer="staging",
+    name="enrich_tracks",
+    build=lambda lake: enrich(lake.raw("catalog_tracks"), lake.raw("historical_tracks")),
     stored=True,
     stamp="loaded_at",
+    key="track_id",
+)
+CHART_SONGS = Model(
+    layer="staging",
+    name="stage_chart_songs",
+    build=lambda lake: typed_chart(lake.raw("chart_songs")),
+    required=("track_name",),
+)
+GLOBAL_TRACKS = Model(
+    layer="staging",
+    name="stage_global_tracks",
+    build=lambda lake: typed_global_tracks(lake.raw("global_tracks")),
+    required=("track_id",),
+)
+PLAY_WINDOWS = Model(
+    layer="staging",
+    name="stage_play_windows",
+    build=lambda lake: latest_window_totals(lake.window_log()),
+    required=("window_start", "window_end", "track_id"),
 )
-CHART_SONGS = Model("staging", "stage_chart_songs", lambda lake: typed_chart(lake.raw("chart_songs")))
-GLOBAL_TRACKS = Model("staging", "stage_global_tracks", lambda lake: typed_global_tracks(lake.raw("global_tracks")))
-PLAY_WINDOWS = Model("staging", "stage_play_windows", lambda lake: latest_window_totals(lake.raw("play_windows")))
 TRACKS_WITH_CHART = Model(
-    "intermediate",
-    "tracks_with_chart",
-    lambda lake: with_chart(lake, ENRICHED_TRACKS.read(lake).drop("track_number", "disc_number")),
+    layer="intermediate",
+    name="tracks_with_chart",
+    build=lambda lake: with_chart(
+        ENRICHED_TRACKS.read(lake).drop("track_number", "disc_number"),
+        CHART_SONGS.read(lake),
+        lake.raw("catalog_tracks"),
+    ),
+    required=("track_id",),
 )
 
 
@@ -197,41 +235,25 @@ def tracks_with_chart(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def clean_historical_tracks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Deduplicate and standardise the historical track source, and derive its release year."""
+    """Reduce the historical source to one row per track, with standard names and a release year."""
     return clean_historical(Lake(spark, source_dir, warehouse_dir).raw("historical_tracks"))
 
 
 def merge_tracks_full(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge both track sources, keeping tracks that only one has; the catalogue's details come first."""
     lake = Lake(spark, source_dir, warehouse_dir)
-    details = F.struct("track_name", "artists", "duration_ms", "release_year")
-    catalog = catalog_columns(lake, "name", "artists", "duration_ms", "release_year")
-    history = clean_historical(
-        lake.raw("historical_tracks"), "name", "artists", "duration_ms", "release_date", "popularity"
-    )
-    merged = (
-        catalog.dropna(subset="track_id")
-        .select("track_id", details.alias("catalog"))
-        .join(
-            history.dropna(subset="track_id").select("track_id", details.alias("history"), "popularity"),
-            "track_id",
-            "full",
-        )
-    )
-    return merged.withColumn("details", F.coalesce("catalog", "history")).select(
-        "track_id",
-        "details.*",
-        "popularity",
-        F.isnotnull("catalog").alias("in_catalog"),
-        F.isnotnull("history").alias("in_historical"),
+    shared = ("name", "artists", "duration_ms")
+    return merge_sources(
+        catalog_columns(lake, *shared, "release_year"),
+        clean_historical(lake.raw("historical_tracks"), *shared, "release_date", "popularity"),
     )
 
 
 def track_artist_credits(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Unfold the tracks' artist lists into a bridge table of track and artist."""
+    """List each track once per credited artist, as the bridge between tracks and artists."""
     return artist_credits(catalog_columns(Lake(spark, source_dir, warehouse_dir), "artists"))
 
 
 def parse_play_messages(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Decode the archived bus messages into typed events, dropping those without a usable event time."""
+    """Decode the archived bus messages into typed events; those without a usable time are left out."""
     return valid_events(Lake(spark, source_dir, warehouse_dir).raw("play_messages"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import COUNT_WINDOW, clock_window, type_counts
+from tunelake.functions.events import COUNT_WINDOW, type_counts
+from tunelake.functions.times import clock_window
 
 
 def with_window_columns(windows: DataFrame) -> DataFrame:

@@ -2,53 +2,54 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import total
+from tunelake.operators.dedup import row_fingerprint
+from tunelake.operators.unions import union_all
 from tunelake.plans.marts import DIM_DATE, FACT_STREAMS, track_attributes
 from tunelake.plans.staging import CHART_SONGS, SONG_KEY, catalog_columns, chart_song_key, track_song_key
-from tunelake.quality.checks import suite_rules
-from tunelake.quality.rules import broken_columns
+from tunelake.quality.keys import orphan_counts
+from tunelake.quality.rules import broken_columns, suite_rules
 from tunelake.sources.lake import Lake
 
 # The column that holds the track id in each track source.
 _TRACK_IDS = {"catalog_tracks": "id", "historical_tracks": "id", "global_tracks": "track_id"}
 
 
-def count_orphans(label: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Count, in one row, the ``child`` rows whose ``key`` is null or missing from ``parent``, where it is unique."""
-    known = parent.select(key, F.lit(True).alias("known"))
-    keys = child.groupBy(key).count().join(known, key, "left")
-    is_orphan = F.isnotnull(key) & F.isnull("known")
-    return keys.agg(
-        F.lit(label).alias("child_column"),
-        total("count").alias("child_rows"),
-        total(F.when(F.isnull(key), F.col("count"))).alias("null_keys"),
-        total(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
+def repeated_tracks(tracks: DataFrame) -> DataFrame:
+    """Each ``track_id`` that has several rows, with their number and the number of ``versions`` among them."""
+    copies = tracks.dropna(subset="track_id").groupBy("track_id", *row_fingerprint(tracks.columns)).count()
+    ids = copies.groupBy("track_id").agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+    return ids.where(F.col("row_count") > 1).withColumn("is_conflicting", F.col("versions") > 1)
+
+
+def chart_matches(chart: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each song of the staged chart with the number of its rows, and of the tracks that it matches."""
+    songs = chart.withColumns(chart_song_key()).groupBy(*SONG_KEY).agg(F.count("*").alias("chart_rows"))
+    titles = tracks.withColumns(track_song_key()).groupBy(*SONG_KEY).agg(F.count("*").alias("matched_tracks"))
+    matches = F.col("matched_tracks")
+    status = F.when(matches == 0, "unmatched").when(matches == 1, "matched").otherwise("ambiguous")
+    return songs.join(titles, list(SONG_KEY), "left").fillna(0, "matched_tracks").withColumn("status", status)
 
 
 def referential_integrity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Count the rows whose track or date is missing from its dimension."""
+    """Count the orphans of every foreign key into the track and date dimensions."""
     lake = Lake(spark, source_dir, warehouse_dir)
     fact, tracks = FACT_STREAMS.read(lake), track_attributes(lake)
     children = {
         "fact_streams": fact,
         "play_events": lake.events(),
-        "play_windows": lake.raw("play_windows"),
+        "play_windows": lake.window_log(),
         "global_tracks": lake.raw("global_tracks"),
     }
-    by_track = [count_orphans(f"{name}.track_id", rows, tracks, "track_id") for name, rows in children.items()]
-    by_date = count_orphans("fact_streams.date_id", fact, DIM_DATE.read(lake), "date_id")
-    return reduce(DataFrame.unionByName, by_track, by_date)
+    by_date = orphan_counts("fact_streams.date_id", fact, DIM_DATE.read(lake), "date_id")
+    by_track = [orphan_counts(f"{name}.track_id", rows, tracks, "track_id") for name, rows in children.items()]
+    return union_all([by_date, *by_track])
 
 
 def quarantine_catalog_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Set aside the catalogue rows that break a rule of the raw suite, with all their offending columns.
+    """Separate the catalogue rows that break a rule of the raw suite, and list them with their offending columns.
 
     One pass writes every row whole to exactly one of two tables: the folders ``verdict=accepted`` and
     ``verdict=quarantined`` of ``quarantine/catalog_tracks``.
@@ -64,27 +65,15 @@ def quarantine_catalog_rows(spark: SparkSession, source_dir: str, warehouse_dir:
 
 
 def duplicate_track_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show which track ids repeat in each source, and whether their rows disagree."""
+    """List the repeated track ids of each source, and tell mere copies from conflicting versions."""
     lake = Lake(spark, source_dir, warehouse_dir)
-
-    def repeats(table: str) -> DataFrame:
-        rows = lake.raw(table).withColumnRenamed(_TRACK_IDS[table], "track_id").dropna(subset="track_id")
-        versions = rows.groupBy(*rows.columns).count()
-        ids = versions.groupBy("track_id").agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
-        return ids.where(F.col("row_count") > 1).select(F.lit(table).alias("source_table"), "*")
-
-    return reduce(DataFrame.unionByName, map(repeats, _TRACK_IDS)).withColumn("is_conflicting", F.col("versions") > 1)
+    sources = {table: lake.raw(table).withColumnRenamed(column, "track_id") for table, column in _TRACK_IDS.items()}
+    return union_all(
+        repeated_tracks(tracks).select(F.lit(table).alias("source_table"), "*") for table, tracks in sources.items()
+    )
 
 
 def chart_match_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show which chart songs match no catalogue track, one, or several."""
+    """Show how well the chart, which has no track ids, can be matched to the catalogue by title and artist."""
     lake = Lake(spark, source_dir, warehouse_dir)
-    songs = CHART_SONGS.read(lake).withColumns(chart_song_key()).groupBy(*SONG_KEY)
-    tracks = catalog_columns(lake, "name", "artists").withColumns(track_song_key()).groupBy(*SONG_KEY)
-    matches = F.col("matched_tracks")
-    return (
-        songs.agg(F.count("*").alias("chart_rows"))
-        .join(tracks.agg(F.count("*").alias("matched_tracks")), list(SONG_KEY), "left")
-        .fillna(0, "matched_tracks")
-        .withColumn("status", F.when(matches == 0, "unmatched").when(matches == 1, "matched").otherwise("ambiguous"))
-    )
+    return chart_matches(CHART_SONGS.read(lake), catalog_columns(lake, "name", "artists"))

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-import tomllib
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from importlib import resources
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import total
-from tunelake.plans import marts, staging
-from tunelake.plans.model import Model
-from tunelake.quality.rules import VERDICT_SCHEMA, Rule, errors, evaluate
+from tunelake.operators.unions import union_all
+from tunelake.plans.marts import FACT_STREAMS, STAR_SCHEMA
+from tunelake.plans.staging import ENRICHED_TRACKS
+from tunelake.quality.keys import key_failures
+from tunelake.quality.rules import VERDICT_SCHEMA, Rule, errors, evaluate, suite_rules
 from tunelake.session import run_concurrently
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
@@ -25,34 +24,15 @@ log = logging.getLogger(__name__)
 # The table that each suite guards. The raw one is read with its files' own schema, which is under test.
 SUITE_TABLES = {
     "raw": lambda lake: lake.raw_table("catalog_tracks").read(),
-    "staging": staging.ENRICHED_TRACKS.read,
-    "marts": marts.FACT_STREAMS.read,
+    "staging": ENRICHED_TRACKS.read,
+    "marts": FACT_STREAMS.read,
 }
-
-# Per model, its key, which must be unique and never null, and further columns that must never be null.
-MODEL_KEYS: tuple[tuple[Model, str | None, tuple[str, ...]], ...] = (
-    (staging.ENRICHED_TRACKS, "track_id", ()),
-    (staging.CHART_SONGS, None, ("track_name",)),
-    (staging.GLOBAL_TRACKS, None, ("track_id",)),
-    (staging.PLAY_WINDOWS, None, ("window_start", "window_end", "track_id")),
-    (staging.TRACKS_WITH_CHART, None, ("track_id",)),
-    (marts.DIM_TRACK, "track_id", ()),
-    (marts.DIM_ARTIST, "artist_id", ("artist_name",)),
-    (marts.DIM_DATE, "date_id", ()),
-    (marts.DIM_PLATFORM, "platform_id", ()),
-    (marts.FACT_STREAMS, "stream_id", ("track_id",)),
-)
+SUITES = tuple(SUITE_TABLES)
 
 RULE_TARGETS = ("historical_tracks", "artist_profiles", "play_events")
 MAX_RULES = 10_000
 
 
-def suite_rules(suite: str) -> list[Rule]:
-    """The rules of a suite in ``suites.toml``, numbered from 1."""
-    declared = tomllib.loads(resources.files(__package__).joinpath("suites.toml").read_text("utf-8"))
-    return [Rule(number, **fields) for number, fields in enumerate(declared[suite], start=1)]
-
-
 def run_suite(lake: Lake, suite: str) -> DataFrame:
     """Evaluate every rule of a suite. One that cannot be evaluated does not pass."""
     return evaluate(SUITE_TABLES[suite](lake), suite_rules(suite)).select(
@@ -66,28 +46,25 @@ def run_suite(lake: Lake, suite: str) -> DataFrame:
 
 
 def run_key_tests(lake: Lake) -> DataFrame:
-    """Run the tests of ``MODEL_KEYS``, with one pass over each model."""
-
-    def tests(model: Model, key: str | None, others: Sequence[str]) -> DataFrame:
-        rows, failures = model.read(lake), {}
-        required = [key, *others] if key else others
-        null_counts = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in required]
-        if key:
-            groups = rows.groupBy(key).agg(F.count(key).alias("copies"), *null_counts)
-            failures[key, "unique"] = F.count_if(F.col("copies") > 1)
-        else:
-            groups = rows.agg(*null_counts)
-        failures |= {(name, "not_null"): total(f"null_{name}") for name in required}
-        results = [
-            F.struct(F.lit(name).alias("column_name"), F.lit(test).alias("test"), count.alias("failures"))
-            for (name, test), count in failures.items()
-        ]
-        return groups.agg(F.array(*results).alias("tests")).select(F.lit(model.name).alias("model"), F.inline("tests"))
-
-    results = reduce(DataFrame.unionByName, [tests(*keys) for keys in MODEL_KEYS])
+    """Test the key and the required columns that each model of the star schema declares."""
+    results = union_all(
+        key_failures(model.read(lake), model.key, model.required).select(F.lit(model.name).alias("model"), "*")
+        for model in STAR_SCHEMA
+    )
     return results.withColumn("passed", F.col("failures") == 0)
 
 
+def rules_by_table(declared: DataFrame) -> dict[str, list[Rule]]:
+    """Read a table of rules. They are compiled into plans, so more than ``MAX_RULES`` are refused."""
+    rows = declared.head(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"More than {MAX_RULES} quality rules; split them over several runs.")
+    rules = defaultdict(list)
+    for fields in map(Row.asDict, rows):
+        rules[fields.pop("target_table")].append(Rule(**fields))
+    return dict(rules)
+
+
 def quality_raw_suite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate the loaded catalogue: its columns, missing ids and titles, feature ranges and size."""
     return run_suite(Lake(spark, source_dir, warehouse_dir), "raw")
@@ -104,39 +81,24 @@ def quality_fact_suite(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def quality_gate(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, suites: Sequence[str] = tuple(SUITE_TABLES)
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, suites: Sequence[str] = SUITES
 ) -> DataFrame:
-    """Run the suites side by side and decide whether the data may be released.
+    """Run the suites side by side and sum them up in one verdict on the whole warehouse.
 
     Each rule's verdict is logged and stored in ``ops/quality_verdicts``. A suite that crashes fails
     all its rules and stops no other.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
-
-    def verdicts_of(suite: str) -> list[tuple]:
-        rules = suite_rules(suite)
-        try:
-            verdicts = evaluate(SUITE_TABLES[suite](lake), rules).collect()
-        except Exception:
-            log.exception("The %s suite crashed.", suite)
-            verdicts = errors(spark, rules).collect()
-        for verdict in sorted(verdicts):
-            log.info("%s suite: %s", suite, verdict.asDict())
-        return [(suite, *verdict) for verdict in verdicts]
-
-    found = small_frame(spark, sum(run_concurrently(spark, verdicts_of, suites), []), f"suite string, {VERDICT_SCHEMA}")
+    found = chain(*run_concurrently(spark, lambda suite: _suite_verdicts(lake, suite), suites))
+    verdicts = small_frame(spark, found, f"suite string, {VERDICT_SCHEMA}")
+    lake.table("ops", "quality_verdicts").replace(verdicts.hint("rebalance"))
     passes = F.col("status") == "pass"
-    summary = (
-        lake.table("ops", "quality_verdicts")
-        .replace(found.coalesce(1))
-        .groupBy("suite")
-        .agg(
-            F.count("*").cast("int").alias("rules"),
-            F.count_if(passes).cast("int").alias("rules_passed"),
-            F.bool_and(passes).alias("passed"),
-        )
+    summary = verdicts.groupBy("suite").agg(
+        F.count("*").cast("int").alias("rules"),
+        F.count_if(passes).cast("int").alias("rules_passed"),
+        F.bool_and(passes).alias("passed"),
     )
-    return summary.withColumn("all_passed", summary.agg(F.bool_and("passed")).scalar())
+    return summary.withColumn("all_passed", verdicts.agg(F.bool_and(passes)).scalar())
 
 
 def model_key_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -147,23 +109,25 @@ def model_key_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 def quality_rule_runner(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, tables: Sequence[str] = RULE_TARGETS
 ) -> DataFrame:
-    """Evaluate the rules kept in the table ``quality_rules``, reporting broken ones as errors.
+    """Evaluate the rules kept in the table ``quality_rules``, so that a new rule needs no new code.
 
-    Rules may address ``tables``. They are configuration and are compiled into the plan; a rule table
-    of more than ``MAX_RULES`` rows is refused.
+    A rule is reported as an error if it addresses none of ``tables`` or cannot be evaluated there.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
-    declared = lake.raw("quality_rules").head(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} quality rules; split them over several runs.")
-    rules = defaultdict(list)
-    for fields in map(Row.asDict, declared):
-        rules[fields.pop("target_table")].append(Rule(**fields))
-
-    def verdicts_of(table: str) -> DataFrame:
-        if table not in tables or not lake.raw_table(table).exists():
-            return errors(spark, rules[table])
-        return evaluate(lake.raw_table(table).read(), rules[table])
-
-    verdicts = reduce(DataFrame.unionByName, map(verdicts_of, rules), errors(spark, []))
-    return verdicts.select("rule_id", "checked", "failing", "status")
+    rules = rules_by_table(lake.raw("quality_rules"))
+    readable = [table for table in rules if table in tables and lake.raw_table(table).exists()]
+    homeless = [rule for table in rules if table not in readable for rule in rules[table]]
+    evaluated = [evaluate(lake.raw_table(table).read(), rules[table]) for table in readable]
+    return union_all([*evaluated, errors(spark, homeless)]).select("rule_id", "checked", "failing", "status")
+
+
+def _suite_verdicts(lake: Lake, suite: str) -> list[tuple]:
+    rules = suite_rules(suite)
+    try:
+        verdicts = evaluate(SUITE_TABLES[suite](lake), rules).collect()
+    except Exception:
+        log.exception("The %s suite crashed.", suite)
+        verdicts = errors(lake.spark, rules).collect()
+    for verdict in sorted(verdicts):
+        log.info("%s suite: %s", suite, verdict.asDict())
+    return [(suite, *verdict) for verdict in verdicts]

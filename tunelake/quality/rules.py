@@ -6,14 +6,18 @@ shuffle, of its one column.
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tunelake.functions.numbers import total
+from tunelake.functions.text import quoted
+from tunelake.operators.unions import union_all
 from tunelake.sources.tables import small_frame
 
 VERDICT_SCHEMA = "rule_id bigint, rule_type string, column_name string, checked bigint, failing bigint, status string"
@@ -43,7 +47,7 @@ class Rule:
     @property
     def column(self) -> Column:
         """The target column, whatever characters its name holds."""
-        return F.col("`" + self.target_column.replace("`", "``") + "`")
+        return F.col(quoted(self.target_column))
 
     @property
     def judges_rows(self) -> bool:
@@ -72,6 +76,12 @@ class Rule:
         return self.rule_type in ("column_type", "not_null", "unique")
 
 
+def suite_rules(suite: str) -> list[Rule]:
+    """The rules of a suite in ``suites.toml``, numbered from 1."""
+    declared = tomllib.loads(resources.files(__package__).joinpath("suites.toml").read_text("utf-8"))
+    return [Rule(number, **fields) for number, fields in enumerate(declared[suite], start=1)]
+
+
 def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One verdict per rule: values ``checked`` and ``failing``, and ``status`` 'pass', 'fail' or 'error'.
 
@@ -83,7 +93,7 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if scanned:
         verdicts.append(rows.agg(F.array(*scanned).alias("verdicts")).select(F.inline("verdicts")))
     broken = errors(rows.sparkSession, [rule for rule in rules if not rule.applies_to(rows.schema)])
-    return reduce(DataFrame.unionByName, verdicts, broken)
+    return union_all([*verdicts, broken])
 
 
 def errors(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
@@ -110,7 +120,7 @@ def _scan_verdict(rule: Rule, schema: StructType) -> Column:
 
 def _uniqueness_verdict(rows: DataFrame, rule: Rule) -> DataFrame:
     values = rows.select(rule.column.alias("value")).where(F.isnotnull("value")).groupBy("value").count()
-    checked = F.coalesce(F.sum("count"), F.lit(0))
+    checked = total("count")
     verdict = _share_verdict(rule, checked, checked - F.count_if(F.col("count") == 1))
     return values.agg(verdict.alias("verdict")).select("verdict.*")
 

@@ -5,30 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import total
-from tunelake.functions.numbers import floor_to, is_finite
+from tunelake.functions.numbers import floor_to, is_finite, total
 from tunelake.functions.text import has_text
-from tunelake.operators.counting import row_counts
+from tunelake.functions.times import time_literal
 from tunelake.operators.ranking import repeatable_sample, top
+from tunelake.operators.unions import row_counts
 from tunelake.plans.marts import track_attributes
-from tunelake.plans.staging import ENRICHED_TRACKS, PLAY_WINDOWS
+from tunelake.plans.staging import ENRICHED_TRACKS, PLAY_WINDOWS, latest_window_totals
 from tunelake.sources.lake import Lake
 
 
+def latest_window_volumes(updates: DataFrame, count: int) -> DataFrame:
+    """Total plays in each of the ``count`` latest windows of a log of running totals."""
+    starts = updates.select("window_start").dropna().distinct()
+    (earliest,) = starts.orderBy(F.desc("window_start")).limit(count).agg(F.min("window_start")).first()
+    # As a literal, the bound reaches the scan, and only the latest windows are shuffled.
+    is_latest = F.lit(False) if earliest is None else F.col("window_start") >= time_literal(earliest)
+    windows = latest_window_totals(updates.where(is_latest))
+    return windows.groupBy("window_start").agg(total("play_count").alias("volume"))
+
+
 def platform_kpis(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the headline counts in one row: catalogue tracks, logged window updates and enriched records."""
     lake = Lake(spark, source_dir, warehouse_dir)
     tables = {
         "track_catalog": track_attributes(lake),
-        "live_stream_volume": lake.raw("play_windows"),
+        "live_stream_volume": lake.window_log(),
         "enriched_records": ENRICHED_TRACKS.read(lake),
     }
     return row_counts(tables).groupBy().pivot("name", list(tables)).max("row_count")
 
 
-def top_genres(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10
-) -> DataFrame:
+def top_genres(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10) -> DataFrame:
     """List the genre texts with the most catalogue tracks."""
     tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
     volumes = tracks.where(has_text("genre")).groupBy("genre").agg(F.count("*").alias("volume"))
@@ -36,7 +44,7 @@ def top_genres(
 
 
 def decade_trend(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show catalogue size and mean popularity by release decade; unknown popularity counts as 0."""
+    """Count tracks and average their popularity, decade by decade; unknown popularity counts as 0."""
     tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
     decades = tracks.groupBy("decade").agg(
         F.avg("popularity").alias("avg_popularity"), F.count("*").alias("track_count")
@@ -63,7 +71,7 @@ def audio_sample(
 def tempo_histogram(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, bin_width: int = 10
 ) -> DataFrame:
-    """Show the tempo distribution of all tracks that have some popularity."""
+    """Count the tracks with some popularity in bins of tempo, and give each bin's share."""
     tracks = track_attributes(Lake(spark, source_dir, warehouse_dir))
     bins = (
         tracks.where((F.col("popularity") > 0) & is_finite("tempo"))
@@ -77,18 +85,13 @@ def live_feed_volume(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 50
 ) -> DataFrame:
     """Show total plays in each of the latest five-minute windows."""
-    lake = Lake(spark, source_dir, warehouse_dir)
-    starts = lake.raw("play_windows").select("window_start").dropna().distinct()
-    (earliest,) = starts.orderBy(F.desc("window_start")).limit(count).agg(F.min("window_start").cast("string")).first()
-    # As a literal, the bound reaches the scan, and only the latest windows are shuffled.
-    latest = PLAY_WINDOWS.read(lake).where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz"))
-    return latest.groupBy("window_start").agg(total("play_count").alias("volume"))
+    return latest_window_volumes(Lake(spark, source_dir, warehouse_dir).window_log(), count)
 
 
 def trending_tracks(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 8
 ) -> DataFrame:
-    """List the most played tracks over all logged windows."""
+    """List the most played tracks of the whole window log."""
     windows = PLAY_WINDOWS.read(Lake(spark, source_dir, warehouse_dir))
     scores = windows.dropna(subset="track_id").groupBy("track_id").agg(total("play_count").alias("score"))
     return top(scores, count, [F.desc("score"), "track_id"])

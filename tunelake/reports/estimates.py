@@ -19,18 +19,17 @@ from tunelake.sources.lake import Lake
 _LISTENER_SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one in this many values.
 _QUANTILE_ACCURACY = 1000
+_QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 _SKETCH_MERGERS = 256
 
 
-def approx_daily_listeners(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate daily and trailing 30-day unique listeners per country, to within 5%."""
-    events = Lake(spark, source_dir, warehouse_dir).events().dropna(subset=["user_id", "ts"])
+def estimated_listeners(events: DataFrame) -> DataFrame:
+    """Per day and country, its events and its estimated listeners on that day and over the trailing 30 days."""
+    days = events.dropna(subset=["user_id", "ts"]).groupBy(F.to_date("ts").alias("play_date"), "country")
     # Ids are hashed because the sketch would skip an empty one.
-    daily = events.groupBy(F.to_date("ts").alias("play_date"), "country").agg(
-        F.count("*").alias("event_count"), F.hll_sketch_agg(F.xxhash64("user_id"), _LISTENER_SKETCH_BITS).alias("users")
-    )
+    users = F.hll_sketch_agg(F.xxhash64("user_id"), _LISTENER_SKETCH_BITS)
     recent_users = F.hll_union_agg("users").over(trailing_days(["country"], "play_date", RECENT_DAYS))
-    return daily.select(
+    return days.agg(F.count("*").alias("event_count"), users.alias("users")).select(
         "play_date",
         "country",
         "event_count",
@@ -39,34 +38,32 @@ def approx_daily_listeners(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
-def approx_audio_quantiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate the quartiles of every audio feature by decade; counts and extremes are exact."""
-    tracks = ENRICHED_TRACKS.read(Lake(spark, source_dir, warehouse_dir))
+def feature_boxes(tracks: DataFrame) -> DataFrame:
+    """Per decade and audio feature, the count, extremes and estimated quartiles of its finite values."""
 
     def box(feature: str) -> Column:
         value = F.when(is_finite(feature), F.col(feature))
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+        quartiles = F.percentile_approx(value, list(_QUARTILES.values()), _QUANTILE_ACCURACY)
         return F.struct(
             F.lit(feature).alias("feature"),
             F.count(value).alias("value_count"),
             F.min(value).alias("min_value"),
-            *[quartiles[place].alias(name) for place, name in enumerate(("q25", "q50", "q75"))],
+            *[F.get(quartiles, place).alias(name) for place, name in enumerate(_QUARTILES)],
             F.max(value).alias("max_value"),
         )
 
+    # Features stay side by side: with as few groups as there are decades, Spark builds sketches without a sort.
     decades = tracks.groupBy("decade").agg(F.array(*map(box, AUDIO_FEATURES)).alias("boxes"))
     return decades.select("decade", F.inline("boxes")).where(F.col("value_count") > 0)
 
 
-def approx_heavy_tracks(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, min_share: float = 0.001
-) -> DataFrame:
-    """Find every track with at least ``min_share`` of all plays, in one pass and without a shuffle by track.
+def heavy_tracks(events: DataFrame, min_share: float) -> DataFrame:
+    """Every track with at least ``min_share`` of all plays, and none with less than half of that.
 
     A frequent-items sketch of m counters overcounts by at most 3.5 / m of all plays and never
     undercounts. It is sized to keep that below half of ``min_share``.
     """
-    plays = Lake(spark, source_dir, warehouse_dir).events().where(is_type("play")).dropna(subset="track_id")
+    plays = events.where(is_type("play")).dropna(subset="track_id")
     counters, most_reported = math.ceil(10 / min_share), math.ceil(2 / min_share)
     # Sketches are merged in two steps, so that no task receives those of all input partitions.
     partial = (
@@ -80,3 +77,20 @@ def approx_heavy_tracks(
     )
     tracks = merged.select(F.inline("top").alias("track_id", "estimated_plays"), "total_plays")
     return tracks.where(F.col("estimated_plays") / F.col("total_plays") >= min_share)
+
+
+def approx_daily_listeners(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Estimate each country's daily and monthly audience, to within 5%."""
+    return estimated_listeners(Lake(spark, source_dir, warehouse_dir).events())
+
+
+def approx_audio_quantiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Estimate the quartiles of every audio feature by decade; counts and extremes are exact."""
+    return feature_boxes(ENRICHED_TRACKS.read(Lake(spark, source_dir, warehouse_dir)))
+
+
+def approx_heavy_tracks(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, min_share: float = 0.001
+) -> DataFrame:
+    """Find the tracks that dominate the plays, in one pass and without a shuffle by track."""
+    return heavy_tracks(Lake(spark, source_dir, warehouse_dir).events(), min_share)

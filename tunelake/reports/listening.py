@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.events import SESSION_GAP, is_type, skip_rate, total, type_counts
+from tunelake.functions.events import SESSION_GAP, is_type, skip_rate, type_counts
+from tunelake.functions.numbers import total
 from tunelake.functions.text import distinct_items, has_text
 from tunelake.functions.times import week_start
 from tunelake.operators.ordered import with_previous
@@ -17,33 +18,28 @@ from tunelake.plans.staging import artist_credits, catalog_columns
 from tunelake.sources.files import materialize
 from tunelake.sources.lake import Lake
 
+# The names of a two-column cube's groupings, by their grouping id.
+_GRAINS = ["country_device", "country", "device", "total"]
 
-def artist_leaderboard(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rank artists by the plays of all tracks that credit them; equal plays share a place."""
-    lake = Lake(spark, source_dir, warehouse_dir)
-    plays = lake.events().where(is_type("play")).select("track_id", "user_id").dropna(subset="track_id")
-    credits = artist_credits(catalog_columns(lake, "artists")).select("track_id", "artist_key")
-    artists = (
-        lookup_join(plays, credits, ["track_id"], "inner")
-        .groupBy("artist_key")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_distinct("user_id").alias("listeners"),
-            F.count_distinct("track_id").alias("tracks_played"),
-        )
+
+def ranked_artists(events: DataFrame, credits: DataFrame) -> DataFrame:
+    """Plays, listeners, tracks played and ``place`` per artist. A play counts in full for every credited artist."""
+    plays = events.where(is_type("play")).select("track_id", "user_id").dropna(subset="track_id")
+    credited = lookup_join(plays, credits.select("track_id", "artist_key"), ["track_id"], "inner")
+    artists = credited.groupBy("artist_key").agg(
+        F.count("*").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct("track_id").alias("tracks_played"),
     )
     return with_rank(materialize(artists), "plays")
 
 
-def genre_daily_engagement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Track daily plays, skips, likes and listeners for each single genre of the tracks' genre lists."""
-    lake = Lake(spark, source_dir, warehouse_dir)
-    genres = track_attributes(lake).where(has_text("genre"))
-    genres = genres.select("track_id", distinct_items(F.lower("genre")).alias("genres"))
-    events = lake.events().dropna(subset=["track_id", "ts"])
-    events = events.select("track_id", "user_id", "event_type", F.to_date("ts").alias("play_date"))
+def engagement_by_genre(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Daily figures per single genre. An event counts once for each genre in its track's list."""
+    genres = tracks.where(has_text("genre")).select("track_id", distinct_items(F.lower("genre")).alias("genres"))
+    dated = events.dropna(subset=["track_id", "ts"]).withColumn("play_date", F.to_date("ts"))
     return (
-        lookup_join(events, genres, ["track_id"], "inner")
+        lookup_join(dated.select("track_id", "user_id", "event_type", "play_date"), genres, ["track_id"], "inner")
         .withColumn("genre", F.explode("genres"))
         .groupBy("play_date", "genre")
         .agg(*type_counts(name="{}s"), F.count_distinct("user_id").alias("listeners"))
@@ -51,74 +47,56 @@ def genre_daily_engagement(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
-def country_weekly_chart(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10
-) -> DataFrame:
-    """Publish each country's weekly top tracks with their position in the week before."""
-    plays = Lake(spark, source_dir, warehouse_dir).events().where(is_type("play")).dropna(subset=["ts", "track_id"])
-    weekly = (
-        plays.where(has_text(F.trim("country")))
-        .groupBy(F.upper(F.trim("country")).alias("country"), week_start("ts").alias("week_start"), "track_id")
-        .agg(F.count("*").alias("plays"))
+def engagement_by_track(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Figures per track that has events. Completion is the part of the track's length that a play lasted, up to 1."""
+    heard = events.select("track_id", "user_id", "event_type", "duration_played").dropna(subset="track_id")
+    lengths = tracks.select("track_id", "duration_ms").where(F.col("duration_ms") > 0)
+    is_timed_play = is_type("play") & (F.col("duration_played") >= 0) & F.isnotnull("duration_ms")
+    completion = F.when(is_timed_play, F.least(F.col("duration_played") * 1000.0 / F.col("duration_ms"), F.lit(1.0)))
+    figures = (
+        lookup_join(heard, lengths, ["track_id"])
+        .groupBy("track_id")
+        .agg(
+            *type_counts(("play", "skip", "like", "share"), "{}s"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.avg(completion).alias("completion"),
+        )
     )
-    chart = top_per_group(weekly, ["country", "week_start"], count, [F.desc("plays"), "track_id"], "chart_position")
+    return figures.withColumns({"skip_rate": skip_rate(), "avg_completion": F.col("completion")}).drop("completion")
+
+
+def weekly_charts(events: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most played tracks of each country and week, with their position in the chart a week earlier."""
+    country = F.upper(F.trim("country"))
+    plays = events.where(is_type("play") & has_text(country)).dropna(subset=["ts", "track_id"])
+    weeks = plays.groupBy(country.alias("country"), week_start("ts").alias("week_start"), "track_id")
+    played = weeks.agg(F.count("*").alias("plays"))
+    chart = top_per_group(played, ["country", "week_start"], count, [F.desc("plays"), "track_id"], "chart_position")
     week_before = Window.partitionBy("country", "track_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     previous = F.max("chart_position").over(week_before).alias("previous_position")
     return chart.select("country", "week_start", "chart_position", "track_id", "plays", previous)
 
 
-def country_device_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Summarise listening by country and device, with subtotals and a grand total named in ``grain``."""
-    events = Lake(spark, source_dir, warehouse_dir).events()
-    heard = F.when(is_type("play") & (F.col("duration_played") > 0), F.col("duration_played"))
+def listening_cube(events: DataFrame) -> DataFrame:
+    """Events, listeners, plays and seconds by country and device, by each alone and overall, as ``grain`` says."""
+    seconds = F.when(is_type("play") & (F.col("duration_played") > 0), F.col("duration_played"))
     # The cube copies each input row four times, so it gets listeners and not events.
     listeners = events.groupBy("country", "device_type", "user_id").agg(
-        F.count("*").alias("events"), F.count_if(is_type("play")).alias("plays"), total(heard).alias("seconds")
+        F.count("*").alias("events"), F.count_if(is_type("play")).alias("plays"), total(seconds).alias("seconds")
     )
-    grain = F.get(F.lit(["country_device", "country", "device", "total"]), F.grouping_id().cast("int"))
     cube = listeners.cube("country", "device_type").agg(
-        grain.alias("grain"),
+        F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
         F.sum("events").alias("event_count"),
         F.count_distinct("user_id").alias("listeners"),
         F.sum("plays").alias("plays"),
         F.sum("seconds").alias("seconds_played"),
     )
-    return cube.select("grain", *cube.drop("grain").columns)
+    return cube.select("grain", "country", "device_type", "event_count", "listeners", "plays", "seconds_played")
 
 
-def track_engagement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Measure for each track how often it is played, skipped, liked, shared and heard through."""
-    lake = Lake(spark, source_dir, warehouse_dir)
-    events = lake.events().select("track_id", "user_id", "event_type", "duration_played").dropna(subset="track_id")
-    lengths = catalog_columns(lake, "duration_ms").where(F.col("duration_ms") > 0)
-    timed_play = is_type("play") & (F.col("duration_played") >= 0) & F.isnotnull("duration_ms")
-    completion = F.when(timed_play, F.least(F.col("duration_played") * 1000.0 / F.col("duration_ms"), F.lit(1.0)))
-    tracks = (
-        lookup_join(events, lengths, ["track_id"])
-        .groupBy("track_id")
-        .agg(
-            *type_counts(("play", "skip", "like", "share"), "{}s"),
-            F.count_distinct("user_id").alias("listeners"),
-            F.avg(completion).alias("avg_completion"),
-        )
-    )
-    return tracks.select(*tracks.drop("avg_completion").columns, skip_rate().alias("skip_rate"), "avg_completion")
-
-
-def listening_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Cut each listener's history into sessions at gaps of more than 30 minutes, and describe them."""
-    figures = [
-        F.count("*").alias("event_count"),
-        *type_counts(("play", "skip")),
-        F.count_distinct("track_id").alias("distinct_tracks"),
-    ]
-    return summarise_sessions(Lake(spark, source_dir, warehouse_dir).events(), "user_id", "ts", SESSION_GAP, figures)
-
-
-def listener_retention(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show how many listeners of each weekly cohort come back in later weeks."""
-    events = Lake(spark, source_dir, warehouse_dir).events().dropna(subset=["user_id", "ts"])
-    active_weeks = events.select("user_id", week_start("ts").alias("week")).distinct()
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """For the listeners who were first seen in each week, how many have any event so many weeks later."""
+    active_weeks = events.dropna(subset=["user_id", "ts"]).select("user_id", week_start("ts").alias("week")).distinct()
     cohorts = (
         active_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
@@ -129,11 +107,8 @@ def listener_retention(spark: SparkSession, source_dir: str, warehouse_dir: str
     return sized.withColumn("retention", F.col("active_users") / F.col("cohort_size"))
 
 
-def next_track_transitions(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 3
-) -> DataFrame:
-    """Find the tracks that listeners most often play right after each track, within one session."""
-    events = Lake(spark, source_dir, warehouse_dir).events()
+def commonest_transitions(events: DataFrame, count: int) -> DataFrame:
+    """The ``count`` other tracks most often played next after each track, with their share of all such moves."""
     plays = events.where(is_type("play")).select("user_id", "ts", "event_id", "track_id").dropna()
     steps = with_previous(plays, ["user_id"], ["ts", "event_id"], ["track_id"], "previous")
     moved_on = (F.col("track_id") != F.col("previous.track_id")) & (F.col("ts") - F.col("previous.ts") <= SESSION_GAP)
@@ -147,3 +122,55 @@ def next_track_transitions(
     commonest = top_per_group(pairs, ["track_id"], count, [F.desc("transitions"), "next_track_id"])
     share = (F.col("transitions") / F.col("leaving")).alias("transition_share")
     return commonest.join(leaving, "track_id").select("track_id", "place", "next_track_id", "transitions", share)
+
+
+def artist_leaderboard(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rank artists by how often their tracks are played; equal plays share a place."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    return ranked_artists(lake.events(), artist_credits(catalog_columns(lake, "artists")))
+
+
+def genre_daily_engagement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count plays, skips, likes and listeners by day and single genre."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    return engagement_by_genre(lake.events(), track_attributes(lake))
+
+
+def track_engagement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each track its plays, skips, likes, shares and listeners, and how much of it is heard."""
+    lake = Lake(spark, source_dir, warehouse_dir)
+    return engagement_by_track(lake.events(), catalog_columns(lake, "duration_ms"))
+
+
+def country_weekly_chart(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10
+) -> DataFrame:
+    """List each country's weekly top tracks with their position in the week before."""
+    return weekly_charts(Lake(spark, source_dir, warehouse_dir).events(), count)
+
+
+def country_device_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Break listening down by country and device, with all subtotals."""
+    return listening_cube(Lake(spark, source_dir, warehouse_dir).events())
+
+
+def listening_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List each listener's sessions, which end at gaps of more than 30 minutes."""
+    figures = [
+        F.count("*").alias("event_count"),
+        *type_counts(("play", "skip")),
+        F.count_distinct("track_id").alias("distinct_tracks"),
+    ]
+    return summarise_sessions(Lake(spark, source_dir, warehouse_dir).events(), "user_id", "ts", SESSION_GAP, figures)
+
+
+def listener_retention(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Follow each week's new listeners through the weeks after."""
+    return weekly_retention(Lake(spark, source_dir, warehouse_dir).events())
+
+
+def next_track_transitions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 3
+) -> DataFrame:
+    """Find the usual successors of each track within a listening session."""
+    return commonest_transitions(Lake(spark, source_dir, warehouse_dir).events(), count)

@@ -146,9 +146,7 @@ RAW_SCHEMAS = {
         ts=TIME,
     ),
     "play_messages": _columns(msg_offset=LONG, msg_shard=INT, msg_key=TEXT, msg_value=BYTES, arrived_at=TIME),
-    "landing_files": _columns(
-        file_id=LONG, dataset=TEXT, file_name=TEXT, delivered_at=TIME, file_bytes=BYTES
-    ),
+    "landing_files": _columns(file_id=LONG, dataset=TEXT, file_name=TEXT, delivered_at=TIME, file_bytes=BYTES),
     "quality_rules": _columns(
         rule_id=LONG,
         target_table=TEXT,
@@ -160,3 +158,8 @@ RAW_SCHEMAS = {
         expected_type=TEXT,
     ),
 }
+
+# The live counts continue play_windows, with wider counters.
+WINDOW_COUNTS_SCHEMA = _columns(
+    window_start=TIME, window_end=TIME, track_id=TEXT, play_count=LONG, skip_count=LONG, like_count=LONG
+)

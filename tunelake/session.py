@@ -1,4 +1,4 @@
-"""Session defaults, and helpers for sharing one session between pieces of work."""
+"""Starting a session, and sharing it between pieces of work."""
 
 from __future__ import annotations
 
@@ -14,23 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these; they only make large runs faster or safer.
+# Results never depend on the settings below; they only make runs faster or safer.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression doubles the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without it, a stream that runs for weeks would keep the checkpoint files of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
-def build_session(
-    app_name: str = "tunelake", master: str | None = None, conf: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(app_name: str = "tunelake", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, filling in ``SQL_DEFAULTS`` where neither the cluster nor ``conf`` has a say."""
-    # Recording the Python call site of every column expression doubles the time to build wide plans.
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(conf or {})}
-    )
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not given.contains(key):
@@ -38,6 +44,13 @@ def build_session(
     return spark
 
 
+def local_session(
+    app_name: str = "tunelake", cores: int | str = "*", conf: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine alone, for trials and tests."""
+    return build_session(app_name, {"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **(conf or {})})
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether tasks run inside the application's own JVM, as with ``local[8]``."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -48,9 +61,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit a handful of independent Spark actions side by side; results keep the order of ``items``."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:

@@ -1,15 +1,19 @@
-"""Strict reading of CSV files that arrive as rows with a ``file_bytes`` column.
+"""Reading CSV into declared columns, with a reason for everything that is refused.
 
-Spark's CSV source wants files on disk that share one header, and it quietly repairs broken encodings
-and unclosed quotes. A delivery needs a verdict on every file and record, so files are cut into records
-and fields with built-in regular expressions. That stays in the JVM and needs no shuffle.
+An export is one large file, or parts with the same header, and goes through Spark's CSV source.
+A delivery is many files with headers of their own, which arrive as rows with a ``file_bytes`` column.
+It needs a verdict on every file, whereas the CSV source quietly repairs broken encodings and unclosed
+quotes. Deliveries are therefore cut into records and fields with built-in regular expressions, which
+stay in the JVM and need no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tunelake.functions.numbers import parse_double, parse_whole
 from tunelake.functions.text import column_name
@@ -28,14 +32,43 @@ _CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
+class UnusableHeader(ValueError):
+    """An export's header is missing, or names a column that is unknown or repeated."""
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType, encoding: str, multi_line: bool) -> DataFrame:
+    """Read the file or folder ``path`` into the columns of ``schema``, matched by normalised header name.
+
+    A record that is rejected has a ``reason`` and keeps its ``record`` text. Without ``multi_line`` no
+    field may hold a line break, and in return a large file is read by many tasks.
+    """
+    options = {"encoding": encoding, "escape": '"', "multiLine": multi_line}
+    lines = spark.read.options(**options).csv(path)
+    if not lines.columns:
+        raise UnusableHeader(f"{path} has no header.")
+    fields = F.array(*lines.columns)
+    header, names = lines.select(fields, F.transform(fields, column_name)).first()
+    if len(set(names) & set(schema.names)) < len(names):
+        raise UnusableHeader(f"{path} has unknown or repeated columns: {header}")
+
+    # With the header as its schema, Spark refuses a part whose columns are in another order.
+    as_text = StructType([StructField(name, TEXT) for name in (*header, "_corrupt_record")])
+    rows = spark.read.options(**options).csv(path, as_text, header=True, enforceSchema=False).toDF(*names, "uneven")
+    texts = F.array(*[F.col(name) if name in names else F.lit(None).cast(TEXT) for name in schema.names])
+    records = rows.select(
+        F.coalesce("uneven", F.to_csv(F.struct(*names), {"escape": '"'})).alias("record"),
+        computed_once(reason=F.when(F.isnotnull("uneven"), "wrong_field_count"), texts=texts),
+    )
+    return _typed(records, schema)
+
+
 def split_files(files: DataFrame, encoding: str) -> DataFrame:
     """Replace ``file_bytes`` by the file's non-blank ``records``, its ``header`` fields and ``reason``.
 
     ``reason`` is null for a readable file, else 'undecodable', 'no_header' or 'unclosed_quote'.
     """
-    body = F.when(
-        F.startswith("file_bytes", F.lit(_BYTE_ORDER_MARK)), F.substr("file_bytes", F.lit(4))
-    ).otherwise(F.col("file_bytes"))
+    has_mark = F.startswith("file_bytes", F.lit(_BYTE_ORDER_MARK))
+    body = F.substr("file_bytes", F.when(has_mark, len(_BYTE_ORDER_MARK) + 1).otherwise(1))
     text = F.try_validate_utf8(body.cast("string")) if encoding == UTF_8 else F.decode(body, encoding)
     split = files.select("*", computed_once(records=F.regexp_extract_all(text, F.lit(_RECORD), 0)))
     reason = (
@@ -47,22 +80,21 @@ def split_files(files: DataFrame, encoding: str) -> DataFrame:
 
 
 def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFrame:
-    """Read files into the columns of ``schema``, matched by normalised header name.
+    """Read delivered files into the columns of ``schema``, matched by normalised header name.
 
     Each file gives a row with ``record_no`` 0 for itself and, if it is usable, one row per record.
-    Rows keep the file's other columns and the ``record`` text. ``reason`` says why the file failed
-    or the record is rejected, and is null otherwise.
+    All rows keep the file's other columns. A file that fails, or a record that is rejected, has a
+    ``reason`` and keeps its header or ``record`` text.
     """
     details = [name for name in files.columns if name != "file_bytes"]
     known = F.lit(schema.names)
     named = split_files(files, encoding).withColumn("names", F.transform("header", column_name))
-    header_reason = F.when(F.size(F.array_except("names", known)) > 0, "unknown_column").when(
-        F.size(F.array_distinct("names")) < F.size("names"), "repeated_column"
-    )
+    unknown = F.when(F.size(F.array_except("names", known)) > 0, "unknown_column")
+    repeated = F.when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
     judged = named.select(
         *details,
         "records",
-        F.coalesce("reason", header_reason).alias("reason"),
+        F.coalesce("reason", unknown, repeated).alias("reason"),
         F.size("names").alias("width"),
         F.transform(known, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("places"),
     )
@@ -72,21 +104,7 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
     cut = records.select("*", computed_once(fields=F.when(~is_file_row(), _fields(F.col("record")))))
     reason = F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), "wrong_field_count"))
     texts = F.transform("places", lambda place: _empty_as_null(F.get("fields", place)))
-    aligned = cut.select(*details, "record_no", "record", computed_once(reason=reason, texts=texts))
-    return typed_records(aligned, schema)
-
-
-def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the array ``texts`` by the columns of ``schema``; a value that does not fit sets ``reason``."""
-    details = [name for name in records.columns if name not in ("texts", "reason")]
-    texts = {field.name: F.get("texts", place) for place, field in enumerate(schema)}
-    typed = records.withColumns({field.name: _value(texts[field.name], field.dataType) for field in schema})
-    misfits = [
-        F.when(F.isnull(field.name) & texts[field.name].isNotNull(), f"bad_value:{field.name}")
-        for field in schema
-        if field.dataType != TEXT
-    ]
-    return typed.select(*details, computed_once(reason=F.coalesce("reason", *misfits)), *schema.names)
+    return _typed(cut.select(*details, "record_no", "record", computed_once(reason=reason, texts=texts)), schema)
 
 
 def is_file_row() -> Column:
@@ -101,11 +119,9 @@ def is_accepted() -> Column:
 
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inside = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
+        inside = F.replace(F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"'))
         after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
-        return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(
-            field
-        )
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
 
@@ -114,7 +130,23 @@ def _empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def _value(text: Column, data_type: DataType) -> Column:
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Replace the array ``texts`` by the columns of ``schema``; a value that does not fit sets ``reason``."""
+    details = [name for name in records.columns if name not in ("texts", "reason")]
+    values = {field.name: _value(place, field.dataType) for place, field in enumerate(schema)}
+    misfits = [
+        F.when(F.expr(f"texts[{place}] IS NOT NULL AND {field.name} IS NULL"), f"bad_value:{field.name}")
+        for place, field in enumerate(schema)
+        if field.dataType != TEXT
+    ]
+    reason = computed_once(reason=F.coalesce("reason", *misfits))
+    typed = records.withColumns(values).select(*details, reason, *schema.names)
+    return typed.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+
+
+@cache
+def _value(place: int, data_type: DataType) -> Column:
+    text = F.get("texts", place)
     if data_type == TEXT:
         return text
     if data_type == FLAG:

@@ -5,11 +5,15 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tunelake.schemas import RAW_SCHEMAS
+from tunelake.schemas import RAW_SCHEMAS, WINDOW_COUNTS_SCHEMA
 from tunelake.sources.files import scratch_path
 from tunelake.sources.tables import Table
 
+# Tables of the live layer through which streaming jobs continue the event history and the window log.
+LANDED_EVENTS, LIVE_WINDOWS = "landed_events", "window_counts"
+
 
 class Lake:
     """Source tables at ``<source_dir>/<name>.parquet``, outputs at ``<warehouse_dir>/<layer>/<name>``.
@@ -20,13 +24,13 @@ class Lake:
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
-        self._source_dir = str(source_dir).rstrip("/")
+        self.source_dir = str(source_dir).rstrip("/")
         self._warehouse_dir = str(warehouse_dir).rstrip("/") if warehouse_dir else None
         self._lock = threading.Lock()
 
     def source(self, name: str) -> Table:
         """A table as it was given."""
-        return Table(self.spark, f"{self._source_dir}/{name}.parquet")
+        return Table(self.spark, f"{self.source_dir}/{name}.parquet")
 
     def table(self, layer: str, name: str) -> Table:
         """A table of the warehouse, written or not."""
@@ -53,8 +57,14 @@ class Lake:
 
     def events(self) -> DataFrame:
         """The event table: the given history and every event landed from the message stream since."""
-        history = self.raw("play_events")
-        if not self.holds("raw", "landed_events"):
+        return self._continued("play_events", LANDED_EVENTS, RAW_SCHEMAS["play_events"])
+
+    def window_log(self) -> DataFrame:
+        """The log of running window totals: the given one and every update of the live counts since."""
+        return self._continued("play_windows", LIVE_WINDOWS, WINDOW_COUNTS_SCHEMA)
+
+    def _continued(self, raw_name: str, live_name: str, live_schema: StructType) -> DataFrame:
+        history = self.raw(raw_name)
+        if not self.holds("live", live_name):
             return history
-        landed = self.table("raw", "landed_events").read(history.schema)
-        return history.unionByName(landed.select(*history.columns))
+        return history.unionByName(self.table("live", live_name).read(live_schema).select(*history.columns))

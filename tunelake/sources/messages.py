@@ -11,7 +11,8 @@ from tunelake.operators.projection import computed_once
 from tunelake.schemas import RAW_SCHEMAS, TEXT
 
 EVENT_FIELDS = ("event_id", "user_id", "track_id", "event_type", "duration_played", "device_type", "country")
-ARRIVAL_ORDER = ("arrived_at", "msg_shard", "msg_offset")
+MESSAGE_KEY = ("msg_shard", "msg_offset")
+ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 
 # Every field takes any JSON value, so that a parse error always means broken JSON and not a wrong type.
 EVENT_SCHEMA = StructType(
@@ -27,7 +28,9 @@ _STRICT_JSON = {
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Follow a Kafka topic from its end, unless ``options`` say otherwise. Needs Spark's Kafka connector."""
-    defaults = {"startingOffsets": "latest", "failOnDataLoss": "false"}
+    # Messages are keyed by track, so one shard may hold most of them; minPartitions splits it over tasks.
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {"startingOffsets": "latest", "failOnDataLoss": "false", "minPartitions": str(cores)}
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     return from_kafka_records(reader.options(subscribe=topic, **(defaults | options)).load())
 
@@ -72,7 +75,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def valid_events(messages: DataFrame) -> DataFrame:
     """The typed events of all usable messages, resent and late ones included."""
     usable = decode_messages(messages).where(F.isnotnull("event_ts"))
-    return usable.select("msg_shard", "msg_offset", "arrived_at", *EVENT_FIELDS, "event_ts")
+    return usable.select(*MESSAGE_KEY, "arrived_at", *EVENT_FIELDS, "event_ts")
 
 
 def _with_json_object(messages: DataFrame) -> DataFrame:

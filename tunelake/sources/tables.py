@@ -21,6 +21,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def partitions_in(rows: DataFrame, column: str) -> list:
+    """The values that a partition column takes in ``rows``: one for each folder that they belong in."""
+    return [row[column] for row in rows.select(column).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table at ``path``."""
@@ -70,21 +75,12 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
         return self.read(rows.schema).select(*rows.columns)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str], clear: Iterable[object] = ()) -> None:
-        """Replace the partitions that occur in ``rows``, which may themselves be read from the table.
-
-        Stored partitions whose first column has a value in ``clear`` are emptied if ``rows`` lacks them.
-        """
-        column = partition_by[0]
-        vacated = {value for value in clear if self.partition(**{column: value}).exists()}
-        if vacated:
-            vacated -= {row[0] for row in rows.select(column).where(rows[column].isin(vacated)).distinct().collect()}
-        _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for value in vacated:
-            self.partition(**{column: value}).replace(rows.drop(column).limit(0))
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> None:
+        """Replace the partitions that occur in ``rows``, which may themselves be read from the table."""
+        _writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:
     if partition_by and rebalance:
         # Unlike a repartition, a rebalance splits a crowded partition over tasks and merges tiny ones.
         rows = rows.hint("rebalance", *partition_by)

@@ -10,7 +10,7 @@ import re
 from functools import cache
 from importlib import resources
 
-_PACKAGES = ("tunelake.plans", "tunelake.quality", "tunelake.streaming")
+_PACKAGES = ("tunelake.plans", "tunelake.quality", "tunelake.reports", "tunelake.streaming")
 
 
 @cache

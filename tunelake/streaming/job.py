@@ -6,18 +6,17 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunelake.functions.times import from_instant, to_instant
 from tunelake.sources import files
 from tunelake.sources.lake import Lake
-from tunelake.sources.messages import parquet_stream, valid_events
+from tunelake.sources.messages import valid_events
+from tunelake.streaming import archive
 from tunelake.streaming.journal import Journal
 
 
 class StreamJob(ABC):
-    """A streaming job from bus messages to the warehouse table ``live/<name>``.
+    """A streaming job from bus messages to the warehouse table ``live/<name>``, which is stored by day.
 
     Progress is kept in ``checkpoint_dir``, by default ``checkpoints/<name>`` in the warehouse, so a job
     that is started again with the same source resumes where it stopped.
@@ -25,6 +24,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     schema: ClassVar[str]
+    interval: ClassVar[str] = "1 minute"
     journal: Journal | None = None
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
@@ -38,53 +38,30 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """The job's output so far."""
-        return self.output.read_or_empty(self.schema).drop("day")
+        return self.output.read_or_empty(f"{self.schema}, day date").drop("day")
 
-    def start(self, messages: DataFrame, every: str = "1 minute") -> StreamingQuery:
-        """Follow ``messages`` in the background, with one micro-batch ``every`` interval."""
-        return self._checkpointed(messages).trigger(processingTime=every).start()
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow ``messages`` in the background, with a micro-batch ``every`` so often or at the job's ``interval``."""
+        return self._checkpointed(messages).trigger(processingTime=every or self.interval).start()
 
     def drain(self, messages: DataFrame) -> None:
         """Process what ``messages`` holds now, then stop."""
         self._checkpointed(messages).trigger(availableNow=True).start().awaitTermination()
 
     def catch_up(self) -> DataFrame:
-        """Process, in place, the files of the message archive that are new to the job."""
-        self.drain(parquet_stream(self.lake.spark, self.lake.raw_table("play_messages").path))
+        """Process the files of the message archive that are new to the job, and return the result."""
+        self.drain(archive.in_file_order(self.lake))
         return self.result()
 
     def replay(self, legs: int) -> DataFrame:
-        """Process the message archive in order of arrival, in ``legs`` stretches of equal length.
-
-        Archive files are in no particular order, so each stretch is copied to an inbox. The job drains
-        it and stops, then resumes from its checkpoint for the next; its state thus covers one stretch
-        at a time. A later call goes on with the messages that arrived after the last one copied.
-        """
-        spark, inbox = self.lake.spark, self.lake.table("inbox", self.name)
-        archive = self.lake.raw("play_messages")
-        stream = parquet_stream(spark, inbox.path, recursiveFileLookup="true")
-
-        def arrived(after: int | None, until: int | None = None) -> DataFrame:
-            bounds = [from_instant(F.timestamp_micros(F.lit(micros))) for micros in (after, until)]
-            rows = archive if after is None else archive.where(F.col("arrived_at") > bounds[0])
-            return rows if until is None else rows.where(F.col("arrived_at") <= bounds[1])
-
-        ends = sorted(map(int, inbox.partition_values("until")))
-        extremes = [F.unix_micros(to_instant(pick("arrived_at"))) for pick in (F.min, F.max)]
-        first, last = arrived(ends[-1] if ends else None).agg(*extremes).first()
-        resumed = max(len(ends) - 1, 0)
-        if first is not None:
-            ends += sorted({first + (last - first) * leg // legs for leg in range(1, legs + 1)})
-        for after, until in list(zip([None, *ends], ends))[resumed:]:
-            stretch = inbox.partition(until=until)
-            if not stretch.is_complete():
-                stretch.replace(arrived(after, until))
-            self.drain(stream)
+        """Process the message archive in order of arrival, stopping and resuming between ``legs``."""
+        for messages in archive.in_arrival_order(self.lake, self.lake.table("inbox", self.name), legs):
+            self.drain(messages)
         return self.result()
 
     def _checkpointed(self, messages: DataFrame) -> DataStreamWriter:
         # A new checkpoint numbers its batches from 0 again and would overwrite those of the journal.
-        if self.journal and self.journal.days() and not files.exists(self.lake.spark, self.checkpoint_dir):
+        if self.journal and self.journal.days() and not files.exists(self.lake.spark, f"{self.checkpoint_dir}/offsets"):
             raise RuntimeError(f"{self.journal.table.path} was written under another checkpoint.")
         return self.writer(messages).option("checkpointLocation", self.checkpoint_dir)
 
@@ -94,29 +71,34 @@ class RevisingJob(StreamJob):
 
     Without a watermark, Spark's own state would grow for ever. These jobs hold none: each micro-batch
     is digested into a journal by day, and only the days it touched are summarised again. Both writes
-    replace whole partitions, so a repeated batch changes nothing.
+    replace whole partitions, so a repeated batch changes nothing. A batch costs as much as the days it
+    touches, which is why these jobs trigger less often than the watermarked ones.
     """
 
     digest_schema: ClassVar[str]
+    interval = "15 minutes"
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
         self.journal = Journal(lake.table("journals", self.name), self.digest_schema)
 
     @abstractmethod
-    def digest(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def digest(self, events: DataFrame) -> DataFrame:
         """Reduce a batch to journal rows, filed under each ``day`` whose output they affect."""
 
     @abstractmethod
     def summarise(self, digests: DataFrame) -> DataFrame:
         """Compute the output rows of whole days, with their ``day``, from those days' journal rows."""
 
+    def record(self, digests: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to the journal."""
+        self.journal.write(digests, batch_id)
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Bring journal and output up to date with one micro-batch."""
-        self.journal.write(self.digest(valid_events(messages), batch_id), batch_id)
-        days = self.journal.days(batch_id)
-        if days:
+        self.record(self.digest(valid_events(messages)), batch_id)
+        if days := self.journal.days(batch_id):
             self.output.replace_partitions(self.summarise(self.journal.read(days)), ["day"])

@@ -6,33 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunelake.operators.dedup import best_row_per_key
-from tunelake.operators.skew import is_small
-from tunelake.sources.lake import Lake
-from tunelake.sources.messages import ARRIVAL_ORDER, decode_messages, valid_events
+from tunelake.sources.lake import LANDED_EVENTS, Lake
+from tunelake.sources.messages import decode_messages, valid_events
 from tunelake.streaming.job import StreamJob
 from tunelake.streaming.journal import Journal
-
-
-def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first message of each event id that ``seen`` lacks, and every message without an id."""
-    # A message without an id goes by its place in the topic, so that such messages form no hot key.
-    stand_in = F.when(F.isnull("event_id"), F.concat_ws("/", "msg_shard", "msg_offset"))
-    others = [name for name in events.columns if name not in ARRIVAL_ORDER]
-    keyed = events.select(F.struct("event_id", stand_in.alias("stand_in")).alias("key"), *ARRIVAL_ORDER, *others)
-    firsts = best_row_per_key(keyed, ["key"])
-    seen = seen.dropna(subset="event_id")
-    known = seen.select(F.struct("event_id", F.lit(None).cast("string").alias("stand_in")).alias("key"))
-    if is_small(firsts.select("key")):
-        # Spark broadcasts a small batch's ids, so the stored ids are scanned and not shuffled.
-        known = known.join(firsts, "key", "left_semi")
-    return firsts.join(known, "key", "left_anti").drop("key")
+from tunelake.streaming.resends import first_copies, record_unseen
 
 
 class EventLanding(StreamJob):
     """Adds each event id to the event table once, however late it comes; see ``Lake.events``."""
 
-    name = "event_landing"
+    name = LANDED_EVENTS
     schema = (
         "event_id string, user_id string, track_id string, event_type string, duration_played int,"
         " device_type string, country string, ts timestamp_ntz"
@@ -40,18 +24,17 @@ class EventLanding(StreamJob):
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
-        self.journal = Journal(lake.table("raw", "landed_events"), self.schema)
+        self.journal = Journal(self.output, self.schema)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Store the batch's events that neither the history nor an earlier batch holds."""
-        history = self.lake.raw("play_events")
-        earlier = self.journal.read().where(F.col("batch_id") < batch_id)
+        history, day = self.lake.raw("play_events"), F.col("ts").cast("date")
         events = valid_events(messages).dropna(subset="event_id").withColumnRenamed("event_ts", "ts")
-        new = unseen_events(events, history.select("event_id").union(earlier.select("event_id")))
-        self.journal.write(new.select(*history.columns, F.to_date("ts").alias("day")), batch_id)
+        firsts = first_copies(events, *history.columns)
+        record_unseen(self.journal, firsts.withColumn("day", day), batch_id, history.withColumn("day", day))
 
     def result(self) -> DataFrame:
         history = self.lake.raw("play_events")
@@ -63,22 +46,26 @@ class DeadLetters(StreamJob):
     """Keeps every unusable message, with its original bytes and the reason."""
 
     name = "dead_letters"
-    schema = "msg_shard int, msg_offset bigint, arrived_at timestamp_ntz, value_bytes int, reason string, day date"
+    schema = "msg_shard int, msg_offset bigint, arrived_at timestamp_ntz, value_bytes int, reason string"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        letters = decode_messages(messages).where(F.isnull("event_ts"))
-        size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
-        kept = letters.select(*messages.columns, size.alias("value_bytes"), "reason", F.to_date("arrived_at").alias("day"))
-        return kept.writeStream.format("parquet").partitionBy("day").option("path", self.output.path)
+        unusable = decode_messages(messages).where(F.isnull("event_ts"))
+        letters = unusable.select(
+            *messages.columns,
+            F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
+            "reason",
+            F.to_date("arrived_at").alias("day"),
+        )
+        return letters.writeStream.format("parquet").partitionBy("day").option("path", self.output.path)
 
 
 def stream_land_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, legs: int = 2
 ) -> DataFrame:
-    """Land the archived messages in the event table, once per event id, and return the table."""
+    """Add the archived messages' new events to the event table, and return the whole table."""
     return EventLanding(Lake(spark, source_dir, warehouse_dir)).replay(legs)
 
 
 def stream_dead_letters(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Route the unusable archived messages to the dead-letter table and list them with their reasons."""
+    """Keep the unusable archived messages in the dead-letter table, and list them with their reasons."""
     return DeadLetters(Lake(spark, source_dir, warehouse_dir)).catch_up()

@@ -11,6 +11,7 @@ from tunelake.functions.events import SESSION_GAP, is_type, type_counts
 from tunelake.operators.ordered import as_of_times
 from tunelake.operators.sessions import END, START, activity_spans, merge_spans
 from tunelake.sources.lake import Lake
+from tunelake.sources.messages import MESSAGE_KEY
 from tunelake.streaming.job import RevisingJob
 from tunelake.streaming.journal import days_of
 
@@ -27,7 +28,7 @@ class ListeningSessions(RevisingJob):
     digest_schema = schema
     counts = ("event_count", "play_count")
 
-    def digest(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def digest(self, events: DataFrame) -> DataFrame:
         counts = [F.count("*").alias("event_count"), *type_counts(("play",))]
         spans = activity_spans(events.dropna(subset="user_id"), ["user_id"], "event_ts", SESSION_GAP, counts)
         return spans.withColumn("day", F.to_date(START)).drop("window")
@@ -55,11 +56,12 @@ class LikeAttribution(RevisingJob):
     )
     reach = timedelta(minutes=10)
 
-    def digest(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def digest(self, events: DataFrame) -> DataFrame:
         relevant = events.where(is_type("play") | is_type("like")).dropna(subset=["user_id", "track_id"])
         moment = F.col("event_ts")
+        # A play just before midnight is also filed under the next day, whose first likes it may explain.
         days = days_of(moment, F.when(is_type("play"), moment + self.reach).otherwise(moment))
-        return relevant.select("msg_shard", "msg_offset", "user_id", "track_id", "event_type", moment, days.alias("day"))
+        return relevant.select(*MESSAGE_KEY, "user_id", "track_id", "event_type", moment, days.alias("day"))
 
     def summarise(self, digests: DataFrame) -> DataFrame:
         likes = digests.where(is_type("like")).drop("event_type", "batch_id")

@@ -9,26 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunelake.functions.events import (
-    ALLOWED_LATENESS,
-    COUNT_WINDOW,
-    clock_window,
-    duration_text,
-    is_type,
-    type_counts,
-)
+from tunelake.functions.events import ALLOWED_LATENESS, COUNT_WINDOW, is_type, type_counts
 from tunelake.functions.text import has_text
-from tunelake.functions.times import from_instant, to_instant
+from tunelake.functions.times import clock_window, duration_text, from_instant, hour_start, to_instant
 from tunelake.operators.ranking import top_per_group
 from tunelake.plans.marts import track_attributes
 from tunelake.plans.staging import latest_window_totals
 from tunelake.plans.windows import track_window_counts, with_window_columns
 from tunelake.sources.files import materialize
-from tunelake.sources.lake import Lake
-from tunelake.sources.messages import ARRIVAL_ORDER, valid_events
+from tunelake.sources.lake import LIVE_WINDOWS, Lake
+from tunelake.sources.messages import valid_events
 from tunelake.streaming.job import RevisingJob, StreamJob
 from tunelake.streaming.journal import Journal, days_of
-from tunelake.streaming.landing import unseen_events
+from tunelake.streaming.resends import first_copies, record_unseen
 
 _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz"
 _TRACK_COUNTS = f"{_WINDOW}, track_id string, play_count bigint, skip_count bigint, like_count bigint"
@@ -46,7 +39,7 @@ def _watermarked_windows(messages: DataFrame, key: str, counts: list[Column]) ->
 class WindowCounts(StreamJob):
     """Logs the running totals of changed windows at each trigger; events over ten minutes late may be lost."""
 
-    name = "window_counts"
+    name = LIVE_WINDOWS
     schema = _TRACK_COUNTS
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
@@ -65,7 +58,7 @@ class ClosedWindows(StreamJob):
     """Appends each window's traffic by device once, when the watermark has passed its end."""
 
     name = "closed_windows"
-    schema = f"{_WINDOW}, device_type string, event_count bigint, day date"
+    schema = f"{_WINDOW}, device_type string, event_count bigint"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         traffic = _watermarked_windows(messages, "device_type", [F.count("*").alias("event_count")])
@@ -79,11 +72,12 @@ class ExactWindowCounts(RevisingJob):
     schema = _TRACK_COUNTS
     digest_schema = "event_id string, track_id string, event_type string, event_ts timestamp_ntz"
 
-    def digest(self, events: DataFrame, batch_id: int) -> DataFrame:
-        counted = ("event_id", "track_id", "event_type", "event_ts")
-        earlier = self.journal.read().where(F.col("batch_id") < batch_id)
-        new = unseen_events(events.select(*ARRIVAL_ORDER, *counted), earlier)
-        return new.select(*counted, F.to_date("event_ts").alias("day"))
+    def digest(self, events: DataFrame) -> DataFrame:
+        firsts = first_copies(events, "event_id", "track_id", "event_type", "event_ts")
+        return firsts.withColumn("day", F.to_date("event_ts"))
+
+    def record(self, digests: DataFrame, batch_id: int) -> None:
+        record_unseen(self.journal, digests, batch_id)
 
     def summarise(self, digests: DataFrame) -> DataFrame:
         return track_window_counts(digests, "event_ts")
@@ -97,7 +91,7 @@ class TrendingTracks(RevisingJob):
     digest_schema = "quarter_start timestamp_ntz, track_id string, plays bigint"
     length, slide, places = timedelta(hours=1), timedelta(minutes=15), 8
 
-    def digest(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def digest(self, events: DataFrame) -> DataFrame:
         plays = events.where(is_type("play")).dropna(subset="track_id")
         quarters = plays.groupBy(clock_window("event_ts", self.slide)["start"].alias("quarter_start"), "track_id")
         start = F.col("quarter_start")
@@ -123,9 +117,9 @@ class GenreCounts(RevisingJob):
         """A private copy of the lookup, which a rebuild of the dimension cannot pull from under the job."""
         return materialize(track_attributes(self.lake).where(has_text("genre")).select("track_id", "genre"))
 
-    def digest(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def digest(self, events: DataFrame) -> DataFrame:
         # Counting before the join leaves a hot track one row per hour.
-        hour = clock_window("event_ts", timedelta(hours=1))["start"].alias("hour_start")
+        hour = hour_start("event_ts").alias("hour_start")
         tracks = events.groupBy(hour, "track_id").agg(F.count("*").alias("event_count"), *type_counts(("play", "skip")))
         return self.summarise(tracks.join(self.genres, "track_id", "left"))
 
