@@ -134,13 +134,14 @@ def test_a_crashing_dataset_does_not_stop_the_others(spark, tmp_path, warehouse,
 def test_exports_are_loaded_by_header_name_in_their_own_encoding(spark, tmp_path, warehouse):
     exports = {
         "tracks 2024.csv": '\ufeffTempo (%),ID,Name\n7.5,a," Ночь, ""x""\ny"\n\n,b,\nfast,c,z\n1,d\n1,e,z,z'.encode(),
-        "artist_profiles.csv": b"Followers,Name\r\n7.0,Caf\xe9\r\n",
+        "artist_profiles.csv": b"Fans,Name\r\n7.0,Caf\xe9\r\n",
         "chart_songs.csv": b"Track,Mood\nx,y\n",
         "global_tracks.csv": b"",
     }
     for name, content in exports.items():
         (tmp_path / name).write_bytes(content)
-    summary = ingest.load_csv_exports(spark, str(tmp_path), warehouse, file_names={"catalog_tracks": "tracks 2024.csv"})
+    options = {"file_names": {"catalog_tracks": "tracks 2024.csv"}, "renames": {"fans": "followers"}}
+    summary = ingest.load_csv_exports(spark, str(tmp_path), warehouse, **options)
     assert_same_rows(
         summary.drop("files", "files_failed"),
         [

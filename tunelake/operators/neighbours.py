@@ -56,13 +56,18 @@ def nearest_neighbours(
             f"id {id_type}, found array<struct<distance: double, neighbour: {id_type}>>",
         )
     )
-    # A point has one short list per curve, so the collected array has a fixed size. The lists come from
-    # different tasks, so nothing would be gained by combining them before the shuffle.
-    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, count)
-    ranked = candidates.repartition(tasks, "id").groupBy("id").agg(nearest.alias("nearest"))
-    return ranked.select("id", F.posexplode("nearest")).select(
-        "id", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance"
-    )
+    # A point's lists come from different tasks, so nothing would be gained by combining them before the shuffle.
+    return _best_of_lists(candidates.repartition(tasks, "id"), count)
+
+
+def _best_of_lists(candidates: DataFrame, count: int) -> DataFrame:
+    """Merge each point's lists ``found``. It has one per curve, so the collected array has a fixed size."""
+    # Nothing beyond the end of the tightest full list can be among the nearest.
+    reach = F.min(F.when(F.size("found") == count, F.array_max("found.distance")))
+    points = candidates.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("found"), reach.alias("reach"))
+    within_reach = F.filter("found", lambda other: F.isnull("reach") | (other["distance"] <= F.col("reach")))
+    ranked = points.select("id", F.posexplode(F.slice(F.sort_array(F.array_distinct(within_reach)), 1, count)))
+    return ranked.select("id", (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance")
 
 
 def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int, seed: int) -> Iterator[pa.RecordBatch]:

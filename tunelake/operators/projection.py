@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +22,14 @@ def computed_once(**columns: Column) -> Column:
     place that uses it. It cannot do so with the output of a generator, even one of a single row.
     """
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def convert_columns(rows: DataFrame, columns: Sequence[str], *steps: Callable[[Column], Column]) -> DataFrame:
+    """Put each of ``columns``, which have the same type, through the same conversion ``steps``.
+
+    The columns go through each step as one array. Written out for dozens of columns, a long conversion
+    makes Spark generate a method too large for the JVM to compile, which then runs several times slower.
+    """
+    converted = reduce(F.transform, steps, F.array(*columns))
+    unpacked = {name: F.expr(f"_converted[{place}]") for place, name in enumerate(columns)}
+    return rows.withColumn("_converted", converted).withColumns(unpacked).drop("_converted")

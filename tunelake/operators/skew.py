@@ -60,8 +60,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key, whatever the skew of ``rows``.
 
-    A lookup of checked small size is broadcast by Spark; with a larger one the hot keys are salted.
+    A lookup of checked small size is broadcast; with a larger one the hot keys are salted.
     ``keys_like`` is a frame with similar keys that is cheaper to scan than ``rows``.
     """
-    is_hot = None if is_small(lookup) else hot_key_test(rows if keys_like is None else keys_like, keys)
-    return salted_join(rows, lookup, keys, how, is_hot)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, hot_key_test(rows if keys_like is None else keys_like, keys))

@@ -91,7 +91,7 @@ def run_stages(lake: Lake, stages: Sequence[Stage], run_id: str, strict: bool, r
         if failed and strict:
             raise ChecksFailed(f"{failed} checks of {stage.name} failed; see {lake.table('ops', stage.name).path}.")
     rows = summary.read(f"{_RECORD_SCHEMA}, stage_no int")
-    return rows.select("stage_no", *rows.drop("stage_no").columns)
+    return rows.select("stage_no", "stage", "row_count", "failed_checks", "status").orderBy("stage_no")
 
 
 def hourly_batch_run(

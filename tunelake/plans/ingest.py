@@ -16,7 +16,7 @@ from tunelake.operators.unions import union_all
 from tunelake.schemas import LONG, RAW_SCHEMAS
 from tunelake.session import cached, run_concurrently
 from tunelake.sources import csv_files
-from tunelake.sources.csv_files import LATIN_1, UTF_8, is_accepted, is_file_row
+from tunelake.sources.csv_files import LATIN_1, UTF_8, Export, is_accepted, is_file_row
 from tunelake.sources.files import exists
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
@@ -100,16 +100,16 @@ def load_delivered(lake: Lake, dataset: str, row_cap: int | None = None) -> Load
     return LoadReport(dataset, files, files_failed, accepted, rejected, "error" if files_failed else "ok")
 
 
-def load_export(lake: Lake, dataset: str, path: str, multi_line: bool = True) -> LoadReport:
-    """Replace a raw table with the accepted records of the export at ``path``, and quarantine the others.
+def load_export(lake: Lake, dataset: str, export: Export) -> LoadReport:
+    """Replace a raw table with the accepted records of an export, and quarantine the others.
 
     The raw table stays as it is if the export is absent or its header is unusable.
     """
-    if not exists(lake.spark, path):
+    if not exists(lake.spark, export.path):
         return LoadReport(dataset)
-    files = len(lake.spark.read.text(path).inputFiles())
+    files = len(lake.spark.read.text(export.path).inputFiles())
     try:
-        records = csv_files.read_export(lake.spark, path, RAW_SCHEMAS[dataset], ENCODINGS[dataset], multi_line)
+        records = csv_files.read_export(lake.spark, export, RAW_SCHEMAS[dataset])
     except csv_files.UnusableHeader as problem:
         log.error("%s", problem)
         return LoadReport(dataset, files, files_failed=files, status="error")
@@ -185,17 +185,22 @@ def load_csv_exports(
     warehouse_dir: str | None = None,
     *,
     file_names: Mapping[str, str] | None = None,
+    renames: Mapping[str, str] | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
     """Load full CSV exports that lie in the source folder into typed raw tables and report on each dataset.
 
-    An export is the file or folder ``<dataset>.csv``, unless ``file_names`` calls it otherwise. Turn
-    ``multi_line`` off for exports without line breaks in their fields, so that large files are split.
+    An export is the file or folder ``<dataset>.csv``, unless ``file_names`` calls it otherwise.
+    ``renames`` translates headers, as in ``{"year": "release_year"}``. Turn ``multi_line`` off for
+    exports without line breaks in their fields, so that large files are split.
     """
-    lake = Lake(spark, source_dir, warehouse_dir)
-    names = {dataset: f"{dataset}.csv" for dataset in ENCODINGS} | dict(file_names or {})
-    paths = {dataset: f"{lake.source_dir}/{name}" for dataset, name in names.items()}
-    return load_datasets(lake, lambda dataset: load_export(lake, dataset, paths[dataset], multi_line))
+    lake, file_names = Lake(spark, source_dir, warehouse_dir), file_names or {}
+
+    def load(dataset: str) -> LoadReport:
+        name = file_names.get(dataset, f"{dataset}.csv")
+        return load_export(lake, dataset, Export(f"{lake.source_dir}/{name}", ENCODINGS[dataset], multi_line, renames))
+
+    return load_datasets(lake, load)
 
 
 def load_catalog_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tunelake.functions.numbers import parse_double, parse_rounded, positive_rat
 from tunelake.functions.text import lead_artist_key, match_key
 from tunelake.functions.times import decade_of, leading_year
 from tunelake.operators.dedup import best_row_per_key, highest
+from tunelake.operators.projection import convert_columns
 from tunelake.operators.skew import lookup_join
 from tunelake.operators.unions import row_counts
 from tunelake.plans.model import Model
@@ -92,15 +92,11 @@ def merge_sources(catalog: DataFrame, historical: DataFrame) -> DataFrame:
 
 def typed_chart(chart: DataFrame) -> DataFrame:
     """The chart with its figures as numbers; what cannot be read becomes null."""
-    bare = chart.withColumns({name: without_separators(name) for name in CHART_FIGURES})
-    typed = bare.withColumns({name: _chart_figure(name) for name in CHART_FIGURES})
-    return typed.withColumnsRenamed({"track": "track_name", "artist": "artist_name"})
-
-
-@cache
-def _chart_figure(name: str) -> Column:
-    text, data_type = F.col(name), CHART_FIGURES[name]
-    return parse_double(text) if data_type == DOUBLE else parse_rounded(text, data_type)
+    whole = [name for name, data_type in CHART_FIGURES.items() if data_type != DOUBLE]
+    typed = convert_columns(chart, whole, without_separators, lambda text: parse_rounded(text, LONG))
+    figures = {name: F.col(name).try_cast(INT) for name in whole if CHART_FIGURES[name] == INT}
+    figures["track_score"] = parse_double(without_separators("track_score"))
+    return typed.withColumns(figures).withColumnsRenamed({"track": "track_name", "artist": "artist_name"})
 
 
 def typed_global_tracks(tracks: DataFrame) -> DataFrame:

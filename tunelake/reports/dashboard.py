@@ -49,6 +49,7 @@ def decade_trend(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     decades = tracks.groupBy("decade").agg(
         F.avg("popularity").alias("avg_popularity"), F.count("*").alias("track_count")
     )
+    # There are only as many rows as decades, so one task can number them.
     return decades.withColumn("place", F.row_number().over(Window.orderBy(F.asc_nulls_last("decade"))))
 
 

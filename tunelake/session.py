@@ -26,6 +26,13 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+CLUSTER_DEFAULTS = {
+    # Keeps streaming state off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
@@ -35,10 +42,11 @@ LOCAL_SETTINGS = {
 
 
 def build_session(app_name: str = "tunelake", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, filling in ``SQL_DEFAULTS`` where neither the cluster nor ``conf`` has a say."""
+    """Start a session, filling in the defaults above where neither the cluster nor ``conf`` has a say."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = SQL_DEFAULTS if runs_in_one_process(spark) else SQL_DEFAULTS | CLUSTER_DEFAULTS
+    for key, value in defaults.items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -9,16 +9,17 @@ stay in the JVM and need no shuffle.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tunelake.functions.numbers import parse_double, parse_whole
 from tunelake.functions.text import column_name
-from tunelake.operators.projection import computed_once
-from tunelake.schemas import DOUBLE, FLAG, TEXT
+from tunelake.operators.projection import computed_once, convert_columns
+from tunelake.schemas import DOUBLE, FLAG, INT, LONG, TEXT
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -36,18 +37,33 @@ class UnusableHeader(ValueError):
     """An export's header is missing, or names a column that is unknown or repeated."""
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, encoding: str, multi_line: bool) -> DataFrame:
-    """Read the file or folder ``path`` into the columns of ``schema``, matched by normalised header name.
+@dataclass(frozen=True)
+class Export:
+    """A CSV file, or a folder of parts with the same header.
 
-    A record that is rejected has a ``reason`` and keeps its ``record`` text. Without ``multi_line`` no
-    field may hold a line break, and in return a large file is read by many tasks.
+    Without ``multi_line`` no field may hold a line break, and in return a large file is read by many
+    tasks. ``renames`` maps the supplier's normalised header names to column names, where they differ.
     """
-    options = {"encoding": encoding, "escape": '"', "multiLine": multi_line}
+
+    path: str
+    encoding: str = UTF_8
+    multi_line: bool = True
+    renames: Mapping[str, str] | None = None
+
+
+def read_export(spark: SparkSession, export: Export, schema: StructType) -> DataFrame:
+    """Read an export into the columns of ``schema``, matched by normalised header name.
+
+    A record that is rejected has a ``reason`` and keeps its ``record`` text.
+    """
+    path, renames = export.path, export.renames or {}
+    options = {"encoding": export.encoding, "escape": '"', "multiLine": export.multi_line}
     lines = spark.read.options(**options).csv(path)
     if not lines.columns:
         raise UnusableHeader(f"{path} has no header.")
     fields = F.array(*lines.columns)
-    header, names = lines.select(fields, F.transform(fields, column_name)).first()
+    header, normalised = lines.select(fields, F.transform(fields, column_name)).first()
+    names = [renames.get(name, name) for name in normalised]
     if len(set(names) & set(schema.names)) < len(names):
         raise UnusableHeader(f"{path} has unknown or repeated columns: {header}")
 
@@ -55,11 +71,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType, encoding: st
     as_text = StructType([StructField(name, TEXT) for name in (*header, "_corrupt_record")])
     rows = spark.read.options(**options).csv(path, as_text, header=True, enforceSchema=False).toDF(*names, "uneven")
     texts = F.array(*[F.col(name) if name in names else F.lit(None).cast(TEXT) for name in schema.names])
-    records = rows.select(
-        F.coalesce("uneven", F.to_csv(F.struct(*names), {"escape": '"'})).alias("record"),
-        computed_once(reason=F.when(F.isnotnull("uneven"), "wrong_field_count"), texts=texts),
-    )
-    return _typed(records, schema)
+    reason = F.when(F.isnotnull("uneven"), "wrong_field_count")
+    records = rows.select("uneven", F.struct(*names).alias("fields"), computed_once(reason=reason, texts=texts))
+    text = F.coalesce("uneven", F.to_csv("fields", {"escape": '"'}))
+    return _keeping_refused_text(_typed(records, schema), text).drop("uneven", "fields")
 
 
 def split_files(files: DataFrame, encoding: str) -> DataFrame:
@@ -104,7 +119,8 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
     cut = records.select("*", computed_once(fields=F.when(~is_file_row(), _fields(F.col("record")))))
     reason = F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), "wrong_field_count"))
     texts = F.transform("places", lambda place: _empty_as_null(F.get("fields", place)))
-    return _typed(cut.select(*details, "record_no", "record", computed_once(reason=reason, texts=texts)), schema)
+    aligned = cut.select(*details, "record_no", "record", computed_once(reason=reason, texts=texts))
+    return _keeping_refused_text(_typed(aligned, schema), F.col("record"))
 
 
 def is_file_row() -> Column:
@@ -133,26 +149,34 @@ def _empty_as_null(text: Column) -> Column:
 def _typed(records: DataFrame, schema: StructType) -> DataFrame:
     """Replace the array ``texts`` by the columns of ``schema``; a value that does not fit sets ``reason``."""
     details = [name for name in records.columns if name not in ("texts", "reason")]
-    values = {field.name: _value(place, field.dataType) for place, field in enumerate(schema)}
+    typed = records.selectExpr("*", *[f"texts[{place}] AS {name}" for place, name in enumerate(schema.names)])
+    for data_type, parse in _PARSERS.items():
+        if columns := [field.name for field in schema if field.dataType == data_type]:
+            typed = convert_columns(typed, columns, parse)
     misfits = [
         F.when(F.expr(f"texts[{place}] IS NOT NULL AND {field.name} IS NULL"), f"bad_value:{field.name}")
         for place, field in enumerate(schema)
         if field.dataType != TEXT
     ]
-    reason = computed_once(reason=F.coalesce("reason", *misfits))
-    typed = records.withColumns(values).select(*details, reason, *schema.names)
-    return typed.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
-
-
-@cache
-def _value(place: int, data_type: DataType) -> Column:
-    text = F.get("texts", place)
-    if data_type == TEXT:
-        return text
-    if data_type == FLAG:
-        return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.cast(FLAG))
-    number = F.trim(text)
-    if data_type == DOUBLE:
-        non_finite = F.when(number.rlike(r"(?i)\A[+-]?(?:nan|inf|infinity)\z"), number.try_cast(DOUBLE))
-        return F.coalesce(parse_double(number), non_finite)
-    return parse_whole(number, data_type)
+    return typed.select(*details, computed_once(reason=F.coalesce("reason", *misfits)), *schema.names)
+
+
+def _keeping_refused_text(records: DataFrame, text: Column) -> DataFrame:
+    return records.withColumn("record", F.when(F.isnotnull("reason"), text))
+
+
+def _flag(text: Column) -> Column:
+    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.cast(FLAG))
+
+
+def _any_double(text: Column) -> Column:
+    non_finite = F.when(text.rlike(r"(?i)\A[+-]?(?:nan|inf|infinity)\z"), text.try_cast(DOUBLE))
+    return F.coalesce(parse_double(text), non_finite)
+
+
+_PARSERS = {
+    FLAG: _flag,
+    DOUBLE: lambda text: _any_double(F.trim(text)),
+    INT: lambda text: parse_whole(F.trim(text), INT),
+    LONG: lambda text: parse_whole(F.trim(text), LONG),
+}

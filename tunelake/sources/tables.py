@@ -64,6 +64,8 @@ class Table:
     def read_partitions(self, schema: StructType | str, column: str, values: Iterable[object]) -> DataFrame:
         """Read some existing partitions without listing the files of the others."""
         paths = [self.partition(**{column: value}).path for value in values]
+        if not paths:
+            return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:

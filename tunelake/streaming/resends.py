@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,22 +28,28 @@ def record_unseen(journal: Journal, firsts: DataFrame, batch_id: int, history: D
     All rows need an ``event_id`` and a ``day``. Every stored id is looked at, unless the setting
     ``stream.resend_days`` says by how many days at most the event times of two copies differ.
     """
-    seen = journal.read().where(F.col("batch_id") < batch_id).select("event_id", "day")
-    if history is not None:
-        seen = seen.unionByName(history.select("event_id", "day"))
     with cached(firsts):
         (earliest,) = firsts.agg(F.min("day")).first()
         if earliest is None:
             return
-        if resend_days := setting(firsts.sparkSession, "stream.resend_days"):
-            seen = seen.where(F.col("day") >= earliest - timedelta(days=int(resend_days)))
-        known, keys = seen.dropna(subset="event_id").select(_id_key().alias("copy_key")), firsts.select("copy_key")
+        known, keys = _known_keys(journal, batch_id, history, earliest), firsts.select("copy_key")
         if is_small(keys):
             # The stored ids are then only scanned, and not shuffled.
             known = known.join(F.broadcast(keys), "copy_key", "left_semi")
         journal.write(firsts.join(known, "copy_key", "left_anti").drop("copy_key"), batch_id)
 
 
+def _known_keys(journal: Journal, batch_id: int, history: DataFrame | None, earliest: date) -> DataFrame:
+    resend_days = setting(journal.table.spark, "stream.resend_days")
+    since = None if resend_days is None else earliest - timedelta(days=int(resend_days))
+    days = [day for day in journal.days() if since is None or day >= since.isoformat()]
+    seen = journal.read(days).where(F.col("batch_id") < batch_id).select("event_id")
+    if history is not None:
+        recent = history if since is None else history.where(F.col("day") >= since)
+        seen = seen.unionByName(recent.select("event_id"))
+    return seen.dropna().select(_id_key().alias("copy_key"))
+
+
 def _id_key() -> Column:
     """An event id with an ending that no place in the topic has."""
     return F.concat("event_id", F.lit("#"))
