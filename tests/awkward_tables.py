@@ -41,7 +41,7 @@ def build(seed: int) -> dict[str, list[dict]]:
     return {
         **tables,
         "play_windows": [_window(draw) for _ in range(600)],
-        "play_events": [_stored_event(draw, number) for number in range(900)],
+        "play_events": [_stored_event(draw, number) for number in range(900)] + _looped_track(),
         "play_messages": [_message(draw, number) for number in draw.sample(range(900), 900)],
         "landing_files": [_file(draw, number) for number in draw.sample(range(-5, 200), 70)],
         "quality_rules": [_rule(draw, number) for number in range(70)],
@@ -111,6 +111,11 @@ def _stored_event(draw: random.Random, number: int) -> dict:
     return {"event_id": f"e{number}", **_event(draw), "ts": None if draw.random() < 0.03 else moment}
 
 
+def _looped_track() -> list[dict]:
+    play = {"user_id": "loop", "track_id": "t1", "event_type": "play", "ts": ORIGIN}
+    return [{"event_id": f"again{number}", **play} for number in range(10)]
+
+
 def _message(draw: random.Random, number: int) -> dict:
     arrived = ORIGIN + timedelta(minutes=5 * (number // 10))
     moment = arrived - timedelta(minutes=draw.choice([0, 0, 0, 0, 5, 10, 15, 200])) + _nudge(draw)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import message, write_table
+from tests.support import assert_same_rows, message, write_table, write_tables
 from tunelake import cli
 from tunelake.jobs import FAILS_WHEN, JOBS, STREAM_JOBS
 
@@ -58,3 +59,16 @@ def test_a_stream_can_follow_a_folder(spark, empty, tmp_path, warehouse):
     line = ["follow", "trending_tracks", "--folder", f"{tmp_path}/topic", "--checkpoint", f"{tmp_path}/progress"]
     assert cli.main([*line, "--once", "--source", empty, "--warehouse", warehouse]) == 0
     assert spark.read.parquet(f"{warehouse}/live/trending_tracks").count() == 4
+
+
+def test_sql_sees_raw_tables_and_models(spark, tmp_path):
+    events = [{"event_id": str(number), "track_id": track} for number, track in enumerate(["a", "a", "b", None])]
+    source = write_tables(tmp_path / "source", catalog_tracks=[{"id": "a", "release_year": 1999}], play_events=events)
+    statement = "SELECT decade, count(*) AS n FROM raw_play_events JOIN MARTS_DIM_TRACK USING (track_id) GROUP BY 1"
+    assert cli.main(["sql", statement, "--source", source, "--output", f"{tmp_path}/answer"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [(1990, 2)])
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

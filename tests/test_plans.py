@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, session_conf
 from tunelake.jobs import JOBS
-from tunelake.plans import marts, staging
+from tunelake.operators.skew import lookup_join
+from tunelake.plans import incremental, marts, staging
 from tunelake.plans.features import FEATURE_STORE
 from tunelake.plans.ingest import accepted_records
 from tunelake.sources.lake import Lake
+from tunelake.streaming.landing import EventLanding
 
 
 @pytest.fixture(autouse=True)
@@ -84,3 +87,18 @@ def test_the_live_feed_scans_only_the_latest_windows(spark, typical):
 
 def test_a_suite_scans_its_table_once(spark, typical):
     assert plan_of(JOBS["quality_raw_suite"](spark, typical)).count("FileScan") == 1
+
+
+def test_an_increment_prunes_the_batches_that_are_merged(spark, typical, warehouse):
+    incremental.daily_plays_increment(spark, typical, warehouse)
+    lake = Lake(spark, typical, warehouse)
+    stored = lake.table("marts", "daily_track_counts").read()
+    unmerged = incremental.unmerged_batches(EventLanding(lake).journal.read(), stored)
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*batch_id", plan_of(unmerged)) and unmerged.isEmpty()
+
+
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
+    rows, lookup = spark.range(100), spark.range(10_000).withColumn("value", F.lit(1))
+    for threshold, join in {"1m": "BroadcastHashJoin", "1k": "SortMergeJoin"}.items():
+        with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert join in plan_of(lookup_join(rows, lookup, ["id"]))

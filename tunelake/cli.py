@@ -1,4 +1,4 @@
-"""Command line: ``tunelake JOB --source DIR [--warehouse DIR]`` and ``tunelake follow STREAM ...``."""
+"""Command line: ``tunelake JOB``, ``tunelake follow STREAM`` and ``tunelake sql STATEMENT``."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.jobs import FAILS_WHEN, JOBS, STREAM_JOBS, Job
 from tunelake.plans.batch import ChecksFailed
+from tunelake.reports.adhoc import run_sql
 from tunelake.session import build_session, local_session
 from tunelake.sources.files import checkpoint
 from tunelake.sources.lake import Lake
@@ -29,31 +30,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunelake").setLevel(logging.INFO)
     start_session = local_session if arguments.local else build_session
-    spark = start_session(f"tunelake {arguments.command}")
-    return _follow(spark, arguments) if arguments.command == "follow" else _run(spark, arguments)
+    return arguments.run(start_session(f"tunelake {arguments.command}"), arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, whose keyword parameters become its options, and the command ``follow``."""
+    """The commands ``follow`` and ``sql``, and one per job, whose keyword parameters become its options."""
     parser = argparse.ArgumentParser(prog="tunelake", description="Jobs of a music-streaming data platform.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    _add_follow_options(commands.add_parser("follow", help="Keep a streaming job running on live messages."))
+    _define_follow(commands.add_parser("follow", help="Keep a streaming job running on live messages."))
+    _define_sql(commands.add_parser("sql", help="Run Spark SQL over views such as marts_dim_track."))
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_job_options(commands.add_parser(name, help=summary, description=description), job)
+        _define_job(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def _add_shared_options(command: argparse.ArgumentParser, needs_warehouse: bool) -> None:
-    command.add_argument("--source", required=True, help="folder of the source tables")
-    command.add_argument("--warehouse", required=needs_warehouse, help="folder in which tables are kept")
-    command.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
-
-
-def _add_follow_options(command: argparse.ArgumentParser) -> None:
+def _define_follow(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_follow)
     command.add_argument("stream", choices=STREAM_JOBS)
-    _add_shared_options(command, needs_warehouse=True)
+    _add_shared_options(command, has_result=False)
     origin = command.add_mutually_exclusive_group(required=True)
     origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the message bus")
     origin.add_argument("--folder", help="folder in which Parquet files of messages appear")
@@ -63,9 +59,15 @@ def _add_follow_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--once", action="store_true", help="process what is there, then stop")
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    _add_shared_options(command, needs_warehouse=False)
-    command.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
+def _define_sql(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_sql)
+    command.add_argument("statement")
+    _add_shared_options(command, has_result=True)
+
+
+def _define_job(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(run=_run_job)
+    _add_shared_options(command, has_result=True)
     for option, (annotation, default) in _options(job).items():
         if option == "as_of":
             # A check that runs on a schedule is about the present.
@@ -74,6 +76,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(flag, default=default, help="default: %(default)s", **_parsing(annotation))
 
 
+def _add_shared_options(command: argparse.ArgumentParser, has_result: bool) -> None:
+    command.add_argument("--source", required=True, help="folder of the source tables")
+    command.add_argument("--warehouse", required=not has_result, help="folder in which tables are kept")
+    command.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
+    if has_result:
+        command.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
+
+
 def _options(job: Job) -> dict[str, tuple[object, object]]:
     """The type and default of each keyword parameter of a job that can be given as text."""
     annotations = typing.get_type_hints(job)
@@ -87,7 +97,7 @@ def _options(job: Job) -> dict[str, tuple[object, object]]:
 def _parsing(annotation: object) -> dict[str, object]:
     """The arguments with which ``argparse`` reads a value of this type."""
     origin, inner = typing.get_origin(annotation), typing.get_args(annotation)
-    if origin is UnionType:
+    if origin in (UnionType, typing.Union):
         return _parsing(next(choice for choice in inner if choice is not NoneType))
     if origin is Sequence:
         return {"nargs": "+", **_parsing(inner[0])}
@@ -98,22 +108,25 @@ def _parsing(annotation: object) -> dict[str, object]:
     return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    job = JOBS[arguments.command]
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    job, fails_when = JOBS[arguments.command], FAILS_WHEN.get(arguments.command)
     options = {name: getattr(arguments, name) for name in _options(job)}
     try:
         result = job(spark, arguments.source, arguments.warehouse, **options)
     except ChecksFailed as failure:
         log.error("%s", failure)
         return 1
-    fails_when = FAILS_WHEN.get(arguments.command)
-    if fails_when:
-        result = checkpoint(result)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(50, truncate=60)
-    return int(bool(fails_when) and not result.where(fails_when).isEmpty())
+    if fails_when is None:
+        _deliver(result, arguments.output)
+        return 0
+    verdicts = checkpoint(result)
+    _deliver(verdicts, arguments.output)
+    return 0 if verdicts.where(fails_when).isEmpty() else 1
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    _deliver(run_sql(Lake(spark, arguments.source, arguments.warehouse), arguments.statement), arguments.output)
+    return 0
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -127,3 +140,10 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         job.start(messages, arguments.every).awaitTermination()
     return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(50, truncate=60)

@@ -72,6 +72,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         audits.referential_integrity,
         audits.quarantine_catalog_rows,
         audits.duplicate_track_report,
+        audits.duplicate_event_audit,
         audits.chart_match_audit,
         profiles.column_profile,
         profiles.delivery_feature_drift,
@@ -102,6 +103,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         listening.listening_sessions,
         listening.listener_retention,
         listening.next_track_transitions,
+        listening.suspicious_listeners,
         estimates.approx_daily_listeners,
         estimates.approx_heavy_tracks,
     ),

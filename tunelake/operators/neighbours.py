@@ -30,7 +30,7 @@ _POINTS_PER_BLOCK = 64
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, curves: int = 12, block_size: int = 1024, seed: int = 0
+    points: DataFrame, count: int, curves: int = 8, block_size: int = 1024, seed: int = 0
 ) -> DataFrame:
     """Up to ``count`` rows of ``id``, ``place``, ``neighbour`` and true Euclidean ``distance`` per point.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,14 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def unmerged_batches(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``landed`` events of batches later than the last one in their day's ``stored`` counts."""
+    progress = stored.dropna(subset="last_batch").groupBy("play_date").max("last_batch")
+    # One entry per day. As a literal it prunes the folders of merged batches, which a join would read again.
+    merged_until = F.create_map(*map(F.lit, chain(*progress.collect()))).cast("map<date, bigint>")
+    return landed.where(F.col("batch_id") > F.coalesce(F.try_element_at(merged_until, "day"), F.lit(-1)))
+
+
 def add_landed_events(table: Table, landed: DataFrame) -> None:
     """Add to stored daily counts the ``landed`` batches that they do not include yet.
 
@@ -71,10 +80,7 @@ def add_landed_events(table: Table, landed: DataFrame) -> None:
     merge adds nothing twice.
     """
     stored = table.read(_DAILY_COUNTS_SCHEMA)
-    progress = stored.dropna(subset="last_batch").groupBy(F.col("play_date").alias("day"))
-    # One row per calendar day, which bounds the broadcast.
-    marked = landed.join(F.broadcast(progress.agg(F.max("last_batch").alias("merged"))), "day", "left")
-    with cached(daily_event_counts(marked.where(F.isnull("merged") | (F.col("batch_id") > F.col("merged"))))) as new:
+    with cached(daily_event_counts(unmerged_batches(landed, stored))) as new:
         days = partitions_in(new, "play_date")
         if not days:
             return

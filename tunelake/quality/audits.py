@@ -24,6 +24,13 @@ def repeated_tracks(tracks: DataFrame) -> DataFrame:
     return ids.where(F.col("row_count") > 1).withColumn("is_conflicting", F.col("versions") > 1)
 
 
+def repeated_events(events: DataFrame) -> DataFrame:
+    """Each event of a known listener and time that has several ids, with their number and the least of them."""
+    content = [name for name in events.columns if name != "event_id"]
+    same = events.dropna(subset=["user_id", "ts"]).groupBy(*content)
+    return same.agg(F.count("*").alias("copies"), F.min("event_id").alias("first_event_id")).where(F.col("copies") > 1)
+
+
 def chart_matches(chart: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each song of the staged chart with the number of its rows, and of the tracks that it matches."""
     songs = chart.withColumns(chart_song_key()).groupBy(*SONG_KEY).agg(F.count("*").alias("chart_rows"))
@@ -73,6 +80,11 @@ def duplicate_track_report(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
+def duplicate_event_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the events that a client sent again under a new id, which landing cannot catch and reports count twice."""
+    return repeated_events(Lake(spark, source_dir, warehouse_dir).events())
+
+
 def chart_match_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how well the chart, which has no track ids, can be matched to the catalogue by title and artist."""
     lake = Lake(spark, source_dir, warehouse_dir)

@@ -21,6 +21,10 @@ from tunelake.sources.lake import Lake
 # The names of a two-column cube's groupings, by their grouping id.
 _GRAINS = ["country_device", "country", "device", "total"]
 
+# A listener's day is suspicious beyond this much listening, or if most of it is one track played this often.
+MAX_DAILY_SECONDS = 20 * 3600
+MIN_SUSPICIOUS_REPEATS = 10
+
 
 def ranked_artists(events: DataFrame, credits: DataFrame) -> DataFrame:
     """Plays, listeners, tracks played and ``place`` per artist. A play counts in full for every credited artist."""
@@ -124,6 +128,24 @@ def commonest_transitions(events: DataFrame, count: int) -> DataFrame:
     return commonest.join(leaving, "track_id").select("track_id", "place", "next_track_id", "transitions", share)
 
 
+def implausible_days(events: DataFrame) -> DataFrame:
+    """The listeners' days that show ``signs`` of automated playing, each with its most played track."""
+    plays = events.where(is_type("play")).dropna(subset=["user_id", "track_id", "ts"])
+    tracks = plays.groupBy("user_id", F.to_date("ts").alias("play_date"), "track_id").agg(
+        F.count("*").alias("repeats"), F.sum(F.greatest("duration_played", F.lit(0))).alias("seconds")
+    )
+    days = tracks.groupBy("user_id", "play_date").agg(
+        F.sum("repeats").alias("plays"),
+        F.sum("seconds").alias("seconds_played"),
+        F.min(F.struct(-F.col("repeats"), "track_id"))["track_id"].alias("top_track_id"),
+        F.max("repeats").alias("top_track_plays"),
+    )
+    repeats = F.col("top_track_plays")
+    too_long = F.when(F.col("seconds_played") > MAX_DAILY_SECONDS, "too_long")
+    on_repeat = F.when((repeats >= MIN_SUSPICIOUS_REPEATS) & (repeats * 2 > F.col("plays")), "on_repeat")
+    return days.withColumn("signs", F.concat_ws(",", too_long, on_repeat)).where(has_text("signs"))
+
+
 def artist_leaderboard(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank artists by how often their tracks are played; equal plays share a place."""
     lake = Lake(spark, source_dir, warehouse_dir)
@@ -174,3 +196,8 @@ def next_track_transitions(
 ) -> DataFrame:
     """Find the usual successors of each track within a listening session."""
     return commonest_transitions(Lake(spark, source_dir, warehouse_dir).events(), count)
+
+
+def suspicious_listeners(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find the accounts that may be inflating play counts, with the days and tracks concerned."""
+    return implausible_days(Lake(spark, source_dir, warehouse_dir).events())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -14,6 +15,8 @@ from tunelake.sources.messages import valid_events
 from tunelake.streaming import archive
 from tunelake.streaming.journal import Journal
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming job from bus messages to the warehouse table ``live/<name>``, which is stored by day.
@@ -46,7 +49,11 @@ class StreamJob(ABC):
 
     def drain(self, messages: DataFrame) -> None:
         """Process what ``messages`` holds now, then stop."""
-        self._checkpointed(messages).trigger(availableNow=True).start().awaitTermination()
+        query = self._checkpointed(messages).trigger(availableNow=True).start()
+        query.awaitTermination()
+        for batch in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            log.info("%s batch %d: %d messages, %d late updates", self.name, batch.batchId, batch.numInputRows, late)
 
     def catch_up(self) -> DataFrame:
         """Process the files of the message archive that are new to the job, and return the result."""
