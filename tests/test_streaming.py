@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import timezone
 
@@ -21,6 +22,7 @@ from tests.support import (
     write_tables,
 )
 from tunelake.functions.events import COUNTED_TYPES
+from tunelake.jobs import JOBS
 from tunelake.reports import dashboard
 from tunelake.reports.monitoring import stream_consumer_lag, stream_health_monitor
 from tunelake.schemas import RAW_SCHEMAS
@@ -253,6 +255,28 @@ def test_a_resend_horizon_limits_how_far_back_copies_are_looked_for(spark, topic
     assert_same_rows(landed.select("event_id"), [("e1",), ("e2",), ("e2",)])
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("stream_land_events", 3),
+        ("daily_plays_increment", 3),
+        ("stream_window_upsert", 3),
+        ("stream_trending_hourly", 12),
+        ("stream_listening_sessions", 3),
+    ],
+)
+def test_clocks_at_the_ends_of_the_calendar_stop_nothing(spark, tmp_path, warehouse, name, rows):
+    # In UTC, the first and the last of these fall in the years 0 and 10000, which Python cannot represent.
+    times = ["0001-01-01T00:00:00+05:30", "2024-04-22T10:00:00Z", "9999-12-31T23:59:59-08:00"]
+    events = [{"event_id": ts, "user_id": "u", "track_id": "t", "event_type": "play", "ts": ts} for ts in times]
+    messages = [
+        {**message(offset, f"10:0{offset}", "10:00"), "msg_value": json.dumps(event).encode()}
+        for offset, event in enumerate(events)
+    ]
+    source = write_tables(tmp_path / "source", play_messages=messages)
+    assert [JOBS[name](spark, source, warehouse).count() for _ in range(2)] == [rows, rows]
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = small_frame(spark, [(b"t", b"{}", "plays", 2, 7, at("10:00").replace(tzinfo=timezone.utc))], schema)

@@ -28,7 +28,7 @@ def convert_columns(rows: DataFrame, columns: Sequence[str], *steps: Callable[[C
     """Put each of ``columns``, which have the same type, through the same conversion ``steps``.
 
     The columns go through each step as one array. Written out for dozens of columns, a long conversion
-    makes Spark generate a method too large for the JVM to compile, which then runs several times slower.
+    makes Spark generate a method too large for the JVM to compile, which is then only interpreted.
     """
     converted = reduce(F.transform, steps, F.array(*columns))
     unpacked = {name: F.expr(f"_converted[{place}]") for place, name in enumerate(columns)}

@@ -17,7 +17,7 @@ from tunelake.plans.ingest import accepted_records
 from tunelake.plans.marts import DIM_ARTIST
 from tunelake.plans.windows import track_window_counts
 from tunelake.schemas import RAW_SCHEMAS
-from tunelake.session import cached
+from tunelake.session import cached, shuffle_partitions
 from tunelake.sources.files import materialize
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import Table, partitions_in
@@ -67,7 +67,7 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
 
 def unmerged_batches(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``landed`` events of batches later than the last one in their day's ``stored`` counts."""
-    progress = stored.dropna(subset="last_batch").groupBy("play_date").max("last_batch")
+    progress = stored.dropna(subset="last_batch").groupBy(F.col("play_date").cast("string")).max("last_batch")
     # One entry per day. As a literal it prunes the folders of merged batches, which a join would read again.
     merged_until = F.create_map(*map(F.lit, chain(*progress.collect()))).cast("map<date, bigint>")
     return landed.where(F.col("batch_id") > F.coalesce(F.try_element_at(merged_until, "day"), F.lit(-1)))
@@ -106,7 +106,7 @@ def window_counts_backfill(
         # Unlike the list, the range reaches the scan.
         day = F.col("ts").cast("date")
         events = events.where(day.between(min(days), max(days)) & day.isin(list(days)))
-        silent_days = set(days) - set(partitions_in(events.withColumn("day", day), "day"))
+        silent_days = set(map(str, days)) - set(partitions_in(events.withColumn("day", day), "day"))
     counts = track_window_counts(events, "ts")
     table = lake.table("marts", "window_counts")
     table.replace_partitions(counts, ["day"])
@@ -126,19 +126,20 @@ def upsert_catalog_delivery(
     """
     lake = Lake(spark, source_dir, warehouse_dir)
     table = lake.table("staging", "current_catalog")
-    # The hash that Spark shuffles by, so rows that were grouped or joined by id need no further shuffle.
-    new_bucket = F.pmod(F.hash("id"), buckets)
+    # Spark shuffles by the same hash. If the buckets divide its partitions, rows that were grouped or
+    # joined by id are already laid out by bucket.
+    new_bucket, rebalance = F.pmod(F.hash("id"), buckets), shuffle_partitions(spark) % buckets != 0
     catalog = lake.source("catalog_tracks").read(RAW_SCHEMAS["catalog_tracks"])
     starting = best_row_per_key(catalog.dropna(subset="id"), ["id"]).withColumn("bucket", new_bucket)
     if not table.is_complete():
-        table.replace(starting, ["bucket"], rebalance=False)
+        table.replace(starting, ["bucket"], rebalance)
 
     stored = table.read(starting.schema)
     changes = catalog_changes(stored, accepted_records(lake, "catalog_tracks"))
     changes = materialize(changes.withColumn("bucket", F.coalesce("bucket", new_bucket)))
     if touched := partitions_in(changes, "bucket"):
         kept = stored.where(F.col("bucket").isin(touched)).join(changes, "id", "left_anti")
-        table.replace_partitions(kept.unionByName(changes.drop("change_type")), ["bucket"], rebalance=False)
+        table.replace_partitions(kept.unionByName(changes.drop("change_type")), ["bucket"], rebalance)
 
     merged = table.read(starting.schema).drop("bucket").join(changes.select("id", "change_type"), "id", "left")
     return merged.fillna("unchanged", "change_type")

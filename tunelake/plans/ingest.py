@@ -140,7 +140,7 @@ def load_datasets(lake: Lake, load: Callable[[str], LoadReport], raise_on_crash:
         return report
 
     reports = small_frame(lake.spark, run_concurrently(lake.spark, isolated, ENCODINGS), _REPORT_SCHEMA)
-    summary = lake.table("ops", "load_summary").replace(reports.hint("rebalance"))
+    summary = lake.table("ops", "load_summary").replace(reports)
     if crashes and raise_on_crash:
         raise crashes[0]
     return summary
@@ -170,7 +170,7 @@ def audit_headers(files: DataFrame) -> DataFrame:
 def load_raw_files(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, row_caps: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """Load all delivered CSV files into typed raw tables and report on each dataset.
+    """Replace the raw tables with the suppliers' delivered CSV files, and sum up what was taken and refused.
 
     Unusable files and records go to quarantine tables with their reason, and stop nothing else.
     ``row_caps`` limits the named datasets to their first records.

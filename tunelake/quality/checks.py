@@ -91,7 +91,7 @@ def quality_gate(
     lake = Lake(spark, source_dir, warehouse_dir)
     found = chain(*run_concurrently(spark, lambda suite: _suite_verdicts(lake, suite), suites))
     verdicts = small_frame(spark, found, f"suite string, {VERDICT_SCHEMA}")
-    lake.table("ops", "quality_verdicts").replace(verdicts.hint("rebalance"))
+    lake.table("ops", "quality_verdicts").replace(verdicts)
     passes = F.col("status") == "pass"
     summary = verdicts.groupBy("suite").agg(
         F.count("*").cast("int").alias("rules"),

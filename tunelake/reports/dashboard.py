@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_to, is_finite, total
 from tunelake.functions.text import has_text
-from tunelake.functions.times import time_literal
 from tunelake.operators.ranking import repeatable_sample, top
 from tunelake.operators.unions import row_counts
 from tunelake.plans.marts import track_attributes
@@ -18,10 +17,9 @@ from tunelake.sources.lake import Lake
 def latest_window_volumes(updates: DataFrame, count: int) -> DataFrame:
     """Total plays in each of the ``count`` latest windows of a log of running totals."""
     starts = updates.select("window_start").dropna().distinct()
-    (earliest,) = starts.orderBy(F.desc("window_start")).limit(count).agg(F.min("window_start")).first()
+    (earliest,) = starts.orderBy(F.desc("window_start")).limit(count).agg(F.min("window_start").cast("string")).first()
     # As a literal, the bound reaches the scan, and only the latest windows are shuffled.
-    is_latest = F.lit(False) if earliest is None else F.col("window_start") >= time_literal(earliest)
-    windows = latest_window_totals(updates.where(is_latest))
+    windows = latest_window_totals(updates.where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz")))
     return windows.groupBy("window_start").agg(total("play_count").alias("volume"))
 
 

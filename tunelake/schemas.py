@@ -31,6 +31,11 @@ AUDIO_FEATURES = (
 )
 
 
+def ddl(schema: StructType) -> str:
+    """The schema as text such as ``id string, followers bigint``. Unlike ``toDDL``, it needs no session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,9 +22,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def partitions_in(rows: DataFrame, column: str) -> list:
-    """The values that a partition column takes in ``rows``: one for each folder that they belong in."""
-    return [row[column] for row in rows.select(column).distinct().collect()]
+def partitions_in(rows: DataFrame, column: str) -> list[str]:
+    """The values, as text, that a partition column takes in ``rows``: one for each folder that they belong in."""
+    return [value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
 @dataclass(frozen=True)

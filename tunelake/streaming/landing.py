@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelake.schemas import RAW_SCHEMAS, ddl
 from tunelake.sources.lake import LANDED_EVENTS, Lake
 from tunelake.sources.messages import decode_messages, valid_events
 from tunelake.streaming.job import StreamJob
@@ -17,10 +18,7 @@ class EventLanding(StreamJob):
     """Adds each event id to the event table once, however late it comes; see ``Lake.events``."""
 
     name = LANDED_EVENTS
-    schema = (
-        "event_id string, user_id string, track_id string, event_type string, duration_played int,"
-        " device_type string, country string, ts timestamp_ntz"
-    )
+    schema = ddl(RAW_SCHEMAS["play_events"])
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
@@ -62,7 +60,10 @@ class DeadLetters(StreamJob):
 def stream_land_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, legs: int = 2
 ) -> DataFrame:
-    """Add the archived messages' new events to the event table, and return the whole table."""
+    """Add the archived messages' new events to the event table, and return the whole table.
+
+    Of the messages that share an event id the first to arrive wins, and stored events never change.
+    """
     return EventLanding(Lake(spark, source_dir, warehouse_dir)).replay(legs)
 
 

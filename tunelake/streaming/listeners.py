@@ -71,10 +71,10 @@ class LikeAttribution(RevisingJob):
 
 
 def stream_listening_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Group each listener's live events into sessions, split at gaps of more than 30 minutes."""
+    """Maintain each listener's sessions from the stream; a late event may extend one or join two."""
     return ListeningSessions(Lake(spark, source_dir, warehouse_dir)).catch_up()
 
 
 def stream_like_attribution(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Link each like in the stream to the play that led to it, whichever of the two arrived first."""
+    """Find for every like the listener's play of that track in the ten minutes before, in any order of arrival."""
     return LikeAttribution(Lake(spark, source_dir, warehouse_dir)).catch_up()

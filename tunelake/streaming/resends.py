@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +27,26 @@ def record_unseen(journal: Journal, firsts: DataFrame, batch_id: int, history: D
     ``stream.resend_days`` says by how many days at most the event times of two copies differ.
     """
     with cached(firsts):
-        (earliest,) = firsts.agg(F.min("day")).first()
-        if earliest is None:
+        # Counting also fills the cache, after which the size of the batch is known.
+        if firsts.count() == 0:
             return
-        known, keys = _known_keys(journal, batch_id, history, earliest), firsts.select("copy_key")
+        known, keys = _known_keys(journal, batch_id, history, _horizon(firsts)), firsts.select("copy_key")
         if is_small(keys):
             # The stored ids are then only scanned, and not shuffled.
             known = known.join(F.broadcast(keys), "copy_key", "left_semi")
         journal.write(firsts.join(known, "copy_key", "left_anti").drop("copy_key"), batch_id)
 
 
-def _known_keys(journal: Journal, batch_id: int, history: DataFrame | None, earliest: date) -> DataFrame:
-    resend_days = setting(journal.table.spark, "stream.resend_days")
-    since = None if resend_days is None else earliest - timedelta(days=int(resend_days))
-    days = [day for day in journal.days() if since is None or day >= since.isoformat()]
+def _horizon(firsts: DataFrame) -> str | None:
+    """The first day on which earlier copies of a batch's events may be filed; None for any day."""
+    resend_days = setting(firsts.sparkSession, "stream.resend_days")
+    if resend_days is None:
+        return None
+    return firsts.agg(F.date_sub(F.min("day"), int(resend_days)).cast("string")).first()[0]
+
+
+def _known_keys(journal: Journal, batch_id: int, history: DataFrame | None, since: str | None) -> DataFrame:
+    days = None if since is None else [day for day in journal.days() if day >= since]
     seen = journal.read(days).where(F.col("batch_id") < batch_id).select("event_id")
     if history is not None:
         recent = history if since is None else history.where(F.col("day") >= since)

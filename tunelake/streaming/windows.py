@@ -16,6 +16,7 @@ from tunelake.operators.ranking import top_per_group
 from tunelake.plans.marts import track_attributes
 from tunelake.plans.staging import latest_window_totals
 from tunelake.plans.windows import track_window_counts, with_window_columns
+from tunelake.schemas import WINDOW_COUNTS_SCHEMA, ddl
 from tunelake.sources.files import materialize
 from tunelake.sources.lake import LIVE_WINDOWS, Lake
 from tunelake.sources.messages import valid_events
@@ -24,7 +25,6 @@ from tunelake.streaming.journal import Journal, days_of
 from tunelake.streaming.resends import first_copies, record_unseen
 
 _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz"
-_TRACK_COUNTS = f"{_WINDOW}, track_id string, play_count bigint, skip_count bigint, like_count bigint"
 
 
 def _watermarked_windows(messages: DataFrame, key: str, counts: list[Column]) -> DataFrame:
@@ -40,7 +40,7 @@ class WindowCounts(StreamJob):
     """Logs the running totals of changed windows at each trigger; events over ten minutes late may be lost."""
 
     name = LIVE_WINDOWS
-    schema = _TRACK_COUNTS
+    schema = ddl(WINDOW_COUNTS_SCHEMA)
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
@@ -66,10 +66,10 @@ class ClosedWindows(StreamJob):
 
 
 class ExactWindowCounts(RevisingJob):
-    """Keeps one row per window and track, counting each event id once and no event too late."""
+    """Keeps one row per window and track, counting each event id once, however late it comes."""
 
     name = "exact_window_counts"
-    schema = _TRACK_COUNTS
+    schema = ddl(WINDOW_COUNTS_SCHEMA)
     digest_schema = "event_id string, track_id string, event_type string, event_ts timestamp_ntz"
 
     def digest(self, events: DataFrame) -> DataFrame:
@@ -89,11 +89,14 @@ class TrendingTracks(RevisingJob):
     name = "trending_tracks"
     schema = f"{_WINDOW}, place int, track_id string, plays bigint"
     digest_schema = "quarter_start timestamp_ntz, track_id string, plays bigint"
-    length, slide, places = timedelta(hours=1), timedelta(minutes=15), 8
+    length = timedelta(hours=1)
+    slide = timedelta(minutes=15)
+    places = 8
 
     def digest(self, events: DataFrame) -> DataFrame:
         plays = events.where(is_type("play")).dropna(subset="track_id")
         quarters = plays.groupBy(clock_window("event_ts", self.slide)["start"].alias("quarter_start"), "track_id")
+        # The first quarters of a day also belong to hours that began the day before.
         start = F.col("quarter_start")
         days = days_of(start - (self.length - self.slide), start)
         return quarters.agg(F.count("*").alias("plays")).withColumn("day", days)
@@ -131,29 +134,35 @@ class GenreCounts(RevisingJob):
 def stream_window_counts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, legs: int = 2
 ) -> DataFrame:
-    """Count plays, skips and likes per track in five-minute windows, tolerating ten minutes of lateness."""
+    """Feed the dashboard with each track's plays, skips and likes per five minutes, as they happen.
+
+    This is the fast view: a resent message counts again, and one over ten minutes late may be lost.
+    """
     return WindowCounts(Lake(spark, source_dir, warehouse_dir)).replay(legs)
 
 
 def stream_closed_windows(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, legs: int = 2
 ) -> DataFrame:
-    """Publish each five-minute window's traffic by device exactly once, when it can no longer change."""
+    """Append final five-minute event counts by device, for readers that cannot take corrections.
+
+    A window is written once the newest event lies ten minutes past its end.
+    """
     return ClosedWindows(Lake(spark, source_dir, warehouse_dir)).replay(legs)
 
 
 def stream_window_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, legs: int = 2
 ) -> DataFrame:
-    """Keep exact five-minute track counts, ignoring resent events and correcting windows for late ones."""
+    """Maintain the exact counterpart of the live track counts: every event counts once, however late."""
     return ExactWindowCounts(Lake(spark, source_dir, warehouse_dir)).replay(legs)
 
 
 def stream_trending_hourly(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep the eight most played tracks of each sliding hour up to date."""
+    """Maintain a top eight of tracks for every hour that begins on a quarter hour."""
     return TrendingTracks(Lake(spark, source_dir, warehouse_dir)).catch_up()
 
 
 def stream_genre_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Enrich the stream with each track's genre and count hourly activity by genre."""
+    """Maintain hourly events, plays and skips by genre text; tracks without one count under null."""
     return GenreCounts(Lake(spark, source_dir, warehouse_dir)).catch_up()
