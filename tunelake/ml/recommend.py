@@ -69,8 +69,9 @@ def taste_groups(events: DataFrame, met: DataFrame, sounds: DataFrame) -> DataFr
 
 def best_unmet_tracks(listeners: DataFrame, met: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
     """The ``count`` catalogue tracks with the best ``score`` in a listener's taste group that they have not met."""
-    rankings = _rankings(listeners, met, catalog)
-    offered = lookup_join(_wanted_ranks(listeners, count), rankings, ["taste", "rank"], "inner")
+    scores = _scores(listeners, met, catalog)
+    rankings = sum_before(scores, ["taste"], [F.desc("score"), "track_id"], F.lit(1), "rank")
+    offered = lookup_join(_wanted_ranks(listeners, scores, count), rankings, ["taste", "rank"], "inner")
     candidates = offered.groupBy("user_id", "track_id").agg(F.max("score").alias("score"))
     unmet = candidates.join(met, ["user_id", "track_id"], "left_anti")
     best = top_per_group(unmet, ["user_id"], count, [F.desc("score"), "track_id"])
@@ -133,8 +134,8 @@ def _catalog_ids(lake: Lake) -> DataFrame:
     return lake.raw("catalog_tracks").select(F.col("id").alias("track_id")).dropna().distinct()
 
 
-def _rankings(listeners: DataFrame, met: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Tracks by ``rank`` from 0: for each taste group those it enjoys, and for everyone all of them."""
+def _scores(listeners: DataFrame, met: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Tracks with their ``score``: for each taste group those it enjoys, and for everyone all of them."""
     enjoyed = lookup_join(met.where(F.col("affinity") > 0), listeners.select("user_id", "taste"), ["user_id"])
     in_group = enjoyed.groupBy("taste", "track_id").agg(F.sum("affinity").alias("votes"))
     overall = in_group.groupBy("track_id").agg(F.sum("votes").alias("all_votes"))
@@ -142,18 +143,20 @@ def _rankings(listeners: DataFrame, met: DataFrame, catalog: DataFrame) -> DataF
 
     for_everyone = catalog.select(F.lit(_EVERYONE).alias("taste"), "track_id", F.lit(0.0).alias("votes"))
     entries = in_group.where(F.col("taste") != _EVERYONE).unionByName(for_everyone).join(overall, "track_id", "left")
-    scored = materialize(entries.select("taste", "track_id", F.round(F.col("votes") + prior, 9).alias("score")))
-    return sum_before(scored, ["taste"], [F.desc("score"), "track_id"], F.lit(1), "rank")
+    return materialize(entries.select("taste", "track_id", F.round(F.col("votes") + prior, 9).alias("score")))
 
 
-def _wanted_ranks(listeners: DataFrame, count: int) -> DataFrame:
-    """The places to look up for each listener, in their own ranking and in that of everyone.
+def _wanted_ranks(listeners: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """The places to look up for each listener in their own ranking and, if that is too short, in that of everyone.
 
     However many of the best tracks a listener has met, ``count`` more are always enough. The places of
     a listener who has met millions are cut into stretches, so that several tasks list them.
     """
-    tastes = F.explode(F.array_distinct(F.array("taste", F.lit(_EVERYONE))))
-    lists = listeners.select("user_id", (F.col("tracks_met") + count).alias("depth"), tastes.alias("taste"))
+    # One row per taste group, which bounds the broadcast.
+    lengths = F.broadcast(scores.groupBy("taste").agg(F.count("*").alias("length")))
+    needs = listeners.withColumn("depth", F.col("tracks_met") + count).join(lengths, "taste", "left")
+    fallback = F.when(F.col("length") >= F.col("depth"), F.col("taste")).otherwise(_EVERYONE)
+    lists = needs.withColumn("taste", F.explode(F.array_distinct(F.array("taste", fallback))))
     stretches = lists.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW, "depth") - 1)
     return stretches.repartition("user_id", "start").select("user_id", "taste", F.explode(ranks).alias("rank"))

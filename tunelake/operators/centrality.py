@@ -20,7 +20,8 @@ def distinct_groups(member_lists: DataFrame) -> DataFrame:
     """
     sets = member_lists.select(F.sort_array(F.array_distinct("members")).alias("members"))
     groups = sets.where(F.size("members") > 1).groupBy("members").agg(F.count("*").alias("weight"))
-    named = groups.withColumns({"group": F.unhex(F.md5(F.to_json("members"))), "size": F.size("members")})
+    # Numbered in the very tasks that store the rows, so a task that is run again cannot mix two numberings.
+    named = groups.withColumns({"group": F.monotonically_increasing_id(), "size": F.size("members")})
     return materialize(named.select(F.explode("members").alias("node"), "group", "size", "weight"))
 
 
@@ -50,18 +51,21 @@ def page_rank(groups: DataFrame, iterations: int, damping: float) -> DataFrame:
     and each takes out what the others paid, so an iteration is linear in the memberships. A group
     came from one array value and therefore fits a task; hot nodes are salted.
     """
-    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
-    nodes = groups.groupBy("node").agg(strength)
-    even_share = 1 / max(nodes.count(), 1)
-    is_hot = hot_key_test(groups, ["node"])
-
-    payment = (F.col("score") / F.col("strength")).alias("paid")
-    from_others = F.col("weight") * (F.sum("paid").over(Window.partitionBy("group")) - F.col("paid"))
-    score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
-    scores = nodes.withColumn("score", F.lit(even_share))
+    strengths = groups.groupBy("node").agg(F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"))
+    nodes = materialize(strengths.withColumn("id", F.monotonically_increasing_id()))
+    # The iterations shuffle only three numbers per membership.
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    members = materialize(lookup_join(groups, nodes, ["node"], "inner").select("id", "group", share))
+    is_hot = hot_key_test(members, ["id"])
+
+    even_score = 1 / max(nodes.count(), 1)
+    payment = (F.col("score") * F.col("share")).alias("paid")
+    from_others = F.sum("paid").over(Window.partitionBy("group")) - F.col("paid")
+    score = ((1 - damping) * even_score + damping * F.sum("received")).alias("score")
+    scores = nodes.select("id", F.lit(even_score).alias("score"))
     for done in range(1, iterations + 1):
-        paid = salted_join(groups, scores.select("node", payment), ["node"], "inner", is_hot)
-        scores = paid.withColumn("received", from_others).groupBy("node").agg(strength, score)
+        paid = salted_join(members, scores, ["id"], "inner", is_hot).select("id", "group", payment)
+        scores = paid.withColumn("received", from_others).groupBy("id").agg(score)
         if done % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return scores.select("node", "score")
+    return nodes.join(scores, "id").select("node", "score")
