@@ -7,7 +7,15 @@ from collections import Counter
 import pytest
 
 from tests.plain_csv import clean_name, parse_delivery
-from tests.support import assert_same_rows, data_files, delivery, rows_of, session_conf, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    delivery,
+    largest_task_share,
+    rows_of,
+    session_conf,
+    write_tables,
+)
 from tunelake.plans import ingest
 from tunelake.schemas import RAW_SCHEMAS
 from tunelake.sources.lake import Lake
@@ -107,6 +115,17 @@ def test_very_long_quoted_fields_come_through_whole(spark, tmp_path):
     assert rows_of(ingest.load_catalog_files(spark, source).select("name", "id")) == [(title, '5" disc')]
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_one_huge_file_is_parsed_and_numbered_by_many_tasks(spark, tmp_path):
+    lines = [f"t{number},{'la' * 200}" for number in range(12_000)]
+    files = [delivery(2, "catalog_tracks", "\n".join(["id,name", *lines])), delivery(1, "catalog_tracks", "id\nfirst")]
+    records = ingest.accepted_records(Lake(spark, write_tables(tmp_path, landing_files=files)), "catalog_tracks")
+    assert largest_task_share(records.select("id")) < 0.3
+    first = ingest.first_records(records, 11_000).select("load_no", "id")
+    assert_same_rows(first, [(1, "first"), *((number + 2, f"t{number}") for number in range(10_999))])
+    assert largest_task_share(first) < 0.3
+
+
 def test_reloads_replace_but_an_unusable_delivery_leaves_the_table(spark, tmp_path, warehouse):
     good = write_tables(tmp_path / "good", landing_files=[delivery(1, "chart_songs", b"Track\nCaf\xe9")])
     bad = write_tables(tmp_path / "bad", landing_files=[delivery(2, "chart_songs", "mood\nx")])

@@ -5,19 +5,20 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, session_conf
+from tests.support import assert_same_rows, at, largest_task_share, rows_of, session_conf
+from tunelake.functions.times import time_literal
 from tunelake.operators import centrality, components
 from tunelake.operators.calendar import calendar_days
 from tunelake.operators.dedup import best_row_per_key, highest, lowest, row_fingerprint
 from tunelake.operators.neighbours import nearest_neighbours
-from tunelake.operators.ordered import sum_before, with_previous
+from tunelake.operators.ordered import as_of_times, sum_before, with_previous
 from tunelake.operators.projection import select_present
 from tunelake.operators.ranking import repeatable_sample, with_rank
 from tunelake.operators.skew import hot_key_test, lookup_join, salted_join
@@ -25,11 +26,6 @@ from tunelake.operators.vectors import standardise
 from tunelake.sources.tables import small_frame
 
 
-def largest_task_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have key 0, a tenth a null key, and the others keys of their own."""
@@ -101,6 +97,14 @@ class TestOrderedScans:
         lagged = with_previous(skewed, ["key"], ["step"], [], "previous")
         assert_same_rows(lagged.select("step", F.col("previous.step").alias("earlier")), expected)
 
+    def test_copies_at_one_instant_are_spread(self, spark):
+        def copies(clock):
+            return spark.range(2000).select("id", F.lit("hot").alias("key"), time_literal(at(clock)).alias("time"))
+
+        linked = as_of_times(copies("10:05"), copies("10:00"), ["key"], "time", timedelta(minutes=5), "found", ["id"])
+        assert_same_rows(linked.select("id", "found"), [(number, at("10:00")) for number in range(2000)])
+        assert largest_task_share(linked) < 0.4
+
     def test_ties_share_a_rank(self, spark):
         scores = [5, 1, 1, 1, 9, 5, 1, 0]
         ranked = with_rank(small_frame(spark, [(score,) for score in scores], "score int"), "score")

@@ -43,16 +43,23 @@ def with_previous(
 
 
 def as_of_times(
-    rows: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, within: timedelta, name: str
+    rows: DataFrame,
+    earlier: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    within: timedelta,
+    name: str,
+    row_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Add column ``name``: the latest ``time`` of ``earlier``, with equal keys, up to the row's own.
 
     It is null if that lies more than ``within`` back. Both sides are merged into one ordered scan,
-    so no pairs of rows are formed.
+    so no pairs of rows are formed. By ``row_ids``, which both sides have, the scan can also be cut
+    among rows of one instant.
     """
-    marks = earlier.select(*keys, time, F.col(time).alias("_mark"))
+    marks = earlier.select(*keys, time, *row_ids, F.col(time).alias("_mark"))
     merged = rows.unionByName(marks, allowMissingColumns=True)
-    scanned = max_before(merged, keys, [time, F.asc_nulls_last("_mark")], F.col("_mark"), name)
+    scanned = max_before(merged, keys, [time, F.asc_nulls_last("_mark"), *row_ids], F.col("_mark"), name)
     recent = F.when(F.col(time) - F.col(name) <= within, F.col(name))
     return scanned.where(F.isnull("_mark")).withColumn(name, recent).drop("_mark")
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tunelake.functions.text import column_name
 from tunelake.operators.ordered import sum_before
+from tunelake.operators.skew import lookup_join
 from tunelake.operators.unions import union_all
 from tunelake.schemas import LONG, RAW_SCHEMAS
 from tunelake.session import cached, run_concurrently
@@ -66,12 +67,13 @@ def first_records(records: DataFrame, row_cap: int) -> DataFrame:
     """The first ``row_cap`` records by file and place in the file, numbered in column ``load_no``.
 
     Only the files' record counts are put in order; a sorted limit would pass all records it keeps
-    through a single task. A file came as one value, so its own records do fit a task.
+    through a single task.
     """
     offsets = sum_before(records.groupBy("file_id").count(), [], ["file_id"], F.col("count"), "load_no")
     needed = offsets.where(F.col("load_no") < row_cap).drop("count")
-    in_file = F.row_number().over(Window.partitionBy("file_id").orderBy("record_no"))
-    numbered = records.join(needed, "file_id").withColumn("load_no", F.col("load_no") + in_file)
+    candidates = lookup_join(records, needed, ["file_id"], "inner")
+    counted = sum_before(candidates, ["file_id"], ["record_no"], F.lit(1), "earlier")
+    numbered = counted.withColumn("load_no", F.col("load_no") + F.col("earlier") + 1).drop("earlier")
     return numbered.where(F.col("load_no") <= row_cap)
 
 
@@ -240,21 +242,20 @@ def _load_and_read(lake: Lake, dataset: str) -> DataFrame:
 
 
 def _load_reduced(lake: Lake, dataset: str, row_caps: Sequence[int]) -> DataFrame:
+    summaries = []
     with cached(accepted_records(lake, dataset)) as records:
         available = records.count()
-        first = first_records(records, max(row_caps)).select("load_no", *_loaded_schema(dataset).names)
-        loads = {
-            row_cap: lake.table("raw", f"{dataset}_first_{row_cap}").replace(first.where(F.col("load_no") <= row_cap))
-            for row_cap in row_caps
-        }
-    return union_all(
-        loaded.agg(
-            F.lit(dataset).alias("dataset"),
-            F.lit(row_cap).cast(LONG).alias("row_cap"),
-            F.lit(available).cast(LONG).alias("rows_available"),
-            F.count("*").alias("rows_loaded"),
-            F.max("file_id").alias("last_file_id"),
-            F.max_by("id", "load_no").alias("last_track_id"),
-        )
-        for row_cap, loaded in loads.items()
-    )
+        loaded = first_records(records, max(row_caps)).select("load_no", *_loaded_schema(dataset).names)
+        # Each copy is cut from the next larger one.
+        for row_cap in sorted(set(row_caps), reverse=True):
+            loaded = lake.table("raw", f"{dataset}_first_{row_cap}").replace(loaded.where(F.col("load_no") <= row_cap))
+            summary = loaded.agg(
+                F.lit(dataset).alias("dataset"),
+                F.lit(row_cap).cast(LONG).alias("row_cap"),
+                F.lit(available).cast(LONG).alias("rows_available"),
+                F.count("*").alias("rows_loaded"),
+                F.max("file_id").alias("last_file_id"),
+                F.max_by("id", "load_no").alias("last_track_id"),
+            )
+            summaries.append(summary)
+    return union_all(summaries)

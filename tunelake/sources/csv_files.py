@@ -4,7 +4,7 @@ An export is one large file, or parts with the same header, and goes through Spa
 A delivery is many files with headers of their own, which arrive as rows with a ``file_bytes`` column.
 It needs a verdict on every file, whereas the CSV source quietly repairs broken encodings and unclosed
 quotes. Deliveries are therefore cut into records and fields with built-in regular expressions, which
-stay in the JVM and need no shuffle.
+stay in the JVM.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from tunelake.schemas import DOUBLE, FLAG, INT, LONG, TEXT
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+# Cutting a file into records is a small part of the work. With a file beyond this size in the delivery,
+# the records are shuffled before the rest is done.
+_LARGE_FILE_BYTES = 4 * 1024**2
+
 # RFC 4180. Quantifiers are possessive, so long fields neither backtrack nor exhaust the stack. A quote
 # that is never closed takes the rest of the file with it, which only _CLOSED_RECORD refuses.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -116,6 +120,8 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
 
     readable = F.when(F.isnull("reason"), F.col("records")).otherwise(F.array(F.get("records", 0)))
     records = judged.select("*", F.posexplode(readable).alias("record_no", "record")).drop("records")
+    if not files.where(F.octet_length("file_bytes") > _LARGE_FILE_BYTES).isEmpty():
+        records = records.repartition(*details, "record_no")
     cut = records.select("*", computed_once(fields=F.when(~is_file_row(), _fields(F.col("record")))))
     reason = F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), "wrong_field_count"))
     texts = F.transform("places", lambda place: _empty_as_null(F.get("fields", place)))

@@ -65,8 +65,8 @@ class LikeAttribution(RevisingJob):
 
     def summarise(self, digests: DataFrame) -> DataFrame:
         likes = digests.where(is_type("like")).drop("event_type", "batch_id")
-        keys = ["day", "user_id", "track_id"]
-        linked = as_of_times(likes, digests.where(is_type("play")), keys, "event_ts", self.reach, "played_at")
+        plays, keys = digests.where(is_type("play")), ["day", "user_id", "track_id"]
+        linked = as_of_times(likes, plays, keys, "event_ts", self.reach, "played_at", row_ids=MESSAGE_KEY)
         return linked.withColumnRenamed("event_ts", "liked_at")
 
 
