@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bounds the memory of a task: with Arrow batches of the default size, a million edges at a time.
 _BATCHES_PER_MERGE = 100
+# The more edges a task holds, the more of them it contracts; so a shrinking graph gets ever fewer tasks.
+_MIN_EDGES_PER_TASK = 100_000
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     memberships = materialize(memberships.select("node", "group").distinct())
     nodes = memberships.select("node").distinct().withColumn("leader", F.col("node"))
-    led = materialize(_follow(nodes, _final_leaders(_star_edges(memberships))))
+    led = materialize(_follow(nodes, component_leaders(_star_edges(memberships))))
     components = led.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     shared = lookup_join(led, components.where(F.col("size") > 1), ["leader"])
     return shared.select("node", F.coalesce("component", "node").alias("component"), "size").fillna(1, "size")
@@ -54,11 +56,14 @@ def _edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.where(F.col(one) != F.col(other)).select(F.col(one).alias("one"), F.col(other).alias("other"))
 
 
-def _final_leaders(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of ``edges`` a ``leader`` that it shares with exactly the nodes of its component."""
-    steps = []
-    while not steps or not edges.isEmpty():
-        merged = materialize(_contract(edges, seed=len(steps)))
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``leader`` that it shares with exactly the nodes of its component.
+
+    ``edges`` has the columns ``one`` and ``other``, and is computed once.
+    """
+    edges, steps = materialize(edges), []
+    while (remaining := edges.count()) or not steps:
+        merged = materialize(_contract(edges, seed=len(steps), tasks=1 + remaining // _MIN_EDGES_PER_TASK))
         steps.append(merged.where("is_first").select("node", "leader"))
         edges = _edges(merged, "root", "leader")
 
@@ -69,7 +74,7 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
     return leaders
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     """One row per ``node`` and merge that saw it: the ``root`` it got there, and the first root as its ``leader``.
 
     Edges are partitioned by both ends, so those of a hub are spread like any others.
@@ -77,7 +82,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["one"].dataType.simpleString()
     lots = {f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("one", "other")}
     # Sorted, so that a task that is run again cuts its edges into the same merges.
-    drawn = edges.distinct().sortWithinPartitions("other", "one").withColumns(lots)
+    drawn = edges.distinct().coalesce(tasks).sortWithinPartitions("other", "one").withColumns(lots)
     roots = drawn.mapInArrow(_merge_edges, f"node {node_type}, root {node_type}, lot bigint")
     by_lot = Window.partitionBy("node").orderBy("lot", "root")
     return roots.select(
@@ -101,11 +106,11 @@ def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.concat_tables(pa.table({"node": edges[end], "lot": edges[f"{end}_lot"]}) for end in ("one", "other"))
         nodes = ends.group_by(["lot", "node"]).aggregate([]).sort_by([("lot", "ascending"), ("node", "ascending")])
         one, other = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("one", "other"))
-        roots = nodes.take(_least_connected(one, other, len(nodes)))
+        roots = nodes.take(least_connected(one, other, len(nodes)))
         yield from pa.table({"node": nodes["node"], "root": roots["node"], "lot": roots["lot"]}).to_batches()
 
 
-def _least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+def least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
     """For each of the nodes 0 to ``size`` - 1, the least node that the edges connect it to."""
     roots = np.arange(size, dtype=one.dtype)
     while (apart := one != other).any():
