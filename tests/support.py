@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -44,9 +45,9 @@ def run_sql(source_dir: str, query: str) -> pa.Table:
     """Run a query on DuckDB, with the source tables under their names."""
     with duckdb.connect() as connection:
         # Copied in, because Parquet statistics leave NaN out and would mislead DuckDB's optimizer.
-        for name in RAW_SCHEMAS:
-            if name in query:
-                connection.execute(f"CREATE TABLE {name} AS FROM '{source_dir}/{name}.parquet'")
+        for path in Path(source_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", query):
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM '{path}'")
         return connection.sql(query).to_arrow_table()
 
 

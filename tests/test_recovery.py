@@ -4,34 +4,12 @@ from __future__ import annotations
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, run_sql
 from tunelake.jobs import JOBS
 from tunelake.specs import specification
 
 
-@pytest.fixture
-def forgetful_executors(spark, monkeypatch):
-    """Drop all shuffle output and all cached blocks before every action, as the loss of all executors would."""
-    context = spark.sparkContext._jsc
-
-    def after_a_loss(action):
-        def run(*arguments, **options):
-            services = context.sc().env()
-            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-            for rdd_id in context.getPersistentRDDs():
-                services.blockManager().master().removeRdd(rdd_id, True)
-            return action(*arguments, **options)
-
-        return run
-
-    frame = type(spark.range(1))
-    for name in ("collect", "count", "isEmpty", "checkpoint", "toArrow"):
-        monkeypatch.setattr(frame, name, after_a_loss(getattr(frame, name)))
-    monkeypatch.setattr(DataFrameWriter, "parquet", after_a_loss(DataFrameWriter.parquet))
-
-
 @pytest.mark.usefixtures("forgetful_executors")
 def test_the_loss_forces_a_recomputation(spark, tmp_path):
     path = tmp_path / "numbers.csv"

@@ -14,6 +14,7 @@ from tunelake.plans import features, marts, staging
 from tunelake.quality.audits import quarantine_catalog_rows
 from tunelake.sources import files
 from tunelake.sources.lake import Lake
+from tunelake.sources.tables import Table
 from tunelake.specs import specification
 
 
@@ -105,6 +106,30 @@ def test_a_half_loaded_raw_table_is_not_read(spark, awkward, tmp_path):
         Lake(spark, awkward, str(tmp_path)).raw("catalog_tracks")
 
 
+def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"))
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+        with pytest.raises(Exception, match="made-up failure"):
+            table.replace(spark.range(100).where(F.isnull(F.assert_true(F.col("id") < 99, "made-up failure"))))
+        assert table.is_complete() and table.read().count() == size
+
+
+def test_a_table_can_be_read_while_it_is_replaced_and_keeps_two_versions_at_most(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"))
+    table.replace(spark.range(1))
+    for number in range(11):
+        before = table.read()
+        table.replace(before.withColumn("id", F.col("id") + 1))
+        assert (before.first().id, table.read().first().id) == (number, number + 1)
+    assert len(list((tmp_path / "numbers").iterdir())) == 2
+
+
+def test_key_tests_derive_the_shared_models_once(spark, typical):
+    read = {path.rpartition("/")[2] for path in JOBS["model_key_tests"](spark, typical).inputFiles()}
+    assert not read & {"catalog_tracks.parquet", "chart_songs.parquet", "play_windows.parquet"}
+
+
 class FakeSession:
     """Just enough of a session, and of its context, to choose a shared folder."""
 

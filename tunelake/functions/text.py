@@ -14,6 +14,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """Text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def has_text(text: Column | str) -> Column:
     """True for text that is neither null nor empty."""
     return F.octet_length(text) > 0

@@ -46,7 +46,7 @@ class ModelRegistry:
         version = max(map(int, taken), default=0) + 1
         model.save(self.path(name, version))
         logged = small_frame(self._runs.spark, [run], _RUN_SCHEMA).withColumn("trained_at", utc_now())
-        self._runs.partition(model=name, version=version).replace(logged)
+        self._runs.partition(model=name, version=version).overwrite(logged)
         return version
 
     def path(self, name: str, version: int) -> str:

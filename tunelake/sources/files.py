@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -26,10 +28,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose presence records that a step is done."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, which means the same on every machine."""
+    """``path`` with its file system, so that it means the same on every machine and in the catalog."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -44,7 +52,8 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches and that outlives each of them: ``spark.checkpoint.dir``.
 
-    Only a session that runs in a single process may leave it unset and gets a temporary folder.
+    Only a session that runs in a single process may leave it unset and gets a temporary folder, which
+    is removed when the process ends.
     """
     context = spark.sparkContext
     with _SCRATCH_LOCK:
@@ -53,6 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not runs_in_one_process(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tunelake-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from tunelake.sources import files
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VERSION_MARK = "_VERSION_"
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few rows, such as a job's report, into a DataFrame without starting Python workers."""
@@ -29,7 +32,11 @@ def partitions_in(rows: DataFrame, column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table at ``path``."""
+    """A Parquet table at ``path``.
+
+    Its files lie right there, unless it is written with ``replace``. It then has two folders that take turns, and
+    its content is that of the one with the higher version mark.
+    """
 
     spark: SparkSession
     path: str
@@ -38,49 +45,72 @@ class Table:
         """Tell whether anything was ever written here."""
         return files.exists(self.spark, self.path)
 
+    def location(self) -> str:
+        """The folder that holds the table's files at present."""
+        _, folder = self._latest_version()
+        return f"{self.path}/{folder}" if folder else self.path
+
     def is_complete(self) -> bool:
-        """Tell whether the last ``replace`` ran to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Tell whether a write of the whole table has run to its end."""
+        return files.exists(self.spark, f"{self.location()}/_SUCCESS")
 
     def partition(self, **values: object) -> Table:
         """The folder of one partition, as a table of its own."""
         folders = [f"{column}={value}" for column, value in values.items()]
-        return Table(self.spark, "/".join([self.path, *folders]))
+        return Table(self.spark, "/".join([self.location(), *folders]))
 
     def partition_values(self, column: str, holding: str | None = None) -> list[str]:
         """List the values of the first partition column, optionally only those ``holding`` a path."""
         pattern = f"{column}=*/{holding}" if holding else f"{column}=*"
-        found = files.matching(self.spark, self.path, pattern)
+        found = files.matching(self.spark, self.location(), pattern)
         return [path.split("/")[0].removeprefix(f"{column}=") for path in found]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Read the table. Without a ``schema``, the files' own is used."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path)
+        return reader.parquet(self.location())
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Read a table that may not have received its first rows yet."""
         return self.read(schema) if self.exists() else small_frame(self.spark, [], schema)
 
-    def read_partitions(self, schema: StructType | str, column: str, values: Iterable[object]) -> DataFrame:
-        """Read some existing partitions without listing the files of the others."""
-        paths = [self.partition(**{column: value}).path for value in values]
+    def read_partitions(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+        """Read some existing partitions, such as ``day=2024-04-22``, without listing the files of the others."""
+        location = self.location()
+        paths = [f"{location}/{folder}" for folder in folders]
         if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", location).parquet(*paths)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
-        """Make ``rows`` the table's whole content and return what it then holds.
+        """Make ``rows``, which may be read from the table, its whole content, and return what it then holds.
 
+        The old content stays the table's until the new is complete, and stays readable until the next ``replace``.
         Without ``rebalance`` nothing is shuffled, and each task writes a file to each partition.
         """
+        version, current = self._latest_version()
+        spare = Table(self.spark, f"{self.path}/{'version-b' if current == 'version-a' else 'version-a'}")
+        spare.overwrite(rows, partition_by, rebalance)
+        files.mark(self.spark, f"{spare.path}/{_VERSION_MARK}{version + 1}")
+        return spare.read(rows.schema).select(*rows.columns)
+
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+        """Write ``rows`` in place. This suits a partition, or a folder whose old content nobody needs."""
         writer = _writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "static")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
-        return self.read(rows.schema).select(*rows.columns)
+        writer.options(**MARK_SUCCESS).parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to a table without partitions, leaving its files as they are."""
+        rows.write.mode("append").parquet(self.location())
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> None:
         """Replace the partitions that occur in ``rows``, which may themselves be read from the table."""
-        _writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        _writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").parquet(self.location())
+
+    def _latest_version(self) -> tuple[int, str | None]:
+        marks = files.matching(self.spark, self.path, f"version-{{a,b}}/{_VERSION_MARK}*")
+        versions = [(int(mark.partition(_VERSION_MARK)[2]), mark.partition("/")[0]) for mark in marks]
+        return max(versions, default=(0, None))
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:
