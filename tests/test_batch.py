@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from tests.plain_csv import parse_delivery
-from tests.support import assert_same_rows, data_files, read_table, run_sql, write_tables
+from tests.support import assert_same_rows, at, data_files, read_table, run_sql, write_tables
 from tunelake.plans import batch
 from tunelake.plans.ingest import ENCODINGS
 from tunelake.schemas import AUDIO_FEATURES
@@ -59,6 +60,7 @@ class Chain:
 
     def run(self, strict=False, run_id="trial"):
         stages = [self.stage(name) for name in ("load", "check", "publish")]
+        run_id = run_id or batch.default_run_id(self.lake, stages, strict)
         summary = batch.run_stages(self.lake, stages, run_id, strict, retry_seconds=0)
         return [row.status for row in summary.orderBy("stage_no").collect()]
 
@@ -82,6 +84,33 @@ def test_a_restart_goes_on_at_the_unfinished_stage(chain):
     assert chain.calls == {"load": 1, "check": 4, "publish": 1}
 
 
+@pytest.fixture
+def set_clock(monkeypatch):
+    return lambda clock: monkeypatch.setattr(batch, "datetime", SimpleNamespace(now=lambda zone: at(clock)))
+
+
+def test_a_restart_in_the_next_hour_finishes_the_interrupted_run(chain, set_clock):
+    chain.crashes = 3
+    set_clock("10:59")
+    with pytest.raises(OSError):
+        chain.run(run_id=None)
+    set_clock("11:01")
+    assert chain.run(run_id=None) == ["ok"] * 3
+    assert chain.calls == {"load": 1, "check": 4, "publish": 1}
+    for _ in range(2):
+        chain.run(run_id=None)
+    assert chain.calls == {"load": 2, "check": 5, "publish": 2}
+
+
+def test_the_hour_after_a_refused_delivery_loads_anew(chain, set_clock):
+    chain.passes = False
+    for clock in ("10:00", "11:00"):
+        set_clock(clock)
+        with pytest.raises(batch.ChecksFailed):
+            chain.run(strict=True, run_id=None)
+    assert chain.calls == {"load": 2, "check": 2}
+
+
 def test_a_strict_run_stops_until_the_check_passes(chain):
     chain.passes = False
     for _ in range(2):

@@ -86,14 +86,27 @@ def run_stages(lake: Lake, stages: Sequence[Stage], run_id: str, strict: bool, r
             continue
         size, failed = _execute_with_retries(stage, lake, retry_seconds)
         outcome = (stage.name, size, failed, "failed" if failed else "ok")
-        record.replace(small_frame(lake.spark, [outcome], _RECORD_SCHEMA).withColumn("finished_at", utc_now()))
+        record.overwrite(small_frame(lake.spark, [outcome], _RECORD_SCHEMA).withColumn("finished_at", utc_now()))
         log.info("Run %s finished %s: %d rows, %d failed checks.", run_id, stage.name, size, failed)
         if failed and strict:
-            raise ChecksFailed(f"{failed} checks of {stage.name} failed; see {lake.table('ops', stage.name).path}.")
+            verdicts = lake.table("ops", stage.name).location()
+            raise ChecksFailed(f"{failed} checks of {stage.name} failed; see {verdicts}.")
     rows = summary.read(f"{_RECORD_SCHEMA}, stage_no int")
     return rows.select("stage_no", "stage", "row_count", "failed_checks", "status").orderBy("stage_no")
 
 
+def default_run_id(lake: Lake, stages: Sequence[Stage], strict: bool) -> str:
+    """The latest run if it was interrupted, however long ago, and otherwise the current UTC hour.
+
+    A strict run that a failed check ended was not interrupted: the next hour must load the corrected delivery.
+    """
+    schema = f"{_RECORD_SCHEMA}, finished_at timestamp_ntz, run_id string, stage_no int"
+    latest = lake.table("ops", "batch_runs").read_or_empty(schema).orderBy(F.desc("finished_at")).first()
+    if latest and latest.stage_no < len(stages) and not (strict and latest.failed_checks):
+        return latest.run_id
+    return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H")
+
+
 def hourly_batch_run(
     spark: SparkSession,
     source_dir: str,
@@ -105,12 +118,12 @@ def hourly_batch_run(
 ) -> DataFrame:
     """Load, check, model, test and score, each stage reading what the one before it wrote.
 
-    Calling it again with the same ``run_id``, by default the current UTC hour, skips finished stages.
-    A stage that crashes is tried twice more. Failed checks are recorded; if ``strict``, the first one
-    also ends the run with ``ChecksFailed``.
+    Calling it again with the same ``run_id`` skips finished stages. By default it goes on with an interrupted
+    run, or else starts that of the current UTC hour. A stage that crashes is tried twice more. Failed checks are
+    recorded; if ``strict``, the first one also ends the run with ``ChecksFailed``.
     """
-    run_id = run_id or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H")
-    return run_stages(Lake(spark, source_dir, warehouse_dir), STAGES, run_id, strict, retry_seconds)
+    lake = Lake(spark, source_dir, warehouse_dir)
+    return run_stages(lake, STAGES, run_id or default_run_id(lake, STAGES, strict), strict, retry_seconds)
 
 
 def _execute_with_retries(stage: Stage, lake: Lake, retry_seconds: float) -> tuple[int, int]:
