@@ -14,6 +14,7 @@ from tunelake.ml import evaluation, recipes, scoring, training
 from tunelake.ml.metrics import classification_metrics, regression_metrics
 from tunelake.ml.registry import ModelRegistry, TrainingRun
 from tunelake.schemas import AUDIO_FEATURES
+from tunelake.session import run_concurrently
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
 
@@ -139,11 +140,34 @@ def test_score_model_estimates_unknown_popularity(spark, source):
     assert (test.prediction - test.popularity).abs().mean() < 5
 
 
-def test_pooled_rare_genres_are_trained_on_but_never_predicted(spark, source, monkeypatch):
-    monkeypatch.setattr(recipes, "MAX_GENRES", 2)
-    rows = training.train_genre_classifier(spark, source).toPandas()
-    assert len(rows) == USABLE - 2
-    assert set(rows.predicted_genre) == set(rows[~rows.is_test].genre.value_counts().index[:2])
+@pytest.mark.parametrize("max_fit_rows", [recipes.GENRE_FIT_ROWS, 100])
+def test_every_fitted_genre_is_a_class_and_every_track_is_scored(spark, tmp_path, warehouse, monkeypatch, max_fit_rows):
+    monkeypatch.setitem(recipes.FOREST, "numTrees", 2)
+    tables = learnable_tables(1400)
+    tables["global_tracks"] = [{"track_id": f"t{number}", "artist_genres": f"g{number}"} for number in range(1400)]
+    source = write_tables(tmp_path / "source", **tables)
+    rows = training.train_genre_classifier(spark, source, warehouse, max_fit_rows=max_fit_rows).toPandas()
+    classes = ModelRegistry(Lake(spark, source, warehouse)).load(GENRE_MODEL).stages[-1].getLabels()
+    trained_on = set(rows[~rows.is_test].genre)
+    assert len(rows) == 1400 and len(trained_on) > 1024
+    assert len(classes) == min(max_fit_rows, len(trained_on)) and set(rows.predicted_genre) <= set(classes) <= trained_on
+
+
+def test_the_three_models_reach_their_bars_on_the_largest_tables(spark, data_dir):
+    def split(rows, is_test):
+        assert 0.14 <= is_test.mean() <= 0.26
+        return rows[~is_test], rows[is_test]
+
+    def error_ratio(train, test, label):
+        return ((test.prediction - test[label]) ** 2).mean() / ((train[label].mean() - test[label]) ** 2).mean()
+
+    jobs = (training.train_popularity_model, training.train_popularity_score, training.train_genre_classifier)
+    labels, scores, genres = run_concurrently(spark, lambda job: job(spark, str(data_dir / "sf0.1")).toPandas(), jobs)
+    assert error_ratio(*split(labels, labels.is_test), "popularity_label") < 1
+    rated = scores[scores.split_name != "unlabelled"]
+    assert error_ratio(*split(rated, rated.split_name == "test"), "popularity") <= 0.9**2
+    train, test = split(genres, genres.is_test)
+    assert (test.genre == test.predicted_genre).mean() >= (test.genre == train.genre.mode()[0]).mean() + 0.1
 
 
 def test_too_few_labels_give_no_genre_model_but_still_scores(spark, tmp_path, caplog):

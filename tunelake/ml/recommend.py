@@ -8,7 +8,6 @@ compared with each other or scored against the whole catalogue.
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,9 @@ EVENT_WEIGHTS = {"play": 1.0, "like": 3.0, "share": 3.0, "skip": -0.5}
 
 # A taste group's own evidence is blended with that of this many average listeners.
 PRIOR_LISTENERS = 20
-MAX_TASTE_GROUPS = 256
+
+# More groups fit tastes more closely, but each then has less evidence; a hundred listeners per group are enough.
+TASTE_GROUPS = 16
 
 # The taste of listeners who have shown no liking yet, and the ranking that fills up all short lists.
 _EVERYONE = -1
@@ -52,8 +53,8 @@ def track_affinities(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(affinities, catalog, ["track_id"], "left_semi", keys_like=events)
 
 
-def taste_groups(events: DataFrame, met: DataFrame, sounds: DataFrame) -> DataFrame:
-    """Every listener of ``events``, with the number of tracks ``met`` and a ``taste`` group."""
+def taste_groups(events: DataFrame, met: DataFrame, sounds: DataFrame, groups: int) -> DataFrame:
+    """Every listener of ``events``, with the number of tracks ``met`` and a ``taste``, one of so many ``groups``."""
     has_sound = F.isnotnull(AUDIO_FEATURES[0])
     weight = F.when(has_sound, F.col("affinity"))
     taste = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in AUDIO_FEATURES]
@@ -61,7 +62,6 @@ def taste_groups(events: DataFrame, met: DataFrame, sounds: DataFrame) -> DataFr
     everyone = events.select("user_id").dropna().distinct()
     profiles = checkpoint(everyone.join(profiles, "user_id", "left").fillna(0, "tracks_met"))
 
-    groups = min(MAX_TASTE_GROUPS, math.isqrt(profiles.where(has_sound).count() // 8))
     grouped = with_cluster(profiles.where(has_sound), AUDIO_FEATURES, groups, "taste", SEED)
     listeners = grouped.unionByName(profiles.where(~has_sound).withColumn("taste", F.lit(_EVERYONE)))
     return materialize(listeners.select("user_id", "tracks_met", "taste"))
@@ -92,22 +92,36 @@ def hit_rates(offered: DataFrame, discoveries: DataFrame) -> DataFrame:
 
 
 def recommend_tracks(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    count: int = 10,
+    groups: int = TASTE_GROUPS,
 ) -> DataFrame:
-    """Offer each listener catalogue tracks that are new to them and that listeners of their taste enjoy."""
+    """Offer each listener catalogue tracks that are new to them and that listeners of their taste enjoy.
+
+    Listeners are clustered into ``groups`` tastes, however many listeners there are.
+    """
     lake = Lake(spark, source_dir, warehouse_dir)
     events, catalog = lake.events(), _catalog_ids(lake)
     met = materialize(track_affinities(events, catalog))
-    return best_unmet_tracks(taste_groups(events, met, track_sounds(lake)), met, catalog, count)
+    return best_unmet_tracks(taste_groups(events, met, track_sounds(lake), groups), met, catalog, count)
 
 
 def recommendation_backtest(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, count: int = 10, days: int = 7
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    count: int = 10,
+    groups: int = TASTE_GROUPS,
+    days: int = 7,
 ) -> DataFrame:
     """Check the recommender against what listeners went on to enjoy, next to one overall chart for everyone.
 
     Both learn from all but the last ``days``. A discovery is a track that a known listener enjoyed in
-    those days and had not met before.
+    those days and had not met before. Use it to choose the number of taste ``groups``.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
     events, catalog = lake.events(), _catalog_ids(lake)
@@ -116,7 +130,7 @@ def recommendation_backtest(
     past = events.where(~is_held_out)
 
     met = materialize(track_affinities(past, catalog))
-    listeners = taste_groups(past, met, track_sounds(lake))
+    listeners = taste_groups(past, met, track_sounds(lake), groups)
     enjoyed = track_affinities(events.where(is_held_out), catalog).where(F.col("affinity") > 0)
     by_known = lookup_join(enjoyed, listeners, ["user_id"], "left_semi", keys_like=events)
     discoveries = materialize(by_known.join(met, ["user_id", "track_id"], "left_anti"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import all_finite
-from tunelake.ml.recipes import GENRE, INPUTS, POPULARITY, POPULARITY_SCORE, SEED, Recipe
+from tunelake.ml.recipes import GENRE, GENRE_FIT_ROWS, INPUTS, POPULARITY, POPULARITY_SCORE, SEED, Recipe
 from tunelake.ml.registry import ModelRegistry, TrainingRun
+from tunelake.operators.ranking import sample_up_to
 from tunelake.plans.features import FEATURE_STORE, publish_features
 from tunelake.session import run_concurrently
 from tunelake.sources.files import checkpoint
@@ -55,13 +57,16 @@ def train(lake: Lake, recipe: Recipe) -> DataFrame:
         return rows.limit(0).select(*shown, F.lit(None).cast(recipe.prediction_type).alias(recipe.prediction))
 
     usable = rows.where(is_usable)
+    fitted, fit_rows = usable.where(is_training), min(train_rows, recipe.max_fit_rows or train_rows)
+    if fit_rows < train_rows:
+        fitted = sample_up_to(fitted, fit_rows)
     # MLlib draws its samples by partition and position; with both fixed, a rerun gives the same model.
-    partitions = max(_MIN_PARTITIONS, math.ceil(train_rows / _ROWS_PER_PARTITION))
-    model = recipe.fit(usable.where(is_training).repartition(partitions, "track_id").sortWithinPartitions("track_id"))
+    partitions = max(_MIN_PARTITIONS, math.ceil(fit_rows / _ROWS_PER_PARTITION))
+    model = recipe.fit(fitted.repartition(partitions, "track_id").sortWithinPartitions("track_id"))
     predictions = checkpoint(model.transform(usable).select(*shown, recipe.prediction))
     metrics = recipe.measure(predictions.where(is_tested), recipe.label, recipe.prediction)
 
-    parameters = {**recipe.parameters, "label": recipe.label, "test_share": TEST_SHARE}
+    parameters = {**recipe.parameters, "label": recipe.label, "test_share": TEST_SHARE, "fit_rows": fit_rows}
     run = TrainingRun({key: str(value) for key, value in parameters.items()}, INPUTS, train_rows, test_rows, metrics)
     version = ModelRegistry(lake).register(recipe.name, model, run)
     log.info("Registered %s version %d: %s", recipe.name, version, run)
@@ -80,9 +85,15 @@ def train_popularity_model(spark: SparkSession, source_dir: str, warehouse_dir:
     return train(Lake(spark, source_dir, warehouse_dir), POPULARITY)
 
 
-def train_genre_classifier(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train a new version of the model that tells a track's genre from its sound and recent plays."""
-    return train(Lake(spark, source_dir, warehouse_dir), GENRE)
+def train_genre_classifier(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, max_fit_rows: int = GENRE_FIT_ROWS
+) -> DataFrame:
+    """Train a new version of the model that tells a track's genre from its sound and recent plays.
+
+    It is fitted on at most ``max_fit_rows`` training rows, drawn by hash, each genre among which is a class of its
+    own. Every usable track gets a prediction.
+    """
+    return train(Lake(spark, source_dir, warehouse_dir), replace(GENRE, max_fit_rows=max_fit_rows))
 
 
 def train_popularity_score(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
