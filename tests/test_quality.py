@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 
-import pytest
-
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, message, write_tables
 from tunelake.quality import checks
 from tunelake.quality.rules import Rule, evaluate
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
+from tunelake.streaming.landing import stream_land_events
 
 
 def test_shares_and_bounds_are_inclusive(spark):
@@ -45,7 +44,22 @@ def test_a_crashing_suite_does_not_stop_the_gate(spark, tmp_path, warehouse):
     assert Lake(spark, str(tmp_path), warehouse).table("ops", "quality_verdicts").read().count() == 24
 
 
-def test_an_oversized_rule_table_is_refused_and_not_cut(spark, awkward, monkeypatch):
-    monkeypatch.setattr(checks, "MAX_RULES", 5)
-    with pytest.raises(ValueError, match="More than 5"):
-        checks.quality_rule_runner(spark, awkward)
+def test_rules_are_evaluated_in_chunks_with_the_same_verdicts(spark, awkward, monkeypatch):
+    at_once = checks.quality_rule_runner(spark, awkward)
+    monkeypatch.setattr(checks, "RULES_PER_PLAN", 17)
+    assert_same_rows(checks.quality_rule_runner(spark, awkward), at_once)
+
+
+def test_any_number_of_rules_gets_verdicts(spark, tmp_path):
+    tables = ["artist_profiles" if number % 500 == 0 else "unknown" for number in range(10_001)]
+    rules = [{"rule_id": number, "target_table": table, "rule_type": "row_count"} for number, table in enumerate(tables)]
+    verdicts = checks.quality_rule_runner(spark, write_tables(tmp_path, quality_rules=rules))
+    assert_same_rows(verdicts.groupBy("status").count(), [("pass", 21), ("error", 9980)])
+
+
+def test_rules_about_events_cover_the_landed_ones(spark, tmp_path, warehouse):
+    rule = {"rule_id": 1, "target_table": "play_events", "rule_type": "not_null", "target_column": "country"}
+    tables = {"play_events": [{"event_id": "old", "country": "NO"}], "play_messages": [message(1, "10:00", "10:00")]}
+    source = write_tables(tmp_path / "source", quality_rules=[rule], **tables)
+    stream_land_events(spark, source, warehouse)
+    assert_same_rows(checks.quality_rule_runner(spark, source, warehouse), [(1, 2, 1, "fail")])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tunelake.functions.times import utc_now
+from tunelake.sources.files import materialize
 from tunelake.sources.lake import Lake
 
 
@@ -39,10 +40,15 @@ class Model:
     def read(self, lake: Lake) -> DataFrame:
         """The stored copy if there is one, otherwise the lazy plan that derives the model."""
         if not self.is_stored_in(lake):
-            return self.build(lake)
+            return lake.derived[self.name] if self.name in lake.derived else self.build(lake)
         rows = lake.table(self.layer, self.name).read()
         return rows.drop(self.stamp) if self.stamp else rows
 
+    def derive_once(self, lake: Lake) -> None:
+        """Unless the model is stored, compute it into scratch space for all later reads through this ``lake``."""
+        if not self.is_stored_in(lake):
+            lake.derived[self.name] = materialize(self.build(lake))
+
     def register(self, lake: Lake) -> DataFrame:
         """Register the view of what ``read`` gives, without writing anything."""
         rows = self.read(lake)

@@ -25,9 +25,9 @@ def repeated_tracks(tracks: DataFrame) -> DataFrame:
 
 
 def repeated_events(events: DataFrame) -> DataFrame:
-    """Each event of a known listener and time that has several ids, with their number and the least of them."""
+    """Each event that has several ids, with their number and the least of them. Null equals null."""
     content = [name for name in events.columns if name != "event_id"]
-    same = events.dropna(subset=["user_id", "ts"]).groupBy(*content)
+    same = events.groupBy(*content)
     return same.agg(F.count("*").alias("copies"), F.min("event_id").alias("first_event_id")).where(F.col("copies") > 1)
 
 

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Mapping, Sequence
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.operators.unions import union_all
 from tunelake.plans.marts import FACT_STREAMS, STAR_SCHEMA
-from tunelake.plans.staging import ENRICHED_TRACKS
+from tunelake.plans.staging import CHART_SONGS, ENRICHED_TRACKS, PLAY_WINDOWS
 from tunelake.quality.keys import key_failures
 from tunelake.quality.rules import VERDICT_SCHEMA, Rule, errors, evaluate, suite_rules
 from tunelake.session import run_concurrently
-from tunelake.sources.lake import Lake
-from tunelake.sources.tables import small_frame
+from tunelake.sources.files import scratch_path
+from tunelake.sources.lake import LANDED_EVENTS, Lake
+from tunelake.sources.tables import Table, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ SUITE_TABLES = {
 SUITES = tuple(SUITE_TABLES)
 
 RULE_TARGETS = ("historical_tracks", "artist_profiles", "play_events")
-MAX_RULES = 10_000
+RULES_PER_PLAN = 200
 
 
 def run_suite(lake: Lake, suite: str) -> DataFrame:
@@ -54,15 +55,20 @@ def run_key_tests(lake: Lake) -> DataFrame:
     return results.withColumn("passed", F.col("failures") == 0)
 
 
-def rules_by_table(declared: DataFrame) -> dict[str, list[Rule]]:
-    """Read a table of rules. They are compiled into plans, so more than ``MAX_RULES`` are refused."""
-    rows = declared.head(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} quality rules; split them over several runs.")
-    rules = defaultdict(list)
-    for fields in map(Row.asDict, rows):
-        rules[fields.pop("target_table")].append(Rule(**fields))
-    return dict(rules)
+def run_declared_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The verdict on each row of a table of rules, any number of them, about the named ``tables``.
+
+    Rules are compiled into plans, so they are fetched and evaluated ``RULES_PER_PLAN`` at a time.
+    """
+    spark = declared.sparkSession
+    verdicts, rows = Table(spark, scratch_path(spark)), declared.orderBy("target_table").toLocalIterator()
+    while chunk := list(islice(rows, RULES_PER_PLAN)):
+        rules = defaultdict(list)
+        for fields in map(Row.asDict, chunk):
+            rules[fields.pop("target_table")].append(Rule(**fields))
+        found = [evaluate(tables[name], own) if name in tables else errors(spark, own) for name, own in rules.items()]
+        verdicts.append(union_all(found))
+    return verdicts.read_or_empty(VERDICT_SCHEMA)
 
 
 def quality_raw_suite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -103,7 +109,11 @@ def quality_gate(
 
 def model_key_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test the keys of all models: ``failures`` counts null rows, or values that occur more than once."""
-    return run_key_tests(Lake(spark, source_dir, warehouse_dir))
+    lake = Lake(spark, source_dir, warehouse_dir)
+    if not FACT_STREAMS.is_stored_in(lake):
+        # Each of these is needed again for every model that has to be derived from it.
+        run_concurrently(spark, lambda model: model.derive_once(lake), [ENRICHED_TRACKS, CHART_SONGS, PLAY_WINDOWS])
+    return run_key_tests(lake)
 
 
 def quality_rule_runner(
@@ -112,13 +122,13 @@ def quality_rule_runner(
     """Evaluate the rules kept in the table ``quality_rules``, so that a new rule needs no new code.
 
     A rule is reported as an error if it addresses none of ``tables`` or cannot be evaluated there.
+    Rules about ``play_events`` also cover the events that were landed from the stream.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
-    rules = rules_by_table(lake.raw("quality_rules"))
-    readable = [table for table in rules if table in tables and lake.raw_table(table).exists()]
-    homeless = [rule for table in rules if table not in readable for rule in rules[table]]
-    evaluated = [evaluate(lake.raw_table(table).read(), rules[table]) for table in readable]
-    return union_all([*evaluated, errors(spark, homeless)]).select("rule_id", "checked", "failing", "status")
+    readable = {name: lake.raw_table(name).read() for name in tables if lake.raw_table(name).exists()}
+    if "play_events" in readable and lake.holds("live", LANDED_EVENTS):
+        readable["play_events"] = lake.events()
+    return run_declared_rules(lake.raw("quality_rules"), readable).select("rule_id", "checked", "failing", "status")
 
 
 def _suite_verdicts(lake: Lake, suite: str) -> list[tuple]:

@@ -2,6 +2,5 @@
 SELECT user_id, track_id, event_type, duration_played, device_type, country, ts,
        count(*) AS copies, min(event_id) AS first_event_id
 FROM play_events
-WHERE user_id IS NOT NULL AND ts IS NOT NULL
 GROUP BY ALL
 HAVING copies > 1

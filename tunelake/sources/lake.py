@@ -25,18 +25,24 @@ class Lake:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.source_dir = str(source_dir).rstrip("/")
+        self.derived: dict[str, DataFrame] = {}
         self._warehouse_dir = str(warehouse_dir).rstrip("/") if warehouse_dir else None
         self._lock = threading.Lock()
 
+    @property
+    def warehouse_dir(self) -> str:
+        """The warehouse's folder, which is chosen on first use if none was given."""
+        with self._lock:
+            self._warehouse_dir = self._warehouse_dir or scratch_path(self.spark)
+        return self._warehouse_dir
+
     def source(self, name: str) -> Table:
         """A table as it was given."""
         return Table(self.spark, f"{self.source_dir}/{name}.parquet")
 
     def table(self, layer: str, name: str) -> Table:
         """A table of the warehouse, written or not."""
-        with self._lock:
-            self._warehouse_dir = self._warehouse_dir or scratch_path(self.spark)
-        return Table(self.spark, f"{self._warehouse_dir}/{layer}/{name}")
+        return Table(self.spark, f"{self.warehouse_dir}/{layer}/{name}")
 
     def holds(self, layer: str, name: str) -> bool:
         """Tell whether the warehouse has a folder for this table."""
