@@ -24,6 +24,7 @@ _GRAINS = ["country_device", "country", "device", "total"]
 # A listener's day is suspicious beyond this much listening, or if most of it is one track played this often.
 MAX_DAILY_SECONDS = 20 * 3600
 MIN_SUSPICIOUS_REPEATS = 10
+MAX_PLAY_SECONDS = 3600
 
 
 def ranked_artists(events: DataFrame, credits: DataFrame) -> DataFrame:
@@ -128,14 +129,22 @@ def commonest_transitions(events: DataFrame, count: int) -> DataFrame:
     return commonest.join(leaving, "track_id").select("track_id", "place", "next_track_id", "transitions", share)
 
 
-def implausible_days(events: DataFrame) -> DataFrame:
-    """The listeners' days that show ``signs`` of automated playing, each with its most played track."""
-    plays = events.where(is_type("play")).dropna(subset=["user_id", "track_id", "ts"])
-    tracks = plays.groupBy("user_id", F.to_date("ts").alias("play_date"), "track_id").agg(
-        F.count("*").alias("repeats"), F.sum(F.greatest("duration_played", F.lit(0))).alias("seconds")
+def implausible_days(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The listeners' days that show ``signs`` of automated playing, each with its most played track.
+
+    Clients report absurd durations at times, so a play counts for its track's length at most, and never for more
+    than ``MAX_PLAY_SECONDS``. Plays without a track add their time, but are no repeats of each other.
+    """
+    plays = events.where(is_type("play")).dropna(subset=["user_id", "ts"])
+    lengths = tracks.where(F.col("duration_ms") > 0).select("track_id", "duration_ms")
+    timed = lookup_join(plays.select("user_id", "ts", "track_id", "duration_played"), lengths, ["track_id"])
+    reported = F.greatest("duration_played", F.lit(0))
+    seconds = F.least(reported, F.ceil(F.col("duration_ms") / 1000), F.lit(MAX_PLAY_SECONDS))
+    by_track = timed.groupBy("user_id", F.to_date("ts").alias("play_date"), "track_id").agg(
+        F.count("*").alias("plays"), F.count("track_id").alias("repeats"), F.sum(seconds).alias("seconds")
     )
-    days = tracks.groupBy("user_id", "play_date").agg(
-        F.sum("repeats").alias("plays"),
+    days = by_track.groupBy("user_id", "play_date").agg(
+        F.sum("plays").alias("plays"),
         F.sum("seconds").alias("seconds_played"),
         F.min(F.struct(-F.col("repeats"), "track_id"))["track_id"].alias("top_track_id"),
         F.max("repeats").alias("top_track_plays"),
@@ -200,4 +209,5 @@ def next_track_transitions(
 
 def suspicious_listeners(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the accounts that may be inflating play counts, with the days and tracks concerned."""
-    return implausible_days(Lake(spark, source_dir, warehouse_dir).events())
+    lake = Lake(spark, source_dir, warehouse_dir)
+    return implausible_days(lake.events(), catalog_columns(lake, "duration_ms"))

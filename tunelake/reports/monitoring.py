@@ -43,16 +43,16 @@ def freshness(name: str, rows: DataFrame, time: str, as_of: datetime) -> DataFra
     )
 
 
-def landing_lag(messages: DataFrame, events: DataFrame) -> DataFrame:
+def landing_lag(messages: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """Per shard, the usable messages whose event id is not in ``events`` yet, and how long the oldest has waited.
 
-    The wait is measured up to the shard's newest arrival.
+    The wait is measured up to ``as_of``, so it also grows on a shard that has gone quiet.
     """
     decoded = decode_messages(messages)
     landable_id = F.when(F.isnotnull("event_ts"), F.col("event_id")).alias("event_id")
     # Grouped first, so that neither a much resent event nor the messages without one crowd the join.
     sent = decoded.groupBy("msg_shard", landable_id).agg(
-        F.count("*").alias("copies"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
+        F.count("*").alias("copies"), F.min("arrived_at").alias("first_at")
     )
     compared = sent.join(events.select("event_id", F.lit(True).alias("is_landed")), "event_id", "left")
     is_pending = F.isnotnull("event_id") & F.isnull("is_landed")
@@ -61,7 +61,7 @@ def landing_lag(messages: DataFrame, events: DataFrame) -> DataFrame:
         F.sum("copies").alias("messages"),
         total(F.when(is_pending, F.col("copies"))).alias("pending_messages"),
         oldest_pending.alias("oldest_pending_at"),
-        F.coalesce(whole_seconds_between(oldest_pending, F.max("last_at")), F.lit(0)).alias("lag_seconds"),
+        F.greatest(whole_seconds_between(oldest_pending, time_literal(as_of)), F.lit(0)).alias("lag_seconds"),
     )
 
 
@@ -132,10 +132,12 @@ def stream_health_monitor(
     return small_frame(spark, [status], health.schema).select(time_literal(as_of).alias("as_of"), "*")
 
 
-def stream_consumer_lag(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show for each shard of the topic how many messages still wait to be landed, and since when."""
+def stream_consumer_lag(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: datetime = MESSAGES_ARCHIVED_UNTIL
+) -> DataFrame:
+    """Show for each shard of the topic how many messages still wait to be landed, and how long by ``as_of``."""
     lake = Lake(spark, source_dir, warehouse_dir)
-    return landing_lag(lake.raw("play_messages"), lake.events())
+    return landing_lag(lake.raw("play_messages"), lake.events(), as_of)
 
 
 def source_freshness(

@@ -1,12 +1,14 @@
 -- The days on which a listener played more, or more one-sidedly, than a person would.
+-- uses: enrich_tracks
 WITH tracks AS (
-    SELECT user_id, ts::DATE AS play_date, track_id, count(*) AS repeats,
-           sum(duration_played) FILTER (duration_played > 0) AS seconds
-    FROM play_events
-    WHERE event_type = 'play' AND user_id IS NOT NULL AND track_id IS NOT NULL AND ts IS NOT NULL
+    SELECT user_id, ts::DATE AS play_date, track_id, count(*) AS track_plays, count(track_id) AS repeats,
+           sum(least(greatest(duration_played, 0), CASE WHEN duration_ms > 0 THEN ceil(duration_ms / 1000) END, 3600))
+               AS seconds
+    FROM play_events LEFT JOIN enrich_tracks USING (track_id)
+    WHERE event_type = 'play' AND user_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY ALL
 ), days AS (
-    SELECT user_id, play_date, sum(repeats)::BIGINT AS plays, coalesce(sum(seconds), 0)::BIGINT AS seconds_played,
+    SELECT user_id, play_date, sum(track_plays)::BIGINT AS plays, sum(seconds)::BIGINT AS seconds_played,
            first(track_id ORDER BY repeats DESC, track_id) AS top_track_id, max(repeats) AS top_track_plays
     FROM tracks
     GROUP BY ALL
