@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.operators.skew import hot_key_test, lookup_join, salted_join
+from tunelake.session import shuffle_partitions
 from tunelake.sources.files import materialize
 
 # Scores are written to the shared folder this often, which bounds the plan and the work that a lost executor costs.
 _ITERATIONS_PER_WRITE = 4
+_MAX_LISTED_GROUP = 32
 
 
 def distinct_groups(member_lists: DataFrame) -> DataFrame:
@@ -28,20 +30,26 @@ def distinct_groups(member_lists: DataFrame) -> DataFrame:
 def neighbour_counts(groups: DataFrame) -> DataFrame:
     """The exact number of distinct ``neighbours`` of each ``node`` of ``distinct_groups``.
 
-    A node's largest group, its home, counts by its size alone, so the work does not grow with the square
-    of a huge group. Only members of its smaller groups are listed, to see which of them are new.
+    Nodes that are in just the same large groups form a class, and what large groups link is counted class by
+    class. Only small groups are expanded into pairs, to find the neighbours that no large group has brought.
     """
-    largest = groups.groupBy("node").agg(F.max(F.struct("size", "group")).alias("largest"))
-    homes = largest.select("node", F.col("largest.group").alias("home"))
-    members = groups.select("group", F.col("node").alias("other"))
+    is_large = F.col("size") > _MAX_LISTED_GROUP
+    # Two order-free hashes of a node's large groups name its class, without gathering those groups.
+    signature = F.struct(*[F.bit_xor(F.xxhash64("group", F.lit(half))).alias(f"half_{half}") for half in (0, 1)])
+    classes = materialize(groups.where(is_large).groupBy("node").agg(signature.alias("class")))
+    members = lookup_join(groups, classes, ["node"])
+    linked = materialize(_linked_classes(members.where(is_large)))
 
-    visits = lookup_join(groups.select("node", "group"), homes, ["node"], "inner")
-    met = visits.where(F.col("group") != F.col("home")).join(members, "group").select("node", "home", "other")
-    new = met.distinct().join(members.withColumnRenamed("group", "home"), ["home", "other"], "left_anti")
+    rosters = members.where(~is_large).groupBy("group").agg(F.collect_list(F.struct("node", "class")).alias("roster"))
+    pairs = rosters.select(F.inline("roster"), F.inline("roster").alias("other", "other_class"))
+    met = pairs.where(F.col("node") != F.col("other")).distinct()
+    may_be_linked = F.isnotnull("class") & F.isnotnull("other_class")
+    unlinked = lookup_join(met.where(may_be_linked), linked, ["class", "other_class"], "left_anti")
+    in_small = met.where(~may_be_linked).unionByName(unlinked).select("node", F.lit(1).alias("found"))
 
-    at_home = largest.select("node", (F.col("largest.size") - 1).alias("found"))
-    elsewhere = new.select("node", F.lit(1).alias("found"))
-    return at_home.unionByName(elsewhere).groupBy("node").agg(F.sum("found").alias("neighbours"))
+    reach = linked.groupBy("class").agg((F.sum("nodes") - 1).alias("found"))
+    in_large = lookup_join(classes, reach, ["class"], "inner").select("node", "found")
+    return in_large.unionByName(in_small).groupBy("node").agg(F.sum("found").alias("neighbours"))
 
 
 def page_rank(groups: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -69,3 +77,16 @@ def page_rank(groups: DataFrame, iterations: int, damping: float) -> DataFrame:
         if done % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "score")
+
+
+def _linked_classes(members: DataFrame) -> DataFrame:
+    """Each ``class`` with every ``other_class``, itself included, that shares a group, and the ``nodes`` of that one.
+
+    A group with very many classes is cut into slices, which are paired with it in different tasks.
+    """
+    present = members.groupBy("group", "class").agg(F.count("*").alias("nodes"))
+    rosters = present.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("class", "nodes"))).alias("roster"))
+    slices = rosters.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("roster"), F.lit(_MAX_LISTED_GROUP))))
+    dealt = slices.repartition(shuffle_partitions(members.sparkSession), "group", "first")
+    own = F.explode(F.slice("roster.class", "first", _MAX_LISTED_GROUP)).alias("class")
+    return dealt.select(own, F.inline("roster").alias("other_class", "nodes")).distinct()
