@@ -50,10 +50,10 @@ def _define_follow(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_follow)
     command.add_argument("stream", choices=STREAM_JOBS)
     _add_shared_options(command, has_result=False)
-    origin = command.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the message bus")
+    origin = command.add_mutually_exclusive_group()
+    origin.add_argument("--kafka", metavar="SERVERS", help="servers of the message bus (default: setting kafka.servers)")
     origin.add_argument("--folder", help="folder in which Parquet files of messages appear")
-    command.add_argument("--topic", default="play_events")
+    command.add_argument("--topic", help="default: setting kafka.topic")
     command.add_argument("--checkpoint", help="where progress is kept (default: in the warehouse)")
     command.add_argument("--every", help="interval between micro-batches, such as '1 minute'")
     command.add_argument("--once", action="store_true", help="process what is there, then stop")
@@ -131,10 +131,10 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = STREAM_JOBS[arguments.stream](Lake(spark, arguments.source, arguments.warehouse), arguments.checkpoint)
-    if arguments.kafka:
-        messages = kafka_stream(spark, arguments.kafka, arguments.topic)
-    else:
+    if arguments.folder:
         messages = parquet_stream(spark, arguments.folder)
+    else:
+        messages = kafka_stream(spark, arguments.kafka, arguments.topic)
     if arguments.once:
         job.drain(messages)
     else:

@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tunelake.functions.times import from_instant, parse_iso_time
 from tunelake.operators.projection import computed_once
 from tunelake.schemas import RAW_SCHEMAS, TEXT
+from tunelake.settings import setting
 
 EVENT_FIELDS = ("event_id", "user_id", "track_id", "event_type", "duration_played", "device_type", "country")
 MESSAGE_KEY = ("msg_shard", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 
 # Every field takes any JSON value, so that a parse error always means broken JSON and not a wrong type.
-EVENT_SCHEMA = StructType(
-    [StructField(name, VariantType() if name == "duration_played" else TEXT) for name in (*EVENT_FIELDS, "ts")]
-)
+EVENT_SCHEMA = StructType([StructField(name, TEXT) for name in (*EVENT_FIELDS, "ts")])
 _ENVELOPE = StructType([StructField("items", ArrayType(EVENT_SCHEMA)), StructField("broken", TEXT)])
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# From the end of the last match, all up to the next number outside a string, and that number if it ends a value.
+_UP_TO_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
 
+def kafka_options(spark: SparkSession, servers: str | None = None, topic: str | None = None) -> dict[str, str]:
+    """How to follow the topic from its end. What is not given comes from ``kafka.servers`` and ``kafka.topic``."""
+    return {
+        "kafka.bootstrap.servers": servers or setting(spark, "kafka.servers", "localhost:9092"),
+        "subscribe": topic or setting(spark, "kafka.topic", "play_events"),
+        "startingOffsets": "latest",
+        "failOnDataLoss": "false",
+        # Messages are keyed by track, so one shard may hold most of them; this splits it over tasks.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Follow a Kafka topic from its end, unless ``options`` say otherwise. Needs Spark's Kafka connector."""
-    # Messages are keyed by track, so one shard may hold most of them; minPartitions splits it over tasks.
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {"startingOffsets": "latest", "failOnDataLoss": "false", "minPartitions": str(cores)}
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return from_kafka_records(reader.options(subscribe=topic, **(defaults | options)).load())
+
+def kafka_stream(spark: SparkSession, servers: str | None = None, topic: str | None = None, **options: str) -> DataFrame:
+    """Follow a Kafka topic by ``kafka_options``, unless ``options`` say otherwise. Needs Spark's Kafka connector."""
+    reader = spark.readStream.format("kafka").options(**(kafka_options(spark, servers, topic) | options))
+    return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -67,9 +82,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(F.isnull("event.ts"), "missing_ts")
         .when(F.isnull("event_ts"), "bad_ts")
     )
-    fields = {name: F.col(f"event.{name}") for name in EVENT_FIELDS}
-    fields["duration_played"] = _json_integer(fields["duration_played"])
-    return timed.withColumns({**fields, "reason": reason}).drop("event")
+    fields = {name: _unsealed(F.col(f"event.{name}")) for name in EVENT_FIELDS}
+    fields["duration_played"] = _json_integer(F.col("event.duration_played"))
+    return timed.withColumns({**fields, "reason": reason}).drop("event", "seal")
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
@@ -79,19 +94,31 @@ def valid_events(messages: DataFrame) -> DataFrame:
 
 
 def _with_json_object(messages: DataFrame) -> DataFrame:
-    """Add struct ``event``, null unless the value is exactly one complete UTF-8 JSON object.
+    """Add struct ``event``, null unless the value is exactly one complete UTF-8 JSON object, and its ``seal``.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the middle item of a
-    list makes such a tail an error; the outer items hold the text's own hash, which it cannot imitate.
+    ``from_json`` ignores whatever follows the first value. Parsing the text as the middle item of a list makes such
+    a tail an error. It also respells numbers, so each is first made a string, between ``<seal`` and ``seal>``. The
+    outer items hold the seal too: it is the text's own hash, which the text cannot imitate.
     """
-    seal = F.xxhash64("msg_value").cast("string")
+    seal = F.col("seal")
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    number_as_string = F.concat(F.lit('$1"<'), seal, F.lit("$2"), seal, F.lit('>"'))
+    text = F.regexp_replace(text, F.lit(_UP_TO_NEXT_NUMBER), number_as_string)
     wrapped = F.concat(F.lit('{"items":[{"ts":"'), seal, F.lit('"},'), text, F.lit(',{"ts":"'), seal, F.lit('"}]}'))
-    parsed = messages.select("*", computed_once(envelope=F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
+    sealed = messages.withColumn("seal", F.concat(F.lit("#"), F.hex(F.xxhash64("msg_value"))))
+    parsed = sealed.select("*", computed_once(envelope=F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
     opening, event, closing = (F.get("envelope.items", place) for place in range(3))
     intact = F.isnull("envelope.broken") & (opening["ts"] == seal) & (closing["ts"] == opening["ts"])
     return parsed.withColumn("event", F.when(intact, event)).drop("envelope")
 
 
+def _unsealed(value: Column) -> Column:
+    """A field's text with every number as the message spelt it, whether it stands alone or in a list or object."""
+    opening, closing, quote = F.concat(F.lit("<"), "seal"), F.concat("seal", F.lit(">")), F.lit('"')
+    seals = [F.concat(quote, opening), F.concat(closing, quote), opening, closing]
+    return F.when(value.contains(F.col("seal")), reduce(F.replace, seals, value)).otherwise(value)
+
+
 def _json_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    is_number = value.startswith(F.concat(F.lit("<"), "seal"))
+    return F.when(is_number, F.btrim(F.replace(value, "seal"), F.lit("<>")).try_cast("int"))
