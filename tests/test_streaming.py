@@ -27,10 +27,12 @@ from tunelake.reports import dashboard
 from tunelake.reports.monitoring import stream_consumer_lag, stream_health_monitor
 from tunelake.schemas import RAW_SCHEMAS
 from tunelake.sources.lake import Lake
-from tunelake.sources.messages import decode_messages, from_kafka_records, parquet_stream
+from tunelake.sources.messages import decode_messages, from_kafka_records, kafka_options, parquet_stream
 from tunelake.sources.tables import Table, small_frame
 from tunelake.specs import specification
-from tunelake.streaming import landing, listeners, windows
+from tunelake.streaming import archive, landing, listeners, windows
+from tunelake.streaming.job import RevisingJob
+from tunelake.streaming.resends import SeenIds
 
 EXACT_JOBS = {
     "stream_land_events": landing.EventLanding,
@@ -217,11 +219,18 @@ def test_the_monitor_alerts_until_events_are_landed(spark, tmp_path, warehouse):
 def test_the_lag_shrinks_as_events_are_landed(spark, tmp_path, warehouse):
     messages = [message(1, "10:00", "10:00"), message(2, "10:01", "10:01"), message(3, "10:03", "10:03", event_id=None)]
     source = write_tables(tmp_path / "source", play_messages=messages, play_events=[{"event_id": "e1"}])
-    assert_same_rows(stream_consumer_lag(spark, source, warehouse), [(0, 3, 1, at("10:01"), 120)])
+    assert_same_rows(stream_consumer_lag(spark, source, warehouse, as_of=at("10:03")), [(0, 3, 1, at("10:01"), 120)])
     landing.stream_land_events(spark, source, warehouse)
     assert_same_rows(stream_consumer_lag(spark, source, warehouse), [(0, 3, 0, None, 0)])
 
 
+def test_the_lag_of_a_quiet_shard_grows(spark, tmp_path):
+    messages = [message(1, "01:00", "01:00"), {**message(2, "10:00", "10:00"), "msg_shard": 1}]
+    source = write_tables(tmp_path, play_messages=messages)
+    for clock, waits in {"10:00": [(0, 32_400), (1, 0)], "11:00": [(0, 36_000), (1, 3600)]}.items():
+        assert_same_rows(stream_consumer_lag(spark, source, as_of=at(clock)).select("msg_shard", "lag_seconds"), waits)
+
+
 def test_live_counts_reach_the_dashboard(spark, tmp_path, warehouse):
     logged = [{"window_start": at("09:00"), "track_id": "t", "play_count": 5}]
     messages = [message(1, "10:00", "10:00"), message(2, "10:04", "10:01")]
@@ -247,12 +256,78 @@ def test_a_replay_that_dies_goes_on_where_it_stopped(spark, awkward, warehouse,
     assert_same_rows(resumed, run_sql(awkward, specification("stream_window_upsert")))
 
 
-def test_a_resend_horizon_limits_how_far_back_copies_are_looked_for(spark, topic):
+@pytest.mark.parametrize(
+    ("name", "total"),
+    [
+        ("stream_window_counts", "sum(play_count)"),
+        ("stream_closed_windows", "sum(event_count) + 1"),
+        ("stream_window_upsert", "sum(play_count)"),
+        ("stream_land_events", "count(*)"),
+        ("daily_plays_increment", "sum(play_count)"),
+    ],
+)
+def test_a_resumed_replay_takes_new_messages_whenever_they_arrived(spark, tmp_path, warehouse, name, total):
+    source = tmp_path / "source"
+    write_table(source / "play_events.parquet", "play_events", [])
+    first = [message(2, "10:00", "10:00"), message(3, "10:01", "10:01")]
+    tied, earlier = {**message(3, "10:01", "10:01", event_id="tied"), "msg_shard": 1}, message(1, "09:59", "09:59")
+    # The last message closes every window but its own.
+    for number, messages in enumerate([first, [tied, earlier, message(4, "11:00", "11:00")], []]):
+        write_table(source / "play_messages.parquet" / f"{number}.parquet", "play_messages", messages)
+        result = JOBS[name](spark, str(source), warehouse)
+    assert_same_rows(result.selectExpr(total), [(5,)])
+
+
+def test_a_burst_is_copied_once_into_legs_of_similar_size(spark, tmp_path, warehouse, monkeypatch):
+    burst = [message(offset, "10:00" if offset < 390 else "23:00", "10:00") for offset in reversed(range(400))]
+    lake = Lake(spark, write_tables(tmp_path / "source", play_messages=burst), warehouse)
+    inbox, overwrite, writes = lake.table("inbox", "trial"), Table.overwrite, []
+    monkeypatch.setattr(Table, "overwrite", lambda *given, **options: writes.append(overwrite(*given, **options)))
+    assert len(list(archive.in_arrival_order(lake, inbox, legs=4))) == 4 and len(writes) == 1
+    legs = [row.leg for row in inbox.read().orderBy("msg_offset").collect()]
+    assert legs == sorted(legs) and all(70 < legs.count(leg) < 130 for leg in range(4))
+    assert not list(archive.in_arrival_order(lake, inbox, legs=4))
+
+
+def test_an_event_is_landed_once_however_much_later_it_is_resent(topic):
     stream = topic(landing.EventLanding)
-    stream.send(message(1, "10:00", "2024-04-21T00:00"), message(2, "10:00", "2024-04-20T23:59"))
-    with session_conf(spark, {"spark.tunelake.stream.resend_days": "1"}):
-        landed = stream.send(message(3, "11:00", "11:00", event_id="e1"), message(4, "11:00", "11:00", event_id="e2"))
-    assert_same_rows(landed.select("event_id"), [("e1",), ("e2",), ("e2",)])
+    stream.send(message(1, "10:00", "2024-04-21T00:00"), message(2, "10:00", "2020-04-20T23:59"))
+    landed = stream.send(message(3, "11:00", "11:00", event_id="e1"), message(4, "11:00", "11:00", event_id="e2"))
+    assert_same_rows(landed.select("event_id"), [("e1",), ("e2",)])
+
+
+def test_seen_ids_stay_in_a_few_runs_that_are_never_shuffled(spark, tmp_path):
+    def ids(*numbers):
+        return small_frame(spark, [(f"e{number}",) for number in numbers], "event_id string")
+
+    table = Table(spark, str(tmp_path / "it's ids"))
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        admitted = SeenIds(table, history=ids(-1)).admit(ids(*{-1, batch_id // 2, batch_id}), batch_id)
+        assert_same_rows(admitted, ids(batch_id))
+    assert len(list(tmp_path.glob("*/buckets=8/run=*"))) == 4
+
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "13"}):
+        known = SeenIds(table, history=ids(-1)).known(ids(*range(-5, 20)), 7)
+        assert_same_rows(set(known.collect()), ids(*range(-1, 7)))
+    plan = plan_of(known).partition("Initial Plan")[0]
+    assert plan.count("Bucketed: true") == plan.count("FileScan") == 4
+    assert "ENSURE_REQUIREMENTS" not in plan and "Sort " not in plan
+
+
+@pytest.mark.parametrize("job_class", [job for job in EXACT_JOBS.values() if issubclass(job, RevisingJob)])
+def test_a_late_event_rewrites_only_its_own_hour_and_journals_stay_compact(topic, job_class):
+    def pair(offset, clock):
+        return message(offset, "12:00", clock), message(offset + 1, "12:00", clock, event_type="like")
+
+    stream = topic(job_class)
+    stream.send(*pair(0, "03:47"), *pair(2, "04:47"), *pair(4, "11:47"))
+    tables = [stream.job.output.path, stream.job.journal.table.path]
+    before = list(map(data_files, tables))
+    for offset in (10, 20, 30):
+        stream.send(*pair(offset, "03:47"))
+    for table, files in zip(tables, before):
+        assert {name.partition("/")[0] for name in files ^ data_files(table)} == {"hour=2024-04-22T03"}
+    assert sum("T03" in name for name in data_files(tables[1])) == 2
 
 
 @pytest.mark.parametrize(
@@ -285,6 +360,18 @@ def test_kafka_records_become_messages(spark):
     assert_same_rows(messages, [(7, 2, "t", b"{}", at("10:00"))])
 
 
+def test_the_bus_is_named_by_argument_session_or_environment(spark, monkeypatch):
+    def address(*given):
+        options = kafka_options(spark, *given)
+        return options["kafka.bootstrap.servers"], options["subscribe"]
+
+    assert address() == ("localhost:9092", "play_events")
+    monkeypatch.setenv("TUNELAKE_KAFKA_SERVERS", "bus.example:9092")
+    with session_conf(spark, {"spark.tunelake.kafka.topic": "plays"}):
+        assert address() == ("bus.example:9092", "plays")
+        assert address("other.example:9092", "likes") == ("other.example:9092", "likes")
+
+
 def test_only_one_complete_json_object_is_a_message(spark):
     ts = '"ts": "2024-04-22T10:00:00Z"'
     reasons = {
@@ -306,6 +393,16 @@ def test_only_one_complete_json_object_is_a_message(spark):
 
 def test_durations_must_be_json_integers(spark):
     cases = {"5": 5, "-1": -1, "2147483648": None, "5.0": None, "1e2": None, '"5"': None, "true": None, "[5]": None}
+    cases |= {'{"a":1,"a":2}': None, "1e400": None, "9" * 2000: None, " -2147483648 ": -(2**31)}
     values = [(f'{{"duration_played": {given}, "ts": "2024-04-22T10:00:00"}}'.encode(),) for given in cases]
     decoded = decode_messages(small_frame(spark, values, "msg_value binary")).collect()
     assert [(row.duration_played, row.reason) for row in decoded] == [(wanted, None) for wanted in cases.values()]
+
+
+def test_other_values_in_text_fields_keep_their_json_text(spark):
+    as_given = ["1.10", "1e2", "1E400", "-0", "12345678901234567890.5", "true", '[1.50,"2",{"a":3e0,"a":[]}]']
+    cases = {given: given for given in as_given} | {r'"x\": 1.10, \\"': 'x": 1.10, \\', "null": None, "[ 1 ]": "[1]"}
+    values = [(f'{{"n": 1, "user_id": {given} , "ts": "2024-04-22T10:00:00"}}'.encode(),) for given in cases]
+    decoded = decode_messages(small_frame(spark, [*values, (b"{1: 2}",), (b'{"a": 1.}',)], "msg_value binary")).collect()
+    assert [row.user_id for row in decoded] == [*cases.values(), None, None]
+    assert [row.reason for row in decoded] == [None] * len(cases) + ["malformed"] * 2

@@ -4,56 +4,72 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.times import time_literal
+from tunelake.operators.skew import lookup_join
 from tunelake.session import shuffle_partitions
+from tunelake.sources import files
 from tunelake.sources.lake import Lake
-from tunelake.sources.messages import parquet_stream
+from tunelake.sources.messages import ARRIVAL_ORDER, MESSAGE_KEY, parquet_stream
 from tunelake.sources.tables import Table
 
 # The size of a micro-batch, per shuffle partition. It bounds the state held and the work that a crash loses.
 _BATCH_BYTES = 128 * 1024**2
 _BATCH_MESSAGES = 1_000_000
+_MIN_MESSAGES_PER_TASK = 10_000
 
-_FOLDER_TIME = "%Y%m%dT%H%M%S.%f"
+# Marks a leg that the job has processed.
+_READ = "_READ"
 
 
 def in_file_order(lake: Lake) -> DataFrame:
     """The archive's files as they lie, for jobs whose result does not depend on the order of messages."""
     batch_bytes = _BATCH_BYTES * shuffle_partitions(lake.spark)
-    return parquet_stream(lake.spark, lake.raw_table("play_messages").path, maxBytesPerTrigger=str(batch_bytes))
+    return parquet_stream(lake.spark, lake.raw_table("play_messages").location(), maxBytesPerTrigger=str(batch_bytes))
 
 
 def in_arrival_order(lake: Lake, inbox: Table, legs: int) -> Iterator[DataFrame]:
-    """Copy the archive to ``inbox`` in at least ``legs`` stretches of time, yielding the inbox's stream after each.
+    """Yield the archive as at least ``legs`` streams of similar size, which the caller drains one after another.
 
-    Archive files are in no particular order, and a file stream cannot sort. A later call goes on with
-    the messages that arrived after the last stretch.
+    Archive files are in no particular order and a file stream cannot sort, so the messages are copied to ``inbox``
+    in one pass, a folder for each leg. A later call first finishes what an earlier one left unread, and then copies
+    the messages that are new, by shard and offset, whenever they arrived.
     """
-    archive = lake.raw("play_messages")
-    copied = [datetime.strptime(end, _FOLDER_TIME) for end in inbox.partition_values("until")]
-    new = _stretch_ends(_arrived_after(archive, max(copied, default=None)), legs)
-    stretches = list(pairwise([None, *copied, *new]))
-    # The last stretch of an earlier call may have been left half copied, or unread.
-    for start, end in stretches[max(len(copied) - 1, 0) :]:
-        folder = inbox.partition(until=end.strftime(_FOLDER_TIME))
-        if not folder.is_complete():
-            folder.replace(_arrived_after(archive, start).where(F.col("arrived_at") <= time_literal(end)))
-        yield parquet_stream(lake.spark, inbox.path, recursiveFileLookup="true")
-
-
-def _arrived_after(messages: DataFrame, moment: datetime | None) -> DataFrame:
-    return messages if moment is None else messages.where(F.col("arrived_at") > time_literal(moment))
-
-
-def _stretch_ends(messages: DataFrame, legs: int) -> list[datetime]:
-    first, last, size = messages.agg(F.min("arrived_at"), F.max("arrived_at"), F.count("*")).first()
-    if first is None:
-        return []
-    legs = max(legs, math.ceil(size / _BATCH_MESSAGES / shuffle_partitions(messages.sparkSession)))
-    return sorted({first + (last - first) * leg // legs for leg in range(1, legs + 1)})
+    yield from _unread_legs(inbox)
+    copies = _copies(inbox)
+    new = _not_copied(lake.raw("play_messages"), inbox, copies)
+    if size := new.count():
+        inbox.partition(copy=len(copies)).overwrite(_with_legs(new, size, legs), ["leg"], rebalance=False)
+        yield from _unread_legs(inbox)
+
+
+def _copies(inbox: Table) -> list[int]:
+    return sorted(map(int, inbox.partition_values("copy", holding="_SUCCESS")))
+
+
+def _unread_legs(inbox: Table) -> Iterator[DataFrame]:
+    # A copy is only made when all before it are read.
+    for copy in (inbox.partition(copy=number) for number in _copies(inbox)[-1:]):
+        for leg in sorted(set(copy.partition_values("leg")) - set(copy.partition_values("leg", holding=_READ)), key=int):
+            folder = copy.partition(leg=leg).path
+            yield parquet_stream(inbox.spark, folder, recursiveFileLookup="true")
+            files.mark(inbox.spark, f"{folder}/{_READ}")
+
+
+def _not_copied(archive: DataFrame, inbox: Table, copies: list[int]) -> DataFrame:
+    if not copies:
+        return archive
+    copied = inbox.read_partitions(archive.schema, [f"copy={number}" for number in copies])
+    new_keys = files.materialize(archive.select(*MESSAGE_KEY).join(copied, list(MESSAGE_KEY), "left_anti"))
+    return lookup_join(archive, new_keys, MESSAGE_KEY, "left_semi")
+
+
+def _with_legs(messages: DataFrame, size: int, legs: int) -> DataFrame:
+    """Add ``leg``. Legs are cut at quantiles of the order of arrival, so even a burst of one instant is split."""
+    most_tasks = shuffle_partitions(messages.sparkSession)
+    legs = max(legs, math.ceil(size / _BATCH_MESSAGES / most_tasks))
+    tasks_per_leg = min(most_tasks, math.ceil(size / legs / _MIN_MESSAGES_PER_TASK))
+    ranges = messages.repartitionByRange(legs * tasks_per_leg, *ARRIVAL_ORDER)
+    return ranges.withColumn("leg", F.floor(F.spark_partition_id() / tasks_per_leg))

@@ -9,17 +9,18 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tunelake.session import cached
 from tunelake.sources import files
 from tunelake.sources.lake import Lake
 from tunelake.sources.messages import valid_events
 from tunelake.streaming import archive
-from tunelake.streaming.journal import Journal
+from tunelake.streaming.journal import BatchLog, Journal
 
 log = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
-    """A streaming job from bus messages to the warehouse table ``live/<name>``, which is stored by day.
+    """A streaming job from bus messages to the warehouse table ``live/<name>``, stored by day or hour.
 
     Progress is kept in ``checkpoint_dir``, by default ``checkpoints/<name>`` in the warehouse, so a job
     that is started again with the same source resumes where it stopped.
@@ -28,7 +29,7 @@ class StreamJob(ABC):
     name: ClassVar[str]
     schema: ClassVar[str]
     interval: ClassVar[str] = "1 minute"
-    journal: Journal | None = None
+    journal: BatchLog | Journal | None = None
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         self.lake = lake
@@ -68,7 +69,8 @@ class StreamJob(ABC):
 
     def _checkpointed(self, messages: DataFrame) -> DataStreamWriter:
         # A new checkpoint numbers its batches from 0 again and would overwrite those of the journal.
-        if self.journal and self.journal.days() and not files.exists(self.lake.spark, f"{self.checkpoint_dir}/offsets"):
+        is_new = not files.exists(self.lake.spark, f"{self.checkpoint_dir}/offsets")
+        if is_new and self.journal and self.journal.has_rows():
             raise RuntimeError(f"{self.journal.table.path} was written under another checkpoint.")
         return self.writer(messages).option("checkpointLocation", self.checkpoint_dir)
 
@@ -76,14 +78,13 @@ class StreamJob(ABC):
 class RevisingJob(StreamJob):
     """A job whose output is corrected for events of any lateness.
 
-    Without a watermark, Spark's own state would grow for ever. These jobs hold none: each micro-batch
-    is digested into a journal by day, and only the days it touched are summarised again. Both writes
-    replace whole partitions, so a repeated batch changes nothing. A batch costs as much as the days it
-    touches, which is why these jobs trigger less often than the watermarked ones.
+    Without a watermark, Spark's own state would grow for ever. These jobs hold none: each micro-batch is digested
+    and merged into the hours of a journal that it touches, and only those hours are summarised again. No other
+    hour's files are read or written, and a repeated batch changes nothing.
     """
 
     digest_schema: ClassVar[str]
-    interval = "15 minutes"
+    interval = "5 minutes"
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
@@ -91,21 +92,29 @@ class RevisingJob(StreamJob):
 
     @abstractmethod
     def digest(self, events: DataFrame) -> DataFrame:
-        """Reduce a batch to journal rows, filed under each ``day`` whose output they affect."""
+        """Reduce a batch to journal rows, filed under each ``hour`` whose output they affect."""
 
     @abstractmethod
-    def summarise(self, digests: DataFrame) -> DataFrame:
-        """Compute the output rows of whole days, with their ``day``, from those days' journal rows."""
+    def compact(self, digests: DataFrame) -> DataFrame:
+        """Reduce old and new journal rows to the fewest that say the same about each ``hour``."""
 
-    def record(self, digests: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to the journal."""
-        self.journal.write(digests, batch_id)
+    def summarise(self, digests: DataFrame) -> DataFrame:
+        """Compute the output rows of whole hours, with their ``hour``, from those hours' compacted journal rows."""
+        return digests
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Bring journal and output up to date with one micro-batch."""
-        self.record(self.digest(valid_events(messages)), batch_id)
-        if days := self.journal.days(batch_id):
-            self.output.replace_partitions(self.summarise(self.journal.read(days)), ["day"])
+        self.apply_events(valid_events(messages), batch_id)
+
+    def apply_events(self, events: DataFrame, batch_id: int) -> None:
+        """Do so with the events of the batch that count."""
+        with cached(self.digest(events)) as digests:
+            touched = self.journal.merge(digests, batch_id, self.compact)
+        if touched is not None:
+            self.output.replace_partitions(self.summarise(touched), ["hour"])
+
+    def result(self) -> DataFrame:
+        return self.output.read_or_empty(f"{self.schema}, hour string").drop("hour")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.sources.tables import Table
+from tunelake.sources.tables import Table, partitions_in
 
 
-def days_of(earlier: Column, later: Column) -> Column:
-    """Generate a row for the day of each of two times, or one row if they fall on the same day."""
-    return F.explode(F.array_distinct(F.array(F.to_date(earlier), F.to_date(later))))
+def hour_of(moment: Column | str) -> Column:
+    """The clock hour of a time, in the form ``2024-04-22T07`` that names its folder."""
+    return F.format_string("%sT%02d", F.to_date(moment).cast("string"), F.hour(moment)).alias("hour")
 
 
-class Journal:
-    """A table with one folder per ``day`` of event time and micro-batch.
+def hours_of(earlier: Column, later: Column) -> Column:
+    """Generate a row for the hour of each of two times, or one row if they fall in the same hour."""
+    return F.explode(F.array_distinct(F.array(hour_of(earlier), hour_of(later)))).alias("hour")
+
+
+class BatchLog:
+    """A table that only grows, with one folder per ``day`` of event time and micro-batch.
 
     A batch that is delivered again overwrites its own folders, so nothing is doubled after a failure,
     and an empty batch writes no file. ``columns`` declares the columns besides ``day`` and ``batch_id``.
@@ -30,12 +35,51 @@ class Journal:
         """Store the ``rows`` of a batch, which name their ``day``."""
         self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), ["day", "batch_id"])
 
-    def days(self, batch_id: int | None = None) -> list[str]:
-        """The days for which a batch, or any batch, stored rows."""
-        return self.table.partition_values("day", holding=None if batch_id is None else f"batch_id={batch_id}")
+    def has_rows(self) -> bool:
+        """Tell whether any batch has stored something."""
+        return bool(self.table.partition_values("day"))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.table.read_or_empty(self.schema)
+
+
+class Journal:
+    """What a job knows about each ``hour`` of event time, compacted with every micro-batch that touches the hour.
+
+    An hour has two folders that take turns. A batch reads the one that an earlier batch wrote last and overwrites
+    the other, so it finds the same input however often it fails and is delivered again.
+    """
+
+    def __init__(self, table: Table, columns: str):
+        self.table = table
+        self.schema = f"{columns}, batch_id bigint, hour string, turn int"
+
+    def has_rows(self) -> bool:
+        """Tell whether any batch has stored something."""
+        return bool(self.table.partition_values("hour"))
+
+    def merge(self, rows: DataFrame, batch_id: int, compact: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Add cached ``rows`` to their hours, and return all that these hours then hold; None if there are no rows."""
+        hours = partitions_in(rows, "hour")
+        if not hours:
+            return None
+        current = self._turns_before(hours, batch_id)
+        following = {hour: 1 - current.get(hour, 1) for hour in hours}
+        merged = compact(self._read(current).unionByName(rows))
+        turn = F.col("hour").isin([hour for hour in hours if following[hour]]).cast("int")
+        stamped = merged.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "turn": turn})
+        self.table.replace_partitions(stamped, ["hour", "turn"])
+        return self._read(following)
+
+    def _turns_before(self, hours: list[str], batch_id: int) -> dict[str, int]:
+        known = set(hours) & set(self.table.partition_values("hour"))
+        if not known:
+            return {}
+        stored = self.table.read_partitions(self.schema, [f"hour={hour}" for hour in known])
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        return dict(earlier.groupBy("hour").agg(F.max_by("turn", "batch_id")).collect())
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some of ``days()``."""
-        if days is None:
-            return self.table.read_or_empty(self.schema)
-        return self.table.read_partitions(self.schema, "day", days)
+    def _read(self, turns: dict[str, int]) -> DataFrame:
+        folders = [f"hour={hour}/turn={turn}" for hour, turn in turns.items()]
+        return self.table.read_partitions(self.schema, folders).drop("batch_id", "turn")

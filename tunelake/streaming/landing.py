@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunelake.schemas import RAW_SCHEMAS, ddl
+from tunelake.session import cached
 from tunelake.sources.lake import LANDED_EVENTS, Lake
 from tunelake.sources.messages import decode_messages, valid_events
 from tunelake.streaming.job import StreamJob
-from tunelake.streaming.journal import Journal
-from tunelake.streaming.resends import first_copies, record_unseen
+from tunelake.streaming.journal import BatchLog
+from tunelake.streaming.resends import SeenIds, first_copies
 
 
 class EventLanding(StreamJob):
@@ -22,17 +23,17 @@ class EventLanding(StreamJob):
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
-        self.journal = Journal(self.output, self.schema)
+        self.journal = BatchLog(self.output, self.schema)
+        self.seen = SeenIds(lake.table("seen_ids", self.name), history=lake.raw("play_events"))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Store the batch's events that neither the history nor an earlier batch holds."""
-        history, day = self.lake.raw("play_events"), F.col("ts").cast("date")
         events = valid_events(messages).dropna(subset="event_id").withColumnRenamed("event_ts", "ts")
-        firsts = first_copies(events, *history.columns)
-        record_unseen(self.journal, firsts.withColumn("day", day), batch_id, history.withColumn("day", day))
+        with cached(first_copies(events, *RAW_SCHEMAS["play_events"].names)) as firsts:
+            self.journal.write(self.seen.admit(firsts, batch_id).withColumn("day", F.to_date("ts")), batch_id)
 
     def result(self) -> DataFrame:
         history = self.lake.raw("play_events")

@@ -13,13 +13,13 @@ from tunelake.operators.sessions import END, START, activity_spans, merge_spans
 from tunelake.sources.lake import Lake
 from tunelake.sources.messages import MESSAGE_KEY
 from tunelake.streaming.job import RevisingJob
-from tunelake.streaming.journal import days_of
+from tunelake.streaming.journal import hour_of, hours_of
 
 
 class ListeningSessions(RevisingJob):
     """Keeps each listener's sessions; a late event may extend one or join two.
 
-    Sessions are stored cut at midnight, so that one which never ends does not keep old days open.
+    Sessions are stored cut at each full hour, so that one which never ends does not keep old hours open.
     ``result`` joins the pieces.
     """
 
@@ -31,16 +31,13 @@ class ListeningSessions(RevisingJob):
     def digest(self, events: DataFrame) -> DataFrame:
         counts = [F.count("*").alias("event_count"), *type_counts(("play",))]
         spans = activity_spans(events.dropna(subset="user_id"), ["user_id"], "event_ts", SESSION_GAP, counts)
-        return spans.withColumn("day", F.to_date(START)).drop("window")
+        return spans.drop("window").select("*", hour_of(START))
 
-    def summarise(self, digests: DataFrame) -> DataFrame:
-        return merge_spans(digests, ["day", "user_id"], SESSION_GAP, self.counts)
+    def compact(self, digests: DataFrame) -> DataFrame:
+        return merge_spans(digests, ["hour", "user_id"], SESSION_GAP, self.counts)
 
     def result(self) -> DataFrame:
-        pieces = super().result()
-        near_midnight = F.to_date(F.col(START) - SESSION_GAP) != F.to_date(F.col(END) + SESSION_GAP)
-        joined = merge_spans(pieces.where(near_midnight), ["user_id"], SESSION_GAP, self.counts)
-        return pieces.where(~near_midnight).unionByName(joined)
+        return merge_spans(super().result(), ["user_id"], SESSION_GAP, self.counts)
 
 
 class LikeAttribution(RevisingJob):
@@ -59,13 +56,17 @@ class LikeAttribution(RevisingJob):
     def digest(self, events: DataFrame) -> DataFrame:
         relevant = events.where(is_type("play") | is_type("like")).dropna(subset=["user_id", "track_id"])
         moment = F.col("event_ts")
-        # A play just before midnight is also filed under the next day, whose first likes it may explain.
-        days = days_of(moment, F.when(is_type("play"), moment + self.reach).otherwise(moment))
-        return relevant.select(*MESSAGE_KEY, "user_id", "track_id", "event_type", moment, days.alias("day"))
+        # A play just before the full hour is also filed under the next one, whose first likes it may explain.
+        hours = hours_of(moment, F.when(is_type("play"), moment + self.reach).otherwise(moment))
+        return relevant.select(*MESSAGE_KEY, "user_id", "track_id", "event_type", moment, hours)
+
+    def compact(self, digests: DataFrame) -> DataFrame:
+        # Any play may yet explain a like that has not arrived, so every row is needed.
+        return digests
 
     def summarise(self, digests: DataFrame) -> DataFrame:
-        likes = digests.where(is_type("like")).drop("event_type", "batch_id")
-        plays, keys = digests.where(is_type("play")), ["day", "user_id", "track_id"]
+        likes = digests.where(is_type("like")).drop("event_type")
+        plays, keys = digests.where(is_type("play")), ["hour", "user_id", "track_id"]
         linked = as_of_times(likes, plays, keys, "event_ts", self.reach, "played_at", row_ids=MESSAGE_KEY)
         return linked.withColumnRenamed("event_ts", "liked_at")
 

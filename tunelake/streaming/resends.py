@@ -2,58 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.functions.text import sql_string
 from tunelake.operators.dedup import best_row_per_key
-from tunelake.operators.sizing import is_small
-from tunelake.session import cached
-from tunelake.settings import setting
+from tunelake.operators.sizing import estimated_bytes
+from tunelake.operators.unions import union_all
+from tunelake.session import shuffle_partitions
+from tunelake.sources import files
 from tunelake.sources.messages import ARRIVAL_ORDER
-from tunelake.streaming.journal import Journal
+from tunelake.sources.tables import MARK_SUCCESS, Table
 
 
 def first_copies(events: DataFrame, *columns: str) -> DataFrame:
-    """The ``columns`` of the first message of each event id, and of every message without one, by ``copy_key``."""
+    """The ``columns`` of the first message of each event id, and of every message without one."""
     # A message without an id goes by its place in the topic, so that such messages form no hot key.
-    key = F.coalesce(_id_key(), F.concat_ws("/", "msg_offset", "msg_shard")).alias("copy_key")
-    return best_row_per_key(events.select(key, *ARRIVAL_ORDER, *columns), ["copy_key"], keep=columns)
+    key = F.coalesce(F.concat("event_id", F.lit("#")), F.concat_ws("/", "msg_offset", "msg_shard")).alias("copy_key")
+    return best_row_per_key(events.select(key, *ARRIVAL_ORDER, *columns), ["copy_key"], keep=columns).drop("copy_key")
 
 
-def record_unseen(journal: Journal, firsts: DataFrame, batch_id: int, history: DataFrame | None = None) -> None:
-    """Write those ``first_copies`` whose event id is in no earlier batch of the journal, nor in ``history``.
+class SeenIds:
+    """The event ids of a ``history`` and of all micro-batches so far, bucketed so that a lookup never shuffles them.
 
-    All rows need an ``event_id`` and a ``day``. Every stored id is looked at, unless the setting
-    ``stream.resend_days`` says by how many days at most the event times of two copies differ.
+    They lie in a few runs, which are merged as a binary counter carries: after ``n`` batches there is a run for each
+    bit that is set in ``n``, holding the ids of that many batches. So an id is rewritten a logarithmic number of
+    times, and a batch only ever overwrites a run that is out of use, which makes it safe to repeat.
     """
-    with cached(firsts):
-        # Counting also fills the cache, after which the size of the batch is known.
-        if firsts.count() == 0:
-            return
-        known, keys = _known_keys(journal, batch_id, history, _horizon(firsts)), firsts.select("copy_key")
-        if is_small(keys):
-            # The stored ids are then only scanned, and not shuffled.
-            known = known.join(F.broadcast(keys), "copy_key", "left_semi")
-        journal.write(firsts.join(known, "copy_key", "left_anti").drop("copy_key"), batch_id)
-
-
-def _horizon(firsts: DataFrame) -> str | None:
-    """The first day on which earlier copies of a batch's events may be filed; None for any day."""
-    resend_days = setting(firsts.sparkSession, "stream.resend_days")
-    if resend_days is None:
-        return None
-    return firsts.agg(F.date_sub(F.min("day"), int(resend_days)).cast("string")).first()[0]
-
-
-def _known_keys(journal: Journal, batch_id: int, history: DataFrame | None, since: str | None) -> DataFrame:
-    days = None if since is None else [day for day in journal.days() if day >= since]
-    seen = journal.read(days).where(F.col("batch_id") < batch_id).select("event_id")
-    if history is not None:
-        recent = history if since is None else history.where(F.col("day") >= since)
-        seen = seen.unionByName(recent.select("event_id"))
-    return seen.dropna().select(_id_key().alias("copy_key"))
-
-
-def _id_key() -> Column:
-    """An event id with an ending that no place in the topic has."""
-    return F.concat("event_id", F.lit("#"))
+
+    def __init__(self, table: Table, history: DataFrame | None = None):
+        self._table, self._history = table, history
+
+    def admit(self, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """Record the ids of a batch's cached ``first_copies``, and return those rows whose id is new or null."""
+        ids = firsts.select("event_id").dropna()
+        carried = ((batch_id + 1) & ~batch_id).bit_length() - 1
+        merged = [self._read(firsts.sparkSession, self._run(level)) for level in range(carried)]
+        self._write(union_all([ids, *merged]), self._run(carried))
+        new = firsts.dropna(subset="event_id").join(self.known(ids, batch_id), "event_id", "left_anti")
+        return new.unionByName(firsts.where(F.isnull("event_id")))
+
+    def known(self, ids: DataFrame, batch_id: int) -> DataFrame:
+        """The ``ids`` found in the history or earlier batches, once per find. Stored ids stream past a hash table."""
+        runs = [self._run(level) for level in range(batch_id.bit_length()) if batch_id >> level & 1]
+        stored = [self._read(ids.sparkSession, run) for run in (*runs, *self._history_runs)]
+        wanted = ids.repartition(self._buckets, "event_id").hint("shuffle_hash")
+        return union_all([ids.limit(0), *(run.join(wanted, "event_id", "left_semi") for run in stored)])
+
+    @cached_property
+    def _buckets(self) -> int:
+        """As many as the session had shuffle partitions when the first ids were stored."""
+        return int(next(iter(self._table.partition_values("buckets")), shuffle_partitions(self._table.spark)))
+
+    @cached_property
+    def _history_runs(self) -> list[Table]:
+        """The history is indexed once, and again only if its files change."""
+        if self._history is None:
+            return []
+        state = repr((sorted(self._history.inputFiles()), estimated_bytes(self._history)))
+        run = self._run(f"history-{hashlib.sha256(state.encode()).hexdigest()[:16]}")
+        if not run.is_complete():
+            self._write(self._history.select("event_id").dropna(), run)
+        return [run]
+
+    def _run(self, name: int | str) -> Table:
+        return self._table.partition(buckets=self._buckets, run=name)
+
+    def _write(self, ids: DataFrame, run: Table) -> None:
+        writer = ids.repartition(self._buckets, "event_id").write.bucketBy(self._buckets, "event_id").sortBy("event_id")
+        with _passing_name(ids.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", "overwrite", path=files.qualified(run.spark, run.path), **MARK_SUCCESS)
+
+    def _read(self, spark: SparkSession, run: Table) -> DataFrame:
+        with _passing_name(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} (event_id string) USING parquet CLUSTERED BY (event_id) SORTED BY (event_id) "
+                f"INTO {self._buckets} BUCKETS LOCATION {sql_string(files.qualified(spark, run.path))}"
+            )
+            return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since Spark knows buckets only through its catalog. The files outlast the name."""
+    name = f"tunelake_ids_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunelake.functions.events import ALLOWED_LATENESS, COUNT_WINDOW, is_type, type_counts
+from tunelake.functions.events import ALLOWED_LATENESS, COUNT_COLUMNS, COUNT_WINDOW, is_type, type_counts
 from tunelake.functions.text import has_text
 from tunelake.functions.times import clock_window, duration_text, from_instant, hour_start, to_instant
 from tunelake.operators.ranking import top_per_group
@@ -17,12 +18,13 @@ from tunelake.plans.marts import track_attributes
 from tunelake.plans.staging import latest_window_totals
 from tunelake.plans.windows import track_window_counts, with_window_columns
 from tunelake.schemas import WINDOW_COUNTS_SCHEMA, ddl
+from tunelake.session import cached
 from tunelake.sources.files import materialize
 from tunelake.sources.lake import LIVE_WINDOWS, Lake
 from tunelake.sources.messages import valid_events
 from tunelake.streaming.job import RevisingJob, StreamJob
-from tunelake.streaming.journal import Journal, days_of
-from tunelake.streaming.resends import first_copies, record_unseen
+from tunelake.streaming.journal import BatchLog, hour_of, hours_of
+from tunelake.streaming.resends import SeenIds, first_copies
 
 _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz"
 
@@ -36,6 +38,11 @@ def _watermarked_windows(messages: DataFrame, key: str, counts: list[Column]) ->
     return with_window_columns(windows.withColumn("window", in_utc))
 
 
+def _added_up(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """One row for all that are equal but for their ``counts``."""
+    return rows.groupBy(*rows.drop(*counts).columns).agg(*[F.sum(name).alias(name) for name in counts])
+
+
 class WindowCounts(StreamJob):
     """Logs the running totals of changed windows at each trigger; events over ten minutes late may be lost."""
 
@@ -44,7 +51,7 @@ class WindowCounts(StreamJob):
 
     def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
         super().__init__(lake, checkpoint_dir)
-        self.journal = Journal(self.output, self.schema)
+        self.journal = BatchLog(self.output, self.schema)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         totals = _watermarked_windows(messages, "track_id", type_counts())
@@ -70,17 +77,21 @@ class ExactWindowCounts(RevisingJob):
 
     name = "exact_window_counts"
     schema = ddl(WINDOW_COUNTS_SCHEMA)
-    digest_schema = "event_id string, track_id string, event_type string, event_ts timestamp_ntz"
+    digest_schema = schema
 
-    def digest(self, events: DataFrame) -> DataFrame:
-        firsts = first_copies(events, "event_id", "track_id", "event_type", "event_ts")
-        return firsts.withColumn("day", F.to_date("event_ts"))
+    def __init__(self, lake: Lake, checkpoint_dir: str | None = None):
+        super().__init__(lake, checkpoint_dir)
+        self.seen = SeenIds(lake.table("seen_ids", self.name))
 
-    def record(self, digests: DataFrame, batch_id: int) -> None:
-        record_unseen(self.journal, digests, batch_id)
+    def apply_events(self, events: DataFrame, batch_id: int) -> None:
+        with cached(first_copies(events, "event_id", "track_id", "event_type", "event_ts")) as firsts:
+            super().apply_events(self.seen.admit(firsts, batch_id), batch_id)
 
-    def summarise(self, digests: DataFrame) -> DataFrame:
-        return track_window_counts(digests, "event_ts")
+    def digest(self, events: DataFrame) -> DataFrame:
+        return track_window_counts(events, "event_ts").drop("day").select("*", hour_of("window_start"))
+
+    def compact(self, digests: DataFrame) -> DataFrame:
+        return _added_up(digests, COUNT_COLUMNS)
 
 
 class TrendingTracks(RevisingJob):
@@ -96,16 +107,19 @@ class TrendingTracks(RevisingJob):
     def digest(self, events: DataFrame) -> DataFrame:
         plays = events.where(is_type("play")).dropna(subset="track_id")
         quarters = plays.groupBy(clock_window("event_ts", self.slide)["start"].alias("quarter_start"), "track_id")
-        # The first quarters of a day also belong to hours that began the day before.
+        # A quarter also belongs to windows that began in the clock hour before it.
         start = F.col("quarter_start")
-        days = days_of(start - (self.length - self.slide), start)
-        return quarters.agg(F.count("*").alias("plays")).withColumn("day", days)
+        return quarters.agg(F.count("*").alias("plays")).select("*", hours_of(start - (self.length - self.slide), start))
+
+    def compact(self, digests: DataFrame) -> DataFrame:
+        return _added_up(digests, ["plays"])
 
     def summarise(self, digests: DataFrame) -> DataFrame:
         spread = digests.select("*", clock_window("quarter_start", self.length, self.slide))
-        hours = spread.where(F.to_date("window.start") == F.col("day")).groupBy("window", "track_id")
-        played = hours.agg(F.sum("plays").alias("plays"))
-        return with_window_columns(top_per_group(played, ["window"], self.places, [F.desc("plays"), "track_id"]))
+        own = spread.where(hour_of("window.start") == F.col("hour"))
+        played = own.groupBy("hour", "window", "track_id").agg(F.sum("plays").alias("plays"))
+        best = top_per_group(played, ["window"], self.places, [F.desc("plays"), "track_id"])
+        return with_window_columns(best).drop("day")
 
 
 class GenreCounts(RevisingJob):
@@ -124,11 +138,11 @@ class GenreCounts(RevisingJob):
         # Counting before the join leaves a hot track one row per hour.
         hour = hour_start("event_ts").alias("hour_start")
         tracks = events.groupBy(hour, "track_id").agg(F.count("*").alias("event_count"), *type_counts(("play", "skip")))
-        return self.summarise(tracks.join(self.genres, "track_id", "left"))
+        by_genre = tracks.join(self.genres, "track_id", "left").drop("track_id")
+        return self.compact(by_genre.select("*", hour_of("hour_start")))
 
-    def summarise(self, digests: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("event_count", "play_count", "skip_count")]
-        return digests.groupBy("hour_start", "genre").agg(*sums).withColumn("day", F.to_date("hour_start"))
+    def compact(self, digests: DataFrame) -> DataFrame:
+        return _added_up(digests, ["event_count", "play_count", "skip_count"])
 
 
 def stream_window_counts(
