@@ -64,15 +64,24 @@ def test_catalog_upsert_matches_applying_records_in_turn(spark, source, warehous
     assert data_files(warehouse) == files
 
 
-def test_catalog_upsert_rewrites_only_the_changed_bucket(spark, tmp_path, warehouse):
-    tracks = [{"id": f"t{number}", "name": "old"} for number in range(100)]
+def test_catalog_upsert_leaves_the_base_alone_until_it_compacts(spark, tmp_path, warehouse):
+    def merge(folder, ids, name):
+        content = "\n".join(["id,name", *(f"t{number},{name}" for number in ids)])
+        source = write_tables(tmp_path / folder, landing_files=[delivery(1, "catalog_tracks", content)])
+        merged = incremental.upsert_catalog_delivery(spark, source, warehouse, compact_every=3)
+        return {(row.name, row.change_type): row["count"] for row in merged.groupBy("name", "change_type").count().collect()}
+
+    tracks = [{"id": f"t{number}", "name": "old"} for number in range(300)]
     incremental.upsert_catalog_delivery(spark, write_tables(tmp_path / "first", catalog_tracks=tracks), warehouse)
-    before = data_files(warehouse)
-    source = write_tables(tmp_path / "second", landing_files=[delivery(1, "catalog_tracks", "id,name\nt5,\nt6,old")])
-    merged = incremental.upsert_catalog_delivery(spark, source, warehouse)
-    assert merged.count() == 100
-    assert_same_rows(merged.where("change_type <> 'unchanged'").select("id", "name"), [("t5", None)])
-    assert len(before) > 1 and len(before - data_files(warehouse)) == 1
+    base = data_files(f"{warehouse}/staging/catalog_base")
+    assert merge("a", range(100), "") == {(None, "updated"): 100, ("old", "unchanged"): 200}
+    assert merge("b", range(90, 110), "old") == {(None, "unchanged"): 90, ("old", "updated"): 10, ("old", "unchanged"): 200}
+    assert data_files(f"{warehouse}/staging/catalog_base") == base
+
+    compacted = {(None, "unchanged"): 90, ("old", "unchanged"): 210}
+    assert merge("c", [300], "new") == compacted | {("new", "inserted"): 1}
+    assert Lake(spark, tmp_path, warehouse).table("staging", "catalog_deltas").read().isEmpty()
+    assert merge("d", [300], "newer") == compacted | {("newer", "updated"): 1}
 
 
 def test_artist_refresh_matches_applying_records_in_turn(spark, source, warehouse):

@@ -13,28 +13,43 @@ from tunelake.functions.events import COUNT_COLUMNS, type_counts
 from tunelake.functions.text import match_key
 from tunelake.functions.times import to_instant
 from tunelake.operators.dedup import Preference, best_row_per_key, highest
+from tunelake.operators.sizing import is_small
+from tunelake.operators.skew import lookup_join
 from tunelake.plans.ingest import accepted_records
 from tunelake.plans.marts import DIM_ARTIST
 from tunelake.plans.windows import track_window_counts
-from tunelake.schemas import RAW_SCHEMAS
-from tunelake.session import cached, shuffle_partitions
+from tunelake.schemas import RAW_SCHEMAS, ddl
+from tunelake.session import cached
 from tunelake.sources.files import materialize
 from tunelake.sources.lake import Lake
-from tunelake.sources.tables import Table, partitions_in
+from tunelake.sources.tables import Table, partitions_in, small_frame
 from tunelake.streaming.landing import EventLanding
 
+_CATALOG_BASE, _CATALOG_DELTAS = "catalog_base", "catalog_deltas"
+_DELTA_SCHEMA = f"{ddl(RAW_SCHEMAS['catalog_tracks'])}, merge_no int"
 _DAILY_COUNTS_SCHEMA = (
     "track_id string, play_count bigint, skip_count bigint, like_count bigint,"
     " in_history boolean, last_batch bigint, play_date date"
 )
 
 
+def current_catalog(lake: Lake) -> DataFrame:
+    """The merged catalogue: the latest delta row of each id that has one, and the base rows of all others."""
+    columns = RAW_SCHEMAS["catalog_tracks"]
+    deltas = lake.table("staging", _CATALOG_DELTAS).read_or_empty(_DELTA_SCHEMA)
+    kept = lookup_join(lake.table("staging", _CATALOG_BASE).read(columns), deltas.select("id"), ["id"], "left_anti")
+    return kept.unionByName(best_row_per_key(deltas, ["id"], prefer=[highest("merge_no")]).select(*columns.names))
+
+
 def catalog_changes(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """The newest delivered record of each id that ``catalog`` lacks or holds otherwise, with its ``change_type``."""
     details = [name for name in RAW_SCHEMAS["catalog_tracks"].names if name != "id"]
     candidates = records.dropna(subset="id").drop("record_no")
-    delivered = best_row_per_key(candidates, ["id"], prefer=_newest_delivery(), keep=details)
-    compared = delivered.join(catalog.withColumn("before", F.struct(*details)).drop(*details), "id", "left")
+    delivered = materialize(best_row_per_key(candidates, ["id"], prefer=_newest_delivery(), keep=details))
+    if is_small(ids := delivered.select("id")):
+        # The catalogue is then only scanned, and not shuffled.
+        catalog = catalog.join(F.broadcast(ids), "id", "left_semi")
+    compared = delivered.join(catalog.select("id", F.struct(*details).alias("before")), "id", "left")
     changed = compared.where(~F.col("before").eqNullSafe(F.struct(*details)))
     return changed.withColumn("change_type", F.when(F.isnull("before"), "inserted").otherwise("updated")).drop("before")
 
@@ -111,38 +126,36 @@ def window_counts_backfill(
     table = lake.table("marts", "window_counts")
     table.replace_partitions(counts, ["day"])
     for silent_day in silent_days:
-        table.partition(day=silent_day).replace(counts.drop("day").limit(0))
+        table.partition(day=silent_day).overwrite(counts.drop("day").limit(0))
     return table.read_or_empty(counts.schema).drop("day")
 
 
 def upsert_catalog_delivery(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, buckets: int = 8
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, compact_every: int = 24
 ) -> DataFrame:
     """Merge the delivered catalogue files into the stored catalogue and tell how each track changed.
 
     The newest delivered row of an id replaces the stored one whole, and nothing is deleted. The table
-    starts as the deduplicated source catalogue. It is spread over ``buckets`` folders, of which only
-    those with a real change are rewritten.
+    starts as the deduplicated source catalogue. A merge writes only the rows that really changed, and only
+    one in ``compact_every`` also folds all changes into the base; see ``current_catalog``.
     """
     lake = Lake(spark, source_dir, warehouse_dir)
-    table = lake.table("staging", "current_catalog")
-    # Spark shuffles by the same hash. If the buckets divide its partitions, rows that were grouped or
-    # joined by id are already laid out by bucket.
-    new_bucket, rebalance = F.pmod(F.hash("id"), buckets), shuffle_partitions(spark) % buckets != 0
-    catalog = lake.source("catalog_tracks").read(RAW_SCHEMAS["catalog_tracks"])
-    starting = best_row_per_key(catalog.dropna(subset="id"), ["id"]).withColumn("bucket", new_bucket)
-    if not table.is_complete():
-        table.replace(starting, ["bucket"], rebalance)
+    base, deltas = lake.table("staging", _CATALOG_BASE), lake.table("staging", _CATALOG_DELTAS)
+    if not base.is_complete():
+        catalog = lake.source("catalog_tracks").read(RAW_SCHEMAS["catalog_tracks"])
+        base.replace(best_row_per_key(catalog.dropna(subset="id"), ["id"]))
 
-    stored = table.read(starting.schema)
-    changes = catalog_changes(stored, accepted_records(lake, "catalog_tracks"))
-    changes = materialize(changes.withColumn("bucket", F.coalesce("bucket", new_bucket)))
-    if touched := partitions_in(changes, "bucket"):
-        kept = stored.where(F.col("bucket").isin(touched)).join(changes, "id", "left_anti")
-        table.replace_partitions(kept.unionByName(changes.drop("change_type")), ["bucket"], rebalance)
+    changes = materialize(catalog_changes(current_catalog(lake), accepted_records(lake, "catalog_tracks")))
+    if not changes.isEmpty():
+        merge_no = 1 + (deltas.read_or_empty(_DELTA_SCHEMA).agg(F.max("merge_no")).first()[0] or 0)
+        deltas.append(changes.drop("change_type").withColumn("merge_no", F.lit(merge_no)))
+        if merge_no >= compact_every:
+            # After a stop between these two steps, the deltas merely repeat what the base holds.
+            base.replace(current_catalog(lake))
+            deltas.replace(small_frame(spark, [], _DELTA_SCHEMA))
 
-    merged = table.read(starting.schema).drop("bucket").join(changes.select("id", "change_type"), "id", "left")
-    return merged.fillna("unchanged", "change_type")
+    unchanged = lookup_join(current_catalog(lake), changes.select("id"), ["id"], "left_anti")
+    return unchanged.withColumn("change_type", F.lit("unchanged")).unionByName(changes)
 
 
 def refresh_dim_artist(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -152,7 +165,6 @@ def refresh_dim_artist(spark: SparkSession, source_dir: str, warehouse_dir: str
     """
     lake = Lake(spark, source_dir, warehouse_dir)
     artists = DIM_ARTIST.read(lake) if DIM_ARTIST.is_stored_in(lake) else DIM_ARTIST.publish(lake)
-    # Stored apart first, because the table is about to be replaced by rows that were read from it.
     refreshed = materialize(with_new_profiles(artists, accepted_records(lake, "artist_profiles")))
     if not refreshed.where("is_changed").isEmpty():
         DIM_ARTIST.publish(lake, refreshed.drop("is_changed"))
