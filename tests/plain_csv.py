@@ -6,6 +6,7 @@ import csv
 import io
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -32,6 +33,14 @@ def parse_delivery(source_dir: str, dataset: str) -> list[ParsedFile]:
     return [_parse(file) for file in files if file["dataset"] == dataset]
 
 
+def parse_exports(source_dir: str, dataset: str) -> list[ParsedFile]:
+    contents = defaultdict(bytes)
+    for block in sorted(read_table(source_dir, "export_blocks"), key=lambda block: block["block_id"]):
+        if block["dataset"] == dataset:
+            contents[block["export_id"]] += block["block_bytes"]
+    return [_parse({"dataset": dataset, "file_bytes": content}) for content in contents.values()]
+
+
 def _parse(file: dict) -> ParsedFile:
     parsed = ParsedFile(file)
     types = {column.name: column.dataType.simpleString() for column in RAW_SCHEMAS[file["dataset"]]}

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
-from tests.plain_csv import clean_name, parse_delivery
+from tests.plain_csv import clean_name, parse_delivery, parse_exports
 from tests.support import (
     assert_same_rows,
     data_files,
     delivery,
     largest_task_share,
+    read_table,
     rows_of,
     session_conf,
     write_tables,
@@ -26,11 +28,11 @@ def source(request):
     return request.getfixturevalue(request.param)
 
 
-def test_raw_tables_and_summary_match_a_plain_reader(spark, source, warehouse):
-    summary = ingest.load_raw_files(spark, source, warehouse)
+def assert_loaded_as_by_a_plain_reader(spark, source, warehouse, job, parse):
+    summary = job(spark, source, warehouse)
     expected = []
     for dataset in ingest.ENCODINGS:
-        files = parse_delivery(source, dataset)
+        files = parse(source, dataset)
         failed = sum(not file.usable for file in files)
         records = [tuple(record.values()) for file in files for record in file.accepted]
         status = "missing" if not files else "error" if failed else "ok"
@@ -40,6 +42,31 @@ def test_raw_tables_and_summary_match_a_plain_reader(spark, source, warehouse):
     assert_same_rows(summary, expected)
 
 
+def test_raw_tables_and_summary_match_a_plain_reader(spark, source, warehouse):
+    assert_loaded_as_by_a_plain_reader(spark, source, warehouse, ingest.load_raw_files, parse_delivery)
+
+
+@pytest.mark.parametrize("source", ["typical", "empty"], indirect=True)
+def test_exports_match_a_plain_reader(spark, source, warehouse):
+    assert_loaded_as_by_a_plain_reader(spark, source, warehouse, ingest.load_csv_exports, parse_exports)
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+def test_exports_may_be_cut_into_blocks_anywhere(spark, awkward, tmp_path, warehouse):
+    draw, blocks = random.Random(0), []
+    files = [(file["dataset"], file["file_bytes"]) for file in read_table(awkward, "landing_files")]
+    noise = ['"', '"', '""', ",", ",", "\n", "\r\n", "é", "x", "\\"]
+    files += [("catalog_tracks", ("id,name\n" + "".join(draw.choices(noise, k=300))).encode()) for _ in range(40)]
+    for export_id, (dataset, content) in enumerate(files):
+        while content:
+            size = draw.choice([1, 2, 3, 50])
+            block_id = 7 * len(blocks) - 1000
+            blocks.append({"block_id": block_id, "dataset": dataset, "export_id": export_id, "block_bytes": content[:size]})
+            content = content[size:]
+    source = write_tables(tmp_path / "source", export_blocks=draw.sample(blocks, len(blocks)))
+    assert_loaded_as_by_a_plain_reader(spark, source, warehouse, ingest.load_csv_exports, parse_exports)
+
+
 @pytest.mark.parametrize(
     ("job", "dataset"), [(ingest.load_catalog_files, "catalog_tracks"), (ingest.load_chart_files, "chart_songs")]
 )
@@ -176,7 +203,7 @@ def test_exports_are_loaded_by_header_name_in_their_own_encoding(spark, tmp_path
     assert_same_rows(tracks, [("a", ' Ночь, "x"\ny', 7.5, None), ("b", None, None, None)])
     assert_same_rows(lake.raw("artist_profiles").select("name", "followers"), [("Café", 7)])
     assert not lake.holds("raw", "chart_songs")
-    refused = rows_of(lake.table("quarantine", "catalog_tracks_export").read())
+    refused = rows_of(lake.table("quarantine", "catalog_tracks_export").read().drop("file"))
     assert {record.strip(): reason for record, reason in refused} == {
         "fast,c,z": "bad_value:tempo",
         "1,d": "wrong_field_count",
@@ -184,14 +211,16 @@ def test_exports_are_loaded_by_header_name_in_their_own_encoding(spark, tmp_path
     }
 
 
-def test_a_single_line_export_is_split_over_tasks(spark, tmp_path, warehouse):
-    lines = [f"a{number},{number}" for number in range(5000)]
-    (tmp_path / "artist_profiles.csv").write_text("\n".join(["id,followers", *lines]))
-    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        ingest.load_csv_exports(spark, str(tmp_path), warehouse, multi_line=False)
-    loaded = Lake(spark, str(tmp_path), warehouse).raw("artist_profiles").select("id", "followers")
-    assert_same_rows(loaded, [(f"a{number}", number) for number in range(5000)])
-    assert len(data_files(f"{warehouse}/raw")) > 1
+@pytest.mark.usefixtures("large_scale_plans")
+def test_one_export_with_quoted_line_breaks_is_split_over_tasks(spark, tmp_path, warehouse):
+    profiles = [(f"a{number}", f'é\r\n\n{number},""x""\n') for number in range(20_000)]
+    lines = ["id,name", *(f'{artist},"{name}"' for artist, name in profiles)]
+    (tmp_path / "artist_profiles.csv").write_bytes("\n".join(lines).encode("latin-1"))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        ingest.load_csv_exports(spark, str(tmp_path), warehouse)
+    loaded = Lake(spark, str(tmp_path), warehouse).raw("artist_profiles").select("id", "name")
+    assert_same_rows(loaded, [(artist, name.replace('""', '"')) for artist, name in profiles])
+    assert largest_task_share(loaded) < 0.3
 
 
 def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, warehouse):
@@ -199,5 +228,5 @@ def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, w
     for part, content in enumerate(["id,name\n1,a", "name,id\nb,2"]):
         (tmp_path / "artist_profiles.csv" / f"{part}.csv").write_text(content)
     summary = ingest.load_csv_exports(spark, str(tmp_path), warehouse)
-    assert_same_rows(summary.where("status <> 'missing'").select("dataset", "status"), [("artist_profiles", "error")])
-    assert not Lake(spark, str(tmp_path), warehouse).holds("raw", "artist_profiles")
+    assert_same_rows(summary.where("status <> 'missing'"), [("artist_profiles", 2, 0, 2, 0, "ok")])
+    assert_same_rows(Lake(spark, tmp_path, warehouse).raw("artist_profiles").select("id", "name"), [("1", "a"), ("2", "b")])

@@ -17,8 +17,9 @@ from tunelake.operators.unions import union_all
 from tunelake.schemas import LONG, RAW_SCHEMAS
 from tunelake.session import cached, run_concurrently
 from tunelake.sources import csv_files
-from tunelake.sources.csv_files import LATIN_1, UTF_8, Export, is_accepted, is_file_row
-from tunelake.sources.files import exists
+from tunelake.sources.csv_blocks import file_blocks
+from tunelake.sources.csv_files import LATIN_1, UTF_8, is_accepted, is_file_row
+from tunelake.sources.files import exists, materialize
 from tunelake.sources.lake import Lake
 from tunelake.sources.tables import small_frame
 
@@ -82,45 +83,42 @@ def load_delivered(lake: Lake, dataset: str, row_cap: int | None = None) -> Load
 
     A raw table for which no usable file came stays as it is.
     """
-    refused = F.isnotnull("reason")
     with cached(delivered_records(lake, dataset)) as records:
-        files, files_failed, accepted, rejected = records.agg(
-            F.count_if(is_file_row()),
-            F.count_if(is_file_row() & refused),
-            F.count_if(is_accepted()),
-            F.count_if(~is_file_row() & refused),
-        ).first()
-        if files == 0:
-            return LoadReport(dataset)
-        evidence = records.where(refused).select("file_id", "file_name", "record_no", "record", "reason")
-        lake.table("quarantine", f"{dataset}_delivery").replace(evidence)
-        if files_failed < files:
+        report = _account_for(lake, dataset, "delivery", records, ["file_id", "file_name", "record_no"])
+        if report.files_failed < report.files:
             rows = records.where(is_accepted())
-            if row_cap is not None and row_cap < accepted:
-                rows, accepted = first_records(rows, row_cap), row_cap
+            if row_cap is not None and row_cap < report.rows_loaded:
+                rows, report = first_records(rows, row_cap), report._replace(rows_loaded=row_cap)
             lake.table("raw", dataset).replace(rows.select(*_loaded_schema(dataset).names))
-    return LoadReport(dataset, files, files_failed, accepted, rejected, "error" if files_failed else "ok")
+    return report
+
 
+def exported_blocks(lake: Lake, dataset: str, file_name: str) -> list[DataFrame]:
+    """The blocks of a dataset's exports from the table ``export_blocks`` and from ``file_name``, where these exist."""
+    origins, path = [], f"{lake.source_dir}/{file_name}"
+    if lake.source("export_blocks").exists():
+        blocks = lake.raw("export_blocks").where(F.col("dataset") == dataset)
+        origins.append(blocks.select(F.col("export_id").cast("string"), "block_id", "block_bytes").toDF("file", "place", "bytes"))
+    if exists(lake.spark, path):
+        blocks = materialize(file_blocks(lake.spark, path))
+        # An export without a byte is a file that lacks its header, and not a missing one.
+        origins.append(small_frame(lake.spark, [(path, 0, b"")], blocks.schema) if blocks.isEmpty() else blocks)
+    return origins
 
-def load_export(lake: Lake, dataset: str, export: Export) -> LoadReport:
-    """Replace a raw table with the accepted records of an export, and quarantine the others.
 
-    The raw table stays as it is if the export is absent or its header is unusable.
+def load_exported(lake: Lake, dataset: str, file_name: str, renames: Mapping[str, str]) -> LoadReport:
+    """Replace a raw table with the accepted records of its exports, and quarantine the others.
+
+    The raw table stays as it is if no export is usable.
     """
-    if not exists(lake.spark, export.path):
+    origins, schema = exported_blocks(lake, dataset, file_name), RAW_SCHEMAS[dataset]
+    if not origins:
         return LoadReport(dataset)
-    files = len(lake.spark.read.text(export.path).inputFiles())
-    try:
-        records = csv_files.read_export(lake.spark, export, RAW_SCHEMAS[dataset])
-    except csv_files.UnusableHeader as problem:
-        log.error("%s", problem)
-        return LoadReport(dataset, files, files_failed=files, status="error")
-    with cached(records):
-        accepted, rejected = records.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
-        evidence = records.dropna(subset="reason").select("record", "reason")
-        lake.table("quarantine", f"{dataset}_export").replace(evidence)
-        lake.table("raw", dataset).replace(records.where(F.isnull("reason")).drop("record", "reason"))
-    return LoadReport(dataset, files, 0, accepted, rejected, "ok")
+    records = materialize(csv_files.parse_exports(union_all(origins), schema, ENCODINGS[dataset], renames))
+    report = _account_for(lake, dataset, "export", records, ["file"])
+    if report.files_failed < report.files:
+        lake.table("raw", dataset).replace(records.where(is_accepted()).select(*schema.names))
+    return report
 
 
 def load_datasets(lake: Lake, load: Callable[[str], LoadReport], raise_on_crash: bool = False) -> DataFrame:
@@ -188,21 +186,17 @@ def load_csv_exports(
     *,
     file_names: Mapping[str, str] | None = None,
     renames: Mapping[str, str] | None = None,
-    multi_line: bool = True,
 ) -> DataFrame:
-    """Load full CSV exports that lie in the source folder into typed raw tables and report on each dataset.
+    """Load large CSV exports into typed raw tables, each file with many tasks, and report on each dataset.
 
-    An export is the file or folder ``<dataset>.csv``, unless ``file_names`` calls it otherwise.
-    ``renames`` translates headers, as in ``{"year": "release_year"}``. Turn ``multi_line`` off for
-    exports without line breaks in their fields, so that large files are split.
+    A dataset's exports are its files in the table ``export_blocks``, and the file or folder ``<dataset>.csv`` in the
+    source folder, unless ``file_names`` calls it otherwise. ``renames`` translates headers, as in
+    ``{"year": "release_year"}``. As with deliveries, a file that is damaged anywhere is refused whole.
     """
     lake, file_names = Lake(spark, source_dir, warehouse_dir), file_names or {}
-
-    def load(dataset: str) -> LoadReport:
-        name = file_names.get(dataset, f"{dataset}.csv")
-        return load_export(lake, dataset, Export(f"{lake.source_dir}/{name}", ENCODINGS[dataset], multi_line, renames))
-
-    return load_datasets(lake, load)
+    return load_datasets(
+        lake, lambda dataset: load_exported(lake, dataset, file_names.get(dataset, f"{dataset}.csv"), renames or {})
+    )
 
 
 def load_catalog_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -232,6 +226,21 @@ def csv_header_audit(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return audit_headers(Lake(spark, source_dir, warehouse_dir).raw("landing_files"))
 
 
+def _account_for(lake: Lake, dataset: str, origin: str, records: DataFrame, places: Sequence[str]) -> LoadReport:
+    """Count the files and records of one ``origin``, and quarantine the refused ones with their ``places``."""
+    refused = F.isnotnull("reason")
+    files, files_failed, accepted, rejected = records.agg(
+        F.count_if(is_file_row()),
+        F.count_if(is_file_row() & refused),
+        F.count_if(is_accepted()),
+        F.count_if(~is_file_row() & refused),
+    ).first()
+    if files == 0:
+        return LoadReport(dataset)
+    lake.table("quarantine", f"{dataset}_{origin}").replace(records.where(refused).select(*places, "record", "reason"))
+    return LoadReport(dataset, files, files_failed, accepted, rejected, "error" if files_failed else "ok")
+
+
 def _loaded_schema(dataset: str) -> StructType:
     return StructType([StructField("file_id", LONG), *RAW_SCHEMAS[dataset]])
 

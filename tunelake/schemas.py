@@ -152,6 +152,7 @@ RAW_SCHEMAS = {
     ),
     "play_messages": _columns(msg_offset=LONG, msg_shard=INT, msg_key=TEXT, msg_value=BYTES, arrived_at=TIME),
     "landing_files": _columns(file_id=LONG, dataset=TEXT, file_name=TEXT, delivered_at=TIME, file_bytes=BYTES),
+    "export_blocks": _columns(block_id=LONG, dataset=TEXT, export_id=LONG, block_bytes=BYTES),
     "quality_rules": _columns(
         rule_id=LONG,
         target_table=TEXT,

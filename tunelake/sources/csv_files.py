@@ -1,25 +1,27 @@
 """Reading CSV into declared columns, with a reason for everything that is refused.
 
-An export is one large file, or parts with the same header, and goes through Spark's CSV source.
-A delivery is many files with headers of their own, which arrive as rows with a ``file_bytes`` column.
-It needs a verdict on every file, whereas the CSV source quietly repairs broken encodings and unclosed
-quotes. Deliveries are therefore cut into records and fields with built-in regular expressions, which
-stay in the JVM.
+A delivery is many files with headers of their own, which arrive as rows with a ``file_bytes`` column. An export
+is a large file, which is first cut into segments of whole records. Both need a verdict on every file, whereas
+Spark's CSV source quietly repairs broken encodings and unclosed quotes, and cannot split a file that has quoted
+line breaks. Records and fields are therefore found with built-in regular expressions, which stay in the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tunelake.functions.numbers import parse_double, parse_whole
 from tunelake.functions.text import column_name
 from tunelake.operators.projection import computed_once, convert_columns
+from tunelake.operators.skew import lookup_join
 from tunelake.schemas import DOUBLE, FLAG, INT, LONG, TEXT
+from tunelake.sources.csv_blocks import whole_record_segments
+from tunelake.sources.files import materialize
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -37,50 +39,6 @@ _CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
-class UnusableHeader(ValueError):
-    """An export's header is missing, or names a column that is unknown or repeated."""
-
-
-@dataclass(frozen=True)
-class Export:
-    """A CSV file, or a folder of parts with the same header.
-
-    Without ``multi_line`` no field may hold a line break, and in return a large file is read by many
-    tasks. ``renames`` maps the supplier's normalised header names to column names, where they differ.
-    """
-
-    path: str
-    encoding: str = UTF_8
-    multi_line: bool = True
-    renames: Mapping[str, str] | None = None
-
-
-def read_export(spark: SparkSession, export: Export, schema: StructType) -> DataFrame:
-    """Read an export into the columns of ``schema``, matched by normalised header name.
-
-    A record that is rejected has a ``reason`` and keeps its ``record`` text.
-    """
-    path, renames = export.path, export.renames or {}
-    options = {"encoding": export.encoding, "escape": '"', "multiLine": export.multi_line}
-    lines = spark.read.options(**options).csv(path)
-    if not lines.columns:
-        raise UnusableHeader(f"{path} has no header.")
-    fields = F.array(*lines.columns)
-    header, normalised = lines.select(fields, F.transform(fields, column_name)).first()
-    names = [renames.get(name, name) for name in normalised]
-    if len(set(names) & set(schema.names)) < len(names):
-        raise UnusableHeader(f"{path} has unknown or repeated columns: {header}")
-
-    # With the header as its schema, Spark refuses a part whose columns are in another order.
-    as_text = StructType([StructField(name, TEXT) for name in (*header, "_corrupt_record")])
-    rows = spark.read.options(**options).csv(path, as_text, header=True, enforceSchema=False).toDF(*names, "uneven")
-    texts = F.array(*[F.col(name) if name in names else F.lit(None).cast(TEXT) for name in schema.names])
-    reason = F.when(F.isnotnull("uneven"), "wrong_field_count")
-    records = rows.select("uneven", F.struct(*names).alias("fields"), computed_once(reason=reason, texts=texts))
-    text = F.coalesce("uneven", F.to_csv("fields", {"escape": '"'}))
-    return _keeping_refused_text(_typed(records, schema), text).drop("uneven", "fields")
-
-
 def split_files(files: DataFrame, encoding: str) -> DataFrame:
     """Replace ``file_bytes`` by the file's non-blank ``records``, its ``header`` fields and ``reason``.
 
@@ -105,12 +63,51 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
     All rows keep the file's other columns. A file that fails, or a record that is rejected, has a
     ``reason`` and keeps its header or ``record`` text.
     """
-    details = [name for name in files.columns if name != "file_bytes"]
-    known = F.lit(schema.names)
-    named = split_files(files, encoding).withColumn("names", F.transform("header", column_name))
+    has_large_file = not files.where(F.octet_length("file_bytes") > _LARGE_FILE_BYTES).isEmpty()
+    return _parse_records(split_files(files, encoding), schema, {}, spread=has_large_file)
+
+
+def parse_exports(blocks: DataFrame, schema: StructType, encoding: str, renames: Mapping[str, str]) -> DataFrame:
+    """Like ``parse_files``, for files of any size that come as rows of ``file``, ``place`` and ``bytes``.
+
+    Rows name their ``file`` and ``segment``, within which ``record_no`` counts. ``renames`` maps the supplier's
+    normalised header names to column names, where they differ.
+    """
+    segments = materialize(split_files(whole_record_segments(blocks), encoding))
+    opening = F.when(F.size("records") > 0, F.struct("segment", "header", F.get("records", 0).alias("line")))
+    # Only a file as a whole can lack a header. Of the other two reasons, 'undecodable' is the greater and wins.
+    damage = F.max(F.nullif("reason", F.lit("no_header")))
+    verdicts = segments.groupBy("file").agg(
+        F.min(opening).alias("opening"),
+        F.coalesce(F.min(opening)["segment"], F.min("segment")).alias("first"),
+        F.coalesce(damage, F.when(F.isnull(F.min(opening)), "no_header")).alias("reason"),
+    )
+    judged = lookup_join(segments.drop("header", "reason"), materialize(verdicts), ["file"], "inner")
+
+    is_first = F.col("segment") == F.col("first")
+    records = F.when(is_first, F.col("records")).otherwise(F.array_prepend("records", F.col("opening.line")))
+    as_files = judged.select("file", "segment", "first", records.alias("records"), "opening.header", "reason")
+    return _parse_records(as_files, schema, renames, spread=False).where(is_first | ~is_file_row()).drop("first")
+
+
+def is_file_row() -> Column:
+    """True for the row of ``parse_files`` that stands for a whole file."""
+    return F.col("record_no") == 0
+
+
+def is_accepted() -> Column:
+    """True for the rows of ``parse_files`` that are good records."""
+    return ~is_file_row() & F.isnull("reason")
+
+
+def _parse_records(files: DataFrame, schema: StructType, renames: Mapping[str, str], spread: bool) -> DataFrame:
+    """Turn rows of ``split_files`` into those of ``parse_files``, with ``spread`` in tasks other than the file's."""
+    details = files.drop("records", "header", "reason").columns
+    known, new_names = F.lit(schema.names), F.create_map(*map(F.lit, chain(*renames.items()))).cast("map<string, string>")
+    names = F.transform(F.transform("header", column_name), lambda name: F.coalesce(F.try_element_at(new_names, name), name))
     unknown = F.when(F.size(F.array_except("names", known)) > 0, "unknown_column")
     repeated = F.when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
-    judged = named.select(
+    judged = files.withColumn("names", names).select(
         *details,
         "records",
         F.coalesce("reason", unknown, repeated).alias("reason"),
@@ -120,7 +117,7 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
 
     readable = F.when(F.isnull("reason"), F.col("records")).otherwise(F.array(F.get("records", 0)))
     records = judged.select("*", F.posexplode(readable).alias("record_no", "record")).drop("records")
-    if not files.where(F.octet_length("file_bytes") > _LARGE_FILE_BYTES).isEmpty():
+    if spread:
         records = records.repartition(*details, "record_no")
     cut = records.select("*", computed_once(fields=F.when(~is_file_row(), _fields(F.col("record")))))
     reason = F.coalesce("reason", F.when(F.array_size("fields") != F.col("width"), "wrong_field_count"))
@@ -129,16 +126,6 @@ def parse_files(files: DataFrame, schema: StructType, encoding: str) -> DataFram
     return _keeping_refused_text(_typed(aligned, schema), F.col("record"))
 
 
-def is_file_row() -> Column:
-    """True for the row of ``parse_files`` that stands for a whole file."""
-    return F.col("record_no") == 0
-
-
-def is_accepted() -> Column:
-    """True for the rows of ``parse_files`` that are good records."""
-    return ~is_file_row() & F.isnull("reason")
-
-
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"'))
