@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType
 
 # Stricter than a cast, which also takes "1d", "0x1p3" and "NaN".
 _MANTISSA = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_DECIMAL_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)?\z"
-_WITH_SHORT_EXPONENT = _MANTISSA + r"(?:[eE][+-]?[0-9]{1,3})?\z"
+DECIMAL_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)?\z"
+WITH_SHORT_EXPONENT = _MANTISSA + r"(?:[eE][+-]?[0-9]{1,3})?\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -29,15 +29,15 @@ def all_finite(columns: Iterable[str]) -> Column:
 def parse_double(text: Column) -> Column:
     """Read a finite decimal number with optional sign and exponent."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+    return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
 def parse_exact(text: Column) -> Column:
     """Read a decimal number of up to 20 whole digits without the precision loss of a double."""
     # Rescaling "1e-99999999" as a decimal would take minutes, so long exponents go through a double.
     exact = "decimal(38, 18)"
-    direct = F.when(text.rlike(_WITH_SHORT_EXPONENT), text.try_cast(exact))
-    return direct.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast(exact))
+    direct = F.when(text.rlike(WITH_SHORT_EXPONENT), text.try_cast(exact))
+    return direct.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double").try_cast(exact))
 
 
 def parse_rounded(text: Column, integer_type: DataType | str) -> Column:

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tunelake.ml import evaluation, recommend, scoring, sound, training
-from tunelake.plans import batch, export, features, incremental, ingest, marts, staging
+from tunelake.ml import evaluation, forecast, recommend, scoring, sound, training
+from tunelake.plans import batch, export, features, incremental, ingest, marts, publishing, staging
 from tunelake.quality import audits, checks, profiles
 from tunelake.reports import catalog, dashboard, estimates, listening, monitoring, networks
 from tunelake.streaming import landing, listeners, windows
@@ -38,6 +38,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "Warehouse": (
         batch.hourly_batch_run,
         marts.build_star_schema,
+        publishing.publish_warehouse,
         marts.dim_track,
         marts.dim_artist,
         marts.dim_platform,
@@ -129,6 +130,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         sound.audio_mood_clusters,
         recommend.recommend_tracks,
         recommend.recommendation_backtest,
+        forecast.forecast_track_plays,
     ),
 }
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}

@@ -24,10 +24,11 @@ log = logging.getLogger(__name__)
 
 SONG_KEY = ("title_key", "artist_key")
 
-_TRACK_NAMES = {"id": "track_id", "name": "track_name", "id_artists": "artist_ids"}
+TRACK_NAMES = {"id": "track_id", "name": "track_name", "id_artists": "artist_ids"}
+CHART_NAMES = {"track": "track_name", "artist": "artist_name"}
 
 # The columns of the genre-carrying source that arrive as text, and the types they take.
-_GLOBAL_NUMBERS = {
+GLOBAL_NUMBERS = {
     "track_number": INT,
     "track_popularity": INT,
     "artist_popularity": INT,
@@ -36,7 +37,7 @@ _GLOBAL_NUMBERS = {
 }
 
 # The chart figures that a matching track receives.
-_TRACK_CHART_FIGURES = (
+TRACK_CHART_FIGURES = (
     "service_streams",
     "service_popularity",
     "video_views",
@@ -54,7 +55,7 @@ def clean_tracks(tracks: DataFrame, *keep: str) -> DataFrame:
     """
     distinct = best_row_per_key(tracks, ["id"], keep=keep or None)
     features = [name for name in AUDIO_FEATURES if name in distinct.columns]
-    return distinct.withColumns({name: single_precision(name) for name in features}).withColumnsRenamed(_TRACK_NAMES)
+    return distinct.withColumns({name: single_precision(name) for name in features}).withColumnsRenamed(TRACK_NAMES)
 
 
 def clean_historical(historical: DataFrame, *keep: str) -> DataFrame:
@@ -96,12 +97,12 @@ def typed_chart(chart: DataFrame) -> DataFrame:
     typed = convert_columns(chart, whole, without_separators, lambda text: parse_rounded(text, LONG))
     figures = {name: F.col(name).try_cast(INT) for name in whole if CHART_FIGURES[name] == INT}
     figures["track_score"] = parse_double(without_separators("track_score"))
-    return typed.withColumns(figures).withColumnsRenamed({"track": "track_name", "artist": "artist_name"})
+    return typed.withColumns(figures).withColumnsRenamed(CHART_NAMES)
 
 
 def typed_global_tracks(tracks: DataFrame) -> DataFrame:
     """The genre-carrying track source with typed numbers and upper-case album types."""
-    numbers = {name: parse_rounded(F.trim(name), data_type) for name, data_type in _GLOBAL_NUMBERS.items()}
+    numbers = {name: parse_rounded(F.trim(name), data_type) for name, data_type in GLOBAL_NUMBERS.items()}
     return tracks.withColumns({**numbers, "album_type": F.upper("album_type")})
 
 
@@ -127,11 +128,11 @@ def with_chart(tracks: DataFrame, chart: DataFrame, raw_catalog: DataFrame | Non
     Very common titles are looked for in ``raw_catalog`` if it is given, so that ``tracks`` is computed once.
     """
     songs = best_row_per_key(
-        chart.withColumns(chart_song_key()), SONG_KEY, prefer=[highest("service_streams")], keep=_TRACK_CHART_FIGURES
+        chart.withColumns(chart_song_key()), SONG_KEY, prefer=[highest("service_streams")], keep=TRACK_CHART_FIGURES
     )
     songs = songs.withColumnRenamed("service_popularity", "chart_popularity").withColumn("is_charting", F.lit(True))
     key = track_song_key()
-    titles = None if raw_catalog is None else raw_catalog.withColumnsRenamed(_TRACK_NAMES).withColumns(key)
+    titles = None if raw_catalog is None else raw_catalog.withColumnsRenamed(TRACK_NAMES).withColumns(key)
     matched = lookup_join(tracks.withColumns(key), songs, SONG_KEY, keys_like=titles)
     return matched.withColumn("is_charting", F.isnotnull("is_charting")).drop(*SONG_KEY)
 
@@ -186,7 +187,7 @@ TRACKS_WITH_CHART = Model(
 def catalog_columns(lake: Lake, *columns: str) -> DataFrame:
     """``track_id`` and some catalogue ``columns`` of the enriched tracks, reading as little as possible."""
     if ENRICHED_TRACKS.is_stored_in(lake):
-        return ENRICHED_TRACKS.read(lake).select("track_id", *[_TRACK_NAMES.get(name, name) for name in columns])
+        return ENRICHED_TRACKS.read(lake).select("track_id", *[TRACK_NAMES.get(name, name) for name in columns])
     return clean_tracks(lake.raw("catalog_tracks"), *columns)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tunelake.plans.publishing import open_warehouse
 from tunelake.plans.warehouse import MODELS
 from tunelake.schemas import RAW_SCHEMAS
 from tunelake.sources.lake import Lake
@@ -12,8 +13,11 @@ from tunelake.sources.lake import Lake
 def run_sql(lake: Lake, statement: str) -> DataFrame:
     """Run a statement in which raw tables and models go by ``<layer>_<name>``, as in ``marts_dim_track``.
 
-    Only the names that occur in the statement are opened, so the other tables need not exist.
+    Only the names that occur in the statement are opened, so the other tables need not exist. In a published
+    warehouse, the lasting names such as ``marts.dim_track`` work too.
     """
+    if lake.holds("ops", "relations"):
+        open_warehouse(lake.spark, lake.warehouse_dir)
     continued = {"play_events": lake.events, "play_windows": lake.window_log}
     for name in RAW_SCHEMAS:
         if f"raw_{name}" in statement.lower():
