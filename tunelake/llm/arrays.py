@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -80,9 +81,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash ranges of ``hashes`` by content and order, in constant time for each however long it is."""
-    powers = np.cumprod(np.full(len(hashes) + 1, _ODD))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
-    return mix((sums[ends] - sums[starts]) * powers[len(hashes) - starts])
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (_ODD, _INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 @dataclass(frozen=True)
