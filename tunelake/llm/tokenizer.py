@@ -25,8 +25,8 @@ from tunelake.llm.arrays import offsets_of, text_bytes
 _MAX_CACHED_PIECES = 500_000
 _PIECES_PER_CALL = 2048
 
-# Bytes with which a white space character can begin in UTF-8.
-_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Bytes with which white space can begin in UTF-8, or a special token, before which white space is split otherwise.
+_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 _PUNCTUATION = b'.,;:!?")]}*#$%&'
 
 
@@ -122,7 +122,7 @@ def _splits_at_our_cuts(tokenizer: Tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
     if tokenizer.pre_tokenizer is None or any(token.lstrip or token.rstrip or token.single_word for token in added):
         return False
-    if any(len(_cut(pa.array([token.content + "x"]))[0]) > 1 for token in added):
+    if any(len(_cut(pa.array([f"x {token.content}x"]))[0]) > 1 for token in added):
         return False
     probe = "".join(map("".join, product("sA1 \n.'é", repeat=4)))
     return splits(probe) == [part for piece in _cut(pa.array([probe]))[0].to_pylist() for part in splits(piece)]
