@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import lists_by_owner, offsets_of, runs, structs
-from tunelake.llm.rows import annotate, drawn_lot, in_portions, spread, whole_text
+from tunelake.llm.rows import annotate, in_portions, spread, whole_text
 from tunelake.llm.viterbi import best_spans
+from tunelake.operators.ranking import drawn_lot
 
 UNDETERMINED = "und"
 # A model takes half a megabyte per language and goes to every task.

@@ -1,4 +1,4 @@
-"""What all corpus operators do with rows: naming them, sampling them and handing their texts to NumPy."""
+"""What all corpus operators do with rows: naming them and handing their texts to NumPy."""
 
 from __future__ import annotations
 
@@ -48,20 +48,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(tasks, cores)) if 1 < tasks < 2 * cores else rows
 
 
-def drawn_lot(*columns: str) -> Column:
-    """A number from 0 to below 1 that looks random but follows from the values of ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
-
-
-def sample_up_to(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` distinct rows, drawn by a hash of their values. Reads ``rows`` twice.
-
-    The draw is thinned out before any shuffle, so its cost does not grow with the number of tasks.
-    """
-    lot, share = drawn_lot(*rows.columns), 2 * count / max(rows.count(), 1)
-    return rows.where(lot < share).distinct().orderBy(lot, *rows.columns).limit(count)
-
-
 def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into portions of about ``limit`` bytes of ``text``; no text is cut."""
     for batch in batches:

@@ -1,6 +1,6 @@
 """Labelled findings for the secret scanner, for a corpus whose findings nobody has reviewed yet.
 
-The corpus gives the labels that are beyond doubt: rule matches are secrets, and addresses, numbers and mistyped
+The corpus gives the labels that are beyond doubt: rule matches are secrets, and numbers, hosts and run-together
 words are not. It has no labelled examples of what the rules miss, so random keys of other shapes, and harmless
 tokens that resemble them, are generated and set into its own prose. None of them is a real credential.
 """
@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tunelake.llm.rows import drawn_lot, in_portions, spread, whole_text
+from tunelake.llm.rows import in_portions, spread, whole_text
 from tunelake.llm.secret_candidates import CONTEXT_CHARS, LEARNED, find_candidates
+from tunelake.operators.ranking import drawn_lot
 
 FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
 
 _PLAINLY_HARMLESS = {
     "number": r"[0-9]+([.-][0-9]+)*",
+    "host": r"([a-z][a-z-]*[0-9]{0,3}\.)+[a-z]{2,6}",
     "words": r"[A-Za-z][a-z]+([._-]?[A-Z][a-z]{2,}|[._-][a-z]+)*[._-]?[0-9]{0,4}",
 }
 # Words that are common in the names of variables, files and web addresses.
@@ -67,6 +69,7 @@ _HARMLESS_SHAPES: dict[str, Callable[[Random], str]] = {
     "constant": lambda random: f"{'_'.join(_names(random)).upper()}{random.choice([8, 16, 32, 64])}",
     "release": lambda random: f"{random.choice(_NAME_WORDS)}-{_dotted(random, 3, 20)}-rc{random.randint(1, 9)}",
     "address": lambda random: _dotted(random, 4, 255),
+    "host": lambda random: f"{random.choice(_NAME_WORDS)}{random.randint(1, 99)}.{random.choice(_NAME_WORDS)}.example",
     "time": lambda random: f"{random.randint(1990, 2030)}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T10",
     "uuid": lambda random: str(uuid.UUID(int=random.getrandbits(128), version=4)),
 }

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from typing import TypeVar
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -49,7 +50,7 @@ class Folder:
 
 def locate_folder(spark: SparkSession, path: str) -> Folder:
     """The folder that Spark would mean by ``path``."""
-    return Folder(re.sub("^s3[an]:", "s3:", files.qualified(spark, path)))
+    return Folder(re.sub("^s3[an]:", "s3:", quote(files.qualified(spark, path), safe=":/@")))
 
 
 def create_folder(spark: SparkSession, path: str) -> Folder:
