@@ -101,7 +101,10 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     def among(wanted: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(bytes(byte in wanted for byte in range(256))), bool)
 
-    before_ink = ~among(_SPACE_LEADS)[1:]
+    is_ink = np.append(~among(_SPACE_LEADS), False)
+    # What begins the next text does not follow the end of this one.
+    is_ink[offsets] = False
+    before_ink = is_ink[1:-1]
     line_feeds = (data[:-1] == ord("\n")) & before_ink
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (data[:-1] == ord(" ")) & before_ink | line_feeds
