@@ -48,7 +48,13 @@ def _drawn(random: Random, alphabet: str, shortest: int = 16) -> str:
 
 
 def _names(random: Random) -> list[str]:
-    return random.sample(_NAME_WORDS, random.randint(3, 5))
+    """A few common words and invented ones, so that the network learns what words look like and not a list."""
+
+    def invented() -> str:
+        pattern = "".join(random.choices(["cv", "cvc", "vc", "ccv", "cvcc"], k=random.randint(1, 3)))
+        return "".join(random.choice("aeeiouy" if kind == "v" else "bcdfghjkllmnnpqrrssttvwxz") for kind in pattern)
+
+    return [random.choice([word, invented()]) for word in random.sample(_NAME_WORDS, random.randint(3, 5))]
 
 
 def _dotted(random: Random, parts: int, greatest: int) -> str:
