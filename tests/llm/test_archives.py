@@ -13,7 +13,7 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from tunelake.llm import fixity
-from tunelake.llm.warc import read_archive, read_index, write_archive
+from tunelake.llm.warc import index_files, read_archive, read_index, write_archive
 from tunelake.sources.tables import small_frame
 
 NOON = datetime(2024, 4, 22, 12, tzinfo=UTC)
@@ -55,7 +55,8 @@ def flip(path: Path, offset: int) -> None:
 
 
 def audit(index, **replicas):
-    return fixity.audit_replicas(index, {name: str(path) for name, path in replicas.items()}, range_bytes=1000, fanout=4)
+    folders = {name: str(path) for name, path in replicas.items()}
+    return fixity.audit_replicas(index, folders, range_bytes=1000, fanout=4)
 
 
 def test_pages_come_back_as_they_were(spark, archive):
@@ -67,12 +68,22 @@ def test_files_are_plain_gzipped_warc(archive):
     record_ids = set()
     while content:
         header, _, rest = content.partition(b"\r\n\r\n")
-        assert header.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n") and b"WARC-Date: 2024-04-22T12:00:00Z" in header
+        assert header.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
+        assert b"WARC-Date: 2024-04-22T12:00:00Z" in header
         record_ids.add(re.search(rb"WARC-Record-ID: <urn:uuid:(.+)>", header)[1])
         content = rest[int(re.search(rb"Content-Length: (\d+)", header)[1]) + 4 :]
     assert len(record_ids) == len(PAGES)
 
 
+def test_the_index_can_be_rebuilt_from_the_files_up_to_any_damage(spark, index, mirror):
+    ranges = index.drop("page_id", "url")
+    assert_same_rows(index_files(spark, str(mirror)), ranges)
+    broken = ranges.where("record = 20").first()
+    flip(mirror / broken.file, broken.offset + 30)
+    last = index_files(spark, str(mirror)).where(f"file = '{broken.file}'").orderBy("record").tail(1)
+    assert_same_rows(last, [(*broken[:3], (mirror / broken.file).stat().st_size - broken.offset)])
+
+
 def test_a_url_cannot_break_out_of_its_header(spark, tmp_path):
     write_archive(pages(spark, [(1, "http://é/ \r\nPage-ID: 2", "x")]), str(tmp_path / "archive"), NOON)
     assert_same_rows(read_archive(spark, str(tmp_path / "archive")), [(1, "http://%C3%A9/%20%0D%0APage-ID:%202", "x")])
@@ -86,7 +97,8 @@ def test_sound_replicas_have_no_damage(index, archive, mirror):
 def test_one_flipped_bit_is_found_by_descending_one_branch(index, archive, mirror):
     record = index.where("page_id = 3").first()
     flip(mirror / record.file, record.offset + 54_321)
-    damage = ("mirror", record.file, record.record, record.offset + 54_000, record.offset + 55_000, "altered", "primary")
+    start = record.offset + 54_000
+    damage = ("mirror", record.file, record.record, start, start + 1000, "altered", "primary")
     assert_same_rows(audit(index, primary=archive, mirror=mirror), [damage])
 
     levels = fixity.build_trees(index, {"primary": str(archive), "mirror": str(mirror)}, range_bytes=1000, fanout=4)
@@ -101,9 +113,10 @@ def test_the_majority_finds_files_that_are_cut_grown_or_gone(index, archive, tmp
     (bad / grown).write_bytes((archive / grown).read_bytes() + b"junk")
 
     records = index.selectExpr("file", "record", "offset", "offset + length").collect()
-    missing = [max(record for record in records if record.file == cut), *(record for record in records if record.file == gone)]
+    missing = [max(row for row in records if row.file == cut), *(row for row in records if row.file == gone)]
     size = (archive / grown).stat().st_size
-    expected = [("bad", *record, "missing", "b") for record in missing] + [("bad", grown, None, size, size + 4, "appended", "b")]
+    expected = [("bad", *record, "missing", "b") for record in missing]
+    expected.append(("bad", grown, None, size, size + 4, "appended", "b"))
     assert_same_rows(audit(index, bad=bad, b=archive, c=archive), expected)
 
 

@@ -19,7 +19,8 @@ TEXTS = st.lists(st.text("aAb \n\x00é", max_size=30), min_size=1, max_size=6)
 def test_words_are_those_of_a_plain_split_and_equal_just_if_their_hashes_are(texts):
     words = Words.split(pa.array(["skipped", *texts])[1:], b" \n")
     found = [words.data[start:end].tobytes() for start, end in zip(words.starts, words.ends)]
-    assert [found[start:end] for start, end in pairwise(words.offsets)] == [text.encode().lower().split() for text in texts]
+    by_text = [found[start:end] for start, end in pairwise(words.offsets)]
+    assert by_text == [text.encode().lower().split() for text in texts]
     hashes = words.hashes()
     assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes)))
 

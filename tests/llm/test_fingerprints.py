@@ -45,7 +45,9 @@ def test_some_table_survives_any_difference_within_the_radius(radius, count):
         assert any(difference & mask == 0 for mask in masks)
 
 
-@pytest.mark.parametrize(("shard_size", "chance_bucket_size", "plans"), [(1024, 64, None), (7, -1, "large_scale_plans")])
+@pytest.mark.parametrize(
+    ("shard_size", "chance_bucket_size", "plans"), [(1024, 64, None), (7, -1, "large_scale_plans")]
+)
 def test_the_search_finds_each_close_pair_once(spark, request, monkeypatch, shard_size, chance_bucket_size, plans):
     monkeypatch.setattr(fingerprints, "_CHANCE_BUCKET_SIZE", chance_bucket_size)
     if plans:

@@ -48,7 +48,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
+    nothing = documents(spark, [])
+    assert near_duplicate_groups(nothing).isEmpty() and drop_near_duplicates(nothing).isEmpty()
 
 
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("10m", True), ("-1", False)])

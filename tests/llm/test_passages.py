@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -41,12 +40,13 @@ def plain_removal(rows):
 
     sets = [shingles(line) for line in lines]
     roots = least_linked(list(range(len(sets))), lambda one, other: jaccard(sets[one], sets[other]) >= 0.8)
-    by_root = sorted((roots[number], row, span.start, span.stop) for number, line in enumerate(lines) for row, span in lines[line])
-    clusters = [[(row, range(*span)) for _, row, *span in group] for _, group in groupby(by_root, key=lambda line: line[0])]
+    clusters = defaultdict(list)
+    for number, places in enumerate(lines.values()):
+        clusters[roots[number]] += places
 
     ranks = [2**63 if doc_id is None else doc_id for doc_id, _ in rows]
     shared, removed = defaultdict(set), defaultdict(set)
-    for places in (*windows.values(), *clusters):
+    for places in (*windows.values(), *clusters.values()):
         if len(holders := {ranks[row] for row, _ in places}) > 1:
             for row, span in places:
                 shared[row].update(span)
@@ -71,7 +71,8 @@ def test_small_tables(spark, data_dir):
 @pytest.mark.usefixtures("large_scale_plans")
 def test_odd_rows_and_a_crowd_of_near_copies(spark):
     crowd = [f"{prose(number, 8)}\n{with_edits(prose('crowd', 90), number, number % 4)}\né" for number in range(90)]
-    pasted = [f"ü {prose(number, number)} {prose('pasted', 45 + number % 9).upper()} {prose(-number, 99)}" for number in range(40)]
+    shared = [prose("pasted", 45 + number % 9).upper() for number in range(40)]
+    pasted = [f"ü {prose(number, number)} {passage} {prose(-number, 99)}" for number, passage in enumerate(shared)]
     rows = [*ODD_ROWS, *enumerate([*crowd, *pasted, LONG_TEXT[-700:], "la " * 200, "la " * 60, "lu " * 200], 100)]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), min_recall=0.99999, shard_size=8)
     assert_same_rows(figures(found), plain_removal(rows))

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
 from tests.support import assert_same_rows
+from tunelake.llm import __main__ as command_line
 from tunelake.llm import jobs
 from tunelake.sources.files import materialize
 from tunelake.sources.tables import small_frame
@@ -22,7 +23,7 @@ PLANTED = [
 
 
 def source_of(spark, folder, rows):
-    filled = [(doc_id, text, "ka" if (doc_id or 0) >= 100 else None, None, text and len(text) or None) for doc_id, text in rows]
+    filled = [(*row, "ka" if row in PLANTED else None, None, len(row[1]) if row[1] else None) for row in rows]
     table = small_frame(spark, filled, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     with_clashing_columns(table).write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -47,7 +48,8 @@ def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path):
     masked = f"{prose('leak', 50)} password=[SECRET]"
     assert_same_rows(redacted.exceptAll(clean).select("doc_id", "text", "n_chars"), [(203, masked, len(masked))])
     assert_same_rows(packed.where("start = 0").select("doc_id"), clean.select("doc_id"))
-    assert_same_rows(corpus_pipeline.run(spark, source).groupBy("doc_id").sum("length"), packed.groupBy("doc_id").sum("length"))
+    in_one_go = corpus_pipeline.run(spark, source)
+    assert_same_rows(in_one_go.groupBy("doc_id").sum("length"), packed.groupBy("doc_id").sum("length"))
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
@@ -58,3 +60,10 @@ def test_without_any_language_label_all_texts_with_letters_stay(spark, tmp_path)
     source = source_of(spark, tmp_path, ODD_ROWS[:6])
     kept = corpus_pipeline.filter_languages(spark, jobs.read_table(spark, source), source)
     assert_same_rows(kept.select("doc_id"), [(5,), (6,)])
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    source, output = source_of(spark, tmp_path, PLANTED), str(tmp_path / "result")
+    command_line.main(["benchmark_contamination", "--source", source, "--output", output])
+    assert_same_rows(spark.read.parquet(output).where("contaminated").select("doc_id"), [(202,)])

@@ -57,7 +57,8 @@ def test_typical_documents_keep_every_rule_match_and_gain_few_others(spark, typi
 
 
 def test_rules_match_as_plain_patterns_do_in_odd_rows(spark, model):
-    parts = ["token", "API_KEY", "paſſword", "toKen", "=", " : ", '"', "'", " ", "é😀", "AKIA", "QRSTUVW", "abcdefab", "1"]
+    keywords = ["token", "API_KEY", "paſſword", "toKen", "AKIA"]
+    parts = [*keywords, "=", " : ", '"', "'", " ", "é😀", "QRSTUVW", "abcdefab", "1"]
     draw = Random(0)
     tricky = [(100 + number, "".join(draw.choices(parts, k=14))) for number in range(5000)]
     rows = [*ODD_ROWS, (99, f"{LONG_TEXT} secret={'x' * 3000}"), *tricky]
@@ -70,7 +71,7 @@ def test_rules_match_as_plain_patterns_do_in_odd_rows(spark, model):
 def test_the_network_adds_keys_that_no_rule_knows_and_spares_lookalikes(spark, model):
     draw = Random(0)
     keys = ["".join(draw.choices(ascii_letters + digits, k=32)) for _ in range(100)]
-    harmless = ["getElementsByTagName", "192.168.100.200", "2024-04-22T10", "/usr/lib/python3/site", "annual_report_2023.pdf"]
+    harmless = "getElementsByTagName 192.168.100.200 2024-04-22T10 /usr/lib/python3/site annual_report_2023.pdf".split()
     texts = [f"{prose(value, 9)} {value} {prose(value, 3)}" for value in [*keys, *harmless]]
     found = find_secrets(documents(spark, enumerate(texts)), model).collect()
     values = {row.text[span.start : span.end] for row in found for span in row.secrets}

@@ -86,7 +86,8 @@ def test_typical_documents(spark, typical):
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, end_id):
     path, vocabulary = str(tmp_path / "odd tokens"), tokenizer_file(jobs.FILE_TOKENIZER)
-    index = write_token_files(with_clashing_columns(documents(spark, ODD_ROWS)), path, vocabulary, end_id, tokens_per_file=50)
+    odd = with_clashing_columns(documents(spark, ODD_ROWS))
+    index = write_token_files(odd, path, vocabulary, end_id, tokens_per_file=50)
     assert index.count() > 8
 
     rows = read_token_files(spark, path).orderBy("start").collect()

@@ -143,13 +143,15 @@ def _majority(lanes: Column, total: Column) -> Column:
 
 
 def _classes(fingerprints: DataFrame) -> DataFrame:
-    return materialize(fingerprints.select("fingerprint").dropna().groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    known = fingerprints.select("fingerprint").dropna()
+    return materialize(known.groupBy("fingerprint").agg(F.count("*").alias("copies")))
 
 
 def _neighbours(classes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Rows of a ``fingerprint`` and some of its ``neighbours``, which together name each neighbour once."""
     masks = table_masks(radius, classes.count())
-    filed = classes.select(table_buckets(F.col("fingerprint"), masks), F.struct("fingerprint", "copies").alias("member"))
+    member = F.struct("fingerprint", "copies").alias("member")
+    filed = classes.select(table_buckets(F.col("fingerprint"), masks), member)
     shards = materialize(cut_into_shards(filed, shard_size))
     across = with_later_shards(shards)
     meetings = (

@@ -34,7 +34,9 @@ _LEAF, _INNER = b"\x00", b"\x01"
 _NODE = ["file", "node"]
 
 
-def audit_replicas(index: DataFrame, replicas: Mapping[str, str], range_bytes: int = 4096, fanout: int = 32) -> DataFrame:
+def audit_replicas(
+    index: DataFrame, replicas: Mapping[str, str], range_bytes: int = 4096, fanout: int = 32
+) -> DataFrame:
     """Locate the damage in ``replicas``, given as name and folder, of the archive with this ``index``.
 
     A row is a byte range, ``start`` to ``end``, of at most ``range_bytes`` in which a ``replica`` differs from the
@@ -97,7 +99,8 @@ def _inner_digest(children: Column) -> Column:
 def _outvoted_ranges(records: DataFrame, replicas: list[str]) -> DataFrame:
     leaves = records.select("replica", *_NODE, F.inline("leaves"))
     voted = leaves.withColumn("votes", F.count("*").over(Window.partitionBy(*_NODE, "start", "digest")))
-    by_trust = Window.partitionBy(*_NODE, "start").orderBy(F.desc("votes"), F.array_position(F.lit(replicas), F.col("replica")))
+    named_as = F.array_position(F.lit(replicas), F.col("replica"))
+    by_trust = Window.partitionBy(*_NODE, "start").orderBy(F.desc("votes"), named_as)
     judged = voted.withColumn("right", F.first(F.struct("replica", "held", "digest")).over(by_trust))
     is_tail = F.isnull("end")
     fault = F.when(F.col("held") < F.col("right.held"), "missing").when(is_tail, "appended").otherwise("altered")

@@ -193,7 +193,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts[language] = counts.get(language, 0) + np.bincount(features, minlength=_TABLE_OFFSETS[-1])
     for language, table in counts.items():
         features = np.flatnonzero(table)
-        yield pa.record_batch({"language": np.full(len(features), language), "feature": features, "count": table[features]})
+        languages = np.full(len(features), language)
+        yield pa.record_batch({"language": languages, "feature": features, "count": table[features]})
 
 
 def _score_table(counts: np.ndarray, weight: float) -> np.ndarray:
@@ -223,7 +224,8 @@ def _word_scores(words: _LetterRuns, model: LanguageModel, penalty: int) -> tupl
 
 def _label(texts: pa.Array, model: LanguageModel, penalty: int) -> dict[str, object]:
     if not model.languages:
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "lang_spans": [[]] * len(texts)}
+        count = len(texts)
+        return {"lang_pred": [UNDETERMINED] * count, "score": np.zeros(count), "lang_spans": [[]] * count}
     words = _LetterRuns(texts)
     candidates, scores = _word_scores(words, model, penalty)
     firsts, ends, labels = best_spans(scores, words.offsets, penalty)

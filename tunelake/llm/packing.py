@@ -81,6 +81,14 @@ def pack_documents(
     return sequences.withColumn("padding", padding)
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed ``sequences``, with the ``ids`` that its sequence holds there and their checksum."""
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    own = pieces.withColumn("ids", F.col("ids").substr(4 * F.col("offset") + 1, 4 * F.col("length")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return own.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def pack(documents: Iterable[Piece], capacity: int, max_open: int, fill_gaps: bool) -> Iterator[Window]:
     """Yield windows of at most ``capacity`` ids as they are finished.
 
@@ -112,7 +120,7 @@ class LevelArray:
         self._windows: dict[int, list[Window]] = defaultdict(list)
 
     def best_level(self, size: int) -> int:
-        """The level, 0 for a new window, at which ``size`` ids leave the least sum of squares. Ties go to the fuller."""
+        """The level, 0 for a new window, where ``size`` ids leave the least sum of squares; in a tie, the fuller."""
         leaving, entering = self.counts[: self._capacity - size + 1], self.counts[size:]
         growth = (1 - 2 * leaving) + (2 * entering + 1)
         growth[0] -= 1
@@ -167,7 +175,8 @@ def _as_rows(windows: list[Window], numbers: list[int]) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(windows)), [len(window) for window in windows])
     sizes = np.bincount(owners, lengths).astype(np.int64)
     offsets = offsets_of(lengths)[:-1] - offsets_of(sizes)[owners]
-    pieces = structs(doc_id=pa.array(doc_ids, pa.int64()), start=starts, length=lengths, doc_tokens=doc_tokens, offset=offsets)
+    doc_ids = pa.array(doc_ids, pa.int64())
+    pieces = structs(doc_id=doc_ids, start=starts, length=lengths, doc_tokens=doc_tokens, offset=offsets)
     return pa.record_batch(
         {
             "sequence_id": numbers,

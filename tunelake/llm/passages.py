@@ -95,11 +95,13 @@ def _cut(rows: DataFrame, find: Callable[[pa.Array], pa.Table], schema: str) ->
             found = find(batch["text"])
             owners = batch.drop_columns("text").take(found["row"].combine_chunks())
             found = found.drop_columns("row")
-            yield from pa.table([*owners.columns, *found.columns], [*owners.schema.names, *found.schema.names]).to_batches()
+            names = [*owners.schema.names, *found.schema.names]
+            yield from pa.table([*owners.columns, *found.columns], names).to_batches()
 
     given = rows.select(origin.alias("origin"), *ROW_KEY, whole_text().alias("text"))
     found = given.mapInArrow(cut, f"origin int, {_PLACED}, {schema}")
-    return materialize(found.withColumns({end: F.col("origin") + F.col(end) for end in ("start", "end")}).drop("origin"))
+    in_document = {bound: F.col("origin") + F.col(bound) for bound in ("start", "end")}
+    return materialize(found.withColumns(in_document).drop("origin"))
 
 
 def _in_shared_buckets(units: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def _repeated_buckets(rows: DataFrame) -> DataFrame:
 
 def _contested_excerpts(colliding: DataFrame, texts: DataFrame) -> DataFrame:
     """The first occurrence of each distinct unit with its ``text``, and the ``buckets`` where it meets another."""
-    variants = materialize(colliding.groupBy("bucket", "is_paragraph", "digest").agg(F.min(F.struct(*_PLACE)).alias("first")))
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    variants = materialize(colliding.groupBy("bucket", "is_paragraph", "digest").agg(first))
     contested = lookup_join(variants, _repeated_buckets(variants), ["bucket"], "left_semi")
     wanted = (
         contested.select("first.*", "is_paragraph", "digest", "bucket")

@@ -83,7 +83,7 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         converted = iter(convert(row for some in slices for row in some.to_pylist()))
         while some := list(islice(converted, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)

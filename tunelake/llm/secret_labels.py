@@ -39,8 +39,21 @@ _NAME_WORDS = (
     "response server service session set source static string table test update user value version view write"
 ).split()
 # What stands before and after a value, if not just a space.
-_SECRET_SETTINGS = [("Authorization: Bearer ", ""), ("key=", ""), ('"auth": "', '",'), ("ACCESS_KEY='", "'"), ("pwd: ", "")]
-_HARMLESS_SETTINGS = [("name=", ""), ('"id": "', '",'), ("FILE='", "'"), ("version: ", ""), ("", "("), ("", "@example.org")]
+_SECRET_SETTINGS = [
+    ("Authorization: Bearer ", ""),
+    ("key=", ""),
+    ('"auth": "', '",'),
+    ("ACCESS_KEY='", "'"),
+    ("pwd: ", ""),
+]
+_HARMLESS_SETTINGS = [
+    ("name=", ""),
+    ('"id": "', '",'),
+    ("FILE='", "'"),
+    ("version: ", ""),
+    ("", "("),
+    ("", "@example.org"),
+]
 
 
 def _drawn(random: Random, alphabet: str, shortest: int = 16) -> str:
@@ -63,8 +76,10 @@ def _dotted(random: Random, parts: int, greatest: int) -> str:
 
 _SECRET_SHAPES: dict[str, Callable[[Random], str]] = {
     "alphanumeric key": lambda random: _drawn(random, ascii_letters + digits, 14),
-    "one-case key": lambda random: _drawn(random, random.choice([ascii_lowercase, ascii_uppercase, "ABCDEF"]) + digits, 20),
-    "prefixed key": lambda random: f"{random.choice(['sk', 'pat', 'key_live'])}_{_drawn(random, ascii_letters + digits)}",
+    "one-case key": lambda random: _drawn(
+        random, random.choice([ascii_lowercase, ascii_uppercase, "ABCDEF"]) + digits, 20
+    ),
+    "prefixed key": lambda random: random.choice(["sk_", "pat_", "key_live_"]) + _drawn(random, ascii_letters + digits),
     "base64 key": lambda random: base64.b64encode(random.randbytes(random.randint(14, 96))).decode(),
     "signed token": lambda random: ".".join(_drawn(random, ascii_letters + digits + "_-") for _ in range(3)),
 }

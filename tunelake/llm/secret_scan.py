@@ -60,7 +60,8 @@ def fit_secret_model(
     is_held_out = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
 
     usable = labelled.where(~is_held_out & (F.length("value") <= _MAX_EXAMPLE_CHARS))
-    drawn = union_all(sample_up_to(usable.where(F.col("is_secret") == label), max_examples // 2) for label in (False, True))
+    by_label = [usable.where(F.col("is_secret") == label) for label in (False, True)]
+    drawn = union_all(sample_up_to(rows, max_examples // 2) for rows in by_label)
     examples = drawn.toArrow()
     network = ConvNet.fit(
         _as_bytes(zip(*(examples[name].to_pylist() for name in _PARTS))), examples["is_secret"].to_numpy(), steps
@@ -86,7 +87,8 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
         candidates = list(find_candidates(texts))
         chances = model.probabilities((found.before, found.value, found.after) for found in candidates)
         kinds = pa.array([found.kind for found in candidates], pa.string())
-        rows, starts, ends = np.array([(found.row, found.start, found.end) for found in candidates], int).reshape(-1, 3).T
+        places = [(found.row, found.start, found.end) for found in candidates]
+        rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
         reported = (kinds.to_numpy(zero_copy_only=False) != LEARNED) | (chances >= model.threshold)
         spans = structs(kind=kinds, start=starts, end=ends, probability=chances).filter(reported)
         return {"secrets": lists_by_owner(rows[reported], spans, len(texts))}
@@ -139,7 +141,8 @@ def _logit_counts(findings: DataFrame, network: ConvNet) -> DataFrame:
 
     scored = annotate(findings, score, "logit double", [F.col("value"), F.col("before"), F.col("after")])
     clipped = F.greatest(F.least("logit", F.lit(_MAX_LOGIT)), F.lit(-_MAX_LOGIT))
-    return scored.groupBy("kind", "is_secret", (F.floor(clipped * _BINS_PER_LOGIT) / _BINS_PER_LOGIT).alias("logit")).count()
+    binned = F.floor(clipped * _BINS_PER_LOGIT) / _BINS_PER_LOGIT
+    return scored.groupBy("kind", "is_secret", binned.alias("logit")).count()
 
 
 def _logit_for_recall(counts: DataFrame, min_recall: float) -> float | None:
@@ -151,7 +154,7 @@ def _logit_for_recall(counts: DataFrame, min_recall: float) -> float | None:
 
 def _calibrate(counts: DataFrame) -> tuple[float, float]:
     """The slope and intercept of a logistic regression of the labels on the logits, by Newton's method."""
-    bins = counts.groupBy("is_secret", "logit").agg(F.sum("count").alias("count")).orderBy("is_secret", "logit").toArrow()
+    bins = counts.groupBy("is_secret", "logit").sum("count").orderBy("is_secret", "logit").toArrow()
     labels, logits, weights = (column.to_numpy() for column in bins.columns)
     # Platt's softened targets keep the fit finite when the network separates the labels perfectly.
     targets = np.where(labels, 1 - 1 / (weights[labels].sum() + 2), 1 / (weights[~labels].sum() + 2))

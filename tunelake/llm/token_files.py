@@ -78,7 +78,8 @@ class TokenFile:
         footer = file.read_at(_FOOTER_BYTES, max(file.size() - _FOOTER_BYTES, 0))
         if len(footer) < _FOOTER_BYTES or not footer.endswith(_FORMAT):
             raise ValueError("This is not a whole token file.")
-        width, tokens, boundary_bytes, doc_id_bytes, self._unnamed, self._first_doc_id, _ = struct.unpack(_FOOTER, footer)
+        fields = struct.unpack(_FOOTER, footer)
+        width, tokens, boundary_bytes, doc_id_bytes, self._unnamed, self._first_doc_id, _ = fields
         codes = file.read_at(boundary_bytes + doc_id_bytes, width * tokens)
         self._file, self._id_type = file, np.dtype(f"<u{width}")
         self._boundaries = elias_fano.EliasFano(codes[:boundary_bytes])

@@ -30,6 +30,7 @@ _GZIP = 31
 _END_OF_BLOCK = b"\r\n\r\n"
 _NO_URL = "about:invalid"
 _URL_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_SCAN_BYTES = 1 << 14
 _BYTES_PER_READ_TASK = 4 << 20
 
 
@@ -68,6 +69,18 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/{INDEX}")
 
 
+def index_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file``, ``record``, ``offset`` and ``length`` of the records in any folder of ``.warc.gz`` files.
+
+    This is for archives that came without an index. Only unpacking a record shows where it ends, so each file is
+    streamed by one task. From a damaged record on, the rest of a file counts as one record.
+    """
+    listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
+    names = listing.select(F.substring_index("path", "/", -1).alias("file"))
+    scan = partial(_scan_files, folder=locate_folder(spark, path))
+    return map_rows(names, scan, "file string, record bigint, offset bigint, length bigint")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of every record. A record that fails its checksum fails the job."""
     return map_rows(
@@ -78,9 +91,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def in_reading_order(ranges: DataFrame) -> DataFrame:
-    """Deal rows with ``file`` and ``offset`` to tasks in stretches of a few megabytes, each to be read front to back."""
+    """Deal rows with ``file`` and ``offset`` to tasks in stretches of a few megabytes, sorted for reading."""
     stretch = F.floor(F.col("offset") / _BYTES_PER_READ_TASK)
-    return ranges.repartition(shuffle_partitions(ranges.sparkSession), "file", stretch).sortWithinPartitions("file", "offset")
+    tasks = shuffle_partitions(ranges.sparkSession)
+    return ranges.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
 
 
 def _record(page: dict, date: str, place: str) -> bytes:
@@ -101,11 +115,33 @@ def _record(page: dict, date: str, place: str) -> bytes:
     return "\r\n".join(lines).encode() + _END_OF_BLOCK + block + _END_OF_BLOCK
 
 
+def _scan_files(files: Iterator[dict], folder: Folder) -> Iterator[dict]:
+    for name in (file["file"] for file in files):
+        with folder.open(name) as file:
+            record = offset = 0
+            while offset < file.size():
+                end = _end_of_member(file, offset)
+                yield {"file": name, "record": record, "offset": offset, "length": end - offset}
+                record, offset = record + 1, end
+
+
+def _end_of_member(file: pa.NativeFile, offset: int) -> int:
+    unpacker = zlib.decompressobj(_GZIP)
+    try:
+        while not unpacker.eof and (chunk := file.read_at(_SCAN_BYTES, offset)):
+            unpacker.decompress(chunk)
+            offset += len(chunk)
+    except zlib.error:
+        return file.size()
+    return offset - len(unpacker.unused_data)
+
+
 def _read_pages(entries: Iterator[dict], folder: Folder) -> Iterator[dict]:
     for name, ranges in groupby(entries, key=lambda entry: entry["file"]):
         with folder.open(name) as file:
             for entry in ranges:
-                header, _, rest = zlib.decompress(file.read_at(entry["length"], entry["offset"]), _GZIP).partition(_END_OF_BLOCK)
+                record = zlib.decompress(file.read_at(entry["length"], entry["offset"]), _GZIP)
+                header, _, rest = record.partition(_END_OF_BLOCK)
                 fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
                 yield {
                     "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
