@@ -19,11 +19,12 @@ def test_the_forecast_beats_repeating_the_week_before(spark, data_dir, warehouse
     test = np.log1p(rows[rows.is_test][["predicted_plays", "previous_plays", "actual_plays"]])
     errors = [((test[guess] - test.actual_plays) ** 2).sum() for guess in ("predicted_plays", "previous_plays")]
     assert errors[0] <= 0.8 * errors[1]
-    assert list(Lake(spark, data_dir, warehouse).table("ops", "forecast_errors").read().first()) == pytest.approx(errors)
+    reported = Lake(spark, data_dir, warehouse).table("ops", "forecast_errors").read().first()
+    assert list(reported) == pytest.approx(errors)
 
 
 def test_later_events_change_no_forecast(spark, typical, tmp_path):
-    earlier = [event for event in read_table(typical, "play_events") if event["ts"] and event["ts"] < at("2024-04-15T00:00")]
+    earlier = [event for event in read_table(typical, "play_events") if str(event["ts"]) < "2024-04-15"]
     source = write_tables(tmp_path, play_events=earlier, catalog_tracks=read_table(typical, "catalog_tracks"))
     ahead = forecast_track_plays(spark, source, forecast_day=date(2024, 4, 15)).where("NOT is_test")
     looking_back = forecast_track_plays(spark, typical).where("is_test")
@@ -32,9 +33,11 @@ def test_later_events_change_no_forecast(spark, typical, tmp_path):
 
 def test_weeks_are_counted_to_the_instant_and_a_steady_track_stays_steady(spark, tmp_path):
     moments = ["2024-04-07T23:59:59", "2024-04-08T00:00", "2024-04-15T00:00", "2024-04-21T23:59:59", "2024-04-22T00:00"]
-    plays = [("edge", at(moment), "play") for moment in moments] + [("edge", None, "play"), ("edge", at(moments[1]), "PLAY")]
+    plays = [("edge", at(moment), "play") for moment in moments]
+    plays += [("edge", None, "play"), ("edge", at(moments[1]), "PLAY")]
     plays += [("steady", at("12:00") - timedelta(days=days), "play") for days in range(1, 30)]
-    events = [{"event_id": str(number), "track_id": track, "ts": ts, "event_type": kind} for number, (track, ts, kind) in enumerate(plays)]
+    columns = ("event_id", "track_id", "ts", "event_type")
+    events = [dict(zip(columns, (str(number), *play))) for number, play in enumerate(plays)]
     tracks = [{"id": name} for name in ("edge", "steady", "silent", "silent", None)]
     forecasts = forecast_track_plays(spark, write_tables(tmp_path, play_events=events, catalog_tracks=tracks))
 

@@ -69,13 +69,14 @@ def test_catalog_upsert_leaves_the_base_alone_until_it_compacts(spark, tmp_path,
         content = "\n".join(["id,name", *(f"t{number},{name}" for number in ids)])
         source = write_tables(tmp_path / folder, landing_files=[delivery(1, "catalog_tracks", content)])
         merged = incremental.upsert_catalog_delivery(spark, source, warehouse, compact_every=3)
-        return {(row.name, row.change_type): row["count"] for row in merged.groupBy("name", "change_type").count().collect()}
+        return {row[:2]: row[2] for row in merged.groupBy("name", "change_type").count().collect()}
 
     tracks = [{"id": f"t{number}", "name": "old"} for number in range(300)]
     incremental.upsert_catalog_delivery(spark, write_tables(tmp_path / "first", catalog_tracks=tracks), warehouse)
     base = data_files(f"{warehouse}/staging/catalog_base")
     assert merge("a", range(100), "") == {(None, "updated"): 100, ("old", "unchanged"): 200}
-    assert merge("b", range(90, 110), "old") == {(None, "unchanged"): 90, ("old", "updated"): 10, ("old", "unchanged"): 200}
+    restored = {(None, "unchanged"): 90, ("old", "updated"): 10, ("old", "unchanged"): 200}
+    assert merge("b", range(90, 110), "old") == restored
     assert data_files(f"{warehouse}/staging/catalog_base") == base
 
     compacted = {(None, "unchanged"): 90, ("old", "unchanged"): 210}

@@ -61,7 +61,7 @@ def test_exports_may_be_cut_into_blocks_anywhere(spark, awkward, tmp_path, wareh
         while content:
             size = draw.choice([1, 2, 3, 50])
             block_id = 7 * len(blocks) - 1000
-            blocks.append({"block_id": block_id, "dataset": dataset, "export_id": export_id, "block_bytes": content[:size]})
+            blocks.append(dict(block_id=block_id, dataset=dataset, export_id=export_id, block_bytes=content[:size]))
             content = content[size:]
     source = write_tables(tmp_path / "source", export_blocks=draw.sample(blocks, len(blocks)))
     assert_loaded_as_by_a_plain_reader(spark, source, warehouse, ingest.load_csv_exports, parse_exports)
@@ -229,4 +229,5 @@ def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, w
         (tmp_path / "artist_profiles.csv" / f"{part}.csv").write_text(content)
     summary = ingest.load_csv_exports(spark, str(tmp_path), warehouse)
     assert_same_rows(summary.where("status <> 'missing'"), [("artist_profiles", 2, 0, 2, 0, "ok")])
-    assert_same_rows(Lake(spark, tmp_path, warehouse).raw("artist_profiles").select("id", "name"), [("1", "a"), ("2", "b")])
+    loaded = Lake(spark, tmp_path, warehouse).raw("artist_profiles")
+    assert_same_rows(loaded.select("id", "name"), [("1", "a"), ("2", "b")])

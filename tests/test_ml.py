@@ -150,7 +150,8 @@ def test_every_fitted_genre_is_a_class_and_every_track_is_scored(spark, tmp_path
     classes = ModelRegistry(Lake(spark, source, warehouse)).load(GENRE_MODEL).stages[-1].getLabels()
     trained_on = set(rows[~rows.is_test].genre)
     assert len(rows) == 1400 and len(trained_on) > 1024
-    assert len(classes) == min(max_fit_rows, len(trained_on)) and set(rows.predicted_genre) <= set(classes) <= trained_on
+    assert len(classes) == min(max_fit_rows, len(trained_on))
+    assert set(rows.predicted_genre) <= set(classes) <= trained_on
 
 
 def test_the_three_models_reach_their_bars_on_the_largest_tables(spark, data_dir):

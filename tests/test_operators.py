@@ -158,7 +158,8 @@ class TestGraphs:
         monkeypatch.setattr(centrality, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
         duos = [[node, -1 - node] for node in range(size + 1)]
         lists = [list(range(size)), list(range(1, size + 1)), [1, 2], [0, 1], *duos]
-        counts = centrality.neighbour_counts(centrality.distinct_groups(small_frame(spark, zip(lists), "members array<int>")))
+        groups = centrality.distinct_groups(small_frame(spark, zip(lists), "members array<int>"))
+        counts = centrality.neighbour_counts(groups)
         # Only the first and the last member never meet, and everyone has one partner of their own.
         assert_same_rows(counts.groupBy("neighbours").count(), [(size, 2), (size + 1, size - 1), (1, size + 1)])
         assert stored[-1].count() == 7

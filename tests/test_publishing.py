@@ -33,7 +33,9 @@ def test_views_follow_the_raw_tables_and_marts_keep_what_was_built(spark, reques
     log = f"(FROM play_windows UNION ALL BY NAME FROM ({specification('window_counts_backfill')}))"
     grown = {
         "play_windows": run_sql(source, f"FROM {log}"),
-        "stage_play_windows": run_sql(source, specification("stage_play_windows").replace("FROM play_windows", f"FROM {log}")),
+        "stage_play_windows": run_sql(
+            source, specification("stage_play_windows").replace("FROM play_windows", f"FROM {log}")
+        ),
     }
     expected = []
     for name in PUBLISHED_SOURCES:
@@ -56,8 +58,8 @@ def test_a_rerun_replaces_everything(spark, typical, published):
 def test_another_process_needs_only_the_location(spark, published, tmp_path):
     warehouse, report = published
     before = data_files(warehouse)
-    statement = "SELECT (SELECT count(*) FROM staging.tracks_with_chart) AS a, (SELECT count(*) FROM marts.dim_date) AS b"
-    line = ["sql", statement, "--local", "--source", "nowhere", "--warehouse", warehouse, "--output", f"{tmp_path}/answer"]
+    statement = "SELECT count(*) AS tracks, (SELECT count(*) FROM marts.dim_date) AS days FROM staging.enrich_tracks"
+    line = ["sql", statement, "--local", "--source", "nowhere", "--warehouse", warehouse, "--output", "answer"]
     start = f"import sys; sys.path.insert(0, {str(Path(__file__).parents[1])!r}); from tunelake import cli; cli.main()"
     subprocess.run([sys.executable, "-c", start, *line], cwd=tmp_path, check=True, timeout=300, capture_output=True)
     tracks = report.where("relation_name = 'dim_track'").first().rows_now

@@ -52,7 +52,7 @@ def test_rules_are_evaluated_in_chunks_with_the_same_verdicts(spark, awkward, mo
 
 def test_any_number_of_rules_gets_verdicts(spark, tmp_path):
     tables = ["artist_profiles" if number % 500 == 0 else "unknown" for number in range(10_001)]
-    rules = [{"rule_id": number, "target_table": table, "rule_type": "row_count"} for number, table in enumerate(tables)]
+    rules = [dict(rule_id=number, target_table=table, rule_type="row_count") for number, table in enumerate(tables)]
     verdicts = checks.quality_rule_runner(spark, write_tables(tmp_path, quality_rules=rules))
     assert_same_rows(verdicts.groupBy("status").count(), [("pass", 21), ("error", 9980)])
 

@@ -14,6 +14,7 @@ from tests.support import (
     at,
     data_files,
     message,
+    plan_of,
     read_table,
     rows_of,
     run_sql,
@@ -403,6 +404,7 @@ def test_other_values_in_text_fields_keep_their_json_text(spark):
     as_given = ["1.10", "1e2", "1E400", "-0", "12345678901234567890.5", "true", '[1.50,"2",{"a":3e0,"a":[]}]']
     cases = {given: given for given in as_given} | {r'"x\": 1.10, \\"': 'x": 1.10, \\', "null": None, "[ 1 ]": "[1]"}
     values = [(f'{{"n": 1, "user_id": {given} , "ts": "2024-04-22T10:00:00"}}'.encode(),) for given in cases]
-    decoded = decode_messages(small_frame(spark, [*values, (b"{1: 2}",), (b'{"a": 1.}',)], "msg_value binary")).collect()
+    values += [(b"{1: 2}",), (b'{"a": 1.}',)]
+    decoded = decode_messages(small_frame(spark, values, "msg_value binary")).collect()
     assert [row.user_id for row in decoded] == [*cases.values(), None, None]
     assert [row.reason for row in decoded] == [None] * len(cases) + ["malformed"] * 2

@@ -115,13 +115,18 @@ def test_duplicate_track_report(run):
     )
     assert_same_rows(
         report,
-        [("catalog_tracks", "a", 2, 1, False), ("historical_tracks", "a", 3, 2, True), ("global_tracks", "b", 2, 2, True)],
+        [
+            ("catalog_tracks", "a", 2, 1, False),
+            ("historical_tracks", "a", 3, 2, True),
+            ("global_tracks", "b", 2, 2, True),
+        ],
     )
 
 
 def test_duplicate_event_audit(run):
     repeated = [("u", "t", "10:00"), (None, "t", "10:00"), ("u", "t", None)]
-    given = events("user_id track_id ts", *repeated, *repeated, repeated[0], ("u", "t", "10:00:01"), ("U", "t", "10:00"))
+    others = [("u", "t", "10:00:01"), ("U", "t", "10:00")]
+    given = events("user_id track_id ts", *repeated, *repeated, repeated[0], *others)
     assert_same_rows(
         run("duplicate_event_audit", play_events=given).select("user_id", "ts", "copies", "first_event_id"),
         [("u", at("10:00"), 3, "e000"), (None, at("10:00"), 2, "e001"), ("u", None, 2, "e002")],
@@ -132,7 +137,11 @@ def test_chart_match_audit(run):
     audit = run(
         "chart_match_audit",
         catalog_tracks=rows(
-            "id name artists", *[("a", "ÉTÉ", "Ana,Bo")] * 2, ("b", "Two", "Bo"), ("c", " two", "BO ,x"), ("d", None, "Bo")
+            "id name artists",
+            *[("a", "ÉTÉ", "Ana,Bo")] * 2,
+            ("b", "Two", "Bo"),
+            ("c", " two", "BO ,x"),
+            ("d", None, "Bo"),
         ),
         chart_songs=rows("track artist", ("été ", "ana"), ("Été", "Ana"), ("ete", "Ana"), ("Two", "Bo"), (None, "Bo")),
     )
@@ -164,7 +173,8 @@ def test_source_freshness(run):
 
 def test_platform_kpis(run):
     tracks = [{"id": name} for name in ("a", "a", "A", None, None)]
-    assert_same_rows(run("platform_kpis", catalog_tracks=tracks, play_windows=[{"track_id": "a"}] * 3 + [{}]), [(3, 4, 3)])
+    windows = [*[{"track_id": "a"}] * 3, {}]
+    assert_same_rows(run("platform_kpis", catalog_tracks=tracks, play_windows=windows), [(3, 4, 3)])
 
 
 def test_decade_trend(run):
@@ -177,7 +187,7 @@ def test_decade_trend(run):
 
 
 def test_tempo_histogram(run):
-    tempos = {"a": 120.0, "b": 129.9, "c": 119.9, "d": 0.0, "e": math.inf, "f": None, "unpopular": 60.0, "unrated": 60.0}
+    tempos = dict(a=120.0, b=129.9, c=119.9, d=0.0, e=math.inf, f=None, unpopular=60.0, unrated=60.0)
     ratings = rows("id popularity", *[(name, 1) for name in "abcdef"], ("unpopular", 0))
     histogram = run("tempo_histogram", catalog_tracks=rows("id tempo", *tempos.items()), historical_tracks=ratings)
     assert_same_rows(histogram, [(0, 1, 0.25), (110, 1, 0.25), (120, 2, 0.5)])
@@ -225,7 +235,11 @@ def test_track_engagement(run):
     )
     assert_same_rows(
         run("track_engagement", catalog_tracks=[{"id": "a", "duration_ms": 200_000}], play_events=given),
-        [("a", 3, 1, 0, 0, 2, 0.25, 0.625), ("unknown", 1, 0, 0, 0, 1, 0.0, None), ("liked", 0, 0, 1, 0, 1, None, None)],
+        [
+            ("a", 3, 1, 0, 0, 2, 0.25, 0.625),
+            ("unknown", 1, 0, 0, 0, 1, 0.0, None),
+            ("liked", 0, 0, 1, 0, 1, None, None),
+        ],
     )
 
 
@@ -268,7 +282,8 @@ def test_listening_sessions(run):
 
 def test_listener_retention(run):
     sunday = "2024-04-14T23:59"
-    seen = [("u", sunday), ("v", sunday), ("u", "10:00"), ("u", "11:00"), ("U", "2024-04-15T00:00"), (None, sunday), ("v", None)]
+    seen = [("u", sunday), ("v", sunday), ("u", "10:00"), ("u", "11:00"), ("U", "2024-04-15T00:00")]
+    seen += [(None, sunday), ("v", None)]
     assert_same_rows(
         run("listener_retention", play_events=events("user_id ts", *seen)),
         [(date(2024, 4, 8), 0, 2, 2, 1.0), (date(2024, 4, 8), 2, 1, 2, 0.5), (date(2024, 4, 15), 0, 1, 1, 1.0)],
@@ -309,7 +324,11 @@ def test_platform_reach_share(run):
     )
     assert_same_rows(
         run("platform_reach_share", chart_songs=chart),
-        [("ana", "service_streams", 2, 400, 0.4), ("ana", "video_views", 1, 600, 0.6), ("bo", "service_streams", 1, 0, None)],
+        [
+            ("ana", "service_streams", 2, 400, 0.4),
+            ("ana", "video_views", 1, 600, 0.6),
+            ("bo", "service_streams", 1, 0, None),
+        ],
     )
 
 

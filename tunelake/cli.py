@@ -51,7 +51,7 @@ def _define_follow(command: argparse.ArgumentParser) -> None:
     command.add_argument("stream", choices=STREAM_JOBS)
     _add_shared_options(command, has_result=False)
     origin = command.add_mutually_exclusive_group()
-    origin.add_argument("--kafka", metavar="SERVERS", help="servers of the message bus (default: setting kafka.servers)")
+    origin.add_argument("--kafka", metavar="SERVERS", help="the message bus (default: setting kafka.servers)")
     origin.add_argument("--folder", help="folder in which Parquet files of messages appear")
     command.add_argument("--topic", help="default: setting kafka.topic")
     command.add_argument("--checkpoint", help="where progress is kept (default: in the warehouse)")

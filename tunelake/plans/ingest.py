@@ -98,7 +98,7 @@ def exported_blocks(lake: Lake, dataset: str, file_name: str) -> list[DataFrame]
     origins, path = [], f"{lake.source_dir}/{file_name}"
     if lake.source("export_blocks").exists():
         blocks = lake.raw("export_blocks").where(F.col("dataset") == dataset)
-        origins.append(blocks.select(F.col("export_id").cast("string"), "block_id", "block_bytes").toDF("file", "place", "bytes"))
+        origins.append(blocks.selectExpr("string(export_id) AS file", "block_id AS place", "block_bytes AS bytes"))
     if exists(lake.spark, path):
         blocks = materialize(file_blocks(lake.spark, path))
         # An export without a byte is a file that lacks its header, and not a missing one.

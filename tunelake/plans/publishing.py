@@ -32,6 +32,7 @@ PUBLISHED_SOURCES = (
 
 # The definition of a table is its columns, and that of a view its query.
 _RELATIONS_SCHEMA = "place int, schema_name string, relation_name string, kind string, definition string"
+_KINDS = {"EXTERNAL": "table", "VIEW": "view"}
 _REPORT_SCHEMA = "schema_name string, relation_name string, kind string, rows_published bigint, rows_now bigint"
 
 
@@ -63,7 +64,9 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> list[str]:
 def publish_relations(lake: Lake) -> list[str]:
     """Copy the sources to the raw layer, build marts and features from them, and give everything its name."""
     run_concurrently(
-        lake.spark, lambda name: lake.table("raw", name).replace(lake.source(name).read(RAW_SCHEMAS[name])), PUBLISHED_SOURCES
+        lake.spark,
+        lambda name: lake.table("raw", name).replace(lake.source(name).read(RAW_SCHEMAS[name])),
+        PUBLISHED_SOURCES,
     )
     publish_layers(lake)
     publish_features(lake)
@@ -96,7 +99,7 @@ def publish_warehouse(
 
     later = spark.newSession()
     report = [
-        (*name.split("."), "view" if later.catalog.getTable(name).tableType == "VIEW" else "table", published[name], rows)
+        (*name.split("."), _KINDS[later.catalog.getTable(name).tableType], published[name], rows)
         for name, rows in _row_counts(later, open_warehouse(later, lake.warehouse_dir)).items()
     ]
     return small_frame(spark, report, _REPORT_SCHEMA)

@@ -51,7 +51,8 @@ def _tracks_with_chart() -> str:
     columns = [CHART_NAMES.get(name, name) for name in RAW_SCHEMAS["chart_songs"].names]
     keys = "lower(trim(track_name)) AS title_key, lower(trim(artist_name)) AS artist_key"
     songs = _best_rows("staging.stage_chart_songs", keys, columns, ["service_streams IS NULL", "~service_streams"])
-    figures = [f"songs.{name} AS {name.replace('service_popularity', 'chart_popularity')}" for name in TRACK_CHART_FIGURES]
+    names = {name: name for name in TRACK_CHART_FIGURES} | {"service_popularity": "chart_popularity"}
+    figures = [f"songs.{figure} AS {name}" for figure, name in names.items()]
     return f"""
         SELECT tracks.* EXCEPT (track_number, disc_number), {", ".join(figures)}, title_key IS NOT NULL AS is_charting
         FROM staging.enrich_tracks AS tracks LEFT JOIN ({songs}) AS songs
@@ -61,14 +62,16 @@ def _tracks_with_chart() -> str:
 
 def _columns(table: str, values: Mapping[str, str], renames: Mapping[str, str] | None = None) -> str:
     """The columns of a raw table, some with other ``values`` or names."""
-    return ", ".join(f"{values.get(name, name)} AS {(renames or {}).get(name, name)}" for name in RAW_SCHEMAS[table].names)
+    names = RAW_SCHEMAS[table].names
+    return ", ".join(f"{values.get(name, name)} AS {(renames or {}).get(name, name)}" for name in names)
 
 
 def _best_rows(table: str, keys: str, columns: Sequence[str], prefer: Iterable[str] = ()) -> str:
     """What ``best_row_per_key`` does."""
     compared = ", ".join([*prefer, *(f"{name} IS NULL, {name}" for name in columns)])
     kept = ", ".join(f"best.{name}" for name in columns)
-    return f"SELECT * EXCEPT (best), {kept} FROM (SELECT {keys}, min(struct({compared})) AS best FROM {table} GROUP BY ALL)"
+    best = f"SELECT {keys}, min(struct({compared})) AS best FROM {table} GROUP BY ALL"
+    return f"SELECT * EXCEPT (best), {kept} FROM ({best})"
 
 
 def _number(text: str, data_type: DataType) -> str:

@@ -26,6 +26,7 @@ _TO_END_OF_RECORD = rf'\A(?:[^"\r\n]++|{_QUOTED}|{_STRAY_QUOTE})*+[\r\n]'
 
 _LINES_PER_BLOCK = 32
 _BLOCKS_PER_SEGMENT = 16
+_FIRST_SEGMENT = -(2**63)
 _FANOUT = 256
 _CURSOR = "struct<state: int, segment: bigint>"
 
@@ -104,12 +105,14 @@ def _advance(cursor: Column, step: Column) -> Column:
 def _cursors(steps: DataFrame, last_node: int) -> DataFrame:
     """For each ``file`` and ``node`` with its ``moves``, the ``cursor`` that all nodes before it lead to."""
     if last_node == 0:
-        return steps.select("file", "node", F.struct(F.lit(_FIELD_START), F.lit(-(2**63))).cast(_CURSOR).alias("cursor"))
+        at_file_start = F.struct(F.lit(_FIELD_START), F.lit(_FIRST_SEGMENT)).cast(_CURSOR)
+        return steps.select("file", "node", at_file_start.alias("cursor"))
 
     runs = steps.groupBy("file", F.expr(f"node div {_FANOUT}").alias("parent"))
     runs = runs.agg(F.sort_array(F.collect_list(F.struct("node", "moves")))).toDF("file", "node", "steps")
     starts = [F.struct(F.lit(state), F.lit(None)).cast(_CURSOR) for state in range(len(_LEAD_INS))]
-    composed = runs.select("file", "node", F.array(*[F.aggregate("steps", start, _advance) for start in starts]).alias("moves"))
+    moves = F.array(*[F.aggregate("steps", start, _advance) for start in starts])
+    composed = runs.select("file", "node", moves.alias("moves"))
 
     def extend(trail: Column, step: Column) -> Column:
         return F.array_append(trail, _advance(F.element_at(trail, -1), step))

@@ -103,8 +103,10 @@ def is_accepted() -> Column:
 def _parse_records(files: DataFrame, schema: StructType, renames: Mapping[str, str], spread: bool) -> DataFrame:
     """Turn rows of ``split_files`` into those of ``parse_files``, with ``spread`` in tasks other than the file's."""
     details = files.drop("records", "header", "reason").columns
-    known, new_names = F.lit(schema.names), F.create_map(*map(F.lit, chain(*renames.items()))).cast("map<string, string>")
-    names = F.transform(F.transform("header", column_name), lambda name: F.coalesce(F.try_element_at(new_names, name), name))
+    known = F.lit(schema.names)
+    new_names = F.create_map(*map(F.lit, chain(*renames.items()))).cast("map<string, string>")
+    given_names = F.transform("header", column_name)
+    names = F.transform(given_names, lambda name: F.coalesce(F.try_element_at(new_names, name), name))
     unknown = F.when(F.size(F.array_except("names", known)) > 0, "unknown_column")
     repeated = F.when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
     judged = files.withColumn("names", names).select(

@@ -44,7 +44,9 @@ def kafka_options(spark: SparkSession, servers: str | None = None, topic: str |
     }
 
 
-def kafka_stream(spark: SparkSession, servers: str | None = None, topic: str | None = None, **options: str) -> DataFrame:
+def kafka_stream(
+    spark: SparkSession, servers: str | None = None, topic: str | None = None, **options: str
+) -> DataFrame:
     """Follow a Kafka topic by ``kafka_options``, unless ``options`` say otherwise. Needs Spark's Kafka connector."""
     reader = spark.readStream.format("kafka").options(**(kafka_options(spark, servers, topic) | options))
     return from_kafka_records(reader.load())

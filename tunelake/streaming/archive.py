@@ -52,7 +52,8 @@ def _copies(inbox: Table) -> list[int]:
 def _unread_legs(inbox: Table) -> Iterator[DataFrame]:
     # A copy is only made when all before it are read.
     for copy in (inbox.partition(copy=number) for number in _copies(inbox)[-1:]):
-        for leg in sorted(set(copy.partition_values("leg")) - set(copy.partition_values("leg", holding=_READ)), key=int):
+        unread = set(copy.partition_values("leg")) - set(copy.partition_values("leg", holding=_READ))
+        for leg in sorted(unread, key=int):
             folder = copy.partition(leg=leg).path
             yield parquet_stream(inbox.spark, folder, recursiveFileLookup="true")
             files.mark(inbox.spark, f"{folder}/{_READ}")

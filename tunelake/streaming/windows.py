@@ -109,7 +109,8 @@ class TrendingTracks(RevisingJob):
         quarters = plays.groupBy(clock_window("event_ts", self.slide)["start"].alias("quarter_start"), "track_id")
         # A quarter also belongs to windows that began in the clock hour before it.
         start = F.col("quarter_start")
-        return quarters.agg(F.count("*").alias("plays")).select("*", hours_of(start - (self.length - self.slide), start))
+        hours = hours_of(start - (self.length - self.slide), start)
+        return quarters.agg(F.count("*").alias("plays")).select("*", hours)
 
     def compact(self, digests: DataFrame) -> DataFrame:
         return _added_up(digests, ["plays"])
