@@ -48,9 +48,7 @@ class Banding:
         """
         words = Words.split(texts, WHITE_SPACE)
         hashes = words.hashes()
-        firsts = np.arange(max(len(words) - self.shingle_words + 1, 0))
-        shingles = range_hashes(hashes, firsts, firsts + self.shingle_words)
-        found = {True: self._paragraphs(words, shingles), False: self._stretches(words, shingles)}
+        found = {True: self._paragraphs(words, hashes), False: self._stretches(words, hashes)}
         return pa.concat_tables(
             pa.table(
                 {
@@ -72,21 +70,25 @@ class Banding:
         digests = range_hashes(words.hashes(), firsts, firsts + self.min_words).view(np.int64)
         return pa.table({**_byte_ranges(words, firsts, firsts + self.min_words), "digest": digests})
 
-    def _paragraphs(self, words: Words, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _paragraphs(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bounds = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
         is_long = np.diff(bounds) >= self.min_words
         starts, ends = bounds[:-1][is_long], bounds[1:][is_long]
         counts = ends - starts - self.shingle_words + 1
-        own, firsts = shingles[ranges(starts, counts)], offsets_of(counts)[:-1]
+        places, firsts = ranges(starts, counts), offsets_of(counts)[:-1]
+        shingles = range_hashes(hashes, places, places + self.shingle_words)
         multipliers = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | np.uint64(1)
         buckets = np.zeros((self.bands, len(starts)), np.uint64)
         for number, multiplier in enumerate(multipliers):
             band = number // self.rows
-            buckets[band] = mix(buckets[band] + np.minimum.reduceat(own * multiplier, firsts))
+            buckets[band] = mix(buckets[band] + np.minimum.reduceat(shingles * multiplier, firsts))
         return starts, ends, buckets
 
-    def _stretches(self, words: Words, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        least, reach, width = shingles, 1, self.min_words - self.shingle_words + 1
+    def _stretches(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Windows must be equal, so long shingles lose none, whereas short ones recur by chance in a large corpus.
+        length = max(self.min_words // 3, 1)
+        places = np.arange(max(len(words) - length + 1, 0))
+        least, reach, width = range_hashes(hashes, places, places + length), 1, self.min_words - length + 1
         while reach < width:
             step = min(reach, width - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
