@@ -7,18 +7,18 @@ set the threshold so that a stated share of every kind of secret is caught.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import lists_by_owner, structs
 from tunelake.llm.convnet import ConvNet, sigmoid
 from tunelake.llm.rows import annotate, spread, whole_text
-from tunelake.llm.secret_candidates import CONTEXT_CHARS, LEARNED, find_candidates
+from tunelake.llm.secret_candidates import CONTEXT_CHARS, LEARNED, Candidate, find_candidates
 from tunelake.operators.ranking import sample_up_to
 from tunelake.operators.unions import union_all
 from tunelake.sources.files import materialize
@@ -84,14 +84,10 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     """
 
     def scan(texts: pa.Array) -> dict[str, object]:
-        candidates = list(find_candidates(texts))
-        chances = model.probabilities((found.before, found.value, found.after) for found in candidates)
-        kinds = pa.array([found.kind for found in candidates], pa.string())
-        places = [(found.row, found.start, found.end) for found in candidates]
-        rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
-        reported = (kinds.to_numpy(zero_copy_only=False) != LEARNED) | (chances >= model.threshold)
-        spans = structs(kind=kinds, start=starts, end=ends, probability=chances).filter(reported)
-        return {"secrets": lists_by_owner(rows[reported], spans, len(texts))}
+        spans = [[] for _ in range(len(texts))]
+        for found, chance in _reported(texts, model):
+            spans[found.row].append((found.kind, found.start, found.end, chance))
+        return {"secrets": spans}
 
     return annotate(spread(documents), scan, _SECRETS)
 
@@ -104,23 +100,36 @@ def redact_secrets(
     A ``length_column``, if the table has it, gets the new length of a changed text. Everything else stays as it is,
     null texts too.
     """
-    found = find_secrets(documents.select(F.struct("*").alias("document"), "text"), model)
-    masked = F.when(F.size("secrets") > 0, _masked(whole_text(), F.col("secrets"), mask))
+
+    def redact(texts: pa.Array) -> dict[str, object]:
+        masked = [None] * len(texts)
+        for row, secrets in groupby((found for found, _ in _reported(texts, model)), key=lambda found: found.row):
+            masked[row] = mask.join(_around(texts[row].as_py(), secrets))
+        return {"masked": masked}
+
+    rows = annotate(spread(documents).select(F.struct("*").alias("document"), "text"), redact, "masked string")
     changed = F.col("document").withField("text", F.col("masked"))
     if length_column in documents.columns:
         changed = changed.withField(length_column, F.length("masked").cast(documents.schema[length_column].dataType))
     document = F.when(F.isnull("masked"), F.col("document")).otherwise(changed)
-    return found.withColumn("masked", masked).select(document.alias("document")).select("document.*")
+    return rows.select(document.alias("document")).select("document.*")
+
 
+def _reported(texts: pa.Array, model: SecretModel) -> list[tuple[Candidate, float]]:
+    candidates = list(find_candidates(texts))
+    chances = model.probabilities((found.before, found.value, found.after) for found in candidates).tolist()
+    judged = zip(candidates, chances)
+    return [(found, chance) for found, chance in judged if found.kind != LEARNED or chance >= model.threshold]
 
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def replace(done: Column, span: Column) -> Column:
-        between = text.substr(done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(between, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(spans, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def _around(text: str, secrets: Iterable[Candidate]) -> Iterator[str]:
+    """The parts of a text before, between and after its ordered secrets."""
+    reached = 0
+    for secret in secrets:
+        if secret.start >= reached:
+            yield text[reached : secret.start]
+        reached = max(reached, secret.end)
+    yield text[reached:]
 
 
 def _as_bytes(findings: Iterable[tuple[str, str, str]]) -> pa.Array:
