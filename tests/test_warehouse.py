@@ -125,6 +125,19 @@ def test_a_table_can_be_read_while_it_is_replaced_and_keeps_two_versions_at_most
     assert len(list((tmp_path / "numbers").iterdir())) == 2
 
 
+def test_working_tables_go_once_the_result_is_stored_and_inputs_stay(spark):
+    given, made = files.materialize(spark.range(3)), []
+
+    @files.materialized
+    def doubled(rows, times):
+        made.append(doubled(rows, times - 1) if times > 1 else files.materialize(rows))
+        return made[-1].union(made[-1])
+
+    assert (doubled(given, 3).count(), given.count()) == (24, 3)
+    assert len(made) == 3 and not any(files.exists(spark, path) for rows in made for path in rows.inputFiles())
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_key_tests_derive_the_shared_models_once(spark, typical):
     read = {path.rpartition("/")[2] for path in JOBS["model_key_tests"](spark, typical).inputFiles()}
     assert not read & {"catalog_tracks.parquet", "chart_songs.parquet", "play_windows.parquet"}

@@ -8,6 +8,11 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +20,10 @@ from tunelake.session import runs_in_one_process
 
 _SCRATCH_NAME = f"tunelake-{uuid.uuid4().hex}"
 _SCRATCH_LOCK = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Arguments = ParamSpec("Arguments")
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -85,6 +94,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later plans prune its columns and know its true size."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    with _shuffle_files_released(spark):
+        rows.write.parquet(path, compression="zstd")
+    _working_tables.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialized(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function ``materialize`` its result, and then remove the tables that it materialized on the way."""
+
+    @wraps(compute)
+    def compute_and_tidy(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outer = _working_tables.set(made := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _working_tables.reset(outer)
+        result = materialize(rows)
+        for path in made:
+            file_system, location = _locate(rows.sparkSession, path)
+            file_system.delete(location, True)
+        return result
+
+    return compute_and_tidy
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have a query free its shuffle files when it ends. They would otherwise wait for a garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
