@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.rows import ROW_KEY, row_key, spread, whole_text
 from tunelake.llm.shards import cut_into_shards, with_later_shards
-from tunelake.sources.files import materialize
+from tunelake.sources.files import materialize, materialized
 
 BITS = 64
 MAX_TERM_WEIGHT = 24
@@ -87,6 +87,7 @@ def near_pairs(fingerprints: DataFrame, radius: int = 3, shard_size: int = 1024)
     return ordered.withColumn("distance", distance(F.col("fingerprint"), F.col("other")))
 
 
+@materialized
 def neighbour_counts(fingerprints: DataFrame, radius: int = 3, shard_size: int = 1024) -> DataFrame:
     """For each distinct ``fingerprint``, how many other rows lie within ``radius`` bits of one that has it."""
     classes = _classes(fingerprints)

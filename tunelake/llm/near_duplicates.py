@@ -24,7 +24,7 @@ from tunelake.llm.shards import cut_into_shards, spanning_links, with_later_shar
 from tunelake.operators.components import component_leaders
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.skew import lookup_join
-from tunelake.sources.files import materialize
+from tunelake.sources.files import materialize, materialized
 
 # Bounds the memory of a search, even if every probe should visit every node of its tree.
 _VISITS_AT_ONCE = 1 << 21
@@ -41,8 +41,9 @@ def near_duplicate_groups(
     so a group of only such rows has a null ``component_id``. Other columns are not read.
     """
     members = _with_leaders(documents, shingle_words, radius, shard_size)
-    names = members.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
-    return lookup_join(members, names, ["leader"], "inner").select("doc_id", "fingerprint", "component_id")
+    groups = members.groupBy("leader").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("size"))
+    named = lookup_join(members, materialize(groups.where(F.col("size") > 1)), ["leader"])
+    return named.select("doc_id", "fingerprint", F.coalesce("least_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -70,11 +71,12 @@ def close_links(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFr
     return searches.select("members", "slots", "probes").mapInArrow(search, "one bigint, other bigint")
 
 
+@materialized
 def _with_leaders(documents: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
     fingerprints = materialize(simhash(documents, shingle_words))
     leaders = component_leaders(close_links(fingerprints, radius, shard_size)).withColumnRenamed("node", "fingerprint")
     led = lookup_join(fingerprints, leaders, ["fingerprint"])
-    return materialize(led.withColumn("leader", F.coalesce("leader", "fingerprint")))
+    return led.withColumn("leader", F.coalesce("leader", "fingerprint"))
 
 
 def _unpack(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from tunelake.llm.shards import cut_into_shards, spanning_links, with_later_shar
 from tunelake.operators.components import component_leaders
 from tunelake.operators.skew import lookup_join
 from tunelake.operators.unions import union_all
-from tunelake.sources.files import materialize
+from tunelake.sources.files import materialize, materialized
 
 _PLACE = [*ROW_KEY, "start", "end"]
 _PLACED = "id bigint, version bigint, start int, end int"
@@ -65,25 +65,33 @@ def remove_repeated_passages(
         raise ValueError("A passage must have room for a shingle of at least one word.")
     banding = Banding(min_words, shingle_words, *tune_bands(threshold, min_recall, max_bands))
     texts = spread(documents).select("doc_id", *row_key(), "text")
+    return _remove(texts, _find_repeats(texts, banding, threshold, shard_size))
+
+
+@materialized
+def _find_repeats(texts: DataFrame, banding: Banding, threshold: float, shard_size: int) -> DataFrame:
+    """For each document that shares anything, those ``repeats`` as byte ranges, and the ``source_ids`` before it."""
+    colliding = _colliding_units(texts, banding)
+    excerpts = _contested_excerpts(colliding, texts)
+    is_paragraph = F.col("is_paragraph")
+
+    leaders = _cluster_paragraphs(excerpts.where(is_paragraph), banding.shingle_words, threshold, shard_size)
+    paragraphs = lookup_join(colliding.where(is_paragraph).drop("bucket").distinct(), leaders, ["digest"])
+    clustered = materialize(paragraphs.withColumn("digest", F.coalesce("leader", "digest")).drop("leader"))
+    windows = _cut(excerpts.where(~is_paragraph), banding.windows, "digest bigint")
+    occurrences = union_all(
+        [clustered, colliding.where(~is_paragraph).drop("bucket"), windows.withColumn("is_paragraph", F.lit(False))]
+    )
 
-    units = _cut(texts, banding.units, "is_paragraph boolean, digest bigint, buckets array<bigint>")
-    colliding = materialize(_in_shared_buckets(units))
-    excerpts = materialize(_contested_excerpts(colliding, texts))
-
-    paragraphs = colliding.where("is_paragraph").select(*_PLACE, "digest").distinct()
-    leaders = component_leaders(_similar_links(excerpts.where("is_paragraph"), shingle_words, threshold, shard_size))
-    led = lookup_join(paragraphs, leaders.withColumnRenamed("node", "digest"), ["digest"])
-    clustered = materialize(led.select(*_PLACE, F.coalesce("leader", "digest").alias("digest")))
-    windows = _cut(excerpts.where(~F.col("is_paragraph")), banding.windows, "digest bigint")
-
-    repeats = union_all(
-        [
-            _with_source(clustered, ["digest"]),
-            _with_source(colliding.where(~F.col("is_paragraph")), ["bucket", "digest"]),
-            _with_source(windows, ["digest"]),
-        ]
+    is_later = F.col("source") < F.col("id")
+    return (
+        _with_source(occurrences, ["is_paragraph", "digest"])
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.collect_set(F.struct("start", "end", is_later.alias("is_later"))).alias("repeats"),
+            F.sort_array(F.collect_set(F.when(is_later, F.col("source")))).alias("source_ids"),
+        )
     )
-    return _remove(texts, repeats)
 
 
 def _cut(rows: DataFrame, find: Callable[[pa.Array], pa.Table], schema: str) -> DataFrame:
@@ -104,8 +112,10 @@ def _cut(rows: DataFrame, find: Callable[[pa.Array], pa.Table], schema: str) ->
     return materialize(found.withColumns(in_document).drop("origin"))
 
 
-def _in_shared_buckets(units: DataFrame) -> DataFrame:
+@materialized
+def _colliding_units(texts: DataFrame, banding: Banding) -> DataFrame:
     """One row for each unit and each ``bucket`` in which it is not alone."""
+    units = _cut(texts, banding.units, "is_paragraph boolean, digest bigint, buckets array<bigint>")
     banded = units.withColumn("bucket", F.explode("buckets")).drop("buckets")
     return lookup_join(banded, _repeated_buckets(banded), ["bucket"], "left_semi")
 
@@ -114,6 +124,7 @@ def _repeated_buckets(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
 
 
+@materialized
 def _contested_excerpts(colliding: DataFrame, texts: DataFrame) -> DataFrame:
     """The first occurrence of each distinct unit with its ``text``, and the ``buckets`` where it meets another."""
     first = F.min(F.struct(*_PLACE)).alias("first")
@@ -132,15 +143,17 @@ def _contested_excerpts(colliding: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.select(*ROW_KEY, "bytes", F.inline("units")).withColumn("text", excerpt).drop("bytes")
 
 
-def _similar_links(paragraphs: DataFrame, shingle_words: int, threshold: float, shard_size: int) -> DataFrame:
-    """Links between the digests of paragraphs that share a bucket and reach the threshold."""
+@materialized
+def _cluster_paragraphs(paragraphs: DataFrame, shingle_words: int, threshold: float, shard_size: int) -> DataFrame:
+    """The ``leader`` of the component of each ``digest`` whose paragraph shares a bucket with a similar one."""
     filed = paragraphs.select(F.explode("buckets").alias("bucket"), F.struct("digest", "text").alias("member"))
     weight = 1 + F.floor(F.octet_length("member.text") / _BYTES_PER_MEMBER)
     shards = materialize(cut_into_shards(filed, shard_size, weight))
     meetings = shards.select("members").union(with_later_shards(shards).select(F.concat("members", "probes")))
     size = F.aggregate("members", F.lit(0).cast("bigint"), lambda total, member: total + F.octet_length(member["text"]))
     verify = partial(_verify, shingle_words=shingle_words, threshold=threshold)
-    return meetings.withColumn("size", size).mapInArrow(verify, "one bigint, other bigint")
+    links = meetings.withColumn("size", size).mapInArrow(verify, "one bigint, other bigint")
+    return component_leaders(links).withColumnRenamed("node", "digest")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -157,16 +170,11 @@ def _with_source(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The places of all that occurs in several documents, each with the first of those as its ``source``."""
     holders = occurrences.groupBy(*keys).agg(F.min("id").alias("source"), F.max("id").alias("last"))
     shared = holders.where(F.col("source") < F.col("last")).drop("last")
-    return lookup_join(occurrences, shared, keys, "inner").select(*_PLACE, "source")
+    return lookup_join(occurrences, materialize(shared), keys, "inner").select(*_PLACE, "source")
 
 
 def _remove(texts: DataFrame, repeats: DataFrame) -> DataFrame:
-    is_later = F.col("source") < F.col("id")
-    by_document = repeats.groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("start", "end", is_later.alias("is_later"))).alias("repeats"),
-        F.sort_array(F.collect_set(F.when(is_later, F.col("source")))).alias("source_ids"),
-    )
-    joined = texts.join(materialize(by_document), ROW_KEY, "left").withColumn("has_text", F.isnotnull("text"))
+    joined = texts.join(repeats, ROW_KEY, "left").withColumn("has_text", F.isnotnull("text"))
     trimmed = annotate(joined, _trim, _RESULT, [whole_text(), F.coalesce("repeats", F.array())])
     return trimmed.select(
         "doc_id",
