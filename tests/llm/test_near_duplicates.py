@@ -7,9 +7,9 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, with_edits
 from tests.llm.plain_simhash import bits_apart, clouds, least_linked, plain_simhash
-from tests.support import assert_same_rows, plan_of, read_table, rows_of, session_conf
+from tests.support import assert_same_rows, read_table, rows_of, session_conf
 from tunelake.llm import bk_trees, jobs
-from tunelake.llm.near_duplicates import close_links, drop_near_duplicates, near_duplicate_groups
+from tunelake.llm.near_duplicates import cluster_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tunelake.sources.tables import small_frame
 
 
@@ -52,14 +52,14 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(nothing).isEmpty() and drop_near_duplicates(nothing).isEmpty()
 
 
-@pytest.mark.parametrize(("threshold", "is_broadcast"), [("10m", True), ("-1", False)])
-def test_trees_reach_the_other_shards_by_broadcast_or_shuffle(spark, threshold, is_broadcast):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_loose_crowds_in_small_shards_lose_no_link(spark, broadcast_threshold):
     values = clouds(count=4, size=100, flips=7)
-    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found = close_links(small_frame(spark, [(value,) for value in values], "fingerprint bigint"), 4, shard_size=10)
-        assert ("BroadcastHashJoin" in plan_of(found)) == is_broadcast
-        links = set(map(frozenset, rows_of(found)))
-    assert least_linked(values, lambda *pair: frozenset(pair) in links) == least_linked(values, is_close)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        given = small_frame(spark, zip(values), "fingerprint bigint")
+        leaders = dict(rows_of(cluster_fingerprints(given, radius=4, shard_size=5)))
+    found = least_linked(values, lambda one, other: leaders.get(one, one) == leaders.get(other, other))
+    assert found == least_linked(values, is_close)
 
 
 def test_a_search_finds_all_within_the_radius_and_skips_most_nodes(monkeypatch):

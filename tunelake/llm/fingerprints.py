@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.rows import ROW_KEY, row_key, spread, whole_text
-from tunelake.llm.shards import cut_into_shards, with_later_shards
+from tunelake.llm.shards import cut_into_shards, has_company, meetings
 from tunelake.sources.files import materialize, materialized
 
 BITS = 64
@@ -153,13 +153,9 @@ def _neighbours(classes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     masks = table_masks(radius, classes.count())
     member = F.struct("fingerprint", "copies").alias("member")
     filed = classes.select(table_buckets(F.col("fingerprint"), masks), member)
-    shards = materialize(cut_into_shards(filed, shard_size))
-    across = with_later_shards(shards)
-    meetings = (
-        shards.select("bucket", "members", F.col("members").alias("probes"))
-        .union(across.select("bucket", "members", "probes"))
-        .union(across.select("bucket", "probes", "members"))
-    )
+    shards = materialize(cut_into_shards(filed, shard_size).where(has_company()))
+    whole, split = shards.where(F.col("shards") == 1), shards.where(F.col("shards") > 1)
+    met = whole.withColumn("probes", F.col("members")).unionByName(meetings(split, split))
 
     def is_new_neighbour(member: Column) -> Column:
         difference = member["fingerprint"].bitwiseXOR(F.col("fingerprint"))
@@ -167,6 +163,6 @@ def _neighbours(classes: DataFrame, radius: int, shard_size: int) -> DataFrame:
         met_before = F.exists(earlier_tables, lambda mask: difference.bitwiseAND(mask) == 0)
         return F.bit_count(difference).between(1, radius) & ~met_before
 
-    probed = meetings.select("bucket", "members", F.explode("probes.fingerprint").alias("fingerprint"))
+    probed = met.select("bucket", "members", F.explode("probes.fingerprint").alias("fingerprint"))
     found = probed.select("fingerprint", F.filter("members", is_new_neighbour).alias("neighbours"))
     return found.where(F.size("neighbours") > 0)

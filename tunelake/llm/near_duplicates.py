@@ -2,7 +2,7 @@
 
 One tree over all fingerprints would neither fit a task nor prune much. So distinct fingerprints are filed in
 block tables, where close ones are sure to share a bucket, and every shard of a bucket gets a tree. A tree is
-probed with its own shard and is sent to the later shards of its bucket, by broadcast where its size allows.
+probed with its own shard and is sent to the probes from other shards, by broadcast where its size allows.
 Tasks pass on only a spanning forest of the links they find, so a crowd of near copies never becomes all its pairs.
 """
 
@@ -20,8 +20,7 @@ from tunelake.llm import bk_trees
 from tunelake.llm.arrays import offsets_of, portions
 from tunelake.llm.fingerprints import simhash, table_buckets, table_masks
 from tunelake.llm.rows import ROW_KEY, row_key
-from tunelake.llm.shards import cut_into_shards, spanning_links, with_later_shards
-from tunelake.operators.components import component_leaders
+from tunelake.llm.shards import cluster_members, cut_into_shards, has_company, spanning_links
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.skew import lookup_join
 from tunelake.sources.files import materialize, materialized
@@ -60,22 +59,24 @@ def drop_near_duplicates(
     return single.join(survivors, ROW_KEY).select("row.*")
 
 
-def close_links(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Links from ``one`` fingerprint to an ``other`` that connect just what all links within ``radius`` bits would."""
-    distinct = materialize(fingerprints.select(F.col("fingerprint").alias("member")).distinct())
-    filed = distinct.select(table_buckets(F.col("member"), table_masks(radius, distinct.count())), "member")
-    shards = cut_into_shards(filed, shard_size)
-    trees = materialize(shards.withColumn("slots", F.arrow_udf(_grow_trees, "array<int>")("members")))
-    searches = trees.withColumn("probes", F.col("members")).unionByName(with_later_shards(trees))
-    search = partial(_search_trees, radius=radius)
-    return searches.select("members", "slots", "probes").mapInArrow(search, "one bigint, other bigint")
+def cluster_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each ``fingerprint`` that has another within ``radius`` bits, with the ``leader`` of its component."""
+    distinct = materialize(fingerprints.select(F.col("fingerprint").alias("node")).distinct())
+    buckets = table_buckets(F.col("node"), table_masks(radius, distinct.count()))
+    shards = cut_into_shards(distinct.select(buckets, F.struct("node").alias("member")), shard_size)
+    trees = shards.where(has_company()).withColumn("slots", F.arrow_udf(_grow_trees, "array<int>")("members.node"))
+
+    def search(probed: DataFrame) -> DataFrame:
+        searches = probed.selectExpr("members.node AS members", "slots", "probes.node AS probes")
+        return searches.mapInArrow(partial(_search_trees, radius=radius), "one bigint, other bigint")
+
+    return cluster_members(materialize(trees), search, shard_size).withColumnRenamed("node", "fingerprint")
 
 
 @materialized
 def _with_leaders(documents: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
     fingerprints = materialize(simhash(documents, shingle_words))
-    leaders = component_leaders(close_links(fingerprints, radius, shard_size)).withColumnRenamed("node", "fingerprint")
-    led = lookup_join(fingerprints, leaders, ["fingerprint"])
+    led = lookup_join(fingerprints, cluster_fingerprints(fingerprints, radius, shard_size), ["fingerprint"])
     return led.withColumn("leader", F.coalesce("leader", "fingerprint"))
 
 

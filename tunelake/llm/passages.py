@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.arrays import Words, covered, lists_by_owner, offsets_of, portions, ranges, runs, structs, text_bytes
 from tunelake.llm.minhash import WHITE_SPACE, Banding, ShingleSets, tune_bands
 from tunelake.llm.rows import PORTION_BYTES, ROW_KEY, annotate, in_portions, row_key, spread, whole_text
-from tunelake.llm.shards import cut_into_shards, spanning_links, with_later_shards
-from tunelake.operators.components import component_leaders
+from tunelake.llm.shards import cluster_members, cut_into_shards, has_company, spanning_links
 from tunelake.operators.skew import lookup_join
 from tunelake.operators.unions import union_all
 from tunelake.sources.files import materialize, materialized
@@ -146,14 +145,19 @@ def _contested_excerpts(colliding: DataFrame, texts: DataFrame) -> DataFrame:
 @materialized
 def _cluster_paragraphs(paragraphs: DataFrame, shingle_words: int, threshold: float, shard_size: int) -> DataFrame:
     """The ``leader`` of the component of each ``digest`` whose paragraph shares a bucket with a similar one."""
-    filed = paragraphs.select(F.explode("buckets").alias("bucket"), F.struct("digest", "text").alias("member"))
+    member = F.struct(F.col("digest").alias("node"), "text").alias("member")
     weight = 1 + F.floor(F.octet_length("member.text") / _BYTES_PER_MEMBER)
-    shards = materialize(cut_into_shards(filed, shard_size, weight))
-    meetings = shards.select("members").union(with_later_shards(shards).select(F.concat("members", "probes")))
-    size = F.aggregate("members", F.lit(0).cast("bigint"), lambda total, member: total + F.octet_length(member["text"]))
+    shards = cut_into_shards(paragraphs.select(F.explode("buckets").alias("bucket"), member), shard_size, weight)
+    size = F.aggregate("members", F.lit(0).cast("bigint"), lambda total, one: total + F.octet_length(one["text"]))
     verify = partial(_verify, shingle_words=shingle_words, threshold=threshold)
-    links = meetings.withColumn("size", size).mapInArrow(verify, "one bigint, other bigint")
-    return component_leaders(links).withColumnRenamed("node", "digest")
+
+    def compare(met: DataFrame) -> DataFrame:
+        is_own = F.col("members.node") == F.col("probes.node")
+        together = F.when(is_own, F.col("members")).otherwise(F.concat("members", "probes")).alias("members")
+        return met.select(together).withColumn("size", size).mapInArrow(verify, "one bigint, other bigint")
+
+    leaders = cluster_members(materialize(shards.where(has_company())), compare, shard_size, weight)
+    return leaders.withColumnRenamed("node", "digest")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -163,7 +167,7 @@ def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: fl
             members, bounds = meetings.flatten(), offsets_of(meetings.value_lengths().to_numpy()).tolist()
             sets = ShingleSets(members.field("text"), shingle_words)
             links = [first + np.argwhere(sets.jaccard(first, last) >= threshold) for first, last in pairwise(bounds)]
-            yield spanning_links(members.field("digest").to_numpy(), *np.concatenate(links).T)
+            yield spanning_links(members.field("node").to_numpy(), *np.concatenate(links).T)
 
 
 def _with_source(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,57 +1,86 @@
 """Comparing the members of buckets with each other, however crowded a bucket is.
 
-A bucket is cut into shards of bounded size, each one row. Members of a shard meet inside that row, and those
-of two shards in a row of their own. So every two members meet, but no task ever holds a whole bucket.
+A bucket is cut into shards of bounded size, each one row, and two shards meet in a row of their own. So any two
+members can meet, but no task ever holds a whole bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.operators.components import least_connected
+from tunelake.operators.components import component_leaders, least_connected
 from tunelake.operators.sizing import is_small
 from tunelake.operators.skew import lookup_join
 from tunelake.session import shuffle_partitions
-from tunelake.sources.files import materialize
+from tunelake.sources.files import materialize, materialized
 
 
 def cut_into_shards(rows: DataFrame, shard_size: int, weight: Column | None = None) -> DataFrame:
     """Turn rows of ``bucket`` and ``member`` into ``bucket``, ``shard``, ``shards`` and sorted ``members``.
 
     Members are dealt by hash, so that a shard has about ``shard_size`` of them, or that much of their ``weight``.
-    A member that is alone in its bucket is left out. Reads ``rows`` twice.
+    Reads ``rows`` twice.
     """
     total = F.count("*") if weight is None else F.sum(weight)
     crowded = rows.groupBy("bucket").agg(F.ceil(total / shard_size).alias("shards")).where(F.col("shards") > 1)
     counted = lookup_join(rows, materialize(crowded), ["bucket"]).fillna(1, "shards")
-    return (
-        counted.groupBy("bucket", F.pmod(F.xxhash64("member"), "shards").alias("shard"), "shards")
-        .agg(F.sort_array(F.collect_set("member")).alias("members"))
-        .where((F.size("members") > 1) | (F.col("shards") > 1))
-    )
+    dealt = counted.groupBy("bucket", F.pmod(F.xxhash64("member"), "shards").alias("shard"), "shards")
+    return dealt.agg(F.sort_array(F.collect_set("member")).alias("members"))
+
+
+def has_company() -> Column:
+    """False for a shard whose only member is alone in its bucket."""
+    return (F.size("members") > 1) | (F.col("shards") > 1)
+
+
+def meetings(shards: DataFrame, guests: DataFrame) -> DataFrame:
+    """Repeat each of the stored ``shards`` for every shard of ``guests`` in its bucket, with those as ``probes``.
+
+    The shards are broadcast to their guests if they pass the session's size check, and are otherwise shuffled.
+    """
+
+    def for_each(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        lasts = others.groupBy("bucket").agg(F.max("shard").alias("last"))
+        return rows.join(materialize(lasts), "bucket").withColumn(name, F.explode(F.sequence(F.lit(0), "last")))
+
+    meeting = ["bucket", "shard", "guest"]
+    probes = for_each(guests.selectExpr("bucket", "shard AS guest", "members AS probes"), shards, "shard")
+    probes = probes.repartition(shuffle_partitions(shards.sparkSession), *meeting)
+    if is_small(shards):
+        met = probes.join(F.broadcast(shards), ["bucket", "shard"])
+    else:
+        met = probes.join(for_each(shards, guests, "guest"), meeting)
+    return met.select(*shards.columns, "probes")
 
 
-def with_later_shards(shards: DataFrame) -> DataFrame:
-    """Repeat each row of stored ``shards`` for every later shard of its bucket, whose members are its ``probes``.
+@materialized
+def cluster_members(
+    shards: DataFrame, link: Callable[[DataFrame], DataFrame], shard_size: int, weight: Column | None = None
+) -> DataFrame:
+    """The ``leader`` of each linked ``node``, just as if every two members of a bucket had been compared.
 
-    The rows are broadcast to their probes if they pass the session's size check, and are otherwise shuffled to them.
+    Members of the stored ``shards`` are structs with a field ``node``. ``link`` turns shards that have ``probes``
+    into links from ``one`` node to an ``other``. Each shard first meets only itself and the first of its bucket,
+    which already joins most of a crowd of near copies. Comparing those with each other could add nothing, so only
+    the members outside a bucket's largest component go on to meet all its shards.
     """
-    split = shards.where(F.col("shards") > 1)
-    meeting, tasks = ["bucket", "shard", "later"], shuffle_partitions(shards.sparkSession)
-    probes = (
-        split.where(F.col("shard") > 0)
-        .select("bucket", F.col("shard").alias("later"), F.col("members").alias("probes"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("later") - 1)))
-        .repartition(tasks, *meeting)
-    )
-    if is_small(split):
-        return probes.join(F.broadcast(split), ["bucket", "shard"]).drop("later")
-    later = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1))
-    copies = split.where(F.col("shard") < F.col("shards") - 1).withColumn("later", later)
-    return probes.join(copies, meeting).drop("later")
+    within = shards.withColumn("probes", F.col("members"))
+    split = materialize(shards.where(F.col("shards") > 1).hint("rebalance"))
+    if split.isEmpty():
+        return component_leaders(link(within))
+    with_first = meetings(split.where(F.col("shard") == 0), split.where(F.col("shard") > 0))
+    leaders = materialize(component_leaders(link(within.unionByName(with_first))))
+
+    outsiders = materialize(_outsiders(split.where(F.col("shards") > 2), leaders))
+    if outsiders.isEmpty():
+        return leaders
+    further = link(meetings(split, materialize(cut_into_shards(outsiders, shard_size, weight))))
+    return component_leaders(further.union(leaders))
 
 
 def spanning_links(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
@@ -59,3 +88,12 @@ def spanning_links(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.
     nodes, numbers = np.unique(names, return_inverse=True)
     roots = nodes[least_connected(numbers[one], numbers[other], len(nodes))]
     return pa.record_batch({"one": nodes[nodes != roots], "other": roots[nodes != roots]})
+
+
+def _outsiders(shards: DataFrame, leaders: DataFrame) -> DataFrame:
+    members = shards.select("bucket", F.explode("members").alias("member")).withColumn("node", F.col("member.node"))
+    led = members.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    sizes = led.groupBy("bucket", "leader").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
+    outside = lookup_join(materialize(led), materialize(largest), ["bucket", "leader"], "left_anti")
+    return outside.select("bucket", "member")
