@@ -88,6 +88,13 @@ def test_fifty_words_inside_a_paragraph_go_and_forty_nine_stay(spark):
     assert (first.text, first.shared_words, first.removed_spans, first.source_ids) == (rows[1][1], 50, [], [])
 
 
+def test_every_occurrence_in_a_later_document_goes(spark):
+    passage = prose("passage", 55)
+    rows = [(1, f"x {passage} y"), (2, f"{passage} z " * 6), (2, f"{passage} z {passage}")]
+    rows += [(0, "la " * 50), (3, ("la " * 60 + "x ") * 2)]
+    assert_same_rows(figures(remove_repeated_passages(documents(spark, rows))), plain_removal(rows))
+
+
 def test_a_chain_of_similar_paragraphs_stays_only_in_its_first_document(spark):
     words, texts = prose("chain", 60).split(), []
     for place in (0, 20, 30, 40):

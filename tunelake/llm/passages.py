@@ -5,7 +5,7 @@ and each component stays only in its first document. A passage pasted into the m
 make that paragraph similar to any other. So every window of words is banded too, as a paragraph that may start
 anywhere, and must then be equal to another.
 
-Only hashes and byte ranges are shuffled to find the collisions. Copies are then reduced to their first occurrence,
+Only hashes and byte ranges are shuffled to find the collisions. Copies are then reduced to their first document,
 and text is fetched just for the distinct units that still share a bucket.
 """
 
@@ -125,12 +125,11 @@ def _repeated_buckets(rows: DataFrame) -> DataFrame:
 
 @materialized
 def _contested_excerpts(colliding: DataFrame, texts: DataFrame) -> DataFrame:
-    """The first occurrence of each distinct unit with its ``text``, and the ``buckets`` where it meets another."""
-    first = F.min(F.struct(*_PLACE)).alias("first")
-    variants = materialize(colliding.groupBy("bucket", "is_paragraph", "digest").agg(first))
+    """Each distinct unit where its first document has it, with its ``text`` and the ``buckets`` it shares."""
+    variants = materialize(colliding.groupBy("bucket", "digest").agg(F.min("id").alias("id")))
     contested = lookup_join(variants, _repeated_buckets(variants), ["bucket"], "left_semi")
     wanted = (
-        contested.select("first.*", "is_paragraph", "digest", "bucket")
+        colliding.join(contested, ["bucket", "digest", "id"], "left_semi")
         .repartition(*ROW_KEY)
         .groupBy(*_PLACE, "is_paragraph", "digest")
         .agg(F.collect_list("bucket").alias("buckets"))
