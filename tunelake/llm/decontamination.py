@@ -39,7 +39,9 @@ def find_contamination(
     they make up ``min_hit_percent`` of the words.
 
     Null and empty texts, on either side, have no words and no hits. An item without an id causes hits but is not
-    listed, and a repeated id is listed once. Repeated documents are each scanned, and their ids are not read.
+    listed, and a repeated id is listed once. Documents of any length are scanned to their end, repeated ones each on
+    their own. An empty corpus stays empty, and an empty benchmark hits nothing. Other columns, ids too, are passed
+    through unread, except that those named like the added ones are replaced.
 
     The benchmark goes to the tasks in parts of about ``bytes_per_pass``, with one pass over the corpus for each.
     With a single part nothing is shuffled.

@@ -31,8 +31,11 @@ def fingerprint_documents(documents: DataFrame, term_words: int = 2) -> DataFram
 
     Terms are runs of ``term_words`` words. A term weighs its length in bytes, up to ``MAX_TERM_WEIGHT``, for each
     time it occurs: long terms are the rare ones, and unlike corpus frequencies this keeps a text's fingerprint the
-    same in every corpus. A null or blank text gets 0. Rows with the same id and text give one row, a null id is
-    an id like any other, and other columns are not read.
+    same in every corpus.
+
+    All terms vote, however long the text, and a tied bit is 0, so a null or blank text gets 0. Rows with the same id
+    and text give one row, a null id is an id like any other, and an empty table gives no rows. Other columns,
+    whatever their names, are neither read nor returned.
     """
     weighted = simhash(documents, term_words, lambda term: F.least(F.octet_length(term), F.lit(MAX_TERM_WEIGHT)))
     return weighted.select("doc_id", "fingerprint")

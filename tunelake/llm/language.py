@@ -119,7 +119,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     span counting with the probability of its label, and letters of a script that no language has counting as 0.
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, as is every text if the model has
-    no language. Repeated rows are each labelled. No other column is read.
+    no language. Texts of any length are labelled to their end, repeated rows each on their own, and an empty table
+    stays empty. Other columns are passed through unread, except that those named like the added ones are replaced.
     """
     label = partial(_label, model=model, penalty=round(switch_penalty * _POINTS_PER_NAT))
     return annotate(spread(documents), label, _RESULT)

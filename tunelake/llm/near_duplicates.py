@@ -35,9 +35,12 @@ def near_duplicate_groups(
     """Give each ``doc_id`` its ``fingerprint`` and ``component_id``, the least id that a chain of links reaches.
 
     Fingerprints of shingles of ``shingle_words`` words are linked if they differ in ``radius`` bits at most.
-    ``shard_size`` bounds a tree and changes no result. Null and blank texts have fingerprint 0 and are linked like
-    any others. Rows with the same id and text give one row. A row without an id joins its group but cannot name it,
-    so a group of only such rows has a null ``component_id``. Other columns are not read.
+    ``shard_size`` bounds a tree and changes no result.
+
+    All shingles vote, however long the text, and a tied bit is 0. Null and blank texts have fingerprint 0 and are
+    linked like any others. Rows with the same id and text give one row. A row without an id joins its group but
+    cannot name it, so a group of only such rows has a null ``component_id``. An empty table gives no rows. Other
+    columns, whatever their names, are neither read nor returned.
     """
     members = _with_leaders(documents, shingle_words, radius, shard_size)
     groups = members.groupBy("leader").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("size"))

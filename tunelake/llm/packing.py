@@ -61,8 +61,9 @@ def pack_documents(
     the ``pieces`` of documents that they are, and the ``padding`` up to the capacity, which a sequence whose length
     is a power of two does not need. Every id lies in exactly one piece. ``pack`` tells where documents are cut.
 
-    A null or empty text is the end id alone. Every row is packed, whether its ``doc_id`` is null or repeated, and an
-    empty table gives no sequence. No other column is read, and a large table is not shuffled.
+    A null or empty text is the end id alone, and a very long one fills as many sequences as it needs. Every row is
+    packed, whether its ``doc_id`` is null or repeated, and an empty table gives no sequence. Other columns, whatever
+    their names, are not read. A large table is not shuffled.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")

@@ -58,7 +58,8 @@ def remove_repeated_passages(
     Every row gives its ``doc_id``, remaining ``text``, original ``n_words``, the ``shared_words`` that any other
     document has too, the ``removed_words`` among those, their ``removed_spans`` in code points of the original, and the
     ``source_ids`` of the documents that keep them. A null text stays null and has no words. Rows with the same id are
-    one document, and what only one document repeats stays; null ids count as one last id. No other column is read.
+    one document, and what only one document repeats stays; null ids count as one last id. Texts of any length are
+    searched to their end, and an empty table gives no rows. Other columns are neither read nor returned.
     """
     if not 0 < shingle_words <= min_words:
         raise ValueError("A passage must have room for a shingle of at least one word.")

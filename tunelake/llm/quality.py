@@ -34,7 +34,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: ConvNet) -> DataFrame:
     """Add to every row the ``score`` of its whole text: the probability that its quality is 1.
 
-    A null text scores as an empty one, and repeated rows are each scored. No other column is read.
+    Every chunk of a text counts, however long it is. A null text scores as an empty one, repeated rows are each
+    scored, and an empty table stays empty. Other columns are passed through unread, and an old ``score`` is replaced.
     """
 
     def score(texts: pa.Array) -> dict[str, object]:

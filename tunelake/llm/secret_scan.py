@@ -80,7 +80,9 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
     Places are code points, ends exclusive. Spans are ordered by start and then by kind, and may overlap. Matches of
     the rules are always reported, and other candidates, as kind ``learned``, if they reach the model's threshold.
-    A null or empty text has none. Repeated rows are each scanned, and no other column is read.
+
+    A null or empty text has none. Texts of any length are scanned to their end, repeated rows each on their own, and
+    an empty table stays empty. Other columns are passed through unread, and an old ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> dict[str, object]:

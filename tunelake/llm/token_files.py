@@ -47,7 +47,8 @@ def write_token_files(
     A file ends soon after ``tokens_per_file``, and always between documents.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too: null ids come first, and rows
-    with one id are ordered by a hash of their text. An empty table gives an empty index. No other column is read.
+    with one id are ordered by a hash of their text. A very long text makes its file longer than the others. An empty
+    table gives an empty index. Other columns, whatever their names, are not read.
     """
     spark = documents.sparkSession
     encoder = TextEncoder(spark, tokenizer_path, end_id)

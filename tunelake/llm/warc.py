@@ -42,7 +42,8 @@ def write_archive(
     Returns the index: each record's ``file``, its number ``record`` there, ``offset``, ``length``, ``page_id`` and
     ``url``. Repeated rows become records of their own, and an empty table an archive without files. A null url is
     written as ``about:invalid``, a null page as a record without content, and both are read back as null. White space
-    and non-ASCII characters in a url are percent-encoded. No other column is read.
+    and non-ASCII characters in a url are percent-encoded. A page of any length is one record. Other columns,
+    whatever their names, are not read.
     """
     spark, folder = pages.sparkSession, create_folder(pages.sparkSession, path)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
