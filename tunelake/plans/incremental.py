@@ -36,7 +36,7 @@ _DAILY_COUNTS_SCHEMA = (
 def current_catalog(lake: Lake) -> DataFrame:
     """The merged catalogue: the latest delta row of each id that has one, and the base rows of all others."""
     columns = RAW_SCHEMAS["catalog_tracks"]
-    deltas = lake.table("staging", _CATALOG_DELTAS).read_or_empty(_DELTA_SCHEMA)
+    deltas = lake.table("staging", _CATALOG_DELTAS).read(_DELTA_SCHEMA)
     kept = lookup_join(lake.table("staging", _CATALOG_BASE).read(columns), deltas.select("id"), ["id"], "left_anti")
     return kept.unionByName(best_row_per_key(deltas, ["id"], prefer=[highest("merge_no")]).select(*columns.names))
 
@@ -141,18 +141,20 @@ def upsert_catalog_delivery(
     """
     lake = Lake(spark, source_dir, warehouse_dir)
     base, deltas = lake.table("staging", _CATALOG_BASE), lake.table("staging", _CATALOG_DELTAS)
+    no_deltas = small_frame(spark, [], _DELTA_SCHEMA)
     if not base.is_complete():
         catalog = lake.source("catalog_tracks").read(RAW_SCHEMAS["catalog_tracks"])
+        deltas.replace(no_deltas)
         base.replace(best_row_per_key(catalog.dropna(subset="id"), ["id"]))
 
     changes = materialize(catalog_changes(current_catalog(lake), accepted_records(lake, "catalog_tracks")))
     if not changes.isEmpty():
-        merge_no = 1 + (deltas.read_or_empty(_DELTA_SCHEMA).agg(F.max("merge_no")).first()[0] or 0)
+        merge_no = 1 + (deltas.read(_DELTA_SCHEMA).agg(F.max("merge_no")).first()[0] or 0)
         deltas.append(changes.drop("change_type").withColumn("merge_no", F.lit(merge_no)))
         if merge_no >= compact_every:
             # After a stop between these two steps, the deltas merely repeat what the base holds.
             base.replace(current_catalog(lake))
-            deltas.replace(small_frame(spark, [], _DELTA_SCHEMA))
+            deltas.replace(no_deltas)
 
     unchanged = lookup_join(current_catalog(lake), changes.select("id"), ["id"], "left_anti")
     return unchanged.withColumn("change_type", F.lit("unchanged")).unionByName(changes)

@@ -45,7 +45,8 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> list[str]:
     lake, names = Lake(spark, warehouse_dir, warehouse_dir), []
     relations = sorted(lake.table("ops", "relations").read_or_empty(_RELATIONS_SCHEMA).collect())
     for schema in {relation.schema_name for relation in relations}:
-        folder = sql_string(qualified(spark, f"{lake.warehouse_dir}/{schema}"))
+        # Not the layer's own folder, which dropping the schema would then delete with all its tables.
+        folder = sql_string(qualified(spark, lake.table("schemas", schema).path))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {folder}")
     for _, schema, relation, kind, definition in relations:
         names.append(name := f"{schema}.{relation}")
