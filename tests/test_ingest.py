@@ -220,7 +220,9 @@ def test_one_export_with_quoted_line_breaks_is_split_over_tasks(spark, tmp_path,
         ingest.load_csv_exports(spark, str(tmp_path), warehouse)
     loaded = Lake(spark, str(tmp_path), warehouse).raw("artist_profiles").select("id", "name")
     assert_same_rows(loaded, [(artist, name.replace('""', '"')) for artist, name in profiles])
-    assert largest_task_share(loaded) < 0.3
+    # Each task that parsed records wrote one file.
+    rows_by_task = Counter(rows_of(loaded.selectExpr("input_file_name()")))
+    assert max(rows_by_task.values()) < 0.3 * len(profiles)
 
 
 def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, warehouse):

@@ -103,7 +103,7 @@ def exported_blocks(lake: Lake, dataset: str, file_name: str) -> list[DataFrame]
         blocks = materialize(file_blocks(lake.spark, path))
         # An export without a byte is a file that lacks its header, and not a missing one.
         origins.append(small_frame(lake.spark, [(path, 0, b"")], blocks.schema) if blocks.isEmpty() else blocks)
-    return origins
+    return [blocks for blocks in origins if not blocks.isEmpty()]
 
 
 def load_exported(lake: Lake, dataset: str, file_name: str, renames: Mapping[str, str]) -> LoadReport:

@@ -53,14 +53,13 @@ def whole_record_segments(blocks: DataFrame) -> DataFrame:
 
     Every segment but a file's last ends with a record. Reads ``blocks`` twice.
     """
-    texts = blocks.select("file", "place", "bytes", computed_once(text=_as_text(F.col("bytes"))))
     moves = F.array(*[_move(F.concat(F.lit(lead_in), "text")) for lead_in in _LEAD_INS])
-    steps = materialize(texts.select("file", "place", moves.alias("moves")))
+    steps = materialize(_with_text(blocks).select("file", "place", moves.alias("moves")))
     least, greatest = steps.agg(F.min("place"), F.max("place")).first()
     numbered = steps.withColumn("node", F.col("place") - (least or 0)).drop("place")
     cursors = _cursors(numbered, (greatest or 0) - (least or 0)).withColumn("place", F.col("node") + (least or 0))
 
-    placed = lookup_join(texts, materialize(cursors.drop("node")), ["file", "place"], "inner")
+    placed = _with_text(lookup_join(blocks, materialize(cursors.drop("node")), ["file", "place"], "inner"))
     read_on = F.concat(F.get(F.lit(list(_LEAD_INS)), F.col("cursor.state")), "text")
     ending = F.length(F.regexp_extract(read_on, _TO_END_OF_RECORD, 0))
     measured = placed.select("*", computed_once(rest=F.when(ending > 0, F.length(read_on) - ending).otherwise(0)))
@@ -73,9 +72,10 @@ def whole_record_segments(blocks: DataFrame) -> DataFrame:
     return cut.groupBy("file", "segment").agg(_joined("place", "pos").alias("file_bytes"))
 
 
-def _as_text(block: Column) -> Column:
-    """One character per byte, which shows the ASCII of UTF-8 and Latin-1 alike, less any byte-order mark."""
-    return F.regexp_replace(F.decode(block, "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+def _with_text(blocks: DataFrame) -> DataFrame:
+    """Add ``text``: a character per byte, less any byte-order mark. It shows the ASCII of UTF-8 and Latin-1 alike."""
+    text = F.regexp_replace(F.decode("bytes", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    return blocks.select("*", computed_once(text=text))
 
 
 def _joined(*order: str) -> Column:
@@ -91,7 +91,9 @@ def _move(text: Column) -> Column:
     """The state in which a block ends, and the segment that begins in it if a record ends there."""
     state = (
         F.when(~text.rlike(_OUTSIDE_QUOTES_AT_END), _IN_QUOTES)
-        .when(~F.concat(text, F.lit('"')).rlike(_OUTSIDE_QUOTES_AT_END), _FIELD_START)
+        .when(F.right(text, F.lit(1)).isin(",", "\r", "\n"), _FIELD_START)
+        # A final quote has closed a field, and is not a stray one, if another would lead back into quotes.
+        .when(text.endswith('"') & ~F.concat(text, F.lit('"')).rlike(_OUTSIDE_QUOTES_AT_END), _FIELD_START)
         .otherwise(_UNQUOTED)
     )
     return F.struct(state, F.when(text.rlike(_TO_END_OF_RECORD), _own_segment())).cast(_CURSOR)
