@@ -120,6 +120,14 @@ def test_the_majority_finds_files_that_are_cut_grown_or_gone(index, archive, tmp
     assert_same_rows(audit(index, bad=bad, b=archive, c=archive), expected)
 
 
+def test_missing_bytes_never_win_the_vote(index, archive, tmp_path):
+    verdict = ["replica", "fault", "repair_from"]
+    first_gone = audit(index, first=tmp_path / "gone", second=archive)
+    assert_same_rows(first_gone.select(*verdict).distinct(), [("first", "missing", "second")])
+    both_gone = audit(index, first=tmp_path / "gone", second=tmp_path / "gone")
+    assert_same_rows(both_gone.select(*verdict).distinct(), [("first", "missing", None), ("second", "missing", None)])
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     path = str(tmp_path / "archive")
     index = write_archive(pages(spark, []), path, NOON)

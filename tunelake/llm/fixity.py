@@ -42,7 +42,8 @@ def audit_replicas(
     A row is a byte range, ``start`` to ``end``, of at most ``range_bytes`` in which a ``replica`` differs from the
     majority, with its ``file``, ``record`` and ``fault``: 'altered', 'missing' where the file is cut short or gone, or
     'appended' for bytes after the last record, which are one range and have no record. ``repair_from`` names a
-    replica that has the right bytes. In a tie, as always with two replicas, the one named first is trusted.
+    replica that has the right bytes, and is null if all lack them. Missing bytes have no vote. In a tie, as always
+    when two replicas differ, the one named first is trusted.
 
     Sound replicas, or an empty index, give no rows. Repeated index rows count once, rows that lack ``file``,
     ``record``, ``offset`` or ``length`` are ignored, and no other column is read.
@@ -97,21 +98,23 @@ def _inner_digest(children: Column) -> Column:
 
 
 def _outvoted_ranges(records: DataFrame, replicas: list[str]) -> DataFrame:
-    leaves = records.select("replica", *_NODE, F.inline("leaves"))
+    is_tail = F.isnull("end")
+    is_whole = is_tail | (F.col("held") == F.col("end") - F.col("start"))
+    leaves = records.select("replica", *_NODE, F.inline("leaves")).withColumn("is_whole", is_whole)
     voted = leaves.withColumn("votes", F.count("*").over(Window.partitionBy(*_NODE, "start", "digest")))
     named_as = F.array_position(F.lit(replicas), F.col("replica"))
-    by_trust = Window.partitionBy(*_NODE, "start").orderBy(F.desc("votes"), named_as)
-    judged = voted.withColumn("right", F.first(F.struct("replica", "held", "digest")).over(by_trust))
-    is_tail = F.isnull("end")
-    fault = F.when(F.col("held") < F.col("right.held"), "missing").when(is_tail, "appended").otherwise("altered")
-    return judged.where(F.col("digest") != F.col("right.digest")).select(
+    by_trust = Window.partitionBy(*_NODE, "start").orderBy(F.desc("is_whole"), F.desc("votes"), named_as)
+    judged = voted.withColumn("right", F.first(F.struct("replica", "held", "digest", "is_whole")).over(by_trust))
+    is_missing = ~F.col("is_whole") | (F.col("held") < F.col("right.held"))
+    fault = F.when(is_missing, "missing").when(is_tail, "appended").otherwise("altered")
+    return judged.where(is_missing | (F.col("digest") != F.col("right.digest"))).select(
         "replica",
         "file",
         F.when(~is_tail, F.col("node")).alias("record"),
         "start",
         F.coalesce("end", F.col("start") + F.greatest("held", "right.held")).alias("end"),
         fault.alias("fault"),
-        F.col("right.replica").alias("repair_from"),
+        F.when(F.col("right.is_whole"), F.col("right.replica")).alias("repair_from"),
     )
 
 
@@ -123,7 +126,7 @@ def _hash_records(entries: Iterator[dict], folders: Mapping[str, Folder], step:
                 end = None if record["length"] is None else record["offset"] + record["length"]
                 bounds = [record["offset"], None] if end is None else [*range(record["offset"], end, step), end]
                 for replica, file in copies.items():
-                    leaves = [_leaf(file, start, stop, step) for start, stop in pairwise(bounds)]
+                    leaves = [_leaf(replica, file, start, stop, step) for start, stop in pairwise(bounds)]
                     yield {"replica": replica, "file": name, "node": record["node"], "leaves": leaves}
 
 
@@ -134,10 +137,13 @@ def _open_or_empty(folder: Folder, name: str) -> pa.NativeFile:
         return pa.BufferReader(b"")
 
 
-def _leaf(file: pa.NativeFile, start: int, end: int | None, step: int) -> dict:
+def _leaf(replica: str, file: pa.NativeFile, start: int, end: int | None, step: int) -> dict:
     """Hash the offset of a range with the bytes that the file holds there; without an ``end``, with all the rest."""
     digest = hashlib.sha256(_LEAF + start.to_bytes(8, "big"))
     stop = file.size() if end is None else min(end, file.size())
     for place in range(start, stop, step):
         digest.update(file.read_at(min(step, stop - place), place))
+    if end is not None and stop < end:
+        # Replicas that all lack the same bytes must not agree.
+        digest.update(f"missing from {replica}".encode())
     return {"start": start, "end": end, "held": max(stop - start, 0), "digest": digest.digest()}
