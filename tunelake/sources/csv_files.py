@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tunelake.functions.numbers import parse_double, parse_whole
 from tunelake.functions.text import column_name
 from tunelake.operators.projection import computed_once, convert_columns
+from tunelake.operators.sizing import is_small
 from tunelake.operators.skew import lookup_join
 from tunelake.schemas import DOUBLE, FLAG, INT, LONG, TEXT
 from tunelake.sources.csv_blocks import whole_record_segments
@@ -82,12 +83,15 @@ def parse_exports(blocks: DataFrame, schema: StructType, encoding: str, renames:
         F.coalesce(F.min(opening)["segment"], F.min("segment")).alias("first"),
         F.coalesce(damage, F.when(F.isnull(F.min(opening)), "no_header")).alias("reason"),
     )
-    judged = lookup_join(segments.drop("header", "reason"), materialize(verdicts), ["file"], "inner")
+    verdicts = materialize(verdicts)
+    judged = lookup_join(segments.drop("header", "reason"), verdicts, ["file"], "inner")
 
     is_first = F.col("segment") == F.col("first")
     records = F.when(is_first, F.col("records")).otherwise(F.array_prepend("records", F.col("opening.line")))
     as_files = judged.select("file", "segment", "first", records.alias("records"), "opening.header", "reason")
-    return _parse_records(as_files, schema, renames, spread=False).where(is_first | ~is_file_row()).drop("first")
+    # Unless the verdicts were broadcast, the join has drawn each file's segments together again.
+    parsed = _parse_records(as_files, schema, renames, spread=not is_small(verdicts))
+    return parsed.where(is_first | ~is_file_row()).drop("first")
 
 
 def is_file_row() -> Column:
