@@ -11,8 +11,9 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, with_edits
 from tests.llm.plain_simhash import bits_apart, clouds, plain_simhash
 from tests.support import assert_same_rows, plan_of, rows_of
-from tunelake.llm import fingerprints
-from tunelake.llm.fingerprints import fingerprint_documents, near_pairs, neighbour_counts, table_masks
+from tunelake.llm import block_tables, fingerprints
+from tunelake.llm.block_tables import table_masks
+from tunelake.llm.fingerprints import fingerprint_documents, near_pairs, neighbour_counts
 from tunelake.sources.tables import small_frame
 
 
@@ -49,7 +50,7 @@ def test_some_table_survives_any_difference_within_the_radius(radius, count):
     ("shard_size", "chance_bucket_size", "plans"), [(1024, 64, None), (7, -1, "large_scale_plans")]
 )
 def test_the_search_finds_each_close_pair_once(spark, request, monkeypatch, shard_size, chance_bucket_size, plans):
-    monkeypatch.setattr(fingerprints, "_CHANCE_BUCKET_SIZE", chance_bucket_size)
+    monkeypatch.setattr(block_tables, "_CHANCE_BUCKET_SIZE", chance_bucket_size)
     if plans:
         request.getfixturevalue(plans)
     values = [*clouds(count=3, size=60, flips=5), 0, -1, -2]

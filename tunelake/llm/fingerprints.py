@@ -2,27 +2,24 @@
 
 Every term of a text votes with its weight for the bits that are set in its hash and against the others
 (Charikar, 2002), so similar texts differ in few bits. Permuted block tables find all fingerprints within a
-Hamming radius (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
+Hamming radius.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import combinations, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.llm.block_tables import BITS, met_before, refine_buckets, table_buckets, table_masks
 from tunelake.llm.rows import ROW_KEY, row_key, spread, whole_text
-from tunelake.llm.shards import cut_into_shards, has_company, meetings
+from tunelake.llm.shards import CROWDED_SHARDS, cut_into_shards, has_company, meetings
 from tunelake.sources.files import materialize, materialized
 
-BITS = 64
 MAX_TERM_WEIGHT = 24
 
-# A table's key gets enough bits for unrelated fingerprints to share it with at most so many others.
-_CHANCE_BUCKET_SIZE = 64
 _LANE = 32
 
 
@@ -100,32 +97,6 @@ def neighbour_counts(fingerprints: DataFrame, radius: int = 3, shard_size: int =
     return equal.unionByName(near).groupBy("fingerprint").agg(F.sum("found").alias("n_neighbours"))
 
 
-def table_masks(radius: int, count: int) -> list[int]:
-    """The key bits of each block table, as signed longs, for a search among ``count`` fingerprints.
-
-    The bits are cut into blocks, of which ``radius`` differences spoil at most ``radius``. There is a table for
-    every choice of the remaining number of blocks, so close fingerprints have the same key in at least one. More
-    fingerprints get more tables with longer keys; what is found stays the same.
-    """
-    if not 0 <= radius < BITS:
-        raise ValueError(f"The radius must be between 0 and {BITS - 1}.")
-    leading = 1
-    while leading < 4 and count >> (BITS * leading // (radius + leading)) > _CHANCE_BUCKET_SIZE:
-        leading += 1
-    edges = [BITS * block // (radius + leading) for block in range(radius + leading + 1)]
-    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
-    return [(sum(chosen) + (1 << 63)) % (1 << 64) - (1 << 63) for chosen in combinations(blocks, leading)]
-
-
-def table_buckets(fingerprint: Column, masks: list[int]) -> Column:
-    """One ``bucket`` per table. Masking the key blocks groups rows just as permuting them to the front would."""
-    keys = [
-        F.struct(F.lit(table).alias("table"), fingerprint.bitwiseAND(F.lit(mask).cast("bigint")).alias("key"))
-        for table, mask in enumerate(masks)
-    ]
-    return F.explode(F.array(*keys)).alias("bucket")
-
-
 def _words(text: Column) -> Column:
     is_ascii = F.octet_length(text) == F.length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
@@ -156,15 +127,14 @@ def _neighbours(classes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     masks = table_masks(radius, classes.count())
     member = F.struct("fingerprint", "copies").alias("member")
     filed = classes.select(table_buckets(F.col("fingerprint"), masks), member)
-    shards = materialize(cut_into_shards(filed, shard_size).where(has_company()))
+    refined = refine_buckets(filed, F.col("member.fingerprint"), radius, CROWDED_SHARDS * shard_size)
+    shards = materialize(cut_into_shards(refined, shard_size).where(has_company()))
     whole, split = shards.where(F.col("shards") == 1), shards.where(F.col("shards") > 1)
     met = whole.withColumn("probes", F.col("members")).unionByName(meetings(split, split))
 
     def is_new_neighbour(member: Column) -> Column:
         difference = member["fingerprint"].bitwiseXOR(F.col("fingerprint"))
-        earlier_tables = F.slice(F.lit(masks).cast("array<bigint>"), 1, F.col("bucket.table"))
-        met_before = F.exists(earlier_tables, lambda mask: difference.bitwiseAND(mask) == 0)
-        return F.bit_count(difference).between(1, radius) & ~met_before
+        return F.bit_count(difference).between(1, radius) & ~met_before(F.col("bucket"), difference, masks)
 
     probed = met.select("bucket", "members", F.explode("probes.fingerprint").alias("fingerprint"))
     found = probed.select("fingerprint", F.filter("members", is_new_neighbour).alias("neighbours"))

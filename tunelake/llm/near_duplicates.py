@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tunelake.llm import bk_trees
 from tunelake.llm.arrays import offsets_of, portions
-from tunelake.llm.fingerprints import simhash, table_buckets, table_masks
+from tunelake.llm.block_tables import refine_buckets, table_buckets, table_masks
+from tunelake.llm.fingerprints import simhash
 from tunelake.llm.rows import ROW_KEY, row_key
-from tunelake.llm.shards import cluster_members, cut_into_shards, has_company, spanning_links
+from tunelake.llm.shards import CROWDED_SHARDS, cluster_members, cut_into_shards, has_company, spanning_links
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.skew import lookup_join
 from tunelake.sources.files import materialize, materialized
@@ -66,7 +67,9 @@ def cluster_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int)
     """Each ``fingerprint`` that has another within ``radius`` bits, with the ``leader`` of its component."""
     distinct = materialize(fingerprints.select(F.col("fingerprint").alias("node")).distinct())
     buckets = table_buckets(F.col("node"), table_masks(radius, distinct.count()))
-    shards = cut_into_shards(distinct.select(buckets, F.struct("node").alias("member")), shard_size)
+    filed = distinct.select(buckets, F.struct("node").alias("member"))
+    refined = refine_buckets(filed, F.col("member.node"), radius, CROWDED_SHARDS * shard_size)
+    shards = cut_into_shards(refined, shard_size)
     trees = shards.where(has_company()).withColumn("slots", F.arrow_udf(_grow_trees, "array<int>")("members.node"))
 
     def search(probed: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from tunelake.operators.skew import lookup_join
 from tunelake.session import shuffle_partitions
 from tunelake.sources.files import materialize, materialized
 
+# Beyond so many shards, it pays to look for a way to split a bucket before its members are compared.
+CROWDED_SHARDS = 2
+
 
 def cut_into_shards(rows: DataFrame, shard_size: int, weight: Column | None = None) -> DataFrame:
     """Turn rows of ``bucket`` and ``member`` into ``bucket``, ``shard``, ``shards`` and sorted ``members``.
