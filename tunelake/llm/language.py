@@ -24,8 +24,6 @@ from tunelake.llm.viterbi import best_spans
 from tunelake.operators.ranking import drawn_lot
 
 UNDETERMINED = "und"
-# A model takes half a megabyte per language and goes to every task.
-MAX_LANGUAGES = 512
 
 # The Unicode blocks of the common scripts, first and last code point. All other letters share one more script.
 SCRIPT_RANGES = {
@@ -81,22 +79,27 @@ class LanguageModel:
     scripts: np.ndarray
 
 
-def fit_language_model(documents: DataFrame, examples_per_language: int = 3000) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, examples_per_language: int = 3000, max_languages: int = 512
+) -> LanguageModel:
     """Learn every non-null ``lang`` from the ``text`` of about ``examples_per_language`` documents, drawn by hash.
 
     Features are counted in the tasks and summed by Spark, so only tables of a fixed size are collected. Texts
     without letters teach nothing, and neither does the label ``und``; the model may end up without a language.
+    A drawn text counts once, however many copies of it there are.
+
+    A model takes half a megabyte per language and goes to every task, so over ``max_languages`` are refused.
     """
     labelled = documents.select(F.col("lang").cast("string").alias("lang"), "text").where(F.col("lang") != UNDETERMINED)
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has over {MAX_LANGUAGES} values, so it can hardly hold languages.")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has over {max_languages} values. Raise max_languages if all are languages.")
     languages = [language for language, _ in sizes]
     shares = F.lit([examples_per_language / size for _, size in sizes]).cast("array<double>")
 
     number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
     drawn = spread(labelled).where(drawn_lot("text") < F.get(shares, number))
-    sample = drawn.select(number.alias("language"), whole_text().alias("text"))
+    sample = drawn.select(number.alias("language"), whole_text().alias("text")).distinct()
     counted = sample.mapInArrow(_count_features, "language bigint, feature bigint, count bigint")
     totals = counted.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
 
