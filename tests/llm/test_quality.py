@@ -108,6 +108,12 @@ def test_the_sample_keeps_to_its_bounds(spark, fitted_on, bounds, count):
     assert len(fitted_on) == count
 
 
+def test_many_texts_under_one_id_keep_to_the_bound(spark, fitted_on):
+    texts = documents(spark, [(1, f"{number:010}") for number in range(100)])
+    fit_quality_model(texts, labels(spark, [(1, 1)]), max_examples=7, steps=1)
+    assert len(fitted_on) == 7
+
+
 def test_without_labels_every_score_is_a_half(spark):
     texts = documents(spark, ODD_ROWS)
     assert {row.score for row in score_quality(texts, fit_quality_model(texts, labels(spark, []))).collect()} == {0.5}

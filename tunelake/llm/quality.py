@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.convnet import ConvNet, sigmoid
 from tunelake.llm.rows import annotate, spread, whole_text
 from tunelake.operators.ranking import sample_up_to
+from tunelake.sources.files import materialize
 
 
 def fit_quality_model(
@@ -24,10 +25,7 @@ def fit_quality_model(
     texts = documents.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= max_bytes)
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = texts.join(F.broadcast(sample_up_to(present, max_examples)), "doc_id").distinct()
-
-    in_drawing_order = Window.orderBy(F.xxhash64("doc_id", "text"), "quality").rowsBetween(Window.unboundedPreceding, 0)
-    counted = drawn.withColumn("bytes", F.sum(F.octet_length("text")).over(in_drawing_order))
-    examples = counted.where(F.col("bytes") <= max_bytes).select("text", "quality").toArrow()
+    examples = _collect_within(drawn, max_examples, max_bytes)
     return ConvNet.fit(examples["text"].combine_chunks(), examples["quality"].to_numpy(), steps)
 
 
@@ -42,3 +40,14 @@ def score_quality(documents: DataFrame, model: ConvNet) -> DataFrame:
         return {"score": sigmoid(model.logits(texts))}
 
     return annotate(spread(documents), score, "score double")
+
+
+def _collect_within(drawn: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
+    """The first examples by lot that fit both bounds. They are chosen by their sizes, so no other text is gathered."""
+    order = ["lot", "quality"]
+    stored = materialize(drawn.withColumns({"lot": F.xxhash64("doc_id", "text"), "size": F.octet_length("text")}))
+    sizes = stored.select(*order, "size").orderBy(*order).limit(max_examples)
+    so_far = F.sum("size").over(Window.orderBy(*order))
+    chosen = sizes.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes)
+    examples = stored.join(F.broadcast(chosen), order, "left_semi").toArrow()
+    return examples.sort_by([(name, "ascending") for name in order])
