@@ -109,6 +109,10 @@ class ShingleSets:
         firsts = words.offsets[self._owners] + places
         self._shingles, self._offsets = range_hashes(words.hashes(), firsts, firsts + shingle_words), offsets_of(counts)
 
+    def as_lists(self) -> pa.ListArray:
+        """The hashes of each text's shingles, repeats included."""
+        return pa.ListArray.from_arrays(self._offsets.astype(np.int32), self._shingles.view(np.int64))
+
     def jaccard(self, first: int, last: int) -> np.ndarray:
         """The exact similarity of every two of the texts from number ``first`` to before ``last``."""
         own, count = slice(self._offsets[first], self._offsets[last]), last - first

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import Words, covered, lists_by_owner, offsets_of, portions, ranges, runs, structs, text_bytes
 from tunelake.llm.minhash import WHITE_SPACE, Banding, ShingleSets, tune_bands
+from tunelake.llm.prefix_filter import split_by_rare_shingles
 from tunelake.llm.rows import PORTION_BYTES, ROW_KEY, annotate, in_portions, row_key, spread, whole_text
-from tunelake.llm.shards import cluster_members, cut_into_shards, has_company, spanning_links
+from tunelake.llm.shards import CROWDED_SHARDS, cluster_members, cut_into_shards, has_company, spanning_links
 from tunelake.operators.skew import lookup_join
 from tunelake.operators.unions import union_all
 from tunelake.sources.files import materialize, materialized
@@ -147,7 +148,9 @@ def _cluster_paragraphs(paragraphs: DataFrame, shingle_words: int, threshold: fl
     """The ``leader`` of the component of each ``digest`` whose paragraph shares a bucket with a similar one."""
     member = F.struct(F.col("digest").alias("node"), "text").alias("member")
     weight = 1 + F.floor(F.octet_length("member.text") / _BYTES_PER_MEMBER)
-    shards = cut_into_shards(paragraphs.select(F.explode("buckets").alias("bucket"), member), shard_size, weight)
+    banded = paragraphs.select(F.explode("buckets").alias("bucket"), member)
+    filed = split_by_rare_shingles(banded, shingle_words, threshold, CROWDED_SHARDS * shard_size)
+    shards = cut_into_shards(filed, shard_size, weight)
     size = F.aggregate("members", F.lit(0).cast("bigint"), lambda total, one: total + F.octet_length(one["text"]))
     verify = partial(_verify, shingle_words=shingle_words, threshold=threshold)
 
