@@ -76,8 +76,7 @@ def cluster_members(
     split = materialize(shards.where(F.col("shards") > 1).hint("rebalance"))
     if split.isEmpty():
         return component_leaders(link(within))
-    with_first = meetings(split.where(F.col("shard") == 0), split.where(F.col("shard") > 0))
-    leaders = materialize(component_leaders(link(within.unionByName(with_first))))
+    leaders = materialize(component_leaders(link(within.unionByName(_meetings_with_first(split)))))
 
     outsiders = materialize(_outsiders(split.where(F.col("shards") > 2), leaders))
     if outsiders.isEmpty():
@@ -93,6 +92,18 @@ def spanning_links(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.
     return pa.record_batch({"one": nodes[nodes != roots], "other": roots[nodes != roots]})
 
 
+def _meetings_with_first(shards: DataFrame) -> DataFrame:
+    """The ``meetings`` of each bucket's first shard with its others. It knows their number, so none is counted."""
+    meeting, firsts = ["bucket", "guest"], shards.where(F.col("shard") == 0)
+    guests = shards.where(F.col("shard") > 0).selectExpr("bucket", "shard AS guest", "members AS probes")
+    guests = guests.repartition(shuffle_partitions(shards.sparkSession), *meeting)
+    if is_small(firsts):
+        met = guests.join(F.broadcast(firsts), "bucket")
+    else:
+        met = guests.join(firsts.withColumn("guest", F.explode(F.sequence(F.lit(1), F.col("shards") - 1))), meeting)
+    return met.select(*shards.columns, "probes")
+
+
 def _outsiders(shards: DataFrame, leaders: DataFrame) -> DataFrame:
     members = shards.select("bucket", F.explode("members").alias("member")).withColumn("node", F.col("member.node"))
     led = members.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
