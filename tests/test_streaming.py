@@ -290,6 +290,19 @@ def test_a_burst_is_copied_once_into_legs_of_similar_size(spark, tmp_path, wareh
     assert not list(archive.in_arrival_order(lake, inbox, legs=4))
 
 
+def test_legs_follow_from_the_messages_and_not_from_the_tasks(spark, tmp_path, warehouse, monkeypatch):
+    messages = [message(offset, "10:00", "10:00") for offset in range(3000)]
+    lake = Lake(spark, write_tables(tmp_path / "source", play_messages=messages), warehouse)
+
+    def legs_with(messages_per_task):
+        monkeypatch.setattr(archive, "_MIN_MESSAGES_PER_TASK", messages_per_task)
+        inbox = lake.table("inbox", f"trial{messages_per_task}")
+        assert len(list(archive.in_arrival_order(lake, inbox, legs=2))) == 2
+        return inbox.read().select("msg_offset", "leg")
+
+    assert_same_rows(legs_with(10), legs_with(10_000))
+
+
 def test_an_event_is_landed_once_however_much_later_it_is_resent(topic):
     stream = topic(landing.EventLanding)
     stream.send(message(1, "10:00", "2024-04-21T00:00"), message(2, "10:00", "2020-04-20T23:59"))

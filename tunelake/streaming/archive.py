@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.operators.ranking import sample_up_to
 from tunelake.operators.skew import lookup_join
 from tunelake.session import shuffle_partitions
 from tunelake.sources import files
@@ -19,6 +20,7 @@ from tunelake.sources.tables import Table
 _BATCH_BYTES = 128 * 1024**2
 _BATCH_MESSAGES = 1_000_000
 _MIN_MESSAGES_PER_TASK = 10_000
+_SAMPLED_PER_LEG = 500
 
 # Marks a leg that the job has processed.
 _READ = "_READ"
@@ -72,5 +74,18 @@ def _with_legs(messages: DataFrame, size: int, legs: int) -> DataFrame:
     most_tasks = shuffle_partitions(messages.sparkSession)
     legs = max(legs, math.ceil(size / _BATCH_MESSAGES / most_tasks))
     tasks_per_leg = min(most_tasks, math.ceil(size / legs / _MIN_MESSAGES_PER_TASK))
-    ranges = messages.repartitionByRange(legs * tasks_per_leg, *ARRIVAL_ORDER)
-    return ranges.withColumn("leg", F.floor(F.spark_partition_id() / tasks_per_leg))
+    begun = F.filter("starts", lambda start: start <= F.struct(*ARRIVAL_ORDER))
+    placed = messages.withColumn("starts", _leg_starts(messages, legs).scalar()).withColumn("leg", F.size(begun))
+    task = F.col("leg") * tasks_per_leg + F.pmod(F.hash(*MESSAGE_KEY), F.lit(tasks_per_leg))
+    return placed.drop("starts").repartitionById(legs * tasks_per_leg, task)
+
+
+def _leg_starts(messages: DataFrame, legs: int) -> DataFrame:
+    """One row with the places in the order of arrival where the legs after the first begin. Reads no payload."""
+    drawn = sample_up_to(messages.select(*ARRIVAL_ORDER), _SAMPLED_PER_LEG * legs)
+    sample = drawn.agg(F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER))).alias("places"))
+
+    def leg_of(rank: Column) -> Column:
+        return F.floor(rank.cast("bigint") * legs / F.size("places"))
+
+    return sample.select(F.filter("places", lambda _, rank: (rank > 0) & (leg_of(rank) > leg_of(rank - 1))))
