@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import defaultdict
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pytest
@@ -17,7 +19,7 @@ from tunelake.llm.passages import remove_repeated_passages
 
 
 def shingles(words):
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
 def jaccard(one, other):
@@ -25,32 +27,53 @@ def jaccard(one, other):
     return shared / (len(one) + len(other) - shared)
 
 
+def in_runs_of_fifty(places):
+    runs = ([at for _, at in run] for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]))
+    return {at for run in runs if len(run) >= 50 for at in run}
+
+
 def plain_removal(rows):
     """Each row's id, remaining text, and numbers of words in all, shared and removed."""
     tokens = [list(re.finditer(r"\S+\s*", text or "", re.ASCII)) for _, text in rows]
     words = [tuple(token[0].encode().lower().strip() for token in own) for own in tokens]
-    windows, lines = defaultdict(list), defaultdict(list)
+    windows, paragraphs, lines = defaultdict(list), defaultdict(list), set()
     for row, own in enumerate(words):
         for at in range(len(own) - 49):
             windows[own[at : at + 50]].append((row, range(at, at + 50)))
         ends = [at + 1 for at, token in enumerate(tokens[row]) if "\n" in token[0]]
-        for start, end in zip([0, *ends], [*ends, len(own)]):
-            if end - start >= 50:
-                lines[own[start:end]].append((row, range(start, end)))
-
-    sets = [shingles(line) for line in lines]
-    roots = least_linked(list(range(len(sets))), lambda one, other: jaccard(sets[one], sets[other]) >= 0.8)
+        blanks = [at + 1 for at, token in enumerate(tokens[row]) if token[0].count("\n") > 1]
+        spans = set(pairwise(sorted({0, *ends, len(own)})))
+        lines.update(own[start:end] for start, end in spans)
+        edges = {0, len(own), *(at for start, end in spans if end - start >= 50 for at in (start, end))}
+        for bounds in (edges, {*edges, *blanks}):
+            spans.update((start, end) for start, end in pairwise(sorted(bounds)) if end - start >= 50)
+        for start, end in spans:
+            paragraphs[own[start:end]].append((row, range(start, end)))
+
+    sets = [shingles(paragraph) for paragraph in paragraphs]
+    is_line, is_long = [one in lines for one in paragraphs], [len(one) >= 50 for one in paragraphs]
+
+    def is_similar(one, other):
+        is_compared = (is_line[one] and is_line[other]) or (is_long[one] and is_long[other])
+        return is_compared and jaccard(sets[one], sets[other]) >= 0.8
+
+    roots = least_linked(list(range(len(sets))), is_similar)
     clusters = defaultdict(list)
-    for number, places in enumerate(lines.values()):
+    for number, places in enumerate(paragraphs.values()):
         clusters[roots[number]] += places
 
     ranks = [2**63 if doc_id is None else doc_id for doc_id, _ in rows]
     shared, removed = defaultdict(set), defaultdict(set)
-    for places in (*windows.values(), *clusters.values()):
-        if len(holders := {ranks[row] for row, _ in places}) > 1:
-            for row, span in places:
-                shared[row].update(span)
-                removed[row].update(span if ranks[row] > min(holders) else ())
+    for groups in (windows, clusters):
+        repeated, later = defaultdict(set), defaultdict(set)
+        for places in groups.values():
+            if len(holders := {ranks[row] for row, _ in places}) > 1:
+                for row, span in places:
+                    repeated[row].update(span)
+                    later[row].update(span if ranks[row] > min(holders) else ())
+        for row in repeated:
+            shared[row] |= in_runs_of_fifty(repeated[row])
+            removed[row] |= in_runs_of_fifty(later[row])
     for row, (doc_id, text) in enumerate(rows):
         kept = "".join(token[0] for at, token in enumerate(tokens[row]) if at not in removed[row])
         left = text[: tokens[row][0].start()] + kept if tokens[row] else text
@@ -105,6 +128,33 @@ def test_a_chain_of_similar_paragraphs_stays_only_in_its_first_document(spark):
     assert_same_rows(found, [(0, texts[0], []), (1, "", [0]), (2, "", [0]), (3, "", [0])])
 
 
+def test_edited_passages_of_short_lines_go_and_a_lone_short_line_stays(spark):
+    def edited(text, *places):
+        return " ".join("changed" if at in places else word for at, word in enumerate(text.split()))
+
+    def among_others(seed, passage="", gap="\n"):
+        return gap.join(filter(None, [prose((seed, "before"), 40), passage, prose((seed, "after"), 40)]))
+
+    first, second, lone, wrapped = prose("first", 24), prose("second", 24), prose("lone", 49), prose("wrapped", 98)
+    opening, middle, closing = prose("opening", 25), prose("middle", 44), prose("closing", 25)
+    texts = [
+        among_others(0, lone),
+        among_others(1, f"{first}\nthe end\n{second}"),
+        among_others(2, f"{edited(first, 23)}\nthe end\n{second}") + f"\n{lone}",
+        among_others(3, f"{edited(first, 23)}\n{second}"),
+        wrapped,
+        among_others(5, textwrap.fill(edited(wrapped, 49), 60), "\n\n"),
+        f"{opening}\n{middle}\n{closing}",
+        f"{opening}\n{edited(middle, 22)}\n{closing}",
+        among_others(8, f"{lone} too"),
+    ]
+    found = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert_same_rows(figures(found), plain_removal(list(enumerate(texts))))
+    cut = found.where("removed_words > 0 OR size(source_ids) > 0").select("doc_id", "text", "source_ids")
+    expected = [(2, f"{among_others(2)}\n{lone}", [1]), (5, among_others(5, gap="\n\n"), [4]), (7, "", [6])]
+    assert_same_rows(cut, [*expected, (8, among_others(8), [0])])
+
+
 def test_the_tuned_bands_pair_paragraphs_at_the_threshold():
     banding, met = Banding(50, 5, *tune_bands(threshold=0.8, min_recall=0.99, max_bands=8)), 0
     for number in range(1000):

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tunelake.llm.arrays import Words, enumerate_items, mix, offsets_of, range_hashes, ranges
+from tunelake.llm.arrays import Words, mix, offsets_of, range_hashes, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -33,22 +33,32 @@ def tune_bands(threshold: float, min_recall: float, max_bands: int) -> tuple[int
 
 @dataclass(frozen=True)
 class Banding:
-    """How texts are cut into units of ``min_words`` or more, and how a unit gets its bucket in each band."""
+    """How texts are cut into units, and how a unit gets its bucket in each band."""
 
     min_words: int
     shingle_words: int
     bands: int
     rows: int
+    threshold: float = 0.8
 
     def units(self, texts: pa.Array) -> pa.Table:
         """The paragraphs and stretches of the texts: ``row``, byte range, ``digest`` of the words and ``buckets``.
 
-        A paragraph is a line. A stretch is a longest run of windows of ``min_words`` words, starting at any word,
-        that have the same MinHash. Equal windows are thus sure to lie in stretches of the same bucket.
+        A paragraph is a line of any length, or a block of shorter lines that together have ``min_words``. Blocks
+        meet blocks and long lines, and short lines meet lines, so a line near that length is listed twice.
+
+        A stretch is a longest run of windows of ``min_words`` words, starting at any word, that have the same
+        MinHash. Equal windows are thus sure to lie in stretches of the same bucket.
         """
         words = Words.split(texts, WHITE_SPACE)
         hashes = words.hashes()
-        found = {True: self._paragraphs(words, hashes), False: self._stretches(words, hashes)}
+        breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+        lines = _between(words.offsets, breaks)
+        found = [
+            (True, self._banded(hashes, self._long_paragraphs(words, lines, breaks), seed=0)),
+            (True, self._banded(hashes, self._short_paragraphs(hashes, lines), seed=1)),
+            (False, self._stretches(words, hashes)),
+        ]
         return pa.concat_tables(
             pa.table(
                 {
@@ -60,7 +70,7 @@ class Banding:
                     ),
                 }
             )
-            for is_paragraph, (starts, ends, buckets) in found.items()
+            for is_paragraph, (starts, ends, buckets) in found
         )
 
     def windows(self, texts: pa.Array) -> pa.Table:
@@ -70,15 +80,27 @@ class Banding:
         digests = range_hashes(words.hashes(), firsts, firsts + self.min_words).view(np.int64)
         return pa.table({**_byte_ranges(words, firsts, firsts + self.min_words), "digest": digests})
 
-    def _paragraphs(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bounds = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-        is_long = np.diff(bounds) >= self.min_words
-        starts, ends = bounds[:-1][is_long], bounds[1:][is_long]
-        counts = ends - starts - self.shingle_words + 1
-        places, firsts = ranges(starts, counts), offsets_of(counts)[:-1]
-        shingles = range_hashes(hashes, places, places + self.shingle_words)
+    def _long_paragraphs(self, words: Words, lines: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+        """The long lines and the blocks between them, both whole and cut at blank lines."""
+        edges = lines[lines[:, 1] - lines[:, 0] >= self.min_words].ravel()
+        blanks = breaks[1:][np.diff(breaks) == 0]
+        spans = np.concatenate([_between(words.offsets, edges), _between(words.offsets, edges, blanks)])
+        return np.unique(spans[spans[:, 1] - spans[:, 0] >= self.min_words], axis=0)
+
+    def _short_paragraphs(self, hashes: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        """All short lines, and the long ones with so few distinct shingles that they may be similar to one."""
+        shingles, counts = _shingles(hashes, *lines.T, self.shingle_words)
+        # Half a hash can only make a line seem to have fewer shingles, so none is left out by mistake.
+        held = np.sort(np.repeat(np.arange(len(lines)) << 32, counts) | (shingles >> np.uint64(32)).view(np.int64))
+        distinct = np.bincount(held[np.diff(held, prepend=-1) != 0] >> 32, minlength=len(lines))
+        return lines[max(self.min_words - self.shingle_words, 1) / distinct >= self.threshold]
+
+    def _banded(self, hashes: np.ndarray, spans: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, ends = spans.T
+        shingles, counts = _shingles(hashes, starts, ends, self.shingle_words)
+        firsts = offsets_of(counts)[:-1]
         multipliers = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | np.uint64(1)
-        buckets = np.zeros((self.bands, len(starts)), np.uint64)
+        buckets = np.full((self.bands, len(starts)), seed, np.uint64)
         for number, multiplier in enumerate(multipliers):
             band = number // self.rows
             buckets[band] = mix(buckets[band] + np.minimum.reduceat(shingles * multiplier, firsts))
@@ -104,10 +126,8 @@ class ShingleSets:
 
     def __init__(self, texts: pa.Array, shingle_words: int):
         words = Words.split(texts, WHITE_SPACE)
-        counts = np.maximum(np.diff(words.offsets) - shingle_words + 1, 0)
-        self._owners, places = enumerate_items(counts)
-        firsts = words.offsets[self._owners] + places
-        self._shingles, self._offsets = range_hashes(words.hashes(), firsts, firsts + shingle_words), offsets_of(counts)
+        self._shingles, counts = _shingles(words.hashes(), words.offsets[:-1], words.offsets[1:], shingle_words)
+        self._owners, self._offsets = np.repeat(np.arange(len(counts)), counts), offsets_of(counts)
 
     def as_lists(self) -> pa.ListArray:
         """The hashes of each text's shingles, repeats included."""
@@ -129,6 +149,19 @@ class ShingleSets:
         return shared / (sizes[:, None] + sizes - shared)
 
 
+def _between(*bounds: np.ndarray) -> np.ndarray:
+    """The start and end of each range from one of the bounds to the next."""
+    ordered = np.unique(np.concatenate(bounds))
+    return np.column_stack([ordered[:-1], ordered[1:]])
+
+
+def _shingles(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of ranges of words, and how many each has. Fewer words than ``length`` are one shingle."""
+    counts = np.maximum(ends - starts - length + 1, ends > starts)
+    places = ranges(starts, counts)
+    return range_hashes(hashes, places, np.minimum(places + length, np.repeat(ends, counts))), counts
+
+
 def _firsts(words: Words, length: int) -> np.ndarray:
     """The words that are followed, in their own text, by enough others to begin a run of ``length``."""
     return ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - length + 1, 0))

@@ -5,6 +5,10 @@ and each component stays only in its first document. A passage pasted into the m
 make that paragraph similar to any other. So every window of words is banded too, as a paragraph that may start
 anywhere, and must then be equal to another.
 
+Lines of every length are paragraphs, and the least length of a passage applies to a run of adjacent ones that repeat.
+One changed word can make a short line unlike its original, and wrapping a text anew changes all its lines. So a block
+of short lines is also compared as one paragraph.
+
 Only hashes and byte ranges are shuffled to find the collisions. Copies are then reduced to their first document,
 and text is fetched just for the distinct units that still share a bucket.
 """
@@ -33,7 +37,7 @@ _PLACE = [*ROW_KEY, "start", "end"]
 _PLACED = "id bigint, version bigint, start int, end int"
 _RESULT = (
     "text string, n_words bigint, shared_words bigint, removed_words bigint, "
-    "removed_spans array<struct<start: bigint, end: bigint>>"
+    "removed_spans array<struct<start: bigint, end: bigint>>, source_ids array<bigint>"
 )
 # In a shard, a paragraph counts once more for every so many bytes.
 _BYTES_PER_MEMBER = 4096
@@ -50,11 +54,17 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out of each whole text what a document with a smaller ``doc_id`` has too.
 
-    That is every run of at least ``min_words`` equal words, wherever it stands, and every line of at least that
-    many words that is linked to an earlier document's line by a chain of similarities of ``threshold`` or more, in
-    shingles of ``shingle_words`` words. Equal runs are always found. Two lines right at the threshold meet with
-    probability ``min_recall``, and more similar ones more surely. Words lie between ASCII white space, and are
-    compared by 64-bit hashes with A to Z in lower case. ``shard_size`` bounds a task's work and changes no result.
+    That is every run of at least ``min_words`` equal words, wherever it stands, and every run of adjacent paragraphs
+    with that many words in all, each linked to an earlier document's paragraph by a chain of similarities of
+    ``threshold`` or more, in shingles of ``shingle_words`` words. A line too short for a shingle must be equal.
+
+    Every line is a paragraph. So is a block: all the lines of under ``min_words`` words between two longer ones or
+    the ends of the text, and each part of those between blank lines, if it has ``min_words``. A block is compared
+    with blocks and long lines, and like a line it goes whole, with the words in which it differs.
+
+    Equal runs are always found. Two paragraphs right at the threshold meet with probability ``min_recall``, and more
+    similar ones more surely. Words lie between ASCII white space, and are compared by 64-bit hashes with A to Z in
+    lower case. ``shard_size`` bounds a task's work and changes no result.
 
     Every row gives its ``doc_id``, remaining ``text``, original ``n_words``, the ``shared_words`` that any other
     document has too, the ``removed_words`` among those, their ``removed_spans`` in code points of the original, and the
@@ -64,14 +74,14 @@ def remove_repeated_passages(
     """
     if not 0 < shingle_words <= min_words:
         raise ValueError("A passage must have room for a shingle of at least one word.")
-    banding = Banding(min_words, shingle_words, *tune_bands(threshold, min_recall, max_bands))
+    banding = Banding(min_words, shingle_words, *tune_bands(threshold, min_recall, max_bands), threshold)
     texts = spread(documents).select("doc_id", *row_key(), "text")
-    return _remove(texts, _find_repeats(texts, banding, threshold, shard_size))
+    return _remove(texts, _find_repeats(texts, banding, threshold, shard_size), min_words)
 
 
 @materialized
 def _find_repeats(texts: DataFrame, banding: Banding, threshold: float, shard_size: int) -> DataFrame:
-    """For each document that shares anything, those ``repeats`` as byte ranges, and the ``source_ids`` before it."""
+    """For each document that shares anything, those ``repeats`` as byte ranges, each with its first document."""
     colliding = _colliding_units(texts, banding)
     excerpts = _contested_excerpts(colliding, texts)
     is_paragraph = F.col("is_paragraph")
@@ -84,15 +94,9 @@ def _find_repeats(texts: DataFrame, banding: Banding, threshold: float, shard_si
         [clustered, colliding.where(~is_paragraph).drop("bucket"), windows.withColumn("is_paragraph", F.lit(False))]
     )
 
-    is_later = F.col("source") < F.col("id")
-    return (
-        _with_source(occurrences, ["is_paragraph", "digest"])
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.collect_set(F.struct("start", "end", is_later.alias("is_later"))).alias("repeats"),
-            F.sort_array(F.collect_set(F.when(is_later, F.col("source")))).alias("source_ids"),
-        )
-    )
+    repeat = F.struct("start", "end", "is_paragraph", "source", (F.col("source") < F.col("id")).alias("is_later"))
+    sourced = _with_source(occurrences, ["is_paragraph", "digest"])
+    return sourced.groupBy(*ROW_KEY).agg(F.collect_set(repeat).alias("repeats"))
 
 
 def _cut(rows: DataFrame, find: Callable[[pa.Array], pa.Table], schema: str) -> DataFrame:
@@ -177,12 +181,13 @@ def _with_source(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The places of all that occurs in several documents, each with the first of those as its ``source``."""
     holders = occurrences.groupBy(*keys).agg(F.min("id").alias("source"), F.max("id").alias("last"))
     shared = holders.where(F.col("source") < F.col("last")).drop("last")
-    return lookup_join(occurrences, materialize(shared), keys, "inner").select(*_PLACE, "source")
+    return lookup_join(occurrences, materialize(shared), keys, "inner").select(*_PLACE, "is_paragraph", "source")
 
 
-def _remove(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+def _remove(texts: DataFrame, repeats: DataFrame, min_words: int) -> DataFrame:
     joined = texts.join(repeats, ROW_KEY, "left").withColumn("has_text", F.isnotnull("text"))
-    trimmed = annotate(joined, _trim, _RESULT, [whole_text(), F.coalesce("repeats", F.array())])
+    trim = partial(_trim, min_words=min_words)
+    trimmed = annotate(joined, trim, _RESULT, [whole_text(), F.coalesce("repeats", F.array())])
     return trimmed.select(
         "doc_id",
         F.when(F.col("has_text"), F.col("text")).alias("text"),
@@ -190,17 +195,29 @@ def _remove(texts: DataFrame, repeats: DataFrame) -> DataFrame:
         "shared_words",
         "removed_words",
         "removed_spans",
-        F.coalesce("source_ids", F.array()).alias("source_ids"),
+        "source_ids",
     )
 
 
-def _trim(texts: pa.Array, repeats: pa.ListArray) -> dict[str, object]:
+def _in_long_runs(words: Words, firsts: np.ndarray, ends: np.ndarray, chosen: np.ndarray, min_words: int) -> np.ndarray:
+    """Which ranges of words are ``chosen`` and, with the chosen ones that adjoin them, cover ``min_words`` in a row."""
+    starts, stops = runs(covered(firsts[chosen], ends[chosen], len(words)), words.offsets)
+    is_long = chosen.copy()
+    is_long[chosen] = (stops - starts)[np.searchsorted(starts, firsts[chosen], "right") - 1] >= min_words
+    return is_long
+
+
+def _trim(texts: pa.Array, repeats: pa.ListArray, min_words: int) -> dict[str, object]:
     """Take the later repeats out of their texts, each with the white space that follows it."""
     words, found = Words.split(texts, WHITE_SPACE), repeats.flatten()
-    origins = np.repeat(words.byte_offsets[:-1], repeats.value_lengths().to_numpy())
+    rows = np.repeat(np.arange(len(texts)), repeats.value_lengths().to_numpy())
+    origins = words.byte_offsets[rows]
     firsts, ends = (np.searchsorted(words.starts, origins + found.field(name).to_numpy()) for name in ("start", "end"))
-    is_later = found.field("is_later").to_numpy(zero_copy_only=False)
-    shared, removed = covered(firsts, ends, len(words)), covered(firsts[is_later], ends[is_later], len(words))
+    is_later, is_paragraph = (found.field(name).to_numpy(zero_copy_only=False) for name in ("is_later", "is_paragraph"))
+    is_shared = ~is_paragraph | _in_long_runs(words, firsts, ends, is_paragraph, min_words)
+    is_removed = (is_later & ~is_paragraph) | _in_long_runs(words, firsts, ends, is_later & is_paragraph, min_words)
+    shared, removed = (covered(firsts[chosen], ends[chosen], len(words)) for chosen in (is_shared, is_removed))
+    holders, sources = np.unique(np.stack([rows, found.field("source").to_numpy()])[:, is_removed], axis=1)
 
     firsts, ends = runs(removed, words.offsets)
     owners = words.owners(firsts)
@@ -219,4 +236,5 @@ def _trim(texts: pa.Array, repeats: pa.ListArray) -> dict[str, object]:
         "shared_words": np.diff(offsets_of(shared)[words.offsets]),
         "removed_words": np.diff(offsets_of(removed)[words.offsets]),
         "removed_spans": lists_by_owner(owners, structs(start=starts - origins, end=stops - origins), len(texts)),
+        "source_ids": lists_by_owner(holders, pa.array(sources), len(texts)),
     }
