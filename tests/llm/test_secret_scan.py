@@ -8,13 +8,15 @@ from random import Random
 from string import ascii_letters, digits
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, read_table
 from tunelake.llm import jobs
+from tunelake.llm.secret_candidates import find_candidates
 from tunelake.llm.secret_labels import FINDINGS, bootstrap_findings
-from tunelake.llm.secret_scan import find_secrets, fit_secret_model, redact_secrets
+from tunelake.llm.secret_scan import find_secrets, fit_secret_model, measure_recall, redact_secrets
 from tunelake.sources.tables import small_frame
 
 PLAIN_RULES = [
@@ -85,6 +87,27 @@ def test_fresh_findings_are_caught_at_the_promised_recall(spark, model):
     assert fresh[~fresh.is_secret].caught.mean() < 0.02
 
 
+def test_the_whole_value_after_a_keyword_is_a_candidate():
+    texts = ["pwd: é!x, then", r'"password": "two \"odd\" words", 1', "auth: Bearer abc", 'token="" and key=']
+    values = [found.value for found in find_candidates(pa.array(texts))]
+    assert values == ["é!x", r"two \"odd\" words", "Bearer", "abc"]
+
+
+def test_passwords_with_symbols_and_letter_keys_are_masked(spark, model):
+    # Both credentials are made up for the test.
+    texts = ['password = "Tr0ub4dor&3xK#9pLm"', "Bearer qzjxkvwpfhgmtbrdlcnsyqwx", "the bearer of it", "token = None"]
+    masked = ['password = "[SECRET]"', "Bearer [SECRET]", *texts[2:]]
+    assert_same_rows(redact_secrets(documents(spark, enumerate(texts)), model), list(enumerate(masked)))
+
+
+def test_recall_holds_through_the_whole_scan_and_counts_what_is_no_candidate(spark, model):
+    unannounced = small_frame(spark, [("bare", "a ", "qzjxkvwpfhgmtbrdlcnsyqwx", "", True)], FINDINGS)
+    fresh = bootstrap_findings(corpus(spark, "test"), generated=4000)
+    recalls = dict(measure_recall(fresh.union(unannounced), model).collect())
+    assert recalls.pop("bare") == 0
+    assert {"password", "letter key"} <= set(recalls) and min(recalls.values()) >= 0.96
+
+
 def test_noisy_labels_give_calibrated_probabilities_and_lower_the_threshold(spark):
     draw, rates = Random(0), {"ABCDEFGH": 0.9, "stuvwxyz": 0.2}
     values = [("".join(draw.choices(letters, k=16)), rate) for letters, rate in rates.items() for _ in range(3000)]

@@ -1,4 +1,4 @@
-"""The places in a text that may hold a secret: matches of fixed rules, and any other token that is no plain word."""
+"""The places in a text that may hold a secret: rule matches, values after keywords, and tokens that are no words."""
 
 from __future__ import annotations
 
@@ -25,8 +25,16 @@ KINDS = [*RULES, LEARNED]
 
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-](?:={1,2}(?![A-Za-z0-9\"']))?"
 _NO_PLAIN_WORD = r"[0-9]|[a-z][A-Z]"
+_KEYWORD = (
+    r"""(?i:(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth(?:orization)?|credentials?)["']?[ \t]*(?::=|=>|[:=])"""
+    r"""|bearer[ \t]|authorization["']?:[ \t]*["']?(?:basic|token)[ \t])[ \t]*"""
+)
+_QUOTED_VALUE = re.compile(r"""(["'`])((?:\\.|\1\1|(?!\1)[^\\\n])*+)\1""")
+_BARE_VALUE = re.compile(r"\S*", re.ASCII)
+# At the end of a value without quotes, these belong to the text around it.
+_CLOSING_MARKS = ".,;\"'"
 # Something that every text with a candidate has. Arrow rules out the others much faster than ``re`` could.
-_ANY_SIGN = rf"""{_NO_PLAIN_WORD}|AKIA|[a-f]{{16}}|(?i:password|passwd|secret|token|api_?key)["']? *[:=]"""
+_ANY_SIGN = rf"{_NO_PLAIN_WORD}|AKIA|[a-f]{{16}}|{_KEYWORD}"
 
 
 class Candidate(NamedTuple):
@@ -44,8 +52,10 @@ class Candidate(NamedTuple):
 def find_candidates(texts: pa.Array) -> Iterator[Candidate]:
     """All candidates of the texts, ordered by row, by start and then as in ``KINDS``.
 
-    A rule's matches are the leftmost that do not overlap, less those that are too short. Other candidates are
-    tokens of 12 or more characters with a digit or a capital after a small letter, unless a match covers them.
+    A rule's matches are the leftmost that do not overlap, less those that are too short. The whole value after a
+    credential keyword is a candidate too, whatever its length and characters: up to its closing quote, or else to the
+    next white space. So is a token of 12 or more characters with a digit or a capital after a small letter. Values
+    and tokens that a match covers are left out.
     """
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
         text = texts[row].as_py()
@@ -54,6 +64,21 @@ def find_candidates(texts: pa.Array) -> Iterator[Candidate]:
             yield Candidate(row, KINDS[rank], start, end, before, text[start:end], after)
 
 
+def follows_keyword(before: str) -> bool:
+    """Whether a text ends in a keyword that announces a credential."""
+    return re.search(rf"""{_KEYWORD}["'`]?\Z""", before, re.ASCII) is not None
+
+
+def _keyword_values(text: str) -> Iterator[tuple[int, int]]:
+    reached = 0
+    for keyword in re.finditer(_KEYWORD, text, re.ASCII):
+        if quoted := _QUOTED_VALUE.match(text, keyword.end()):
+            yield quoted.span(2)
+        elif keyword.end() >= reached:
+            start, reached = _BARE_VALUE.match(text, keyword.end()).span()
+            yield start, start + len(text[start:reached].rstrip(_CLOSING_MARKS))
+
+
 def _spans(text: str) -> list[tuple[int, int, int]]:
     matches = sorted(
         (match.start(match.lastindex), rank, match.end())
@@ -62,9 +87,10 @@ def _spans(text: str) -> list[tuple[int, int, int]]:
         if len(match[match.lastindex]) >= min_length
     )
     reach = [0, *accumulate((end for _, _, end in matches), max)]
-    tokens = [
-        (token.start(), len(RULES), token.end())
-        for token in re.finditer(_TOKEN, text)
-        if re.search(_NO_PLAIN_WORD, token[0]) and reach[bisect_left(matches, (token.start() + 1,))] < token.end()
+    tokens = (token.span() for token in re.finditer(_TOKEN, text) if re.search(_NO_PLAIN_WORD, token[0]))
+    others = [
+        (start, len(RULES), end)
+        for start, end in {*tokens, *_keyword_values(text)}
+        if max(start, reach[bisect_left(matches, (start + 1,))]) < end
     ]
-    return sorted(matches + tokens)
+    return sorted(matches + others)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tunelake.llm.rows import in_portions, spread, whole_text
-from tunelake.llm.secret_candidates import CONTEXT_CHARS, LEARNED, find_candidates
+from tunelake.llm.secret_candidates import CONTEXT_CHARS, LEARNED, find_candidates, follows_keyword
 from tunelake.operators.ranking import drawn_lot
 
 FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
@@ -54,6 +54,8 @@ _HARMLESS_SETTINGS = [
     ("", "("),
     ("", "@example.org"),
 ]
+_KEYWORDS = "password passwd pwd passphrase secret token api_key access_key auth credentials".split()
+_SYMBOLS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
 def _drawn(random: Random, alphabet: str, shortest: int = 16) -> str:
@@ -74,6 +76,20 @@ def _dotted(random: Random, parts: int, greatest: int) -> str:
     return ".".join(str(random.randint(0, greatest)) for _ in range(parts))
 
 
+def _keyword_setting(random: Random, value: str) -> tuple[str, str]:
+    needs_quotes = " " in value or value[-1] in ".,;"
+    if not needs_quotes and random.random() < 0.25:
+        return random.choice(["Authorization: Bearer ", "Bearer ", "bearer "]), ""
+    keyword = random.choice([str.lower, str.lower, str.upper, str.title])(random.choice(_KEYWORDS))
+    quote = random.choice(['"', "'"] if needs_quotes else ['"', "'", ""])
+    return keyword + random.choice(["=", " = ", ": ", '": ']) + quote, quote
+
+
+def _respelled(random: Random) -> str:
+    words = (random.choice([word, word.title()]).replace(*random.choice(["o0", "a4", "e3"])) for word in _names(random))
+    return random.choice("!#$%&*@").join(words)[: random.randint(6, 16)] + f"{random.randint(0, 99)}!"
+
+
 _SECRET_SHAPES: dict[str, Callable[[Random], str]] = {
     "alphanumeric key": lambda random: _drawn(random, ascii_letters + digits, 14),
     "one-case key": lambda random: _drawn(
@@ -94,6 +110,19 @@ _HARMLESS_SHAPES: dict[str, Callable[[Random], str]] = {
     "time": lambda random: f"{random.randint(1990, 2030)}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T10",
     "uuid": lambda random: str(uuid.UUID(int=random.getrandbits(128), version=4)),
 }
+# Values that only a keyword makes candidates: secret ones, and harmless ones.
+_KEYWORD_SHAPES: dict[bool, dict[str, Callable[[Random], str]]] = {
+    True: {
+        "password": lambda random: _drawn(random, ascii_letters + digits + _SYMBOLS)[: random.randint(10, 32)],
+        "respelled password": _respelled,
+        "letter key": lambda random: _drawn(random, random.choice([ascii_lowercase, ascii_uppercase]), 20),
+    },
+    False: {
+        "word": lambda random: random.choice([str.lower, str.title])(_names(random)[0]),
+        "literal": lambda random: random.choice("None null true false required of the 0 3600 ********".split()),
+        "placeholder": lambda random: random.choice(["${%s}", "<%s>", "self.%s", "%s()"]) % _names(random)[0],
+    },
+}
 
 
 def bootstrap_findings(documents: DataFrame, generated: int = 8000) -> DataFrame:
@@ -120,6 +149,8 @@ def _certain_findings(texts: pa.Array) -> Iterator[tuple]:
     for found in find_candidates(texts):
         if found.kind != LEARNED:
             yield found.kind, found.before, found.value, found.after, True
+        elif follows_keyword(found.before):
+            continue
         elif kinds := [kind for kind, shape in _PLAINLY_HARMLESS.items() if re.fullmatch(shape, found.value)]:
             yield kinds[0], found.before, found.value, found.after, False
 
@@ -128,12 +159,16 @@ def _generated_findings(text: str, count: int) -> Iterator[tuple]:
     random = Random(zlib.crc32(text.encode()))
     for _ in range(count):
         is_secret = random.random() < 0.5
-        kind, shape = random.choice(list((_SECRET_SHAPES if is_secret else _HARMLESS_SHAPES).items()))
+        shapes = (_SECRET_SHAPES if is_secret else _HARMLESS_SHAPES) | _KEYWORD_SHAPES[is_secret]
+        kind, shape = random.choice(list(shapes.items()))
+        value = shape(random)
         typical = _SECRET_SETTINGS if is_secret else _HARMLESS_SETTINGS
         # A setting is a hint and no proof, so some values stand bare and some in a setting of the other side.
         opening, closing = random.choice(random.choice([typical, _SECRET_SETTINGS + _HARMLESS_SETTINGS, [("", "")]]))
+        if kind in _KEYWORD_SHAPES[is_secret]:
+            opening, closing = _keyword_setting(random, value)
         place = random.randint(0, len(text))
         left, right = (random.choice([0, CONTEXT_CHARS, CONTEXT_CHARS, CONTEXT_CHARS]) for _ in range(2))
         before = f"{text[max(place - left, 0) : place]} {opening}".lstrip()[-CONTEXT_CHARS:]
         after = f"{closing} {text[place : place + right]}".rstrip()[:CONTEXT_CHARS]
-        yield kind, before, shape(random), after, is_secret
+        yield kind, before, value, after, is_secret

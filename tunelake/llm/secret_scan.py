@@ -117,6 +117,25 @@ def redact_secrets(
     return rows.select(document.alias("document")).select("document.*")
 
 
+def measure_recall(findings: DataFrame, model: SecretModel) -> DataFrame:
+    """The ``recall`` of each ``kind`` of secret: the share that a scan of the finding's text reports whole.
+
+    A secret that never becomes a candidate counts as lost, just as one that the network turns down.
+    """
+
+    def scan(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> dict[str, object]:
+        caught = np.zeros(len(texts))
+        for found, _ in _reported(texts, model):
+            if found.start <= starts[found.row].as_py() and ends[found.row].as_py() <= found.end:
+                caught[found.row] = 1
+        return {"caught": caught}
+
+    before, value, after = map(whole_text, _PARTS)
+    inputs = [F.concat(before, value, after), F.length(before), F.length(before) + F.length(value)]
+    scanned = annotate(findings.where("is_secret"), scan, "caught double", inputs)
+    return scanned.groupBy("kind").agg(F.avg("caught").alias("recall"))
+
+
 def _reported(texts: pa.Array, model: SecretModel) -> list[tuple[Candidate, float]]:
     candidates = list(find_candidates(texts))
     chances = model.probabilities((found.before, found.value, found.after) for found in candidates).tolist()
