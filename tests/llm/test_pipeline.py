@@ -52,6 +52,17 @@ def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path):
     assert_same_rows(in_one_go.groupBy("doc_id").sum("length"), packed.groupBy("doc_id").sum("length"))
 
 
+def test_gibberish_and_unlearned_languages_go_and_clean_texts_stay(spark):
+    syllables = ["ka ro mi tu sen al vo", "th sh ing ed ou wh er", "le eau ai ent que oi", "sch ich ung ge au en"]
+    rows = [(own[:2], prose(seed, 80, own)) for own in syllables for seed in range(40)]
+    rows += [(None, prose("unseen", words, own)) for own in syllables for words in (1, 5, 400)]
+    rows += [(None, " ".join(prose("mixed", 30 + 90 * (own == syllables[0]), own) for own in syllables))]
+    # Gibberish and an unlearned language, both made up for the test.
+    foreign = [(None, prose(0, 60, own)) for own in (" ".join("abcdefghijklmnopqrstuvwxyz"), "ka szy prz nie wa ro ej")]
+    given = small_frame(spark, [*rows, *foreign], "lang string, text string")
+    assert_same_rows(corpus_pipeline.filter_languages(spark, given, ""), rows)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, source_of(spark, tmp_path, [])).isEmpty()
 

@@ -3,6 +3,9 @@
 A word can only belong to a language that is written in its script. Among those, naive Bayes scores it by its
 letters, its letter triples and as a whole, and the Viterbi algorithm labels the words so that a change of language
 must be worth a penalty.
+
+That only tells which language fits best. Whether any fits at all is told by a text's surprise: the negative log
+likelihood of its letter triples, against that of held-out documents.
 """
 
 from __future__ import annotations
@@ -15,13 +18,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import lists_by_owner, offsets_of, runs, structs
 from tunelake.llm.rows import annotate, in_portions, spread, whole_text
 from tunelake.llm.viterbi import best_spans
 from tunelake.operators.ranking import drawn_lot
+from tunelake.sources.files import materialize
 
 UNDETERMINED = "und"
 
@@ -67,6 +71,12 @@ _SMOOTHING = 0.05
 _POINTS_PER_NAT = 64
 _MAX_NATS_PER_WORD = 6
 
+# A language's limit lies so many median deviations, and at least so many nats, above its median surprise per letter.
+_LIMIT_DEVIATIONS, _MIN_LIMIT_NATS = 6, 1.5
+# Any text may have about so many letters that fit no language, such as a name or a key.
+_FREE_LETTERS = 32
+_UNSEEN_NATS = np.log((1 << _TABLE_BITS[1]) / _SMOOTHING)
+
 _RESULT = "lang_pred string, score double, lang_spans array<struct<start: bigint, end: bigint, lang: string>>"
 
 
@@ -79,6 +89,14 @@ class LanguageModel:
     scripts: np.ndarray
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """For each language of a model, the ``surprises`` of letter triples and the ``limits`` per letter, in nats."""
+
+    surprises: np.ndarray
+    limits: np.ndarray
+
+
 def fit_language_model(
     documents: DataFrame, examples_per_language: int = 3000, max_languages: int = 512
 ) -> LanguageModel:
@@ -138,6 +156,66 @@ def keep_identified(
     return identified.where(wanted & (F.col("score") >= min_score)).select("document.*")
 
 
+def fit_spelling(documents: DataFrame, model: LanguageModel, examples_per_language: int = 3000) -> Spelling:
+    """Learn how well a text must fit, from about ``examples_per_language`` documents of each language of the model.
+
+    A quarter of the texts is held out by hash and sets the limits. These follow from medians, so that junk among
+    the examples does not loosen them. A language with too few texts to learn from and to hold out refuses nothing.
+    """
+    count = len(model.languages)
+    number = F.array_position(F.lit(list(model.languages)).cast("array<string>"), F.col("lang").cast("string")) - 1
+    labelled = documents.select(number.cast("int").alias("language"), "text").where(F.col("language") >= 0)
+    sizes = F.broadcast(labelled.groupBy("language").count())
+    drawn = spread(labelled).join(sizes, "language").where(drawn_lot("text") * F.col("count") < examples_per_language)
+    sample = materialize(drawn.select("language", whole_text().alias("text")).distinct())
+    is_held_out = F.pmod(F.xxhash64("language", "text"), F.lit(4)) == 0
+
+    counted = sample.where(~is_held_out).mapInArrow(_count_features, "language bigint, feature bigint, count bigint")
+    first, end = _TABLE_OFFSETS[1:3].tolist()
+    totals = counted.where(F.col("feature").between(first, end - 1)).groupBy("language", "feature").sum("count")
+    languages, features, occurrences = (column.to_numpy() for column in totals.toArrow().columns)
+    counts = np.zeros((count, end - first), np.float32)
+    counts[languages, features - first] = occurrences
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    surprises = -np.log((1 - _SMOOTHING) * shares + _SMOOTHING / (end - first))
+
+    def measure(texts: pa.Array, languages: pa.Array) -> dict[str, object]:
+        words = _LetterRuns(texts)
+        nats = surprises[np.repeat(languages.to_numpy(), np.diff(words.text_starts))[:-1], words.features[1]]
+        total = words.sum_by_text(words.sum_by_word(nats.astype(float)))
+        return {"surprise": total / np.maximum(words.sum_by_text(words.ends - words.starts), 1)}
+
+    measured = annotate(sample.where(is_held_out), measure, "surprise double", [F.col("text"), F.col("language")])
+    median = F.median("surprise").over(Window.partitionBy("language"))
+    centred = measured.where(F.col("surprise") > 0).select("language", "surprise", median.alias("median"))
+    margin = F.greatest(_LIMIT_DEVIATIONS * F.median(F.abs(F.expr("surprise - median"))), F.lit(_MIN_LIMIT_NATS))
+    limits = dict(centred.groupBy("language").agg(F.first("median") + margin).collect())
+    return Spelling(surprises, np.array([limits.get(language, np.inf) for language in range(count)]))
+
+
+def keep_fitting(documents: DataFrame, model: LanguageModel, spelling: Spelling) -> DataFrame:
+    """The rows, unchanged, whose whole text is no more surprising than ``spelling`` allows.
+
+    Each word counts in the language of its script that suits it best, so a mixture of learned languages stays. So
+    does a text of a few words, which proves nothing. Words in unknown scripts are left to ``keep_identified``.
+    """
+
+    def judge(texts: pa.Array) -> dict[str, object]:
+        words = _LetterRuns(texts)
+        # By how many never seen triples a word exceeds its limit.
+        excess = np.full(len(words.starts), np.inf)
+        for surprises, limit, scripts in zip(spelling.surprises, spelling.limits, model.scripts):
+            if (is_written := scripts[words.word_scripts]).any():
+                nats = words.sum_by_word(surprises.take(words.features[1]).astype(float))
+                nats -= limit * (words.ends - words.starts)
+                own = nats / (_UNSEEN_NATS - limit) if limit < _UNSEEN_NATS else 0
+                np.minimum(excess, own, out=excess, where=is_written)
+        return {"fits": words.sum_by_text(np.nan_to_num(excess, posinf=0)) <= _FREE_LETTERS}
+
+    judged = annotate(documents.select(F.struct("*").alias("document"), "text"), judge, "fits boolean")
+    return judged.where("fits").select("document.*")
+
+
 class _LetterRuns:
     """The words of some texts, as runs of letters of one script, and their hashed features."""
 
@@ -163,6 +241,10 @@ class _LetterRuns:
         np.cumsum(values, out=sums[1:], dtype=values.dtype)
         return sums[self.ends] - sums[self.starts]
 
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        counts = np.diff(self.offsets)
+        return np.bincount(np.repeat(np.arange(len(counts)), counts), values, len(counts))
+
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = values * np.uint32(0x9E3779B1)
