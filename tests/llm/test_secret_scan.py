@@ -70,6 +70,29 @@ def test_rules_match_as_plain_patterns_do_in_odd_rows(spark, model):
     assert {kind for _, spans in ruled for kind, _, _ in spans} == {"assign", "access", "hex"}
 
 
+def test_counts_and_digests_of_hand_worked_edge_cases(spark, tmp_path):
+    # All credentials are made up for the test.
+    cases = {
+        None: "",
+        "": "",
+        f"token={'x' * 11} AKIA{'Z' * 13} {'f' * 15}": "",
+        f"token={'x' * 12} AKIA{'Z' * 14} {'f' * 16}": "assign:6:18,access:19:37,hex:38:54",
+        f"İ😀\0 'Api_Key' : '{'a' * 16}'": "assign:17:33,hex:17:33",
+        f"PASSWD=AKIA{'7' * 16}": "assign:7:27,access:7:27,hex:11:27",
+        f"secret: token: {'x' * 12}": "",
+        f"token=token={'x' * 12}": "assign:6:24",
+        f"token=\t{'x' * 12} ſecret={'x' * 12}": "",
+        f"{'é' * 600_000} apikey={'x' * 12}": "assign:600008:600020",
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_secrets(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    expected = [
+        (number, *map(spans.count, ("assign", "access", "hex")), hashlib.sha256(spans.encode()).hexdigest())
+        for number, spans in enumerate(cases.values())
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_the_network_adds_keys_that_no_rule_knows_and_spares_lookalikes(spark, model):
     draw = Random(0)
     keys = ["".join(draw.choices(ascii_letters + digits, k=32)) for _ in range(100)]
