@@ -24,7 +24,7 @@ from tunelake.operators.skew import lookup_join
 from tunelake.operators.unions import union_all
 from tunelake.operators.vectors import with_cluster
 from tunelake.schemas import AUDIO_FEATURES
-from tunelake.session import run_concurrently
+from tunelake.session import run_concurrently, shuffle_partitions
 from tunelake.sources.files import checkpoint, materialize
 from tunelake.sources.lake import Lake
 
@@ -40,6 +40,7 @@ TASTE_GROUPS = 16
 # The taste of listeners who have shown no liking yet, and the ranking that fills up all short lists.
 _EVERYONE = -1
 _RANKS_PER_ROW = 10_000
+_RANKS_PER_TASK = 500_000
 
 
 def track_affinities(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,9 +70,7 @@ def taste_groups(events: DataFrame, met: DataFrame, sounds: DataFrame, groups: i
 
 def best_unmet_tracks(listeners: DataFrame, met: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
     """The ``count`` catalogue tracks with the best ``score`` in a listener's taste group that they have not met."""
-    scores = _scores(listeners, met, catalog)
-    rankings = sum_before(scores, ["taste"], [F.desc("score"), "track_id"], F.lit(1), "rank")
-    offered = lookup_join(_wanted_ranks(listeners, scores, count), rankings, ["taste", "rank"], "inner")
+    offered = _offers(listeners, _scores(listeners, met, catalog), count)
     candidates = offered.groupBy("user_id", "track_id").agg(F.max("score").alias("score"))
     unmet = candidates.join(met, ["user_id", "track_id"], "left_anti")
     best = top_per_group(unmet, ["user_id"], count, [F.desc("score"), "track_id"])
@@ -160,7 +159,22 @@ def _scores(listeners: DataFrame, met: DataFrame, catalog: DataFrame) -> DataFra
     return materialize(entries.select("taste", "track_id", F.round(F.col("votes") + prior, 9).alias("score")))
 
 
-def _wanted_ranks(listeners: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+def _offers(listeners: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """The tracks at each listener's wanted ranks, in as many tasks as their number calls for.
+
+    Everyone wants the top of a ranking, so it goes to the listeners. Sent to it, they would all meet in one task.
+    """
+    depth = F.col("tracks_met") + count
+    deepest, lookups = (figure or 0 for figure in listeners.agg(F.max(depth), F.sum(depth)).first())
+    rankings = sum_before(scores, ["taste"], [F.desc("score"), "track_id"], F.lit(1), "rank")
+    within_reach = materialize(rankings.where(F.col("rank") < deepest))
+    tasks = max(shuffle_partitions(listeners.sparkSession), lookups // _RANKS_PER_TASK + 1)
+    # Spark takes exploded rows to be as few as the listeners, and would broadcast them but for the hint.
+    wanted = _wanted_ranks(listeners, scores, count, tasks).hint("merge")
+    return lookup_join(wanted, within_reach, ["taste", "rank"], "inner")
+
+
+def _wanted_ranks(listeners: DataFrame, scores: DataFrame, count: int, tasks: int) -> DataFrame:
     """The places to look up for each listener in their own ranking and, if that is too short, in that of everyone.
 
     However many of the best tracks a listener has met, ``count`` more are always enough. The places of
@@ -173,4 +187,4 @@ def _wanted_ranks(listeners: DataFrame, scores: DataFrame, count: int) -> DataFr
     lists = needs.withColumn("taste", F.explode(F.array_distinct(F.array("taste", fallback))))
     stretches = lists.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW, "depth") - 1)
-    return stretches.repartition("user_id", "start").select("user_id", "taste", F.explode(ranks).alias("rank"))
+    return stretches.repartition(tasks, "user_id", "start").select("user_id", "taste", F.explode(ranks).alias("rank"))
