@@ -185,6 +185,20 @@ class TestNearestNeighbours:
         vectors[:1000], vectors[-1] = vectors[0], 50
         assert self.recall(spark, vectors, block_size=256) > 0.95
 
+    def test_wide_rows_are_spread_over_more_tasks(self, spark):
+        vectors = np.random.default_rng(6).normal(size=(1000, 9)).tolist()
+
+        def tasks(id_length, count):
+            rows = [(str(number).zfill(id_length), vector) for number, vector in enumerate(vectors)]
+            found = nearest_neighbours(small_frame(spark, rows, "id string, vector array<double>"), count)
+            sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == count * len(vectors)
+            return len(sizes)
+
+        assert tasks(id_length=4, count=5) == 1
+        # These lists of neighbours take about 80 MB.
+        assert tasks(id_length=1000, count=9) == 2
+
     @pytest.mark.parametrize("size", [2, 4, 40])
     def test_few_points_are_searched_exactly(self, spark, size):
         assert self.recall(spark, np.random.default_rng(5).normal(size=(size, 3))) == 1

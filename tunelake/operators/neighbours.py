@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_TASK = 2_000_000
+_BYTES_PER_TASK = 64 << 20
 # So many consecutive points share one block, which keeps their distances in the processor's cache.
 _POINTS_PER_BLOCK = 64
 
@@ -38,9 +38,7 @@ def nearest_neighbours(
     than once. More ``curves`` or a greater ``block_size`` find more of the true neighbours.
     """
     id_type = points.schema["id"].dataType.simpleString()
-    size = points.count()
-    busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, size // block_size)
-    tasks = max(1, busy_cores, math.ceil(size * curves / _ROWS_PER_TASK))
+    tasks = _task_count(points, count, curves, block_size)
 
     placed = points.select("id", "vector").mapInArrow(
         partial(_place_on_curves, curves=curves, seed=seed),
@@ -60,6 +58,16 @@ def nearest_neighbours(
     return _best_of_lists(candidates.repartition(tasks, "id"), count)
 
 
+def _task_count(points: DataFrame, count: int, curves: int, block_size: int) -> int:
+    """Enough tasks to keep the cores busy, and for none to get much over ``_BYTES_PER_TASK`` from either shuffle."""
+    id_bytes = F.octet_length(F.col("id").cast("string")).cast("bigint")
+    # On each curve, a point is shuffled with its vector and position, and then with its list of neighbours.
+    row_bytes = id_bytes + F.greatest((8 + 4) * F.size("vector"), count * (8 + id_bytes))
+    ((size, curve_bytes),) = points.agg(F.count("*"), F.sum(row_bytes)).collect()
+    busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, size // block_size)
+    return max(1, busy_cores, math.ceil((curve_bytes or 0) * curves / _BYTES_PER_TASK))
+
+
 def _best_of_lists(candidates: DataFrame, count: int) -> DataFrame:
     """Merge each point's lists ``found``. It has one per curve, so the collected array has a fixed size."""
     # Nothing beyond the end of the tightest full list can be among the nearest.
