@@ -21,7 +21,7 @@ from tunelake.llm.secret_labels import bootstrap_findings
 from tunelake.llm.secret_scan import fit_secret_model, redact_secrets
 from tunelake.llm.tokenizer import tokenizer_file
 from tunelake.session import build_session
-from tunelake.sources.files import materialized
+from tunelake.sources.files import materialize, materialized
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +30,14 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that are null, have no letter or are in an unknown script go. So do gibberish and unlearned languages whose
     spelling is far less likely than that of held-out documents, unless they have only a few words. A row's own
     ``lang``, null or not, has no say, and repeated rows share their fate. If no row teaches a language, every text
-    with a letter stays.
+    with a letter stays. Languages and their spelling are learned from all labelled rows.
     """
-    model = fit_language_model(docs)
+    model = fit_language_model(docs, examples_per_language=None)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return keep_fitting(keep_identified(docs, model), model, fit_spelling(docs, model))
+    # Stored in between, since both filters in one task would double an executor's Python workers and their memory.
+    identified = materialize(keep_identified(docs, model))
+    return keep_fitting(identified, model, fit_spelling(docs, model))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,6 +63,14 @@ def test_gibberish_and_unlearned_languages_go_and_clean_texts_stay(spark):
     assert_same_rows(corpus_pipeline.filter_languages(spark, given, ""), rows)
 
 
+def test_a_flood_of_copies_crowds_no_text_out_of_what_a_language_is_learned_from(spark):
+    rare = [("ka", prose(seed, 80)) for seed in range(12)]
+    given = small_frame(spark, [*rare, *[("ka", "404")] * 200_000], "lang string, text string")
+    # Gibberish, made up for the test.
+    junk = small_frame(spark, [(None, prose(0, 60, " ".join("abcdefghijklmnopqrstuvwxyz")))], given.schema)
+    assert_same_rows(corpus_pipeline.filter_languages(spark, given.union(junk), ""), rare)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, source_of(spark, tmp_path, [])).isEmpty()
 

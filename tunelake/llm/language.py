@@ -18,12 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import lists_by_owner, offsets_of, runs, structs
 from tunelake.llm.rows import annotate, in_portions, spread, whole_text
 from tunelake.llm.viterbi import best_spans
+from tunelake.operators.ordered import sum_before
 from tunelake.operators.ranking import drawn_lot
 from tunelake.sources.files import materialize
 
@@ -98,13 +99,13 @@ class Spelling:
 
 
 def fit_language_model(
-    documents: DataFrame, examples_per_language: int = 3000, max_languages: int = 512
+    documents: DataFrame, examples_per_language: int | None = 3000, max_languages: int = 512
 ) -> LanguageModel:
     """Learn every non-null ``lang`` from the ``text`` of about ``examples_per_language`` documents, drawn by hash.
 
     Features are counted in the tasks and summed by Spark, so only tables of a fixed size are collected. Texts
     without letters teach nothing, and neither does the label ``und``; the model may end up without a language.
-    A drawn text counts once, however many copies of it there are.
+    A drawn text counts once, however many copies of it there are. With ``None`` for the number, all texts teach.
 
     A model takes half a megabyte per language and goes to every task, so over ``max_languages`` are refused.
     """
@@ -113,16 +114,15 @@ def fit_language_model(
     if len(sizes) > max_languages:
         raise ValueError(f"The column lang has over {max_languages} values. Raise max_languages if all are languages.")
     languages = [language for language, _ in sizes]
-    shares = F.lit([examples_per_language / size for _, size in sizes]).cast("array<double>")
 
     number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
-    drawn = spread(labelled).where(drawn_lot("text") < F.get(shares, number))
-    sample = drawn.select(number.alias("language"), whole_text().alias("text")).distinct()
-    counted = sample.mapInArrow(_count_features, "language bigint, feature bigint, count bigint")
-    totals = counted.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
+    teaching = spread(labelled)
+    if examples_per_language is not None:
+        shares = F.lit([examples_per_language / size for _, size in sizes]).cast("array<double>")
+        teaching = teaching.where(drawn_lot("text") < F.get(shares, number))
+    texts = teaching.select(number.alias("language"), whole_text().alias("text"))
 
-    counts = np.zeros((len(languages), _TABLE_OFFSETS[-1]), np.float32)
-    counts[totals["language"].to_numpy(), totals["feature"].to_numpy()] = totals["count"].to_numpy()
+    counts = _feature_counts(texts, len(languages), 0, int(_TABLE_OFFSETS[-1]))
     learned = np.flatnonzero(counts.any(axis=1))
     *features, letters = np.split(counts[learned], _TABLE_OFFSETS[1:-1], axis=1)
     return LanguageModel(
@@ -156,26 +156,21 @@ def keep_identified(
     return identified.where(wanted & (F.col("score") >= min_score)).select("document.*")
 
 
-def fit_spelling(documents: DataFrame, model: LanguageModel, examples_per_language: int = 3000) -> Spelling:
-    """Learn how well a text must fit, from about ``examples_per_language`` documents of each language of the model.
+def fit_spelling(documents: DataFrame, model: LanguageModel) -> Spelling:
+    """Learn how well a text must fit, from all documents of each language of the model. Copies of a text count once.
 
-    A quarter of the texts is held out by hash and sets the limits. These follow from medians, so that junk among
-    the examples does not loosen them. A language with too few texts to learn from and to hold out refuses nothing.
+    A quarter of the texts is held out by hash and sets the limits, and all others give the counts of triples. The
+    limits follow from exact medians, so that junk among the examples does not loosen them. A language with too few
+    texts to learn from and to hold out refuses nothing.
     """
     count = len(model.languages)
     number = F.array_position(F.lit(list(model.languages)).cast("array<string>"), F.col("lang").cast("string")) - 1
     labelled = documents.select(number.cast("int").alias("language"), "text").where(F.col("language") >= 0)
-    sizes = F.broadcast(labelled.groupBy("language").count())
-    drawn = spread(labelled).join(sizes, "language").where(drawn_lot("text") * F.col("count") < examples_per_language)
-    sample = materialize(drawn.select("language", whole_text().alias("text")).distinct())
+    examples = spread(labelled).select("language", whole_text().alias("text"))
     is_held_out = F.pmod(F.xxhash64("language", "text"), F.lit(4)) == 0
 
-    counted = sample.where(~is_held_out).mapInArrow(_count_features, "language bigint, feature bigint, count bigint")
     first, end = _TABLE_OFFSETS[1:3].tolist()
-    totals = counted.where(F.col("feature").between(first, end - 1)).groupBy("language", "feature").sum("count")
-    languages, features, occurrences = (column.to_numpy() for column in totals.toArrow().columns)
-    counts = np.zeros((count, end - first), np.float32)
-    counts[languages, features - first] = occurrences
+    counts = _feature_counts(examples.where(~is_held_out), count, first, end)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     surprises = -np.log((1 - _SMOOTHING) * shares + _SMOOTHING / (end - first))
 
@@ -185,12 +180,13 @@ def fit_spelling(documents: DataFrame, model: LanguageModel, examples_per_langua
         total = words.sum_by_text(words.sum_by_word(nats.astype(float)))
         return {"surprise": total / np.maximum(words.sum_by_text(words.ends - words.starts), 1)}
 
-    measured = annotate(sample.where(is_held_out), measure, "surprise double", [F.col("text"), F.col("language")])
-    median = F.median("surprise").over(Window.partitionBy("language"))
-    centred = measured.where(F.col("surprise") > 0).select("language", "surprise", median.alias("median"))
-    margin = F.greatest(_LIMIT_DEVIATIONS * F.median(F.abs(F.expr("surprise - median"))), F.lit(_MIN_LIMIT_NATS))
-    limits = dict(centred.groupBy("language").agg(F.first("median") + margin).collect())
-    return Spelling(surprises, np.array([limits.get(language, np.inf) for language in range(count)]))
+    held_out = examples.where(is_held_out).distinct()
+    measured = annotate(held_out, measure, "surprise double", [F.col("text"), F.col("language")])
+    measured = materialize(measured.where(F.col("surprise") > 0).select("language", "surprise"))
+    medians = _medians(measured, F.col("surprise"), count)
+    own_median = F.get(F.lit(medians.tolist()).cast("array<double>"), "language")
+    deviations = _medians(measured, F.abs(F.col("surprise") - own_median), count)
+    return Spelling(surprises, medians + np.maximum(_LIMIT_DEVIATIONS * deviations, _MIN_LIMIT_NATS))
 
 
 def keep_fitting(documents: DataFrame, model: LanguageModel, spelling: Spelling) -> DataFrame:
@@ -267,6 +263,27 @@ def _classify(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return folded.take(points), scripts.take(points)
 
 
+def _feature_counts(texts: DataFrame, languages: int, first: int, end: int) -> np.ndarray:
+    """How often each feature from ``first`` to before ``end`` occurs in the distinct texts of each ``language``."""
+    counted = texts.distinct().mapInArrow(_count_features, "language bigint, feature bigint, count bigint")
+    totals = counted.where(F.col("feature").between(first, end - 1)).groupBy("language", "feature").sum("count")
+    # Storing the totals frees the shuffled texts at once.
+    numbers, features, occurrences = (column.to_numpy() for column in materialize(totals).toArrow().columns)
+    counts = np.zeros((languages, end - first), np.float32)
+    counts[numbers, features - first] = occurrences
+    return counts
+
+
+def _medians(rows: DataFrame, value: Column, languages: int) -> np.ndarray:
+    """The exact median of ``value`` in each ``language``, or infinity. A large language is ranked by many tasks."""
+    values = rows.select("language", value.alias("value"))
+    sizes = F.broadcast(values.groupBy("language").count())
+    ranked = sum_before(values, ["language"], ["value"], F.lit(1), "rank").join(sizes, "language")
+    middle = ranked.where(F.abs(2 * F.col("rank") + 1 - F.col("count")) <= 1)
+    medians = dict(middle.groupBy("language").avg("value").collect())
+    return np.array([medians.get(language, np.inf) for language in range(languages)])
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, np.ndarray] = {}
     for batch in in_portions(batches):
