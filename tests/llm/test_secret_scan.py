@@ -26,9 +26,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_matches(text):
+def plain_matches(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -46,7 +46,7 @@ def model(spark):
 
 
 def test_typical_documents_keep_every_rule_match_and_gain_few_others(spark, typical):
-    expected = {row["doc_id"]: plain_matches(row["text"]) for row in read_table(typical, "documents")}
+    expected = {row["doc_id"]: plain_matches(row["text"], whole=True) for row in read_table(typical, "documents")}
     rows = jobs.document_secrets(spark, typical).collect()
     assert len(rows) == len(expected)
     for row in rows:
@@ -76,13 +76,13 @@ def test_counts_and_digests_of_hand_worked_edge_cases(spark, tmp_path):
         None: "",
         "": "",
         f"token={'x' * 11} AKIA{'Z' * 13} {'f' * 15}": "",
-        f"token={'x' * 12} AKIA{'Z' * 14} {'f' * 16}": "assign:6:18,access:19:37,hex:38:54",
-        f"İ😀\0 'Api_Key' : '{'a' * 16}'": "assign:17:33,hex:17:33",
-        f"PASSWD=AKIA{'7' * 16}": "assign:7:27,access:7:27,hex:11:27",
+        f"token={'x' * 12} AKIA{'Z' * 14} {'f' * 16}": "assign:0:18,access:19:37,hex:38:54",
+        f"İ😀\0 'Api_Key' : '{'a' * 16}'": "assign:5:33,hex:17:33",
+        f"PASSWD=AKIA{'7' * 16}": "assign:0:27,access:7:27,hex:11:27",
         f"secret: token: {'x' * 12}": "",
-        f"token=token={'x' * 12}": "assign:6:24",
+        f"token=token={'x' * 12}": "assign:0:24",
         f"token=\t{'x' * 12} ſecret={'x' * 12}": "",
-        f"{'é' * 600_000} apikey={'x' * 12}": "assign:600008:600020",
+        f"{'é' * 600_000} apikey={'x' * 12}": "assign:600001:600020",
     }
     documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
     found = jobs.document_secrets(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
@@ -93,6 +93,16 @@ def test_counts_and_digests_of_hand_worked_edge_cases(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_only_its_value_is_masked(spark, model, tmp_path):
+    # The credentials are made up for the test.
+    given = documents(spark, [(1, f"{'f' * 16} api_key = '{'7' * 16}'")])
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = jobs.document_secrets(spark, str(tmp_path)).collect()
+    assert row.spans == "hex:0:16,assign:17:44,hex:28:44"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+    assert_same_rows(redact_secrets(given, model), [(1, "[SECRET] api_key = '[SECRET]'")])
+
+
 def test_the_network_adds_keys_that_no_rule_knows_and_spares_lookalikes(spark, model):
     draw = Random(0)
     keys = ["".join(draw.choices(ascii_letters + digits, k=32)) for _ in range(100)]

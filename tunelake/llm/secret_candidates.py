@@ -38,12 +38,16 @@ _ANY_SIGN = rf"{_NO_PLAIN_WORD}|AKIA|[a-f]{{16}}|{_KEYWORD}"
 
 
 class Candidate(NamedTuple):
-    """The code points ``start`` to ``end`` of text number ``row``, with the text on both sides."""
+    """The code points ``start`` to ``end`` of text number ``row``, with the text on both sides.
+
+    The whole match begins at ``match_start``, which is the keyword for kind ``assign`` and ``start`` for all others.
+    """
 
     row: int
     kind: str
     start: int
     end: int
+    match_start: int
     before: str
     value: str
     after: str
@@ -59,9 +63,9 @@ def find_candidates(texts: pa.Array) -> Iterator[Candidate]:
     """
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
         text = texts[row].as_py()
-        for start, rank, end in _spans(text):
+        for start, rank, end, match_start in _spans(text):
             before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-            yield Candidate(row, KINDS[rank], start, end, before, text[start:end], after)
+            yield Candidate(row, KINDS[rank], start, end, match_start, before, text[start:end], after)
 
 
 def follows_keyword(before: str) -> bool:
@@ -79,17 +83,17 @@ def _keyword_values(text: str) -> Iterator[tuple[int, int]]:
             yield start, start + len(text[start:reached].rstrip(_CLOSING_MARKS))
 
 
-def _spans(text: str) -> list[tuple[int, int, int]]:
+def _spans(text: str) -> list[tuple[int, int, int, int]]:
     matches = sorted(
-        (match.start(match.lastindex), rank, match.end())
+        (match.start(match.lastindex), rank, match.end(), match.start())
         for rank, (pattern, min_length) in enumerate(RULES.values())
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= min_length
     )
-    reach = [0, *accumulate((end for _, _, end in matches), max)]
+    reach = [0, *accumulate((end for _, _, end, _ in matches), max)]
     tokens = (token.span() for token in re.finditer(_TOKEN, text) if re.search(_NO_PLAIN_WORD, token[0]))
     others = [
-        (start, len(RULES), end)
+        (start, len(RULES), end, start)
         for start, end in {*tokens, *_keyword_values(text)}
         if max(start, reach[bisect_left(matches, (start + 1,))]) < end
     ]

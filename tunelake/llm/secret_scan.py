@@ -23,7 +23,7 @@ from tunelake.operators.ranking import sample_up_to
 from tunelake.operators.unions import union_all
 from tunelake.sources.files import materialize
 
-_SECRETS = "secrets array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
+_SECRETS = "secrets array<struct<kind: string, start: bigint, end: bigint, probability: double, match_start: bigint>>"
 _PARTS = ["before", "value", "after"]
 _MAX_EXAMPLE_CHARS = 4096
 # Held-out logits are counted in bins, of which there are a few thousand at most.
@@ -80,6 +80,8 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
     Places are code points, ends exclusive. Spans are ordered by start and then by kind, and may overlap. Matches of
     the rules are always reported, and other candidates, as kind ``learned``, if they reach the model's threshold.
+    A span is the secret alone. Its ``match_start`` is where the whole match begins: at the keyword for kind
+    ``assign``, and at ``start`` for all others.
 
     A null or empty text has none. Texts of any length are scanned to their end, repeated rows each on their own, and
     an empty table stays empty. Other columns are passed through unread, and an old ``secrets`` is replaced.
@@ -88,7 +90,7 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     def scan(texts: pa.Array) -> dict[str, object]:
         spans = [[] for _ in range(len(texts))]
         for found, chance in _reported(texts, model):
-            spans[found.row].append((found.kind, found.start, found.end, chance))
+            spans[found.row].append((found.kind, found.start, found.end, chance, found.match_start))
         return {"secrets": spans}
 
     return annotate(spread(documents), scan, _SECRETS)
